@@ -1,5 +1,6 @@
 """Clusters of near-duplicate documents, and the one document that survives from each."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,10 +58,15 @@ class Clustering:
 
     @classmethod
     def of(
-        cls, documents: DataFrame, matching: Matching = Matching(), roles: Roles = Roles()
+        cls,
+        documents: DataFrame,
+        matching: Matching = Matching(),
+        roles: Roles = Roles(),
+        keep: Sequence[str] = (),
     ) -> "Clustering":
+        """Cluster the documents; ``keep`` names further columns to carry into :attr:`rows`."""
         documents = documents.where(F.col(roles.group).isNotNull())
-        fingerprints = stored_fingerprints(documents, matching, roles)
+        fingerprints = stored_fingerprints(documents, matching, roles, keep)
         index = SimilarityIndex.build(fingerprints, matching.threshold)
         labels = index.components(version_links(fingerprints, roles))
         return cls(documents, roles, index, with_component(fingerprints, "set_id", labels, "cluster"))
@@ -117,11 +123,11 @@ class Clustering:
 
 
 def stored_fingerprints(
-    documents: DataFrame, matching: Matching, roles: Roles = Roles()
+    documents: DataFrame, matching: Matching, roles: Roles = Roles(), keep: Sequence[str] = ()
 ) -> DataFrame:
     """A scratch table with the fingerprint, page and order of every document that has a group."""
     grouped = documents.where(F.col(roles.group).isNotNull())
-    keep = list(dict.fromkeys([roles.group, *roles.page_order]))
+    keep = list(dict.fromkeys([roles.group, *roles.page_order, *keep]))
     rows = fingerprint(grouped, matching, keep, roles.text, within=[roles.group])
     return scratch.save(rows, "fingerprints")
 

@@ -84,6 +84,19 @@ class SimilarityIndex:
             candidates = candidates.union(self._crowd_candidates(self._crowd_postings()))
         return self._verify(candidates)
 
+    def sparse_matches(self) -> DataFrame:
+        """The matches outside crowded buckets, of which each set has a bounded number."""
+        return self._verify(self._sparse_candidates())
+
+    def crowded_sets(self) -> DataFrame:
+        """The ``set_id`` of the sets in crowded buckets, whose matches may be very many."""
+        return self._crowd_postings().select("set_id").distinct()
+
+    def crowd_matches(self, sides: DataFrame) -> DataFrame:
+        """The matches in crowded buckets between the different ``sides(set_id, side)``."""
+        postings = self._crowd_postings().drop("side").join(sides, "set_id")
+        return self._verify(self._crowd_candidates(scratch.checkpoint(postings)))
+
     def components(self, links: DataFrame) -> scratch.Measured:
         """The connected components of all matches and the further edges ``links(src, dst)``.
 
@@ -91,7 +104,7 @@ class SimilarityIndex:
         buckets are therefore searched in random groups of growing size and at last in full, each
         time comparing only sets that are not connected yet. The result is exact.
         """
-        edges = links.union(_as_edges(self._verify(self._sparse_candidates())))
+        edges = links.union(_as_edges(self.sparse_matches()))
         labels = connected_components(edges)
         if not self.crowds:
             return labels
@@ -127,6 +140,8 @@ class SimilarityIndex:
         )
 
     def _crowd_postings(self) -> DataFrame:
+        if not self.crowds:
+            return self._postings().limit(0)
         return self._postings().join(self.crowds.lookup, "bucket", "semi")
 
     def _sparse_candidates(self) -> DataFrame:

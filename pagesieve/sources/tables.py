@@ -1,9 +1,11 @@
-"""The tables of a corpus, each stored as ``<folder>/<name>.parquet``."""
+"""Plain Parquet tables, among them those of a corpus: ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesieve.sources.filesystem import Location
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 PAGE_SCHEMA = "url string, raw_text string, file_path string"
 DOCUMENT_SCHEMA = f"{PAGE_SCHEMA}, processed_at timestamp, language string"
 
@@ -35,3 +37,32 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
         if tasks > 1:
             return table.repartition(tasks)
     return table
+
+
+def read_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read a Parquet table with a declared schema. A table not yet written is empty."""
+    if not Location(spark, folder).exists():
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def write_table(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a frame as a Parquet table, in place of an earlier one, and return the table."""
+    frame.write.mode("overwrite").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def write_batch(frame: DataFrame, folder: str, batch_id: int, **options: str) -> None:
+    """Add a batch to a table that is partitioned by ``batch_id``, or replace that batch."""
+    (
+        frame.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .options(partitionOverwriteMode="dynamic", **options)
+        .partitionBy("batch_id")
+        .parquet(folder)
+    )
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
