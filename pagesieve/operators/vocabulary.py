@@ -106,7 +106,7 @@ def distinct_estimates(documents: DataFrame) -> DataFrame:
     """
     url = F.when(F.expr("position IS NULL OR position = 0"), F.xxhash64("url"))
     token = F.when(F.col("token").isNotNull(), F.xxhash64("token"))
-    return (
+    languages = (
         documents.select(
             "language", "url", F.posexplode_outer(words("raw_text")).alias("position", "token")
         )
@@ -116,16 +116,16 @@ def distinct_estimates(documents: DataFrame) -> DataFrame:
             F.theta_sketch_agg(token, _SKETCH_BITS).alias("n_tokens"),
             F.theta_sketch_agg(url, _SKETCH_BITS).alias("n_urls"),
         )
-        .rollup("language")
-        .agg(
-            F.expr("if(grouping(language) = 1, 'all', 'language') AS scope"),
-            F.sum("n_docs").alias("n_docs"),
-            *(
-                F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
-                for name in ("n_tokens", "n_urls")
-            ),
-        )
-        .select("scope", "language", "n_docs", "n_tokens", "n_urls")
+    )
+    sketches = ("n_tokens", "n_urls")
+    corpus = languages.agg(
+        F.expr("coalesce(sum(n_docs), 0) AS n_docs"),
+        *(F.theta_union_agg(name, _SKETCH_BITS).alias(name) for name in sketches),
+    )
+    return (
+        languages.selectExpr("'language' AS scope", "*")
+        .union(corpus.selectExpr("'all'", "NULL", "*"))
+        .withColumns({name: F.theta_sketch_estimate(name) for name in sketches})
     )
 
 

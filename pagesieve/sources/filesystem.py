@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark resolves a path to."""
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,11 @@ class Location:
         """The number of entries in the folder, 0 if it is missing."""
         return len(self._fs.listStatus(self._path)) if self.exists() else 0
 
+    def has_child(self, pattern: str) -> bool:
+        """Whether the name of an entry in the folder matches a shell pattern."""
+        entries = self._fs.listStatus(self._path)
+        return any(fnmatchcase(entry.getPath().getName(), pattern) for entry in entries)
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -52,7 +52,7 @@ def read_store(
         return empty_frame(spark, schema)
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_unreadable)
     rows = _of_languages(reader.parquet(folder), languages)
-    if skip_unreadable:
+    if skip_unreadable and Location(spark, folder).has_child("language=*"):
         listing = spark.read.format("binaryFile").schema(f"{FILE_SCHEMA}, language string")
         rows = _without_unreadable(rows, _of_languages(listing.load(folder), languages))
     return rows.withColumn(
