@@ -1,6 +1,7 @@
 """Numpy helpers for batches of variable-length rows, held as one flat array plus row sizes."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,15 @@ def ranges(first: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - starts(sizes), sizes)
 
 
-def blocks(rows: pa.Array, weights: np.ndarray, budget: int) -> Iterator[pa.Array]:
+def blocks(weights: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut a batch between rows into slices of about ``budget`` weight, to stay in the CPU cache."""
     cuts = np.flatnonzero(np.diff(starts(weights) // budget)) + 1
-    bounds = [0, *cuts.tolist(), len(rows)]
-    for begin, end in zip(bounds, bounds[1:]):
-        yield rows[begin:end]
+    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(weights)]))
 
 
-def list_sizes(lists: pa.Array) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy().astype(np.int64)
+def byte_sizes(texts: pa.Array) -> np.ndarray:
+    """The length of each text in bytes, 0 for null."""
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
 def to_lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:

@@ -1,35 +1,35 @@
-"""Short signatures of token sets that similar sets have in common.
+"""Short summaries of token sets that similar sets have in common.
 
-All functions take a column of token sets (see :mod:`pagesieve.functions.token_sets`). They run on
-Arrow batches because Spark's array functions would need one pass over a set per signature.
+They are computed with :func:`pagesieve.functions.token_sets.summarise`, because Spark's array
+functions would need one pass over a set per signature.
 
-A signature is a ``bucket`` number with a ``spare`` count: of the signatures that a set has with
-that count, a similar set has more than ``spare`` too. That many may thus be left out of a search.
+A signature is a ``bucket`` number with a ``spare`` count. Take the signatures of a set that have
+the same count: if a similar set is to be found through these, it shares more than ``spare`` of
+them. That many may therefore be left out of the search.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from pagesieve.functions import ragged
+from pagesieve.functions.hashing import scramble
+from pagesieve.functions.token_sets import Summary, TokenSets
 
-SIGNATURES_TYPE = "array<struct<bucket: bigint, spare: int>>"
 SKETCH_WORDS = 4
 
 # Widens every bound a little, so that no pair right at the threshold is lost to floating point.
 TOLERANCE = 1e-9
 
+_SIGNATURES = pa.list_(pa.struct({"bucket": pa.int64(), "spare": pa.int32()}))
+_LONGS = pa.list_(pa.int64())
+
 # The numbers of parts that a set may be split into. Sets of about equal size get the same one.
-_PART_COUNTS = np.unique(np.ceil(1.5 ** np.arange(54)).astype(np.int64))
+_PART_COUNTS = np.unique(np.ceil(1.5 ** np.arange(53)).astype(np.int64))
 # A quarter more parts than needed, so that a set can do without its commonest ones.
 _PART_SURPLUS = 1.25
-_BLOCK_TOKENS = 1 << 16
 
 
-def part_signatures(token_set: Column | str, threshold: float) -> Column:
+def part_signatures(threshold: float) -> Summary:
     """Signatures that every pair of sets closer than ``threshold`` is certain to share.
 
     Such a pair differs in at most ``k`` tokens. When both sets are split by token hash into more
@@ -43,60 +43,61 @@ def part_signatures(token_set: Column | str, threshold: float) -> Column:
     def level(sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(_PART_COUNTS, (differences(sizes) + 1) * _PART_SURPLUS)
 
-    def sign(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    def sign(sets: TokenSets) -> pa.Array:
         # A pair meets at the level of its smaller set, so a set is split once for each level
         # from that of its smallest possible partner up to its own: usually one, sometimes two.
-        lowest = level(np.ceil(sizes * (1 - threshold - TOLERANCE)))
-        splits = level(sizes) - lowest + 1
+        lowest = level(_fewest_shared(sets.sizes, threshold))
+        splits = level(sets.sizes) - lowest + 1
         row = ragged.owners(splits)
-        parts = _PART_COUNTS[ragged.ranges(lowest, splits)]
+        parts, sizes = _PART_COUNTS[ragged.ranges(lowest, splits)], sets.sizes[row]
 
-        hashes = hashes[ragged.ranges(ragged.starts(sizes)[row], sizes[row])]
-        split = ragged.owners(sizes[row])
-        part = ((hashes >> 32).view(np.int64) * parts[split]) >> 32
-        buckets = _scramble(ragged.ranges(parts << 32, parts).view(np.uint64))
-        np.add.at(buckets, ragged.starts(parts)[split] + part, hashes)
+        hashes = scramble(sets.hashes)[ragged.ranges(ragged.starts(sets.sizes)[row], sizes)]
+        part = ((hashes >> 32).view(np.int64) * np.repeat(parts, sizes)) >> 32
+        buckets = scramble(ragged.ranges(parts << 32, parts).view(np.uint64))
+        np.add.at(buckets, np.repeat(ragged.starts(parts), sizes) + part, hashes)
 
-        spare = np.maximum(parts - differences(sizes)[row] - 1, 0)
-        per_row = np.add.reduceat(parts, ragged.starts(splits))
-        return _signature_lists(buckets, np.repeat(spare, parts), per_row)
+        spare = np.maximum(parts - differences(sizes) - 1, 0)
+        per_set = np.add.reduceat(parts, ragged.starts(splits))
+        return _signature_lists(buckets, np.repeat(spare, parts), per_set)
 
-    return _map_sets(sign, SIGNATURES_TYPE, token_set)
+    return Summary(_SIGNATURES, sign)
 
 
-def token_signatures(token_set: Column | str, threshold: float) -> Column:
-    """Single tokens as signatures: a close set lacks at most ``threshold`` of them.
+def token_signatures(threshold: float) -> Summary:
+    """Single tokens as signatures, for thresholds so wide that most parts would be empty."""
 
-    Slower than :func:`part_signatures` as a rule, but better once the threshold is so wide that
-    most parts would be empty.
-    """
-    size = F.size(token_set)
-    spare = F.greatest(F.ceil(size * (1 - threshold - TOLERANCE)) - 1, F.lit(0))
-    return F.arrays_zip(token_set, F.array_repeat(spare, size)).cast(SIGNATURES_TYPE)
+    def sign(sets: TokenSets) -> pa.Array:
+        spare = _fewest_shared(sets.sizes, threshold) - 1
+        return _signature_lists(sets.hashes, np.repeat(spare, sets.sizes), sets.sizes)
 
+    return Summary(_SIGNATURES, sign)
 
-def min_hashes(token_set: Column | str, count: int) -> Column:
-    """The least token under each of ``count`` fixed, independent hash functions."""
 
-    def sign(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        least = _min_hashes(hashes, sizes, count)
-        return ragged.to_lists(least.T.ravel(), np.full(len(sizes), count))
+def band_signatures(bands: int, width: int, features: int) -> Summary:
+    """One signature for each band of ``width`` min-hashes over ``features`` hashed features."""
 
-    return _map_sets(sign, "array<bigint>", token_set)
+    def sign(sets: TokenSets) -> pa.Array:
+        # Features are few enough for 32-bit hashes, of which the CPU takes several at a time.
+        hashed = scramble(sets.hashes % np.uint64(features)).astype(np.uint32)
+        least = _min_hashes(hashed, sets.sizes, bands * width)
+        tagged = scramble(least | np.arange(bands * width, dtype=np.uint64)[:, None] << 32)
+        buckets = tagged.reshape(bands, width, -1).sum(axis=1).T.ravel()
+        return _signature_lists(buckets, np.zeros(len(buckets)), np.full(len(sets.sizes), bands))
 
+    return Summary(_SIGNATURES, sign)
 
-def band_signatures(token_set: Column | str, bands: int, width: int, features: int) -> Column:
-    """One signature for each band of ``width`` min-hashes over ``features`` hashed features."""
 
-    def sign(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        least = _min_hashes(_scramble(hashes % np.uint64(features)), sizes, bands * width)
-        buckets = least.reshape(bands, width, -1).sum(axis=1).T.ravel()
-        return _signature_lists(buckets, np.zeros(len(buckets)), np.full(len(sizes), bands))
+def min_hashes(count: int) -> Summary:
+    """The least token under each of ``count`` fixed, independent hash functions."""
+
+    def sign(sets: TokenSets) -> pa.Array:
+        least = _min_hashes(scramble(sets.hashes).view(np.int64), sets.sizes, count)
+        return ragged.to_lists(least.T.ravel(), np.full(len(sets.sizes), count))
 
-    return _map_sets(sign, SIGNATURES_TYPE, token_set)
+    return Summary(_LONGS, sign)
 
 
-def parity_sketch(token_set: Column | str) -> Column:
+def parity_sketch() -> Summary:
     """A bitmap in which every token flips one bit, as ``SKETCH_WORDS`` longs.
 
     Two sets differ in at least as many tokens as their sketches differ in bits, which rules out
@@ -104,44 +105,25 @@ def parity_sketch(token_set: Column | str) -> Column:
     """
     bits = 64 * SKETCH_WORDS
 
-    def sketch(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        bit = ragged.owners(sizes) * bits + (hashes % bits).view(np.int64)
-        flips = np.bincount(bit, minlength=len(sizes) * bits).astype(np.uint8)
+    def sketch(sets: TokenSets) -> pa.Array:
+        bit = ragged.owners(sets.sizes) * bits + (sets.hashes % bits).view(np.int64)
+        flips = np.bincount(bit, minlength=len(sets.sizes) * bits).astype(np.uint8)
         words = np.packbits(flips & 1).view(np.int64)
-        return ragged.to_lists(words, np.full(len(sizes), SKETCH_WORDS))
-
-    return _map_sets(sketch, "array<bigint>", token_set)
+        return ragged.to_lists(words, np.full(len(sets.sizes), SKETCH_WORDS))
 
+    return Summary(_LONGS, sketch)
 
-def _map_sets(
-    function: Callable[[np.ndarray, np.ndarray], pa.Array], returns: str, token_set: Column | str
-) -> Column:
-    """Apply ``function(hashes, sizes)`` to blocks of token sets."""
 
-    @F.arrow_udf(returns)
-    def over_token_sets(sets: pa.Array) -> pa.Array:
-        results = [
-            function(block.flatten().to_numpy().view(np.uint64), ragged.list_sizes(block))
-            for block in ragged.blocks(sets, ragged.list_sizes(sets), _BLOCK_TOKENS)
-        ]
-        return pa.concat_arrays(results)
-
-    return over_token_sets(token_set)
+def _fewest_shared(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """The fewest tokens that a set of each size has in common with a set that matches it."""
+    return np.maximum(np.ceil(sizes * (1 - threshold - TOLERANCE)), 1)
 
 
 def _min_hashes(hashes: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
-    """A matrix of hash functions by sets. Multiplying by an odd number permutes 64-bit values."""
-    multipliers = _scramble(np.arange(count, dtype=np.uint64)) | 1
+    """A matrix of hash functions by sets. Each function multiplies by an odd number and wraps."""
+    multipliers = scramble(np.arange(count, dtype=np.uint64)).astype(hashes.dtype) | 1
     starts = ragged.starts(sizes)
-    return np.stack([np.minimum.reduceat((hashes * m).view(np.int64), starts) for m in multipliers])
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 mixing function (Steele, Lea and Flood, 2014)."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    return np.stack([np.minimum.reduceat(hashes * odd, starts) for odd in multipliers])
 
 
 def _signature_lists(buckets: np.ndarray, spare: np.ndarray, sizes: np.ndarray) -> pa.Array:

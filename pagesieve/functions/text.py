@@ -1,5 +1,7 @@
 """How texts are cut into tokens, words and trigrams."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,15 @@ def is_blank(text: Column | str) -> Column:
 def trimmed(text: Column | str) -> Column:
     """The text without leading and trailing characters up to U+0020."""
     return F.btrim(text, F.lit(BLANKS))
+
+
+def lower_batch(texts: pa.Array) -> pa.Array:
+    """What Spark's ``lower`` does, for an Arrow batch; null becomes the empty text.
+
+    Arrow maps letters one by one, which is right for all but two: the capital sigma, whose small
+    form depends on its place in the word, and the dotted capital I, which becomes two code points.
+    """
+    texts = texts.fill_null("")
+    special = pc.match_substring_regex(texts, "[Σİ]")
+    in_full = pa.array([text.lower() for text in texts.filter(special).to_pylist()], texts.type)
+    return pc.utf8_lower(pc.replace_with_mask(texts, special, in_full))

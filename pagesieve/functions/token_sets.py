@@ -1,28 +1,126 @@
-"""Token sets as arrays of 64-bit hashes, and the distance between two of them."""
+"""The token sets of texts, as sorted hashes, and the distance between two of them.
 
+The tokens are exactly those of :func:`pagesieve.functions.text.tokens`. Here they are hashed in
+place in an Arrow batch, without a string being made of each. That is about three times as fast as
+the built-in functions, in the step where deduplication spends most of its time.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from pagesieve.functions import ragged
+from pagesieve.functions.hashing import scramble
+from pagesieve.functions.text import WHITESPACE, lower_batch
+
+# While a block of texts is sorted, a hash lends its top bits to the number of its row.
+_ROW_BITS = 8
+_HASH_BITS = 64 - _ROW_BITS
+_BLOCK_BYTES = 1 << 19
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_TO_SPACES = bytes.maketrans(WHITESPACE.encode(), b" " * len(WHITESPACE))
+
+
+class TokenSets(NamedTuple):
+    """A block of sets: all their hashes, each set's in ascending order, and each set's size."""
+
+    hashes: np.ndarray
+    sizes: np.ndarray
+
+
+class Summary(NamedTuple):
+    """One value per set, computed for a block of sets at a time."""
+
+    type: pa.DataType
+    compute: Callable[[TokenSets], pa.Array]
+
+
+def _set_ids(sets: TokenSets) -> pa.Array:
+    halves = scramble(np.column_stack([sets.hashes, ~sets.hashes]))
+    sums = np.add.reduceat(halves, ragged.starts(sets.sizes))
+    return pa.Array.from_buffers(pa.binary(16), len(sums), [None, pa.py_buffer(sums.tobytes())])
+
 
-from pagesieve.functions.text import tokens
+TOKENS = Summary(pa.list_(pa.int64()), lambda s: ragged.to_lists(s.hashes.view(np.int64), s.sizes))
+SIZE = Summary(pa.int64(), lambda sets: pa.array(sets.sizes))
+SET_ID = Summary(pa.binary(), _set_ids)
+"""128 bits that are equal for equal sets; 64 would collide among billions of documents."""
 
 
-def token_set(text: Column | str, *group: Column | str) -> Column:
-    """The sorted, distinct hashes of a text's tokens.
+def summarise(text: Column | str, within: Sequence[str] = (), **summaries: Summary) -> Column:
+    """A struct with the named ``summaries`` of each text's token set.
 
-    Tokens are hashed together with the ``group`` columns. Sets of different groups then share
+    Tokens are hashed together with the ``within`` columns. Sets of different groups then share
     nothing, so no later step has to carry the group to keep them apart.
     """
-    hashes = F.transform(tokens(text), lambda token: F.xxhash64(*group, token))
-    return F.sort_array(F.array_distinct(hashes))
+    struct = pa.struct({name: summary.type for name, summary in summaries.items()})
+
+    @F.arrow_udf(from_arrow_type(struct))
+    def summarise_tokens(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        weights = np.maximum(ragged.byte_sizes(texts), _BLOCK_BYTES >> _ROW_BITS)
+        results = []
+        for block in ragged.blocks(weights, _BLOCK_BYTES):
+            sets = hash_texts(texts[block], seeds[block].to_numpy().view(np.uint64))
+            fields = [summary.compute(sets).cast(summary.type) for summary in summaries.values()]
+            results.append(pa.StructArray.from_arrays(fields, list(summaries)))
+        return pa.concat_arrays(results)
+
+    return summarise_tokens(F.make_valid_utf8(text), F.xxhash64(F.lit(0), *within))
+
+
+def summarise_stored(tokens: Column | str, summary: Summary) -> Column:
+    """A summary of sets that were kept as :data:`TOKENS`."""
+
+    @F.arrow_udf(from_arrow_type(summary.type))
+    def summarise_sets(sets: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+        return summary.compute(TokenSets(sets.flatten().to_numpy().view(np.uint64), sizes))
+
+    return summarise_sets(tokens)
+
+
+def token_set(text: Column | str, within: Sequence[str] = ()) -> Column:
+    """The sorted, distinct hashes of a text's tokens."""
+    return summarise(text, within, tokens=TOKENS)["tokens"]
+
+
+def jaccard_distance(left: str, right: str) -> Column:
+    """``1 - shared / union`` of two columns of non-empty sets, in doubles."""
+    distance = f"shared -> 1D - shared / (size({left}) + size({right}) - shared)"
+    return F.expr(f"transform(array(size(array_intersect({left}, {right}))), {distance})[0]")
+
+
+def hash_texts(texts: pa.Array, seeds: np.ndarray) -> TokenSets:
+    """The token sets of at most ``2 ** _ROW_BITS`` texts, each hashed with its own seed."""
+    stripped = pc.ascii_rtrim(lower_batch(texts), WHITESPACE)
+    data = b" ".join(stripped.cast(pa.binary()).to_pylist()).translate(_TO_SPACES) + b" "
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+    text_ends = np.cumsum(ragged.byte_sizes(stripped) + 1)
+    rows = ragged.owners(np.diff(np.searchsorted(ends, text_ends), prepend=0))
 
+    hashes = scramble(_hash_pieces(data, np.append(0, ends[:-1] + 1), ends) + seeds[rows])
+    keyed = np.sort(rows.view(np.uint64) << _HASH_BITS | hashes >> _ROW_BITS)
+    keyed = keyed[np.append(True, keyed[1:] != keyed[:-1])]
+    sizes = np.bincount((keyed >> _HASH_BITS).view(np.int64))
+    return TokenSets(keyed & ((1 << _HASH_BITS) - 1), sizes)
 
-def digest(*values: Column | str) -> Column:
-    """A 128-bit identifier of the values; 64 bits would collide among billions of documents."""
-    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2))
-    return F.unhex(F.concat(*halves))
 
+def _hash_pieces(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash each ``data[start:end]``: its length and last bytes, then its whole 8-byte words."""
+    word_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+    sizes = ends - starts
+    rest = sizes & 7
+    hashes = scramble(word_at[ends - rest] & _BYTE_MASKS[rest] | sizes.view(np.uint64) << 56)
 
-def jaccard_distance(left: Column | str, right: Column | str) -> Column:
-    """``1 - shared / union`` of two non-empty sets, in doubles."""
-    shared = F.size(F.array_intersect(left, right))
-    return 1.0 - shared / (F.size(left) + F.size(right) - shared)
+    long = np.flatnonzero(sizes >= 8)
+    n_words = sizes[long] >> 3
+    piece, place = np.repeat(long, n_words), ragged.ranges(0, n_words)
+    words = word_at[starts[piece] + 8 * place] ^ scramble(place.view(np.uint64))
+    np.add.at(hashes, piece, scramble(words))
+    return hashes

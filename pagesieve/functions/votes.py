@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pagesieve.functions import ragged
+from pagesieve.functions.text import lower_batch
 
 _BLOCK_BYTES = 1 << 18
 _CODE_POINT_BITS = 21
@@ -44,11 +45,10 @@ class VoteTable:
         return np.bincount(cells, minlength=n_rows * self.n_languages).reshape(n_rows, -1)
 
 
-def text_blocks(texts: pa.Array, n_languages: int) -> Iterator[pa.Array]:
-    """Slices of a batch whose texts, and whose matrix of votes, are both small."""
-    texts = texts.fill_null("")
-    weights = pc.binary_length(texts).to_numpy().astype(np.int64) + n_languages
-    return ragged.blocks(texts, weights, _BLOCK_BYTES)
+def lowered_blocks(texts: pa.Array, n_languages: int) -> Iterator[pa.Array]:
+    """Lower-cased slices of a batch whose texts, and whose matrix of votes, are both small."""
+    for block in ragged.blocks(ragged.byte_sizes(texts) + n_languages, _BLOCK_BYTES):
+        yield lower_batch(texts[block])
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

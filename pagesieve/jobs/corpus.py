@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.functions.token_sets import digest
+from pagesieve.functions.hashing import digest
 from pagesieve.operators.clusters import version_links
 from pagesieve.operators.components import with_component
 from pagesieve.operators.matching import FINGERPRINT_SCHEMA, Matching, fingerprint

@@ -128,10 +128,10 @@ class BuiltinDetector:
     def label(self, pages: DataFrame) -> DataFrame:
         @F.arrow_udf("string")
         def builtin_language(texts: pa.Array) -> pa.Array:
-            blocks = votes.text_blocks(texts, len(self.languages))
+            blocks = votes.lowered_blocks(texts, len(self.languages))
             return pa.concat_arrays([self._detect(block) for block in blocks])
 
-        return pages.withColumn("language", builtin_language(F.lower("raw_text")))
+        return pages.withColumn("language", builtin_language(F.make_valid_utf8("raw_text")))
 
     def _detect(self, texts: pa.Array) -> pa.Array:
         points, rows = votes.code_points(texts)

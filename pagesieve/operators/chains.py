@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions import ragged
-from pagesieve.functions.token_sets import digest
+from pagesieve.functions.hashing import digest
 from pagesieve.operators.clusters import Clustering
 from pagesieve.operators.matching import Matching
 from pagesieve.operators.similarity import SimilarityIndex

@@ -31,7 +31,9 @@ def survivor_map(documents: DataFrame, matching: Matching = Matching()) -> DataF
     contenders = clustering.documents.join(contested.lookup, _PAGE)
     survivors = scratch.measure(
         first_rows(contenders, ["cluster"], clustering.roles.row_order).select(
-            "cluster", F.col("url").alias("survivor"), token_set("raw_text", "language").alias("kept")
+            "cluster",
+            F.col("url").alias("survivor"),
+            token_set("raw_text", within=["language"]).alias("kept"),
         )
     )
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.functions.token_sets import digest
+from pagesieve.functions.hashing import digest
 from pagesieve.operators.components import with_component
 from pagesieve.operators.matching import Matching, fingerprint
 from pagesieve.operators.similarity import SimilarityIndex
@@ -94,7 +94,7 @@ class Clustering:
         winners = self.pages().groupBy(group, "cluster").agg(*aggregates).drop("cluster")
         return (
             first_rows(self.documents, self.roles.page, self.roles.row_order)
-            .join(winners, self.roles.page)
+            .join(winners.hint("merge"), self.roles.page)
             .select(*self.documents.columns, *([members] if members else []))
         )
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.functions.token_sets import digest, jaccard_distance, token_set
+from pagesieve.functions.hashing import digest
+from pagesieve.functions.token_sets import SET_ID, SIZE, jaccard_distance, summarise, token_set
 from pagesieve.operators.matching import DEFAULT_THRESHOLD
 from pagesieve.operators.skew import first_rows
 
@@ -24,15 +25,15 @@ def equal_set_groups(documents: DataFrame) -> DataFrame:
     """The groups of two or more rows of a language that have the same token set."""
     return (
         _labelled(documents)
-        .select(*_PAGE, digest("raw_text").alias("text_id"), token_set("raw_text").alias("tokens"))
-        .select(*_PAGE, "text_id", digest("tokens").alias("set_id"), F.size("tokens").alias("size"))
+        .withColumn("summary", summarise("raw_text", set_id=SET_ID, size=SIZE))
+        .select(*_PAGE, digest("raw_text").alias("text_id"), "summary.*")
         .groupBy("language", "set_id")
         .agg(
             F.min("url").alias("first_url"),
             F.count("*").alias("n_rows"),
             F.count_distinct("url").alias("n_urls"),
             F.count_distinct("text_id").alias("n_texts"),
-            F.max("size").cast("long").alias("n_tokens"),
+            F.max("size").alias("n_tokens"),
         )
         .where("n_rows > 1")
         .drop("set_id")

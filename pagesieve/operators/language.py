@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions import votes
+from pagesieve.functions.hashing import digest
 from pagesieve.functions.text import is_blank, trigrams
-from pagesieve.functions.token_sets import digest
 from pagesieve.operators.skew import top_rows
 
 PROFILE_SIZE = 300
@@ -60,18 +61,17 @@ class ProfileDetector:
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Like :meth:`label`, with the evidence: ``n_hits`` of the text's ``n_trigrams``."""
-        rows = pages.withColumn("_text", F.when(~is_blank("raw_text"), F.lower("raw_text")))
-        if self.shipped is None:
-            rows = _with_best_by_join(rows, "_text", self.profiles)
-        else:
-            rows = rows.withColumn("_best", _best_profile("_text", self.shipped))
-        return rows.withColumns(
-            {
-                "language": F.col("_best.language"),
-                "n_trigrams": F.expr("greatest(char_length(_text) - 2L, 0L)"),
-                "n_hits": F.expr("coalesce(_best.n_hits, 0L)"),
-            }
-        ).drop("_text", "_best")
+        text = F.when(~is_blank("raw_text"), F.make_valid_utf8("raw_text"))
+        others = [column for column in pages.columns if column != "language"]
+        if self.shipped is not None:
+            scores = _best_profile(text, self.shipped).alias("_scores")
+            return pages.select(*others, scores).select(*others, "_scores.*")
+        return _with_best_by_join(pages.withColumn("_text", text), "_text", self.profiles).select(
+            *others,
+            "_best.language",
+            F.expr("greatest(char_length(lower(_text)) - 2L, 0L) AS n_trigrams"),
+            F.expr("coalesce(_best.n_hits, 0L) AS n_hits"),
+        )
 
 
 def cross_validate(samples: DataFrame, folds: int = 5, size: int = PROFILE_SIZE) -> DataFrame:
@@ -128,23 +128,27 @@ def _most_frequent(counts: DataFrame, keys: Sequence[str], size: int) -> DataFra
     return top_rows(counts, keys, [F.desc("n"), "trigram"], size)
 
 
-def _best_profile(lowered_text: str, profiles: pa.Table) -> Column:
+def _best_profile(text: Column, profiles: pa.Table) -> Column:
     labels = pc.unique(profiles["language"]).sort()
     codes, _ = votes.trigram_codes(profiles["trigram"].combine_chunks())
     numbers = pc.index_in(profiles["language"], labels).to_numpy()
     table = votes.VoteTable.of(codes, numbers, len(labels))
 
-    @F.arrow_udf("struct<language: string, n_hits: bigint>")
+    @F.arrow_udf("struct<language: string, n_trigrams: bigint, n_hits: bigint>")
     def best_profile(texts: pa.Array) -> pa.Array:
         results = []
-        for block in votes.text_blocks(texts, len(labels)):
-            hits = table.count(*votes.trigram_codes(block), len(block))
-            most = hits.max(axis=1)
-            language = labels.take(pa.array(hits.argmax(axis=1), mask=most == 0))
-            results.append(pa.StructArray.from_arrays([language, most], ["language", "n_hits"]))
+        for block in votes.lowered_blocks(texts, len(labels)):
+            found, rows = votes.trigram_codes(block)
+            hits = table.count(found, rows, len(block))
+            scores = {
+                "language": labels.take(pa.array(hits.argmax(axis=1), mask=~hits.any(axis=1))),
+                "n_trigrams": np.bincount(rows, minlength=len(block)),
+                "n_hits": hits.max(axis=1),
+            }
+            results.append(pa.record_batch(scores).to_struct_array())
         return pa.concat_arrays(results)
 
-    return best_profile(lowered_text)
+    return best_profile(text)
 
 
 def _with_best_by_join(

@@ -4,10 +4,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from pagesieve.functions import signatures
-from pagesieve.functions.token_sets import digest, token_set
+from pagesieve.functions.token_sets import SET_ID, TOKENS, Summary, summarise
 
 # The customary settings for web text: Jaccard distance, hashed features and min-hash tables.
 DEFAULT_THRESHOLD = 0.1
@@ -16,7 +16,7 @@ DEFAULT_TABLES = 5
 
 FINGERPRINT_SCHEMA = (
     "set_id binary, tokens array<bigint>, sketch array<bigint>, "
-    f"signatures {signatures.SIGNATURES_TYPE}"
+    "signatures array<struct<bucket: bigint, spare: int>>"
 )
 
 _WIDEST_PART_THRESHOLD = 1 / 3
@@ -36,10 +36,10 @@ class Matching:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {self.threshold}")
 
-    def signatures(self, tokens: Column | str) -> Column:
+    def signatures(self) -> Summary:
         if self.threshold > _WIDEST_PART_THRESHOLD:
-            return signatures.token_signatures(tokens, self.threshold)
-        return signatures.part_signatures(tokens, self.threshold)
+            return signatures.token_signatures(self.threshold)
+        return signatures.part_signatures(self.threshold)
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,8 @@ class MinHashMatching(Matching):
         band_misses = 1 - (1 - self.threshold) ** self.band_width
         return math.ceil(self.tables * math.log(self.threshold) / math.log(band_misses))
 
-    def signatures(self, tokens: Column | str) -> Column:
-        return signatures.band_signatures(tokens, self.bands, self.band_width, self.features)
+    def signatures(self) -> Summary:
+        return signatures.band_signatures(self.bands, self.band_width, self.features)
 
 
 def fingerprint(
@@ -87,10 +87,12 @@ def fingerprint(
     those with equal token sets. Nothing is shuffled and nothing depends on other documents, so
     fingerprints can be stored and compared with later ones.
     """
-    return documents.select(*keep, token_set(text, *within).alias("tokens")).select(
-        *keep,
-        digest("tokens").alias("set_id"),
-        "tokens",
-        signatures.parity_sketch("tokens").alias("sketch"),
-        matching.signatures("tokens").alias("signatures"),
+    summary = summarise(
+        text,
+        within,
+        set_id=SET_ID,
+        tokens=TOKENS,
+        sketch=signatures.parity_sketch(),
+        signatures=matching.signatures(),
     )
+    return documents.select(*keep, summary.alias("_fingerprint")).select(*keep, "_fingerprint.*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions.signatures import band_signatures, min_hashes
-from pagesieve.functions.token_sets import digest, token_set
+from pagesieve.functions.token_sets import SET_ID, summarise, summarise_stored
 from pagesieve.operators.clusters import stored_fingerprints
 from pagesieve.operators.matching import DEFAULT_TABLES, Matching, MinHashMatching
 from pagesieve.operators.similarity import SimilarityIndex
@@ -16,7 +16,7 @@ def text_signatures(documents: DataFrame, tables: int = DEFAULT_TABLES) -> DataF
     """The ``signature`` of each distinct text, by ``text_md5``. The texts are not shuffled."""
     return documents.select(
         F.expr("md5(coalesce(raw_text, '')) AS text_md5"),
-        min_hashes(token_set("raw_text"), tables).alias("signature"),
+        summarise("raw_text", least=min_hashes(tables))["least"].alias("signature"),
     ).distinct()
 
 
@@ -28,7 +28,8 @@ def table_recall(
     ``n_expected`` is what theory predicts, and ``n_found`` what these hash functions achieve.
     """
     index = SimilarityIndex.build(stored_fingerprints(documents, matching), matching.threshold)
-    signed = scratch.measure(index.sets.frame.select("set_id", min_hashes("tokens", tables)))
+    signature = summarise_stored("tokens", min_hashes(tables)).alias("signature")
+    signed = scratch.measure(index.sets.frame.select("set_id", signature))
     pairs = (
         index.matches()
         .join(signed.lookup.toDF("set_a", "a"), "set_a")
@@ -59,18 +60,18 @@ def bucket_load(
     computed from bucket sizes and never formed.
     """
     layouts = {1: matching.tables, matching.band_width: matching.bands}
-    buckets = {
-        width: band_signatures("tokens", tables, width, matching.features)["bucket"]
+    signatures = {
+        f"width{width}": band_signatures(tables, width, matching.features)
         for width, tables in layouts.items()
     }
-    by_width = F.map_from_arrays(F.lit(list(buckets)), "buckets")
+    by_width = ", ".join(f"{width}, summary.width{width}.bucket" for width in layouts)
+    summary = summarise("raw_text", ["language"], set_id=SET_ID, **signatures)
     table = ["language", "band_width", "table_no"]
     loads = scratch.checkpoint(
         documents.where("language IS NOT NULL")
-        .select("language", token_set("raw_text", "language").alias("tokens"))
-        .select("language", digest("tokens"), F.array(*buckets.values()).alias("buckets"))
+        .select("language", summary.alias("summary"))
         .distinct()
-        .select("language", F.explode(by_width).alias("band_width", "buckets"))
+        .selectExpr("language", f"explode(map({by_width})) AS (band_width, buckets)")
         .select("language", "band_width", F.posexplode("buckets").alias("table_no", "bucket"))
         .withColumn("table_no", F.col("table_no") + 1)
         .groupBy(*table, "bucket")

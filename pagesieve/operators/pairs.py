@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.functions.token_sets import digest
+from pagesieve.functions.hashing import digest
 from pagesieve.operators.clusters import stored_fingerprints, version_links
 from pagesieve.operators.components import connected_components, with_component
 from pagesieve.operators.matching import Matching, fingerprint

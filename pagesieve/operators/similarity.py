@@ -23,7 +23,7 @@ from pagesieve.operators.components import connected_components, with_component
 from pagesieve.operators.skew import tiled_join
 
 # Buckets with more sets than this are *crowded*, and are never simply joined with themselves.
-MAX_BUCKET_SETS = 256
+MAX_BUCKET_SETS = 512
 
 # The sizes of the random groups in which the sets of a crowded bucket are compared first.
 TRIAL_GROUP_SIZES = (4, 64, 2048)
@@ -186,36 +186,41 @@ class SimilarityIndex:
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         tokens = self.sets.lookup.select("set_id", "tokens")
+        # Behind a generator the distance is computed once, and not again for the filter.
+        distance = F.explode(F.array(jaccard_distance("tokens_a", "tokens_b")))
         return (
             candidates.distinct()
             .join(tokens.toDF("set_a", "tokens_a"), "set_a")
             .join(tokens.toDF("set_b", "tokens_b"), "set_b")
-            .select("set_a", "set_b", jaccard_distance("tokens_a", "tokens_b").alias("distance"))
+            .select("set_a", "set_b", distance.alias("distance"))
             .where(F.col("distance") < self.threshold)
         )
 
 
 def _rarest_buckets(postings: DataFrame) -> DataFrame:
-    """The buckets in which each set has to be looked for, and the rows in the fullest of them."""
+    """The buckets in which each set has to be looked for, and the load of the fullest of them."""
+    # Exact copies must not make a bucket look crowded. Its sets mark one of 64 bits each, and
+    # only once most bits are marked does the number of rows stand in for the number of sets.
+    marked = "bit_count(bit_or(shiftleft(1L, int(xxhash64(set_id) & 63))))"
     shared = scratch.measure(
         postings.groupBy("bucket")
         .agg(
-            F.expr("count(*) AS n_rows"),
+            F.expr(f"if({marked} < 56, {marked}, count(*)) AS load"),
             F.expr("min(side) != max(side) AS has_sides"),
             F.expr("min(xxhash64(set_id)) != max(xxhash64(set_id)) AS has_sets"),
         )
         .where("has_sides AND has_sets")
-        .select("bucket", "n_rows")
+        .select("bucket", "load")
     )
     return (
         postings.join(shared.lookup, "bucket")
         .groupBy("set_id", "spare")
-        .agg(F.expr("sort_array(collect_set(struct(n_rows, bucket))) AS ranked"))
+        .agg(F.expr("sort_array(collect_set(struct(load, bucket))) AS ranked"))
         .where("size(ranked) > spare")
         .selectExpr(
             "set_id",
             "slice(ranked.bucket, 1, size(ranked) - spare) AS buckets",
-            "element_at(ranked, -1 - spare).n_rows AS fullest",
+            "element_at(ranked, -1 - spare).load AS fullest",
         )
     )
 
