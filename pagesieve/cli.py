@@ -20,8 +20,8 @@ from pagesieve.sources.download import Downloader
 from pagesieve.sources.lines import read_lines
 from pagesieve.sources.staging import StagingFolder
 from pagesieve.sources.store import read_store
-from pagesieve.streaming.ingest import DEFAULT_MAX_FILES, ArchiveStream
-from pagesieve.streaming.runner import DEFAULT_INTERVAL_SECONDS
+from pagesieve.streaming.ingest import ArchiveStream
+from pagesieve.streaming.runner import DEFAULT_INTERVAL_SECONDS, DEFAULT_MAX_FILES
 
 
 def main(argv: Sequence[str], spark: SparkSession | None = None) -> int:
@@ -74,9 +74,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _dedup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Remove near-duplicates within each language of a store."""
-    deduplicate_store(
-        spark, options.input, options.output, _matching(options), options.languages, options.members
-    )
+    deduplicate_store(spark, options.input, options.output, _matching(options), options.languages)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,7 +155,6 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     option = mode("dedup", _dedup, comparing)
     option("--output", default="output/deduplicated", help="the store to write")
     option("--languages", nargs="+", help="redo only these languages")
-    option("--members", help="folder for one row per member url, instead of the all_urls arrays")
 
     option = mode("merge", _merge, comparing)
     option("--corpus", required=True, help="folder of the growing corpus")

@@ -1,5 +1,7 @@
 """Hashes that are the same in every run."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +14,11 @@ def digest(*columns: str) -> Column:
     return F.expr(f"unhex({' || '.join(halves)})")
 
 
+def group_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit identifier of the group that a row is in; without columns there is one group."""
+    return F.xxhash64(F.lit(0), *columns)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 permutation of unsigned 64-bit values (Steele, Lea and Flood, 2014)."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

@@ -1,4 +1,4 @@
-"""How texts are cut into tokens, words and trigrams."""
+"""How texts are cut into tokens."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +20,7 @@ def tokens(text: Column | str) -> Column:
     """The lower-cased pieces between single white-space characters.
 
     Empty pieces count, except at the end, so a null or blank text has one empty token and every
-    text has a non-empty token set. This is the unit of document length and of similarity.
+    text has a non-empty token set. Frequency tables leave the empty token out.
     """
     return F.split(F.lower(_without_trailing_whitespace(text)), r"\s")
 
@@ -30,22 +30,6 @@ def token_count(text: Column | str) -> Column:
     return F.regexp_count(_without_trailing_whitespace(text), F.lit(r"\s")).cast("long") + 1
 
 
-def words(text: Column | str) -> Column:
-    """The non-empty tokens; null for a null text. This is the unit of frequency tables."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
-
-
-def trigrams(text: Column | str) -> Column:
-    """All overlapping runs of three code points in the lower-cased text, in no fixed order.
-
-    The text is cut into consecutive triples from each of its first three positions. That takes
-    linear time, where one ``substring`` per position would be quadratic in UTF-8.
-    """
-    lowered = F.lower(text)
-    shifted = (F.substr(lowered, F.lit(start)) for start in (1, 2, 3))
-    return F.concat(*(F.regexp_extract_all(rest, F.lit("(?s)..."), 0) for rest in shifted))
-
-
 def is_blank(text: Column | str) -> Column:
     """Whether a text is null or has no character above U+0020."""
     return ~F.coalesce(F.regexp_like(text, F.lit(r"[^\x00-\x20]")), F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pagesieve.functions import ragged
-from pagesieve.functions.hashing import scramble
+from pagesieve.functions.hashing import group_hash, scramble
 from pagesieve.functions.text import WHITESPACE, lower_batch
 
 # While a block of texts is sorted, a hash lends its top bits to the number of its row.
@@ -71,7 +71,7 @@ def summarise(text: Column | str, within: Sequence[str] = (), **summaries: Summa
             results.append(pa.StructArray.from_arrays(fields, list(summaries)))
         return pa.concat_arrays(results)
 
-    return summarise_tokens(F.make_valid_utf8(text), F.xxhash64(F.lit(0), *within))
+    return summarise_tokens(F.make_valid_utf8(text), group_hash(within))
 
 
 def summarise_stored(tokens: Column | str, summary: Summary) -> Column:

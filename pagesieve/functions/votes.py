@@ -12,10 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pagesieve.functions import ragged
-from pagesieve.functions.text import lower_batch
 
 _BLOCK_BYTES = 1 << 18
-_CODE_POINT_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -32,7 +30,8 @@ class VoteTable:
         """Build the table from pairs of a feature and a language number."""
         encoded = pc.dictionary_encode(features)
         slots = encoded.indices.to_numpy()
-        return cls(encoded.dictionary, np.bincount(slots), languages[np.argsort(slots)], n_languages)
+        voted_for = languages[np.argsort(slots)]
+        return cls(encoded.dictionary, np.bincount(slots), voted_for, n_languages)
 
     def count(self, features: pa.Array, rows: np.ndarray, n_rows: int) -> np.ndarray:
         """A matrix of rows by languages: how many of a row's features speak for a language."""
@@ -45,22 +44,6 @@ class VoteTable:
         return np.bincount(cells, minlength=n_rows * self.n_languages).reshape(n_rows, -1)
 
 
-def lowered_blocks(texts: pa.Array, n_languages: int) -> Iterator[pa.Array]:
-    """Lower-cased slices of a batch whose texts, and whose matrix of votes, are both small."""
-    for block in ragged.blocks(ragged.byte_sizes(texts) + n_languages, _BLOCK_BYTES):
-        yield lower_batch(texts[block])
-
-
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts, and the row that each belongs to."""
-    joined = "".join(texts.to_pylist()).encode("utf-32-le")
-    return np.frombuffer(joined, "<u4"), ragged.owners(pc.utf8_length(texts).to_numpy())
-
-
-def trigram_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Every run of three code points, packed into one number, and the row that it belongs to."""
-    points, rows = code_points(texts)
-    points = points.astype(np.int64)
-    codes = (points[:-2] << 2 * _CODE_POINT_BITS) | (points[1:-1] << _CODE_POINT_BITS) | points[2:]
-    within_text = rows[:-2] == rows[2:]
-    return pa.array(codes[within_text]), rows[2:][within_text]
+def blocks(texts: pa.Array, n_languages: int) -> Iterator[slice]:
+    """Slices of a batch whose texts, and whose matrix of votes, are both small."""
+    return ragged.blocks(ragged.byte_sizes(texts) + n_languages, _BLOCK_BYTES)

@@ -20,8 +20,9 @@ from pagesieve.sources.tables import DOCUMENT_SCHEMA
 log = logging.getLogger(__name__)
 
 _PAGE = ["language", "url"]
+_SIZES = "n_rows bigint, n_urls bigint"
 _IN_SURVIVOR_ORDER = ["processed_at", "url", "file_path", "raw_text", "language"]
-_SURVIVOR = ["cluster", "url", "raw_text", "file_path", "processed_at", "language", "n_rows", "n_urls"]
+_SURVIVOR = ["cluster", *_IN_SURVIVOR_ORDER, "n_rows", "n_urls"]
 
 
 class GrowingCorpus:
@@ -36,27 +37,22 @@ class GrowingCorpus:
     * ``survivors``: one document per cluster, with ``n_rows`` and ``n_urls``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        matching: Matching = Matching(),
-        snapshot_every: int = 32,
-    ):
-        def table(name: str, schema: str, upserts: bool = False) -> VersionedTable:
-            folding = (latest_by(["cluster"]), snapshot_every) if upserts else ()
-            return VersionedTable(spark, f"{folder}/{name}", schema, *folding)
+    def __init__(self, spark: SparkSession, folder: str, matching: Matching = Matching()):
+        def by_page(name: str, columns: str) -> VersionedTable:
+            schema = f"language string, url string, {columns}"
+            return VersionedTable(spark, f"{folder}/{name}", schema)
+
+        def by_cluster(name: str, columns: str) -> VersionedTable:
+            schema = f"cluster binary, {columns}"
+            return VersionedTable(spark, f"{folder}/{name}", schema, latest_by(["cluster"]))
 
         _pin_matching(spark, folder, matching)
         self._matching = matching
         self._commits = CommitLog(spark, folder)
-        page = "language string, url string"
-        self._fingerprints = table("fingerprints", f"{page}, {FINGERPRINT_SCHEMA}")
-        self._members = table("members", f"{page}, set_id binary, n_rows bigint, cluster binary")
-        self._redirects = table("redirects", "cluster binary, current binary", upserts=True)
-        self._survivors = table(
-            "survivors", f"cluster binary, {DOCUMENT_SCHEMA}, n_rows bigint, n_urls bigint", True
-        )
+        self._fingerprints = by_page("fingerprints", FINGERPRINT_SCHEMA)
+        self._members = by_page("members", "set_id binary, n_rows bigint, cluster binary")
+        self._redirects = by_cluster("redirects", "current binary")
+        self._survivors = by_cluster("survivors", f"{DOCUMENT_SCHEMA}, {_SIZES}")
 
     @property
     def version(self) -> int:
@@ -101,7 +97,7 @@ class GrowingCorpus:
         documents = documents.where("language IS NOT NULL")
         with scratch.scope():
             self._fingerprints.write(before + 1, fingerprint(documents, self._matching, _PAGE))
-            new = self._fingerprints.changes(before + 1, before + 1)
+            new = self._fingerprints.changes_of(before + 1)
             anchors, labels = self._link(new, before)
             self._update(documents, new, anchors, labels, before)
         self._commits.commit(batch)
@@ -113,11 +109,13 @@ class GrowingCorpus:
         Returns the anchors, which are the known sets and pages that the batch may touch, each as a
         ``vertex`` with its ``cluster``, and the components of the batch and those clusters.
         """
+        # All known sets are on one side, since they have been compared with each other before.
+        stored = self._fingerprints.read(before).withColumn("new_url", F.lit(None).cast("string"))
         index = SimilarityIndex.build(
-            new,
+            new.withColumn("new_url", F.col("url")),
             self._matching.threshold,
-            side=F.when(F.col("version") > before, F.col("set_id")),
-            known=self._fingerprints.changes(1, before) if before else None,
+            side="new_url",
+            known=stored if before else None,
         )
         vertices = F.explode(F.array("set_id", digest(*_PAGE))).alias("vertex")
         wanted = scratch.measure(
@@ -151,14 +149,15 @@ class GrowingCorpus:
 
         members = new.groupBy(*_PAGE, "set_id").agg(F.count("*").alias("n_rows"))
         members = with_component(members, "set_id", labels, "label")
-        self._members.write(version, with_component(members, "label", names, "cluster").drop("label"))
+        members = with_component(members, "label", names, "cluster")
+        self._members.write(version, members.drop("label"))
 
         joined = old.where("cluster != current").select("cluster", "current")
         renewed = self._redirects.read(before).toDF("earlier", "cluster").join(joined, "cluster")
         self._redirects.write(version, joined.union(renewed.drop("cluster")))
 
         pages = (
-            self._members.changes(version, version)
+            self._members.changes_of(version)
             .groupBy(*_PAGE, "cluster")
             .agg(F.sum("n_rows").alias("n_rows"))
             .join(anchors.lookup.select("vertex"), digest(*_PAGE) == F.col("vertex"), "left")

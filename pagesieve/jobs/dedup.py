@@ -1,4 +1,4 @@
-"""Deduplicate a document store."""
+"""Deduplicate a document store, or any table of texts."""
 
 import logging
 from collections.abc import Sequence
@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.operators.clusters import Clustering
+from pagesieve.operators.clusters import Clustering, Roles
 from pagesieve.operators.matching import Matching
 from pagesieve.sources.store import read_store, write_store
-from pagesieve.sources.tables import DOCUMENT_SCHEMA
+from pagesieve.sources.tables import DOCUMENT_SCHEMA, write_table
 
 log = logging.getLogger(__name__)
 
 SURVIVOR_SCHEMA = f"{DOCUMENT_SCHEMA}, component_id bigint, all_urls array<string>"
-MEMBER_SCHEMA = "language string, url string, survivor_url string, n_rows bigint"
+MEMBER_SCHEMA = "language string, url string, survivor string, n_rows bigint"
+
+
+def members_folder(target: str) -> str:
+    """Where the members of a cluster go, one row each, if they are too many for one list."""
+    return f"{target.rstrip('/')}-members"
 
 
 def deduplicate_store(
@@ -24,27 +29,61 @@ def deduplicate_store(
     target: str,
     matching: Matching = Matching(),
     languages: Sequence[str] | None = None,
-    members: str | None = None,
 ) -> DataFrame:
     """Write one survivor per cluster of the store ``source`` to ``target``, and return ``target``.
 
     All languages, or the given ones, go through one job; each replaces its own output folder and
     no other. Unreadable input files are logged and skipped.
 
-    A survivor lists the url of every row of its cluster in ``all_urls``. For corpora in which a
-    cluster may outgrow one row (some ten million urls), name a ``members`` folder: it gets one
-    row per page instead, and ``all_urls`` stays null.
+    A survivor lists the url of every row of its cluster in ``all_urls``. Where millions of urls
+    would not fit one row, that column is null and they are written to :func:`members_folder`.
+    :func:`read_members` reads both kinds alike.
     """
     with scratch.scope():
         documents = read_store(spark, source, languages=languages, skip_unreadable=True)
         clustering = Clustering.of(documents, matching)
-        if members:
-            pages = clustering.membership()
-            write_store(pages.selectExpr("language", "url", "survivor AS survivor_url", "n_rows"), members)
-        survivors = clustering.survivors(members=None if members else "all_urls")
-        write_store(survivors.withColumn("component_id", F.monotonically_increasing_id()), target)
+        if (unlisted := clustering.unlisted_members()) is not None:
+            write_store(unlisted, members_folder(target))
+            log.warning("The members of the largest clusters are in %s", members_folder(target))
+        survivors = clustering.survivors_with_members("all_urls")
+        numbered = survivors.withColumn("component_id", F.monotonically_increasing_id())
+        write_store(numbered, target, compression="zstd")
 
     written = read_store(spark, target, SURVIVOR_SCHEMA, languages).groupBy("language").count()
     for language, count in written.toLocalIterator():
         log.info("Finished language %s: %d documents in %s", language, count, target)
     return read_store(spark, target, SURVIVOR_SCHEMA)
+
+
+def read_members(spark: SparkSession, target: str) -> DataFrame:
+    """Every page that went into a deduplicated store, with its ``survivor`` and its ``n_rows``."""
+    survivors = read_store(spark, target, SURVIVOR_SCHEMA).withColumnRenamed("url", "survivor")
+    listed = (
+        survivors.select("language", F.explode("all_urls").alias("url"), "survivor")
+        .groupBy("language", "url", "survivor")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    # Rows that an earlier run left for a cluster that is listed by now find no partner here.
+    oversized = scratch.measure(survivors.where("all_urls IS NULL").select("language", "survivor"))
+    unlisted = read_store(spark, members_folder(target), MEMBER_SCHEMA)
+    return listed.unionByName(unlisted.join(oversized.lookup, ["language", "survivor"], "semi"))
+
+
+def deduplicate_table(
+    table: DataFrame,
+    target: str,
+    roles: Roles,
+    matching: Matching = Matching(),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write the ``columns`` of each survivor of any table as Parquet, and return that table.
+
+    ``all_ids`` lists the keys of its cluster, as ``all_urls`` does in :func:`deduplicate_store`.
+    """
+    with scratch.scope():
+        clustering = Clustering.of(table, matching, roles)
+        if (unlisted := clustering.unlisted_members()) is not None:
+            write_table(unlisted, members_folder(target))
+            log.warning("The members of the largest clusters are in %s", members_folder(target))
+        survivors = clustering.survivors_with_members("all_ids")
+        return write_table(survivors.select(*(columns or table.columns), "all_ids"), target)

@@ -3,14 +3,13 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.operators import records
-from pagesieve.operators.counts import PRESET_LANGUAGES, keep_languages
+from pagesieve.operators.counts import PRESET_LANGUAGES, is_kept
 from pagesieve.operators.language import Detector
 from pagesieve.sources.archives import scan_archives
 from pagesieve.sources.lines import read_lines, write_batch_counts
@@ -19,9 +18,9 @@ from pagesieve.sources.tables import PAGE_SCHEMA, read_parquet, write_batch
 
 log = logging.getLogger(__name__)
 
+_FAULT = "struct<record_no: bigint, reason: string, url: string, declared_length: string>"
 LEDGER_SCHEMA = (
-    "file_path string, valid boolean, n_docs bigint, "
-    "faults array<struct<record_no: bigint, reason: string, url: string, declared_length: string>>, "
+    f"file_path string, valid boolean, n_docs bigint, faults array<{_FAULT}>, "
     "damaged_content binary, batch_id bigint"
 )
 
@@ -68,11 +67,16 @@ class Ingest:
     def write_batch(self, files: DataFrame, batch_id: int) -> None:
         """Ingest ``files(path, content)``, in place of any earlier attempt at the same batch.
 
-        The ledger is written last, so an archive that it lists has been stored in full.
+        Archives are unpacked and labelled once, and only the texts to be stored are cached. The
+        ledger is written last, so an archive that it lists has been stored in full.
         """
-        scan = scan_archives(files).drop("headers").persist()
+        scan = records.with_texts(scan_archives(files))
+        if self.detector is not None:
+            kept_text = F.when(is_kept(self.languages), F.col("raw_text"))
+            scan = self.detector.label(scan).withColumn("raw_text", kept_text)
+        scan.persist()
         try:
-            self._write_pages(records.pages(scan), batch_id)
+            self._write_pages(scan.where("is_page"), batch_id)
             self._write_ledger(records.ledger(scan), batch_id)
         finally:
             scan.unpersist()
@@ -82,19 +86,17 @@ class Ingest:
         ledger = self.ledger()
         done = scratch.measure(ledger.where("valid").selectExpr("file_path AS path"))
         lowest = ledger.agg(F.expr("least(min(batch_id), 0)")).first()[0]
-        self.write_batch(files.join(done.lookup, "path", "anti") if done.rows else files, lowest - 1)
+        new_files = files.join(done.lookup, "path", "anti") if done.rows else files
+        self.write_batch(new_files, lowest - 1)
 
     def _write_pages(self, pages: DataFrame, batch_id: int) -> None:
+        columns = ["url", "raw_text", "file_path"]
         if self.detector is None:
-            write_batch(pages, f"{self.folder}/pages", batch_id)
+            write_batch(pages.select(columns), f"{self.folder}/pages", batch_id)
             return
-        stamped = pages.withColumn("processed_at", F.lit(datetime.now(UTC)))
-        documents = self.detector.label(stamped).persist()
-        try:
-            write_batch_counts(documents, self.counts_folder, batch_id)
-            write_store(keep_languages(documents, self.languages), self.store_folder, batch_id)
-        finally:
-            documents.unpersist()
+        documents = pages.select(*columns, F.current_timestamp().alias("processed_at"), "language")
+        write_batch_counts(documents, self.counts_folder, batch_id)
+        write_store(documents.where(is_kept(self.languages)), self.store_folder, batch_id)
 
     def _write_ledger(self, ledger: DataFrame, batch_id: int) -> None:
         summary = Observation()

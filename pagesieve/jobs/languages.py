@@ -29,10 +29,12 @@ def relabel(documents: DataFrame, detector: Detector, folder: str) -> DataFrame:
 
     The new store keeps each former label in ``old_language``, so texts are labelled only once.
     """
-    write_store(detector.label(documents.withColumnRenamed("language", "old_language")), folder)
+    relabelled = detector.label(documents.withColumnRenamed("language", "old_language"))
+    write_store(relabelled, folder, compression="zstd")
+    of_old_language = F.sum("n_docs").over(Window.partitionBy("old_language"))
     return (
         read_store(documents.sparkSession, folder, f"{DOCUMENT_SCHEMA}, old_language string")
         .groupBy("old_language", F.col("language").alias("new_language"))
         .agg(F.count("*").alias("n_docs"))
-        .withColumn("share", F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy("old_language")))
+        .withColumn("share", F.col("n_docs") / of_old_language)
     )

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve.functions import votes
+from pagesieve.functions.text import lower_batch
+from pagesieve.functions.trigrams import code_points
 
 # Scripts, by the first word of their letters' Unicode names, that stand for one language.
 SCRIPT_LANGUAGES = {
@@ -111,7 +113,8 @@ class BuiltinDetector:
     """Labels texts with ISO 639-1 codes. Latin text without any marker gets null."""
 
     def __init__(self):
-        by_script = {script: {code: ("", "")} for script, code in SCRIPT_LANGUAGES.items()} | MARKERS
+        by_script = {script: {code: ("", "")} for script, code in SCRIPT_LANGUAGES.items()}
+        by_script.update(MARKERS)
         scripts = {script: number for number, script in enumerate(by_script, start=1)}
         markers = {code: marks for codes in by_script.values() for code, marks in codes.items()}
 
@@ -119,22 +122,21 @@ class BuiltinDetector:
         self._n_scripts = len(scripts) + 1
         self._latin = scripts["LATIN"]
         self._script_of_language = np.array([scripts[s] for s in by_script for _ in by_script[s]])
-        self._script_of_point = np.array(
-            [scripts.get(_script(chr(point)), 0) for point in range(_LAST_CODE_POINT + 1)], np.uint8
-        )
+        characters = map(chr, range(_LAST_CODE_POINT + 1))
+        self._script_of_point = np.array([scripts.get(_script(c), 0) for c in characters], np.uint8)
         self._letters = _vote_table([list(map(ord, letters)) for letters, _ in markers.values()])
         self._words = _vote_table([words.split() for _, words in markers.values()])
 
     def label(self, pages: DataFrame) -> DataFrame:
         @F.arrow_udf("string")
         def builtin_language(texts: pa.Array) -> pa.Array:
-            blocks = votes.lowered_blocks(texts, len(self.languages))
-            return pa.concat_arrays([self._detect(block) for block in blocks])
+            blocks = votes.blocks(texts, len(self.languages))
+            return pa.concat_arrays([self._detect(lower_batch(texts[block])) for block in blocks])
 
         return pages.withColumn("language", builtin_language(F.make_valid_utf8("raw_text")))
 
     def _detect(self, texts: pa.Array) -> pa.Array:
-        points, rows = votes.code_points(texts)
+        points, rows = code_points(texts)
         cells = rows * self._n_scripts + self._script_of_point.take(points, mode="clip")
         letters = np.bincount(cells, minlength=len(texts) * self._n_scripts).reshape(len(texts), -1)
         letters[:, 0] = 0

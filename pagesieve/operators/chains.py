@@ -56,13 +56,15 @@ def chain_depths(documents: DataFrame, matching: Matching = Matching()) -> DataF
     )
 
     edges = _edges(members, steps)
-    crowded = sets.join(index.crowded_sets(), "set_id")
+    load = edges.selectExpr("cluster", "false AS crowded")
+    if index.crowded is not None:
+        load = load.union(sets.join(index.crowded, "set_id", "semi").selectExpr("cluster", "true"))
     sizes = scratch.measure(
-        edges.selectExpr("cluster", "false AS crowded")
-        .union(crowded.selectExpr("cluster", "true"))
-        .groupBy("cluster")
-        .agg(F.expr("count(*) AS n"), F.expr(f"any(crowded) OR count(*) > {MAX_TASK_EDGES} AS large")),
-        small_edges=F.expr("sum(if(large, 0, n))"),
+        load.groupBy("cluster").agg(
+            F.expr("count(*) AS n_edges"),
+            F.expr(f"any(crowded) OR count(*) > {MAX_TASK_EDGES} AS large"),
+        ),
+        small_edges=F.expr("sum(if(large, 0, n_edges))"),
         n_large=F.count_if("large"),
     )
     tasks = math.ceil((sizes.metrics["small_edges"] or 1) / MAX_TASK_EDGES)
@@ -102,7 +104,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if not batches:
         return
-    ends = pc.dictionary_encode(pa.concat_arrays([b[end] for end in ("src", "dst") for b in batches]))
+    ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in batches])
+    ends = pc.dictionary_encode(ends)
     src, dst = np.split(ends.indices.to_numpy(), 2)
     degree = np.bincount(src, minlength=len(ends.dictionary))
     first, targets = ragged.starts(degree), dst[np.argsort(src)]
@@ -130,13 +133,14 @@ def _search_by_joins(members: DataFrame, steps: DataFrame, index: SimilarityInde
     for hops in itertools.count():
         waiting = scratch.save(waiting, "waiting")
         frontier, waiting = waiting.where("reached"), waiting.where("NOT reached").drop("reached")
-        frontier.selectExpr("page", f"{hops} AS hops").distinct().write.mode("append").parquet(found)
+        reached = frontier.selectExpr("page", f"{hops} AS hops").distinct()
+        reached.write.mode("append").parquet(found)
         if waiting.isEmpty():
             break
 
         sets = frontier.select("set_id").distinct()
         near = steps.join(sets, "set_id").selectExpr("next_set AS set_id")
-        if index.crowds:
+        if index.crowded is not None:
             sides = sets.selectExpr("set_id", "1 AS side").union(waiting.selectExpr("set_id", "0"))
             matches = index.crowd_matches(sides.groupBy("set_id").agg(F.max("side").alias("side")))
             near = near.union(matches.selectExpr("explode(array(set_a, set_b))"))

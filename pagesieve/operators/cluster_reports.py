@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions.dates import utc_date
-from pagesieve.functions.text import words
 from pagesieve.functions.token_sets import jaccard_distance, token_set
 from pagesieve.operators.clusters import Clustering
 from pagesieve.operators.matching import Matching
 from pagesieve.operators.skew import first_rows, top_rows
+from pagesieve.operators.vocabulary import one_row_per_word
 
 _PAGE = ["language", "url"]
 
@@ -124,10 +124,10 @@ def largest_clusters(
 def token_inflation(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each token's occurrences in a language before and after deduplication."""
     clustering = Clustering.of(documents, matching)
+    before = clustering.documents.selectExpr("language", "raw_text", "false AS after")
+    after = clustering.survivors().selectExpr("language", "raw_text", "true AS after")
     return (
-        clustering.documents.selectExpr("language", "raw_text", "false AS after")
-        .union(clustering.survivors().selectExpr("language", "raw_text", "true"))
-        .select("language", "after", F.explode(words("raw_text")).alias("token"))
+        one_row_per_word(before.union(after), "after")
         .groupBy("language", "token")
         .agg(F.expr("count_if(NOT after) AS n_before"), F.expr("count_if(after) AS n_after"))
     )

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
@@ -13,14 +14,19 @@ from pagesieve.operators.matching import Matching, fingerprint
 from pagesieve.operators.similarity import SimilarityIndex
 from pagesieve.operators.skew import first_rows
 
+# The largest list of members that is put into one row: two to three million urls.
+MAX_LIST_BYTES = 256 << 20
+
+_LIST_ENTRY_OVERHEAD = 16
+
 
 @dataclass(frozen=True)
 class Roles:
     """Which columns of a table play which part in deduplication; the defaults fit the store.
 
     Rows are compared on ``text`` within their ``group``, and rows without a group are left out.
-    The rows of a group with the same non-null ``key`` are one *page* and always share a cluster.
-    The survivor is the first row by ``order``, then ``key``, then ``tie_break``.
+    The rows of a group with the same ``key``, which must not be null, are one *page* and always
+    share a cluster. The survivor is the first row by ``order``, then ``key``, then ``tie_break``.
     """
 
     key: str = "url"
@@ -47,7 +53,7 @@ class Clustering:
     """Documents linked, directly or through others, by a match or by being the same page.
 
     The clusters are worked out on fingerprints. Texts are read once to make those, and are read
-    and shuffled once more only if :meth:`survivors` is asked for.
+    and shuffled once more only if the survivors are asked for.
     """
 
     documents: DataFrame
@@ -55,6 +61,8 @@ class Clustering:
     index: SimilarityIndex
     rows: DataFrame
     """The fingerprint of every document, with its ``cluster``."""
+    key_bytes: int
+    """The size that a list of the keys of all rows would have."""
 
     @classmethod
     def of(
@@ -66,41 +74,62 @@ class Clustering:
     ) -> "Clustering":
         """Cluster the documents; ``keep`` names further columns to carry into :attr:`rows`."""
         documents = documents.where(F.col(roles.group).isNotNull())
-        fingerprints = stored_fingerprints(documents, matching, roles, keep)
-        index = SimilarityIndex.build(fingerprints, matching.threshold)
+        keys = Observation()
+        observed = documents.observe(
+            keys, _list_bytes(roles.key), F.count_if(F.isnull(roles.key)).alias("nulls")
+        )
+        fingerprints = stored_fingerprints(observed, matching, roles, keep)
+        if keys.get["nulls"]:
+            raise ValueError(f"{keys.get['nulls']} rows have no {roles.key}")
+
+        index = SimilarityIndex.build(fingerprints, matching.threshold, side=roles.key)
         labels = index.components(version_links(fingerprints, roles))
-        return cls(documents, roles, index, with_component(fingerprints, "set_id", labels, "cluster"))
+        rows = with_component(fingerprints, "set_id", labels, "cluster")
+        return cls(documents, roles, index, rows, keys.get["list_bytes"] or 0)
 
-    def pages(self, *aggregates: Column) -> DataFrame:
-        """One row per page: its ``cluster``, ``n_rows`` and ``first`` position in survivor order."""
-        first = F.min(F.struct(*self.roles.page_order)).alias("first")
+    def pages(self) -> DataFrame:
+        """One row per page: its ``cluster``, ``n_rows`` and ``first`` place in survivor order."""
         return self.rows.groupBy(*self.roles.page, "cluster").agg(
-            F.count("*").alias("n_rows"), first, *aggregates
+            F.count("*").alias("n_rows"), F.min(F.struct(*self.roles.page_order)).alias("first")
         )
 
-    def survivors(self, members: str | None = None) -> DataFrame:
-        """The surviving document of each cluster, unchanged.
+    def survivors(self) -> DataFrame:
+        """The surviving document of each cluster, unchanged."""
+        return self._survivors(self.pages())
+
+    def survivors_with_members(self, name: str) -> DataFrame:
+        """The survivors, each with the sorted keys of all its cluster's rows in a column ``name``.
 
-        ``members`` names a further column for the sorted keys of all the cluster's rows. That
-        array makes one row as large as its cluster; :meth:`membership` has no such limit.
+        The column is null where the list would outgrow a row. :meth:`unlisted_members` has the
+        members of those clusters.
         """
-        key, group = self.roles.key, self.roles.group
-        aggregates = [F.min("first")[key].alias(key)]
-        if members:
-            # Repeats of a key cross the shuffle as a count and are spelled out only here.
-            counted = F.sort_array(F.collect_list(F.struct(key, "n_rows")))
-            repeated = F.transform(counted, lambda p: F.array_repeat(p[key], p["n_rows"].cast("int")))
-            aggregates.append(F.flatten(repeated).alias(members))
-        winners = self.pages().groupBy(group, "cluster").agg(*aggregates).drop("cluster")
-        return (
-            first_rows(self.documents, self.roles.page, self.roles.row_order)
-            .join(winners.hint("merge"), self.roles.page)
-            .select(*self.documents.columns, *([members] if members else []))
-        )
+        key, pages = self.roles.key, self.pages()
+        if self._oversized is None:
+            pages = pages.withColumn("listed", F.lit(True))
+        else:
+            pages = pages.join(self._oversized.lookup, "cluster", "left")
+            pages = pages.withColumn("listed", F.isnull("list_bytes"))
+        # Repeats of a key cross the shuffle as a count and are spelled out only here.
+        entry = F.struct(key, F.col("n_rows").cast("int").alias("times"))
+        entries = F.sort_array(F.collect_list(F.when(F.col("listed"), entry)))
+        keys = F.flatten(F.transform(entries, lambda e: F.array_repeat(e[key], e["times"])))
+        return self._survivors(pages, F.when(F.every("listed"), keys).alias(name))
+
+    def unlisted_members(self) -> DataFrame | None:
+        """The pages of the clusters that are too large to list, with ``survivor`` and ``n_rows``.
+
+        None if there are no such clusters.
+        """
+        if self._oversized is None:
+            return None
+        pages = self.pages().join(self._oversized.lookup, "cluster")
+        return pages.select(*self.roles.page, "survivor", "n_rows")
 
     def membership(self) -> DataFrame:
-        """One row per page with its ``cluster`` and ``n_rows``, and of that cluster the surviving
-        key ``survivor``, the smallest key ``smallest`` and the number of pages ``n_pages``."""
+        """One row per page with its ``cluster`` and ``n_rows``, and three facts of that cluster.
+
+        They are the key of its ``survivor``, its ``smallest`` key and its ``n_pages``.
+        """
         key = self.roles.key
         pages = scratch.checkpoint(self.pages())
         shared = scratch.measure(
@@ -121,6 +150,25 @@ class Clustering:
             F.coalesce("n_pages", F.lit(1)).alias("n_pages"),
         )
 
+    def _survivors(self, pages: DataFrame, *aggregates: Column) -> DataFrame:
+        key, group = self.roles.key, self.roles.group
+        winners = pages.groupBy(group, "cluster").agg(F.min("first")[key].alias(key), *aggregates)
+        added = winners.drop(group, "cluster", key).columns
+        return (
+            first_rows(self.documents, self.roles.page, self.roles.row_order)
+            .join(winners.drop("cluster").hint("merge"), self.roles.page)
+            .select(*self.documents.columns, *added)
+        )
+
+    @cached_property
+    def _oversized(self) -> scratch.Measured | None:
+        if self.key_bytes <= MAX_LIST_BYTES:
+            return None
+        survivor = F.min(F.struct(*self.roles.page_order))[self.roles.key].alias("survivor")
+        clusters = self.rows.groupBy("cluster").agg(survivor, _list_bytes(self.roles.key))
+        oversized = scratch.measure(clusters.where(F.col("list_bytes") > MAX_LIST_BYTES))
+        return oversized if oversized.rows else None
+
 
 def stored_fingerprints(
     documents: DataFrame, matching: Matching, roles: Roles = Roles(), keep: Sequence[str] = ()
@@ -133,13 +181,21 @@ def stored_fingerprints(
 
 
 def version_links(fingerprints: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """Edges from each page that has several token sets to those sets."""
-    page = digest(*roles.page).alias("src")
-    changed = (
-        fingerprints.groupBy(*roles.page)
-        .agg(F.expr("min(xxhash64(set_id)) != max(xxhash64(set_id)) AS _changed"))
-        .where("_changed")
-        .select(page)
+    """Edges ``(src, dst)`` from each page that has several token sets to those sets.
+
+    An edge is repeated as often as its row is.
+    """
+    changed = scratch.measure(
+        fingerprints.groupBy(F.xxhash64(*roles.page).alias("page_hash"))
+        .agg(F.expr("min(xxhash64(set_id)) != max(xxhash64(set_id)) AS changed"))
+        .where("changed")
     )
-    versions = fingerprints.select(page, F.col("set_id").alias("dst"))
-    return versions.distinct().join(changed, "src", "semi")
+    # Pages whose short hashes collide only get an edge that they do not need.
+    is_changed = F.xxhash64(*roles.page) == F.col("page_hash")
+    versions = fingerprints.join(changed.lookup, is_changed, "semi")
+    return versions.select(digest(*roles.page).alias("src"), F.col("set_id").alias("dst"))
+
+
+def _list_bytes(key: str) -> Column:
+    entry_bytes = F.octet_length(F.col(key).cast("string")) + _LIST_ENTRY_OVERHEAD
+    return F.sum(entry_bytes).alias("list_bytes")

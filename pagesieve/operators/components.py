@@ -1,6 +1,6 @@
 """Connected components of a graph given as a table of edges."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,31 +10,33 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 
+# No task ever holds more edges than this, give or take one Arrow batch.
 MAX_TASK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> scratch.Measured:
     """Label the vertices of the undirected edges ``(src, dst)`` as ``(vertex, component)``.
 
-    A component is named after one of its vertices. Loops are ignored, so callers treat a vertex
-    without a label as a component of its own.
+    A component is named after one of its vertices, which may itself go without a label, as may a
+    vertex that has only loops. :func:`with_component` takes care of both.
 
-    The graph is contracted until its counted edges fit one task. Each contraction merges every
-    vertex into its lowest neighbour in a fresh random order, which removes at least a quarter of
-    the vertices on average whatever the length of the chains (Bögeholz, Brand and Todor, 2020).
+    Each task first replaces its edges by a spanning forest of them, before anything is shuffled
+    (Lattanzi, Moseley, Suri and Vassilvitskii, SPAA 2011). The forests are then contracted until
+    their counted edges are few enough to be merged in the same way. A contraction moves every
+    vertex to its lowest neighbour in a fresh random order, which removes at least a quarter of the
+    vertices on average whatever the length of the chains (Bögeholz, Brand and Todor, 2020).
     """
-    remaining = scratch.measure(edges.where("src != dst"))
-    if remaining.rows <= MAX_TASK_EDGES:
-        return scratch.measure(_label_in_one_task(remaining.frame))
+    forests = scratch.measure(_spanning_forests(edges))
 
     # Tables rather than checkpoints: a checkpoint keeps the size estimate of the joins behind
     # it, which would grow without bound from one contraction to the next.
-    graph, merges = remaining.frame, []
-    while not merges or graph.count() > MAX_TASK_EDGES:
+    graph, n_edges, merges = forests.frame, forests.rows, []
+    while n_edges > MAX_TASK_EDGES:
         merges.append(scratch.save(_lowest_neighbours(graph, seed=len(merges)), "merges"))
         graph = scratch.save(_contract(graph, merges[-1]), "edges")
+        n_edges = graph.count()
 
-    labels = _label_in_one_task(graph)
+    labels = _spanning_forests(graph.coalesce(1)).toDF("vertex", "component")
     for merged in reversed(merges):
         later = scratch.save(labels, "components").toDF("component", "final")
         labels = merged.join(later, "component", "left").selectExpr(
@@ -53,11 +55,11 @@ def with_component(frame: DataFrame, vertex: str, labels: scratch.Measured, name
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("src", "dst"))
+    src, dst = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("src", "dst"))
     return (
-        edges.select(F.explode(F.array("src", "dst")).alias("vertex"), F.least(*ranked).alias("low"))
+        edges.selectExpr("explode(array(src, dst)) AS vertex", f"least({src}, {dst}) AS lower_end")
         .groupBy("vertex")
-        .agg(F.min("low")["id"].alias("component"))
+        .agg(F.min("lower_end")["id"].alias("component"))
     )
 
 
@@ -71,23 +73,35 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    schema = edges.selectExpr("src AS vertex", "dst AS component").schema.toNullable()
-    return edges.coalesce(1).mapInArrow(_union_find, schema)
+def _spanning_forests(edges: DataFrame) -> DataFrame:
+    """Replace the edges of each partition by stars that connect the same vertices."""
 
+    def spanning_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_edges = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_edges += len(batch)
+            if n_edges > MAX_TASK_EDGES:
+                yield _stars(held)
+                held, n_edges = [], 0
+        if held:
+            yield _stars(held)
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in batches])
+    return edges.mapInArrow(spanning_forests, edges.schema.toNullable())
+
+
+def _stars(edges: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    """Union-find on arrays: an edge from every vertex that is not a root to its root."""
+    ends = pa.concat_arrays([batch[end] for end in ("src", "dst") for batch in edges])
     encoded = pc.dictionary_encode(ends)
+    vertices = encoded.dictionary
     src, dst = np.split(encoded.indices.to_numpy(), 2)
-    root = np.arange(len(encoded.dictionary), dtype=src.dtype)
+    root = np.arange(len(vertices), dtype=src.dtype)
     while len(src):
         np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
         while not np.array_equal(root, above := root[root]):
             root = above
         apart = root[src] != root[dst]
         src, dst = root[src[apart]], root[dst[apart]]
-    yield pa.record_batch({"vertex": encoded.dictionary, "component": encoded.dictionary.take(root)})
+    leaves = np.flatnonzero(root != np.arange(len(vertices)))
+    return pa.record_batch({"src": vertices.take(leaves), "dst": vertices.take(root[leaves])})

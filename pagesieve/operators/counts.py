@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesieve.functions.dates import utc_date
@@ -16,9 +16,9 @@ COUNT_SCHEMA = "language string, count bigint"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def keep_languages(documents: DataFrame, languages: Sequence[str] = PRESET_LANGUAGES) -> DataFrame:
-    """The documents whose language is one of ``languages``; a null language never is."""
-    return documents.where(F.col("language").isin(list(languages)))
+def is_kept(languages: Sequence[str] = PRESET_LANGUAGES) -> Column:
+    """Whether a row's language is one of ``languages``; null for a null language."""
+    return F.col("language").isin(list(languages))
 
 
 def language_counts(documents: DataFrame) -> DataFrame:
@@ -92,6 +92,6 @@ def counted_vs_stored(
         .union(documents.sparkSession.range(0, 1, 1, 1).select(listed, F.lit(0), F.lit(0)))
         .groupBy("language")
         .agg(F.sum("counted").alias("n_counted"), F.sum("stored").alias("n_stored"))
-        .withColumn("in_preset", F.col("language").isin(list(languages)).eqNullSafe(True))
+        .withColumn("in_preset", is_kept(languages).eqNullSafe(True))
         .withColumn("stored_share", F.try_divide("n_stored", "n_counted"))
     )

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions import votes
-from pagesieve.functions.hashing import digest
-from pagesieve.functions.text import is_blank, trigrams
+from pagesieve.functions.hashing import digest, group_hash
+from pagesieve.functions.text import is_blank, lower_batch
+from pagesieve.functions.trigrams import partial_counts, trigram_codes, trigram_text
 from pagesieve.operators.skew import top_rows
 
 PROFILE_SIZE = 300
@@ -34,23 +35,26 @@ class Detector(Protocol):
 
 
 def train_profiles(samples: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
-    """The ``size`` most frequent trigrams of each language in ``samples(language, sample_text)``."""
-    counts = _trigram_counts(_usable(samples), "language")
-    return _most_frequent(counts, ["language"], size).select("language", "rank", "trigram", "n")
+    """The ``size`` commonest trigrams of each language in ``samples(language, sample_text)``."""
+    return _most_frequent(_trigram_counts(_usable(samples), ["language"]), ["language"], size)
 
 
 @dataclass(frozen=True)
 class ProfileDetector:
-    """Labels texts with trained profiles. As a rule that takes no shuffle at all."""
+    """Labels texts with trained profiles. As a rule that takes no shuffle at all.
+
+    A page is compared only with the profiles that agree with it in the ``within`` columns.
+    """
 
     profiles: DataFrame
+    within: Sequence[str]
     shipped: pa.Table | None
 
     @classmethod
-    def of(cls, profiles: DataFrame) -> "ProfileDetector":
-        profiles = profiles.select("language", "trigram")
+    def of(cls, profiles: DataFrame, within: Sequence[str] = ()) -> "ProfileDetector":
+        profiles = profiles.select(group_hash(within).alias("model"), "language", "trigram")
         entries = profiles.limit(MAX_SHIPPED_TRIGRAMS + 1).toArrow()
-        return cls(profiles, entries if 0 < len(entries) <= MAX_SHIPPED_TRIGRAMS else None)
+        return cls(profiles, within, entries if 0 < len(entries) <= MAX_SHIPPED_TRIGRAMS else None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ProfileDetector":
@@ -61,17 +65,14 @@ class ProfileDetector:
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Like :meth:`label`, with the evidence: ``n_hits`` of the text's ``n_trigrams``."""
+        kept = [column for column in pages.columns if column != "language"]
         text = F.when(~is_blank("raw_text"), F.make_valid_utf8("raw_text"))
-        others = [column for column in pages.columns if column != "language"]
-        if self.shipped is not None:
-            scores = _best_profile(text, self.shipped).alias("_scores")
-            return pages.select(*others, scores).select(*others, "_scores.*")
-        return _with_best_by_join(pages.withColumn("_text", text), "_text", self.profiles).select(
-            *others,
-            "_best.language",
-            F.expr("greatest(char_length(lower(_text)) - 2L, 0L) AS n_trigrams"),
-            F.expr("coalesce(_best.n_hits, 0L) AS n_hits"),
-        )
+        model = group_hash(self.within)
+        if self.shipped is None:
+            scored = _score_by_join(pages.select(kept), text, model, self.profiles)
+        else:
+            scored = pages.withColumn("_score", _best_profile(text, model, self.shipped))
+        return scored.select(*kept, "_score.*")
 
 
 def cross_validate(samples: DataFrame, folds: int = 5, size: int = PROFILE_SIZE) -> DataFrame:
@@ -83,17 +84,19 @@ def cross_validate(samples: DataFrame, folds: int = 5, size: int = PROFILE_SIZE)
     fold = F.pmod(F.xxhash64("sample_text"), F.lit(folds)).cast("int")
     folded = _usable(samples).withColumn("fold", fold)
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
+    keys = ["fold", "language"]
     counts = (
-        _trigram_counts(folded, "fold", "language")
+        _trigram_counts(folded, keys)
         .withColumn("fold", F.explode(other_folds))
-        .groupBy("fold", "language", "trigram")
+        .groupBy(*keys, "code")
         .agg(F.sum("n").alias("n"))
     )
-    profiles = _most_frequent(counts, ["fold", "language"], size)
-    return _with_best_by_join(folded, "sample_text", profiles, model=["fold"]).select(
-        *folded.columns,
-        F.expr("_best.language AS predicted"),
-        F.expr("_best.language <=> language AS correct"),
+    detector = ProfileDetector.of(_most_frequent(counts, keys, size), within=["fold"])
+    as_pages = folded.withColumnsRenamed({"sample_text": "raw_text", "language": "_label"})
+    return (
+        detector.label(as_pages)
+        .toDF(*folded.columns, "predicted")
+        .withColumn("correct", F.expr("predicted <=> language"))
     )
 
 
@@ -119,52 +122,65 @@ def _usable(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("language").isNotNull() & ~is_blank("sample_text"))
 
 
-def _trigram_counts(samples: DataFrame, *keys: str) -> DataFrame:
-    found = samples.select(*keys, F.explode(trigrams("sample_text")).alias("trigram"))
-    return found.groupBy(*keys, "trigram").agg(F.count("*").alias("n"))
+def _trigram_counts(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = partial_counts(samples, "sample_text", keys)
+    return counts.groupBy(*keys, "code").agg(F.sum("n").alias("n"))
 
 
 def _most_frequent(counts: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    return top_rows(counts, keys, [F.desc("n"), "trigram"], size)
+    top = top_rows(counts, keys, [F.desc("n"), "code"], size)
+    return top.select(*keys, "rank", trigram_text("code").alias("trigram"), "n")
 
 
-def _best_profile(text: Column, profiles: pa.Table) -> Column:
+def _best_profile(text: Column, model: Column, profiles: pa.Table) -> Column:
     labels = pc.unique(profiles["language"]).sort()
-    codes, _ = votes.trigram_codes(profiles["trigram"].combine_chunks())
+    codes, _ = trigram_codes(profiles["trigram"].combine_chunks())
     numbers = pc.index_in(profiles["language"], labels).to_numpy()
-    table = votes.VoteTable.of(codes, numbers, len(labels))
+    model_of = profiles["model"].to_numpy()
+    tables = {
+        m: votes.VoteTable.of(pa.array(codes[model_of == m]), numbers[model_of == m], len(labels))
+        for m in np.unique(model_of)
+    }
+
+    def score_block(texts: pa.Array, models: np.ndarray) -> pa.Array:
+        found, rows = trigram_codes(lower_batch(texts))
+        hits = np.zeros((len(texts), len(labels)), np.int64)
+        for name, table in tables.items():
+            own = (models == name)[rows]
+            hits += table.count(pa.array(found[own]), rows[own], len(texts))
+        scores = {
+            "language": labels.take(pa.array(hits.argmax(axis=1), mask=~hits.any(axis=1))),
+            "n_trigrams": np.bincount(rows, minlength=len(texts)),
+            "n_hits": hits.max(axis=1),
+        }
+        return pa.record_batch(scores).to_struct_array()
 
     @F.arrow_udf("struct<language: string, n_trigrams: bigint, n_hits: bigint>")
-    def best_profile(texts: pa.Array) -> pa.Array:
-        results = []
-        for block in votes.lowered_blocks(texts, len(labels)):
-            found, rows = votes.trigram_codes(block)
-            hits = table.count(found, rows, len(block))
-            scores = {
-                "language": labels.take(pa.array(hits.argmax(axis=1), mask=~hits.any(axis=1))),
-                "n_trigrams": np.bincount(rows, minlength=len(block)),
-                "n_hits": hits.max(axis=1),
-            }
-            results.append(pa.record_batch(scores).to_struct_array())
-        return pa.concat_arrays(results)
-
-    return best_profile(text)
-
-
-def _with_best_by_join(
-    rows: DataFrame, text: str, profiles: DataFrame, model: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``_best``, taken among the profiles that agree with a row in the ``model`` columns."""
-    keyed = rows.withColumn("_text_id", digest(text, *model))
-    entries = scratch.measure(profiles.select(*model, "trigram", "language"))
+    def best_profile(texts: pa.Array, models: pa.Array) -> pa.Array:
+        blocks = votes.blocks(texts, len(labels))
+        return pa.concat_arrays([score_block(texts[b], models[b].to_numpy()) for b in blocks])
+
+    return best_profile(text, model)
+
+
+def _score_by_join(pages: DataFrame, text: Column, model: Column, profiles: DataFrame) -> DataFrame:
+    """Add the same ``_score`` as :func:`_best_profile`, for profiles of any size."""
+    keyed = pages.withColumns({"_text": text, "_model": model})
+    keyed = keyed.withColumn("_text_id", digest("_text", "_model"))
+    entries = partial_counts(profiles, "trigram", ["model", "language"])
+    entries = scratch.measure(entries.selectExpr("model AS _model", "code", "language"))
+    texts = keyed.select("_text_id", "_model", "_text").distinct()
     best = scratch.measure(
-        keyed.select("_text_id", *model, text)
-        .distinct()
-        .select("_text_id", *model, F.explode(trigrams(text)).alias("trigram"))
-        .join(entries.lookup, [*model, "trigram"])
+        partial_counts(texts, "_text", ["_text_id", "_model"])
+        .join(entries.lookup, ["_model", "code"])
         .groupBy("_text_id", "language")
-        .agg(F.count("*").alias("n_hits"))
+        .agg(F.sum("n").alias("n_hits"))
         .groupBy("_text_id")
         .agg(F.expr("min_by(struct(language, n_hits), struct(-n_hits, language)) AS _best"))
     )
-    return keyed.join(best.lookup, "_text_id", "left").drop("_text_id")
+    score = F.struct(
+        "_best.language",
+        F.expr("greatest(char_length(lower(_text)) - 2L, 0L) AS n_trigrams"),
+        F.expr("coalesce(_best.n_hits, 0L) AS n_hits"),
+    )
+    return keyed.join(best.lookup, "_text_id", "left").withColumn("_score", score)

@@ -84,10 +84,20 @@ def validity(scan: DataFrame) -> DataFrame:
     )
 
 
+def with_texts(scan: DataFrame) -> DataFrame:
+    """The scan with ``is_page`` and each page's ``raw_text`` in place of headers and payloads."""
+    return (
+        scan.withColumn("is_page", F.expr(f"valid AND {_PAGE}"))
+        .withColumn("raw_text", F.expr(f"if(is_page, {_TEXT}, NULL)"))
+        .drop("headers", "payload")
+    )
+
+
 def ledger(scan: DataFrame) -> DataFrame:
     """One row per archive: whether it is ``valid``, its ``n_docs``, and what was set aside.
 
-    That is its malformed records in ``faults``, or the whole file in ``damaged_content``.
+    That is its malformed records in ``faults``, or the whole file in ``damaged_content``. Either
+    comes from a single archive, which was a single row to begin with.
     """
     fault = "struct(record_no, fault AS reason, url, declared_length)"
     consumed = (

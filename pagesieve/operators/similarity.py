@@ -3,11 +3,10 @@
 It runs on fingerprints (see :mod:`pagesieve.operators.matching`) and compares distinct token sets,
 so any number of exact copies costs no more than one. The steps are:
 
-1. Count the signatures and keep those that different sets share.
-2. Let every set drop its ``spare`` commonest signatures. All sets use the same order, so a close
-   pair keeps one in common (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Most sets
-   are left with none and take no further part.
-3. Pair the sets within a bucket, testing sizes and sketches inside the join.
+1. Post every set in the buckets of its rarest shared signatures. Most sets have none.
+2. Post the sets of crowded buckets again, under their rarest tokens.
+3. Pair the sets within a bucket, testing sizes and sketches inside the join. Buckets that are still
+   crowded are cut into tiles, and clustering compares only as many of their sets as it needs.
 4. Fetch the tokens of the pairs that are left and compute their distance.
 """
 
@@ -17,28 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.functions.signatures import SKETCH_WORDS, TOLERANCE
 from pagesieve.functions.token_sets import jaccard_distance
+from pagesieve.operators import buckets
+from pagesieve.operators.buckets import POSTING, SKETCH
 from pagesieve.operators.components import connected_components, with_component
 from pagesieve.operators.skew import tiled_join
 
-# Buckets with more sets than this are *crowded*, and are never simply joined with themselves.
-MAX_BUCKET_SETS = 512
-
 # The sizes of the random groups in which the sets of a crowded bucket are compared first.
-TRIAL_GROUP_SIZES = (4, 64, 2048)
-
-_SKETCH = [f"sketch{word}" for word in range(SKETCH_WORDS)]
-_POSTING = ["set_id", "side", "size", *_SKETCH]
+TRIAL_GROUP_SIZES = (8, 128, 2048)
 
 
 @dataclass(frozen=True)
 class SimilarityIndex:
-    """The token sets that may have a near-duplicate, with the buckets to look for it in."""
+    """The token ``sets`` that may have a near-duplicate, with their postings."""
 
     threshold: float
     sets: scratch.Measured
-    crowds: scratch.Measured | None
+    sparse: DataFrame
+    crowded: DataFrame | None = None
 
     @classmethod
     def build(
@@ -54,62 +49,50 @@ class SimilarityIndex:
         ``known`` are the fingerprints of a corpus to compare with. It is scanned, but only
         signatures that also occur in ``fingerprints`` go any further.
         """
-        side = F.xxhash64(side).alias("side")
-        postings = fingerprints.select("set_id", side, F.inline("signatures"))
-        rows = fingerprints.select("set_id", side, "tokens", "sketch")
-        if known is not None:
-            wanted = scratch.measure(postings.select("bucket").distinct())
-            others = known.select("set_id", side, F.inline("signatures"))
-            postings = postings.unionByName(others.join(wanted.lookup, "bucket", "semi"))
-            rows = rows.union(known.select("set_id", side, "tokens", "sketch"))
-
-        rarest = scratch.measure(_rarest_buckets(postings), fullest=F.max("fullest"))
-        sets = scratch.measure(
-            rows.join(rarest.lookup, "set_id")
-            .groupBy("set_id")
-            .agg(
-                F.expr("if(min(side) = max(side), min(side), xxhash64(set_id)) AS side"),
-                F.expr("first(tokens) AS tokens"),
-                F.expr("first(sketch) AS sketch"),
-                F.expr("flatten(collect_set(buckets)) AS buckets"),
-            )
-        )
-        may_be_crowded = (rarest.metrics["fullest"] or 0) > MAX_BUCKET_SETS
-        return cls(threshold, sets, _find_crowds(rarest.frame) if may_be_crowded else None)
+        sets = _sets_with_buckets(fingerprints, known, F.xxhash64(side).alias("side"))
+        postings = buckets.signature_postings(sets.frame)
+        if (sets.metrics["fullest"] or 0) <= buckets.MAX_BUCKET_SETS:
+            return cls(threshold, sets, postings)
+
+        sparse, crowded = buckets.split_off_crowds(postings)
+        if crowded is None:
+            return cls(threshold, sets, sparse)
+
+        crowd = scratch.save(sets.frame.join(crowded, "set_id", "semi"), "crowd")
+        by_token = scratch.save(buckets.token_postings(crowd, threshold), "postings")
+        thinned, crowded = buckets.split_off_crowds(by_token)
+        return cls(threshold, sets, sparse.unionByName(thinned), crowded)
 
     def matches(self) -> DataFrame:
         """Every pair of different sets below the threshold, once: ``set_a, set_b, distance``."""
         candidates = self._sparse_candidates()
-        if self.crowds:
-            candidates = candidates.union(self._crowd_candidates(self._crowd_postings()))
+        if self.crowded is not None:
+            candidates = candidates.union(self._crowd_candidates(self.crowded))
         return self._verify(candidates)
 
     def sparse_matches(self) -> DataFrame:
         """The matches outside crowded buckets, of which each set has a bounded number."""
         return self._verify(self._sparse_candidates())
 
-    def crowded_sets(self) -> DataFrame:
-        """The ``set_id`` of the sets in crowded buckets, whose matches may be very many."""
-        return self._crowd_postings().select("set_id").distinct()
-
     def crowd_matches(self, sides: DataFrame) -> DataFrame:
         """The matches in crowded buckets between the different ``sides(set_id, side)``."""
-        postings = self._crowd_postings().drop("side").join(sides, "set_id")
+        postings = self.crowded.drop("side").join(sides, "set_id")
         return self._verify(self._crowd_candidates(scratch.checkpoint(postings)))
 
     def components(self, links: DataFrame) -> scratch.Measured:
         """The connected components of all matches and the further edges ``links(src, dst)``.
 
-        A large group of look-alikes needs only a few of its matches to be connected. Crowded
-        buckets are therefore searched in random groups of growing size and at last in full, each
-        time comparing only sets that are not connected yet. The result is exact.
+        A large group of look-alikes needs only a few of its matches to be connected. The sets of a
+        crowded bucket are therefore compared with its most typical one, then in random groups of
+        growing size and at last in full, each time only if they are not connected yet. The result
+        is exact.
         """
-        edges = links.union(_as_edges(self.sparse_matches()))
-        labels = connected_components(edges)
-        if not self.crowds:
-            return labels
+        candidates = self._sparse_candidates()
+        if self.crowded is None:
+            return self._connect(candidates, links)
 
-        postings = self._crowd_postings()
+        labels = self._connect(candidates.union(self._pivot_candidates()), links)
+        postings = self.crowded
         for group_size in (*TRIAL_GROUP_SIZES, None):
             postings = with_component(postings, "set_id", labels, "side")
             undecided = scratch.measure(
@@ -120,36 +103,29 @@ class SimilarityIndex:
             )
             if not undecided.rows:
                 break
-            groups = scratch.checkpoint(postings.join(undecided.lookup, "bucket"))
-            postings = groups.select("bucket", *_POSTING)
-            in_full = group_size is None or undecided.metrics["fullest"] <= group_size
-            compared = postings if in_full else _random_groups(groups, group_size)
-            found = _as_edges(self._verify(self._crowd_candidates(compared)))
-            labels = connected_components(found.union(labels.frame))
-            if in_full:
-                break
+            groups = scratch.save(postings.join(undecided.lookup, "bucket"), "postings")
+            postings = groups.select("bucket", *POSTING)
+            if group_size is None or undecided.metrics["fullest"] <= group_size:
+                return self._connect(self._crowd_candidates(postings), labels.frame)
+            trial = self._crowd_candidates(_random_groups(groups, group_size))
+            labels = self._connect(trial, labels.frame)
         return labels
 
-    def _postings(self) -> DataFrame:
-        return self.sets.frame.selectExpr(
-            "explode(buckets) AS bucket",
-            "set_id",
-            "side",
-            "size(tokens) AS size",
-            *(f"sketch[{word}] AS {name}" for word, name in enumerate(_SKETCH)),
-        )
-
-    def _crowd_postings(self) -> DataFrame:
-        if not self.crowds:
-            return self._postings().limit(0)
-        return self._postings().join(self.crowds.lookup, "bucket", "semi")
+    def _connect(self, candidates: DataFrame, edges: DataFrame) -> scratch.Measured:
+        matches = self._verify(candidates).selectExpr("set_a AS src", "set_b AS dst")
+        return connected_components(matches.union(edges))
 
     def _sparse_candidates(self) -> DataFrame:
-        postings = self._postings()
-        if self.crowds:
-            postings = postings.join(self.crowds.lookup, "bucket", "anti")
-        pairs = _as_side(postings, "a").join(_as_side(postings, "b").hint("merge"), "bucket")
-        return self._plausible(pairs, once="set_id_a < set_id_b")
+        pairs = _as_side(self.sparse, "a").join(_as_side(self.sparse, "b").hint("merge"), "bucket")
+        return self._plausible(pairs.where("side_a < side_b"))
+
+    def _pivot_candidates(self) -> DataFrame:
+        """Pair each crowded bucket's sets with the one that has the fewest tokens of its own."""
+        pivot = F.max_by(F.struct("bucket", *POSTING), F.struct("slack", "set_id"))
+        pivots = self.crowded.groupBy("bucket").agg(pivot.alias("pivot")).select("pivot.*")
+        pivots = scratch.measure(_as_side(pivots, "b"))
+        pairs = _as_side(self.crowded, "a").join(pivots.lookup, "bucket")
+        return self._plausible(pairs.where("side_a != side_b"))
 
     def _crowd_candidates(self, postings: DataFrame) -> DataFrame:
         """Pair each bucket's minority with the whole bucket, never its largest side with itself.
@@ -170,18 +146,14 @@ class SimilarityIndex:
             "bucket",
             ids=("set_id_a", "set_id_b"),
         )
-        return self._plausible(pairs, once="side_b = largest OR set_id_a < set_id_b")
-
-    def _plausible(self, pairs: DataFrame, once: str) -> DataFrame:
-        """Keep the pairs whose sizes and sketches allow a distance below the threshold.
+        return self._plausible(pairs.where("side_b = largest OR side_a < side_b"))
 
-        ``once`` picks one of the two directions in which the join may have met a pair.
-        """
-        flipped = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _SKETCH)
-        allowed = f"{self.threshold / (2 - self.threshold) + TOLERANCE}D * (size_a + size_b)"
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """Keep the pairs whose sizes, slack and sketches allow a distance below the threshold."""
+        flipped = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in SKETCH)
+        allowed = f"{buckets.allowance(self.threshold)}D * (size_a + size_b)"
         return pairs.where(
-            f"greatest({flipped}, abs(size_a - size_b)) <= {allowed}"
-            f" AND side_a != side_b AND ({once})"
+            f"slack_a + slack_b >= 0 AND greatest({flipped}, abs(size_a - size_b)) <= {allowed}"
         ).selectExpr("least(set_id_a, set_id_b) AS set_a", "greatest(set_id_a, set_id_b) AS set_b")
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
@@ -197,49 +169,39 @@ class SimilarityIndex:
         )
 
 
-def _rarest_buckets(postings: DataFrame) -> DataFrame:
-    """The buckets in which each set has to be looked for, and the load of the fullest of them."""
-    # Exact copies must not make a bucket look crowded. Its sets mark one of 64 bits each, and
-    # only once most bits are marked does the number of rows stand in for the number of sets.
-    marked = "bit_count(bit_or(shiftleft(1L, int(xxhash64(set_id) & 63))))"
-    shared = scratch.measure(
-        postings.groupBy("bucket")
+def _sets_with_buckets(
+    fingerprints: DataFrame, known: DataFrame | None, side: Column
+) -> scratch.Measured:
+    """One row for each distinct set that has to be looked for in at least one bucket."""
+    signatures = fingerprints.select("set_id", side, F.inline("signatures"))
+    rows = fingerprints.select("set_id", side, "tokens", "sketch")
+    if known is not None:
+        wanted = scratch.measure(signatures.select("bucket").distinct())
+        others = known.select("set_id", side, F.inline("signatures"))
+        signatures = signatures.unionByName(others.join(wanted.lookup, "bucket", "semi"))
+        rows = rows.union(known.select("set_id", side, "tokens", "sketch"))
+
+    rarest = scratch.measure(buckets.rarest_buckets(signatures))
+    return scratch.measure(
+        rows.join(rarest.lookup, "set_id")
+        .groupBy("set_id")
         .agg(
-            F.expr(f"if({marked} < 56, {marked}, count(*)) AS load"),
-            F.expr("min(side) != max(side) AS has_sides"),
-            F.expr("min(xxhash64(set_id)) != max(xxhash64(set_id)) AS has_sets"),
-        )
-        .where("has_sides AND has_sets")
-        .select("bucket", "load")
-    )
-    return (
-        postings.join(shared.lookup, "bucket")
-        .groupBy("set_id", "spare")
-        .agg(F.expr("sort_array(collect_set(struct(load, bucket))) AS ranked"))
-        .where("size(ranked) > spare")
-        .selectExpr(
-            "set_id",
-            "slice(ranked.bucket, 1, size(ranked) - spare) AS buckets",
-            "element_at(ranked, -1 - spare).load AS fullest",
-        )
+            F.expr("if(min(side) = max(side), min(side), xxhash64(set_id)) AS side"),
+            F.expr("first(tokens) AS tokens"),
+            F.expr("first(sketch) AS sketch"),
+            F.expr("flatten(collect_set(buckets)) AS buckets"),
+            F.expr("max(fullest) AS fullest"),
+        ),
+        fullest=F.max("fullest"),
     )
 
 
-def _find_crowds(sets: DataFrame) -> scratch.Measured | None:
-    loads = sets.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
-    crowds = scratch.measure(loads.where(F.col("count") > MAX_BUCKET_SETS).select("bucket"))
-    return crowds if crowds.rows else None
-
-
 def _random_groups(postings: DataFrame, size: int) -> DataFrame:
     """Split every bucket of ``n_sets`` sets into smaller buckets of about ``size``."""
     group = f"pmod(xxhash64(bucket, set_id), ceil(n_sets / {size}))"
-    return postings.selectExpr(f"xxhash64(bucket, {group}) AS bucket", *_POSTING)
+    return postings.selectExpr(f"xxhash64(bucket, {group}) AS bucket", *POSTING)
 
 
 def _as_side(postings: DataFrame, suffix: str, *keep: str) -> DataFrame:
-    return postings.selectExpr("bucket", *keep, *(f"{c} AS {c}_{suffix}" for c in _POSTING))
-
-
-def _as_edges(matches: DataFrame) -> DataFrame:
-    return matches.selectExpr("set_a AS src", "set_b AS dst")
+    renamed = (f"{column} AS {column}_{suffix}" for column in POSTING)
+    return postings.selectExpr("bucket", *keep, *renamed)

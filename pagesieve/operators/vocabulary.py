@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesieve.functions.text import token_count, tokens, words
+from pagesieve.functions.text import token_count, tokens
 from pagesieve.operators.skew import top_rows
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -24,9 +24,15 @@ def with_token_counts(documents: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_word(documents: DataFrame, *keep: str) -> DataFrame:
+    """The ``language`` and ``keep`` columns with every occurrence of a non-empty ``token``."""
+    token = F.explode(tokens("raw_text")).alias("token")
+    return documents.select("language", *keep, token).where("token != ''")
+
+
 def occurrences(documents: DataFrame) -> DataFrame:
     """The number ``n`` of occurrences of each ``token`` in each language."""
-    return _one_row_per_word(documents).groupBy("language", "token").agg(F.count("*").alias("n"))
+    return one_row_per_word(documents).groupBy("language", "token").agg(F.count("*").alias("n"))
 
 
 def frequencies(documents: DataFrame) -> DataFrame:
@@ -34,13 +40,14 @@ def frequencies(documents: DataFrame) -> DataFrame:
     # Each row emits its different words ahead of all its words, so that one pass and one
     # map-side aggregate give both counts without a document id in the shuffle.
     return (
-        documents.select("language", words("raw_text").alias("words"))
+        documents.select("language", tokens("raw_text").alias("words"))
         .withColumn("different", F.array_distinct("words"))
         .selectExpr(
             "language",
             "size(different) AS n_different",
             "posexplode(concat(different, words)) AS (position, token)",
         )
+        .where("token != ''")
         .groupBy("language", "token")
         .agg(
             F.expr("count_if(position >= n_different) AS n"),
@@ -104,12 +111,11 @@ def distinct_estimates(documents: DataFrame) -> DataFrame:
 
     The corpus row is the union of the languages' sketches, so the texts are read once.
     """
-    url = F.when(F.expr("position IS NULL OR position = 0"), F.xxhash64("url"))
-    token = F.when(F.col("token").isNotNull(), F.xxhash64("token"))
+    url = F.when(F.col("position") == 0, F.xxhash64("url"))
+    token = F.when(F.col("token") != "", F.xxhash64("token"))
+    numbered_tokens = F.posexplode(tokens("raw_text")).alias("position", "token")
     languages = (
-        documents.select(
-            "language", "url", F.posexplode_outer(words("raw_text")).alias("position", "token")
-        )
+        documents.select("language", "url", numbered_tokens)
         .groupBy("language")
         .agg(
             F.count(url).alias("n_docs"),
@@ -140,13 +146,9 @@ def frequent_tokens(documents: DataFrame, share: float = 0.001, error: float = 0
     # A sketch that tracks m items overestimates by less than 3.5 / m of the total.
     sketch = f"approx_top_k(token, {math.ceil(1 / (share - error))}, {math.ceil(3.5 / error)})"
     return (
-        _one_row_per_word(documents)
+        one_row_per_word(documents)
         .groupBy("language")
         .agg(F.expr(f"{sketch} AS frequent"), F.count("*").alias("total"))
         .selectExpr("language", "inline(frequent) AS (token, n_estimate)", "total")
         .where(F.col("n_estimate") / F.col("total") >= share)
     )
-
-
-def _one_row_per_word(documents: DataFrame) -> DataFrame:
-    return documents.select("language", F.explode(words("raw_text")).alias("token"))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pagesieve.functions.dates import utc_date
 from pagesieve.jobs.corpus import GrowingCorpus
-from pagesieve.jobs.dedup import deduplicate_store
+from pagesieve.jobs.dedup import deduplicate_store, deduplicate_table
 from pagesieve.operators import cluster_reports
 from pagesieve.operators.chains import chain_depths
-from pagesieve.operators.clusters import Clustering, Roles
+from pagesieve.operators.clusters import Roles
 from pagesieve.operators.matching import Matching, MinHashMatching
 from pagesieve.operators.pairs import threshold_sweep
 from pagesieve.plans import sql
@@ -61,8 +61,12 @@ FROM clustered GROUP BY language
 def dedup_by_id(spark: SparkSession, tables: str) -> DataFrame:
     """Deduplicate ``documents``, a table with ids of its own; the smallest id survives."""
     roles = Roles(key="doc_id", text="text", group="lang", order=(), tie_break=())
-    clustering = Clustering.of(read_table(spark, tables, "documents", spread=True), roles=roles)
-    return clustering.survivors(members="all_ids").select("doc_id", "lang", "source", "all_ids")
+    return deduplicate_table(
+        read_table(spark, tables, "documents", spread=True),
+        new_folder(spark, "survivors"),
+        roles,
+        columns=["doc_id", "lang", "source"],
+    )
 
 
 _DOCUMENTS_AS_PAGES = """SELECT doc_id AS url, text AS raw_text, source AS file_path,

@@ -1,9 +1,10 @@
 """Plans that take the archives in ``wet_files`` all the way into an output folder."""
 
 import math
+from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagesieve import cli
 from pagesieve.jobs import languages, outputs
@@ -12,12 +13,14 @@ from pagesieve.jobs.ingest import Ingest
 from pagesieve.operators.counts import counted_vs_stored
 from pagesieve.operators.language import ProfileDetector
 from pagesieve.plans import sql
+from pagesieve.plans.store import as_store
 from pagesieve.scratch import new_folder
 from pagesieve.sources.lines import append_lines
 from pagesieve.sources.staging import StagingFolder
-from pagesieve.sources.store import read_store, write_store
+from pagesieve.sources.store import read_store
 from pagesieve.sources.tables import read_table
-from pagesieve.streaming.ingest import DEFAULT_MAX_FILES, ArchiveStream
+from pagesieve.streaming.ingest import ArchiveStream
+from pagesieve.streaming.runner import DEFAULT_MAX_FILES
 
 
 def _staged(spark: SparkSession, tables: str) -> StagingFolder:
@@ -37,6 +40,24 @@ def raw_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.documents()
 
 
+def stop_before_commit(stream: ArchiveStream, batch_id: int) -> None:
+    """A recovery drill: run until that batch is written, and stop before it is committed.
+
+    This is the worst moment for a crash, since the next start has to run the batch again.
+    """
+    reason = f"stopped on purpose before committing batch {batch_id}"
+
+    def stop(written: int) -> None:
+        if written == batch_id:
+            raise InterruptedError(reason)
+
+    try:
+        replace(stream, before_commit=stop).drain()
+    except StreamingQueryException as error:
+        if reason not in str(error):
+            raise
+
+
 def raw_ingest_restart(spark: SparkSession, tables: str) -> DataFrame:
     """Break off the streaming ingest in mid-batch, resume it, and compare its two outputs."""
     folder = new_folder(spark, "ingest")
@@ -44,7 +65,7 @@ def raw_ingest_restart(spark: SparkSession, tables: str) -> DataFrame:
     a_third = math.ceil(read_table(spark, tables, "wet_files").count() / 3)
     max_files = min(max(a_third, 1), DEFAULT_MAX_FILES)
     stream = ArchiveStream(_staged(spark, tables), ingest, f"{folder}/checkpoint", max_files)
-    stream.stop_before_commit(batch_id=1)
+    stop_before_commit(stream, batch_id=1)
     stream.drain()
     balance = counted_vs_stored(ingest.count_lines(), ingest.documents(), languages=[])
     return balance.select("language", "n_counted", "n_stored")
@@ -82,17 +103,16 @@ def ingest_then_dedup(spark: SparkSession, tables: str) -> DataFrame:
     staging, model, result = _staged(spark, tables).path, f"{folder}/model", f"{folder}/result"
     cli.main(["raw", "--staging", staging, "--output", folder, "--model", model, "--drain"], spark)
     cli.main(["dedup", "--input", Ingest(spark, folder).store_folder, "--output", result], spark)
-    return read_store(spark, result, SURVIVOR_SCHEMA).select(
-        "language", F.get("all_urls", 0).alias("first_url"), "url", "raw_text", "file_path", "all_urls"
+    return read_store(spark, result, SURVIVOR_SCHEMA).selectExpr(
+        "language", "get(all_urls, 0) AS first_url", "url", "raw_text", "file_path", "all_urls"
     )
 
 
 def preview_outputs(spark: SparkSession, tables: str) -> DataFrame:
     """Write the counts and the store as ingest would, and preview both from those folders."""
-    output = Ingest(spark, new_folder(spark, "outputs"))
-    append_lines(read_table(spark, tables, "count_lines").select("line"), output.counts_folder)
-    write_store(read_table(spark, tables, "stored_docs", spread=True), output.store_folder)
-    return outputs.preview(spark, output.counts_folder, output.store_folder)
+    counts_folder = new_folder(spark, "counts")
+    append_lines(read_table(spark, tables, "count_lines").select("line"), counts_folder)
+    return outputs.preview(spark, counts_folder, as_store(spark, tables))
 
 
 PREVIEW_OUTPUTS_SQL = f"""

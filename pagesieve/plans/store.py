@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesieve.jobs.outputs import repair_store
-from pagesieve.operators.counts import keep_languages
+from pagesieve.operators.counts import is_kept
 from pagesieve.plans import sql
 from pagesieve.scratch import new_folder
 from pagesieve.sources.store import read_store, write_store
@@ -13,14 +13,14 @@ from pagesieve.sources.tables import read_table
 def as_store(spark: SparkSession, tables: str) -> str:
     """Write all documents to a new store and return its folder."""
     folder = new_folder(spark, "store")
-    write_store(read_table(spark, tables, "stored_docs", spread=True), folder)
+    write_store(read_table(spark, tables, "stored_docs"), folder, compression="snappy")
     return folder
 
 
 def lang_filter_store(spark: SparkSession, tables: str) -> DataFrame:
     """A store of the preset languages only."""
     folder = new_folder(spark, "store")
-    write_store(keep_languages(read_table(spark, tables, "stored_docs", spread=True)), folder)
+    write_store(read_table(spark, tables, "stored_docs").where(is_kept()), folder)
     return read_store(spark, folder)
 
 

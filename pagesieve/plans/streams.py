@@ -9,11 +9,11 @@ from pagesieve.plans import sql
 from pagesieve.scratch import new_folder
 from pagesieve.sources.tables import read_table
 from pagesieve.streaming import runner, sinks
+from pagesieve.streaming.replay import replay_table
 
 
 def _replay(spark: SparkSession, tables: str, name: str, sink: runner.Sink) -> None:
-    stream = runner.replay(read_table(spark, tables, name, spread=True))
-    runner.drain(stream, sink, new_folder(spark, "checkpoint"))
+    runner.drain(replay_table(spark, tables, name), sink, new_folder(spark, "checkpoint"))
 
 
 def stream_lang_counts(spark: SparkSession, tables: str) -> DataFrame:

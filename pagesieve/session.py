@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session and its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def get_session(master: str | None = None, extra: Mapping[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Give a setting a value for the length of the block, unless the user has chosen one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -9,7 +9,8 @@ class Location:
     """A path on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -40,6 +41,13 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def count_splits(self) -> int:
+        """How many tasks can share the reading: a Parquet file's row groups, a folder's files."""
+        if self._fs.getFileStatus(self._path).isDirectory():
+            return self._fs.getContentSummary(self._path).getFileCount()
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._fs.getConf(), self._path).getBlocks().size()
+
 
 class OwnFolder(Location):
     """A folder that this run creates, and therefore the only kind that it may remove.

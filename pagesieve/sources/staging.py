@@ -16,6 +16,9 @@ from pagesieve.functions.paths import ARCHIVE_SUFFIX
 from pagesieve.sources.filesystem import Location
 from pagesieve.sources.tables import FILE_SCHEMA
 
+# By default a stream ignores a file that is a week older than the newest that it has seen.
+ANY_FILE_AGE = "36500d"
+
 _FINISHED_ARCHIVES = {"pathGlobFilter": f"*{ARCHIVE_SUFFIX}", "recursiveFileLookup": "true"}
 
 # A file staged by this module is named after the address it came from: percent-encoded, and cut
@@ -74,8 +77,7 @@ class StagingFolder:
             .schema(FILE_SCHEMA)
             .options(**_FINISHED_ARCHIVES)
             .option("maxFilesPerTrigger", max_files)
-            # By default Spark ignores a file that is a week older than the newest it has seen.
-            .option("maxFileAge", "36500d")
+            .option("maxFileAge", ANY_FILE_AGE)
             .option("cleanSource", "delete" if self.owned else "off")
             .load(self.path)
             .select(_origin(), "content")
@@ -117,7 +119,7 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _put(filesystem: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    """Write under another name first, so that a lost or repeated task leaves no partial archive."""
+    """Write under another name first, so that a lost task leaves no partial archive."""
     folder = path.rpartition("/")[0]
     partial = f"{folder}/{uuid.uuid4().hex}.tmp"
     filesystem.create_dir(folder)

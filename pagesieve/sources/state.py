@@ -1,7 +1,8 @@
 """Tables that a job updates batch by batch, exactly once, on plain Parquet."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,12 @@ from pagesieve.operators.skew import first_rows
 from pagesieve.sources.filesystem import Location
 from pagesieve.sources.tables import empty_frame
 
+# This many folders of changes, all of one length in versions, are rolled up into one.
+ROLL_UP = 16
+
+Fold = Callable[[DataFrame], DataFrame]
+"""Turns the changes of several versions, which have a ``version`` column, into their net effect."""
+
 
 @dataclass(frozen=True)
 class CommitLog:
@@ -30,55 +37,70 @@ class CommitLog:
         self._marker(batch).touch()
 
     def _marker(self, batch: int | str) -> Location:
-        return Location(self.spark, f"{self.folder}/commits/{batch}")
+        return Location(self.spark, f"{self.folder}/commits/batch-{quote(str(batch), safe='')}")
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table stored as the changes of each version, which ``fold`` turns into its current rows.
+    """A table stored as the changes of each version. Without a ``fold`` they are just appended.
 
-    An update costs as much as its batch, not as the table. To keep reads short, every
-    ``snapshot_every``-th version is stored in full. Versions count from 1, and readers ask for a
-    committed one, so they never see what a failed attempt left behind.
+    An update costs as much as its batch, not as the table. Versions are rolled up by the sixteen,
+    then by the 256 and so on, so a read opens few folders and a row is rewritten few times.
+    Versions count from 1, and readers ask for a committed one, so they never see what a failed
+    attempt left behind.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    fold: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int | None = None
+    fold: Fold | None = None
 
     def read(self, version: int, keys: DataFrame | None = None) -> DataFrame:
         """The table as of ``version``; only the rows that match one of ``keys``, if given."""
-        changes = self.changes(self._last_snapshot(version), version)
+        changes = self._changes(_spans(version))
         if keys is not None:
             changes = changes.join(keys, keys.columns, "semi").select(*changes.columns)
         return self._folded(changes)
 
-    def changes(self, first: int, last: int) -> DataFrame:
-        """What the versions from ``first`` to ``last`` stored, with a ``version`` column."""
-        schema = f"{self.schema}, version int"
-        if last < first:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(self._path(version) for version in range(first, last + 1)))
+    def changes_of(self, version: int) -> DataFrame:
+        """What was written as that one version."""
+        return self._changes([(version, version)]).drop("version")
 
     def write(self, version: int, changes: DataFrame) -> None:
-        if version > 1 and self._last_snapshot(version) == version:
-            earlier = self.changes(self._last_snapshot(version - 1), version - 1)
-            changes = self._folded(earlier.unionByName(changes.withColumn("version", F.lit(version))))
-        changes.write.mode("overwrite").parquet(self._path(version))
+        """Store the changes of a version, in place of those of an attempt that failed."""
+        self._store(changes, version, version)
+        first, _ = next(_spans(version))
+        if first < version:
+            parts = [span for span in _spans(version - 1) if span[0] >= first]
+            self._store(self._folded(self._changes([*parts, (version, version)])), first, version)
+
+    def _store(self, changes: DataFrame, first: int, last: int) -> None:
+        stamped = changes.withColumn("version", F.lit(last))
+        stamped.write.mode("overwrite").parquet(self._path(first, last))
+
+    def _changes(self, spans: Iterable[tuple[int, int]]) -> DataFrame:
+        schema, paths = f"{self.schema}, version int", [self._path(*span) for span in spans]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _folded(self, changes: DataFrame) -> DataFrame:
         return (self.fold(changes) if self.fold else changes).drop("version")
 
-    def _last_snapshot(self, version: int) -> int:
-        return max(version - version % self.snapshot_every, 1) if self.snapshot_every else 1
+    def _path(self, first: int, last: int) -> str:
+        return f"{self.folder}/versions-{first}-{last}"
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
 
-
-def latest_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def latest_by(keys: Sequence[str]) -> Fold:
     """The fold of a table whose changes are upserts."""
     return lambda changes: first_rows(changes, keys, [F.desc("version")])
+
+
+def _spans(version: int) -> Iterator[tuple[int, int]]:
+    """The first and last versions of the fewest folders that make up a version, latest first."""
+    while version:
+        length = 1
+        while version % (length * ROLL_UP) == 0:
+            length *= ROLL_UP
+        yield version - length + 1, version
+        version -= length

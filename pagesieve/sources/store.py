@@ -1,4 +1,4 @@
-"""The document store: gzip Parquet with one folder per language."""
+"""The document store: Parquet with one folder per language."""
 
 import logging
 from collections.abc import Sequence
@@ -16,11 +16,13 @@ log = logging.getLogger(__name__)
 # Spark files the empty string under the same folder as null, so it needs a name of its own.
 _EMPTY_LANGUAGE = "__EMPTY__"
 
-# Level 4 writes text twice as fast as the default level, into files that are a tenth larger.
-_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+# These levels write text twice as fast as the default ones, into files that are a tenth larger.
+_LEVELS = {"zlib.compress.level": "FOUR", "parquet.compression.codec.zstd.level": "1"}
 
 
-def write_store(documents: DataFrame, folder: str, batch_id: int | None = None) -> None:
+def write_store(
+    documents: DataFrame, folder: str, batch_id: int | None = None, compression: str = "gzip"
+) -> None:
     """Replace the languages that occur in ``documents`` and leave the others untouched.
 
     With a ``batch_id`` only that batch's share of each language is replaced: a new batch is
@@ -33,7 +35,7 @@ def write_store(documents: DataFrame, folder: str, batch_id: int | None = None)
     (
         documents.withColumns(partitions)
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **_GZIP)
+        .options(partitionOverwriteMode="dynamic", compression=compression, **_LEVELS)
         .partitionBy(*partitions)
         .save(folder, format="parquet")
     )

@@ -20,8 +20,12 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
-_SMALL_TABLE_BYTES = 256 << 20
-_MIN_TASK_BYTES = 128 << 10
+SMALL_TABLE_BYTES = 256 << 20
+_MIN_TASK_BYTES = 256 << 10
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
@@ -30,11 +34,13 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     A small table often has fewer row groups than there are cores. ``spread`` deals it out to all
     of them, which pays before work that is heavy on the CPU. Large tables are never shuffled.
     """
-    path = f"{folder}/{name}.parquet"
+    path = table_path(folder, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread and (size := Location(spark, path).size()) < _SMALL_TABLE_BYTES:
+    if spread:
+        location = Location(spark, path)
+        size = location.size()
         tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-        if tasks > 1:
+        if size < SMALL_TABLE_BYTES and tasks > 2 * location.count_splits():
             return table.repartition(tasks)
     return table
 

@@ -1,6 +1,8 @@
 """Ingest archives as they arrive in a staging folder."""
 
-from pyspark.errors import StreamingQueryException
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,59 +11,40 @@ from pagesieve.jobs.ingest import Ingest
 from pagesieve.sources.staging import StagingFolder
 from pagesieve.streaming import runner
 
-DEFAULT_MAX_FILES = 1000
-
 
+@dataclass(frozen=True)
 class ArchiveStream:
     """Feeds the staged archives to an :class:`Ingest`, at most ``max_files`` per batch.
 
-    Each archive is stored exactly once across restarts: the checkpoint fixes which files make up a
-    batch, and a batch that is run again replaces its own output.
+    Each archive is stored exactly once across restarts: the ``checkpoint`` fixes which files make
+    up a batch, and a batch that is run again replaces its own output.
+
+    ``before_commit`` is called with the id of each batch once its output is written. If it raises,
+    the stream stops, and the next start runs that batch again.
     """
 
-    def __init__(
-        self,
-        staging: StagingFolder,
-        ingest: Ingest,
-        checkpoint: str,
-        max_files: int = DEFAULT_MAX_FILES,
-    ):
-        self._staging = staging
-        self._ingest = ingest
-        self._checkpoint = checkpoint
-        self._files = staging.stream(max_files)
+    staging: StagingFolder
+    ingest: Ingest
+    checkpoint: str
+    max_files: int = runner.DEFAULT_MAX_FILES
+    before_commit: Callable[[int], None] | None = None
 
     def start(self, interval: float = runner.DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
         """Look for new archives every ``interval`` seconds until the query is stopped."""
-        return runner.start(self._files, self._write_batch, self._checkpoint, interval)
+        files = self.staging.stream(self.max_files)
+        return runner.start(files, self._write_batch, self.checkpoint, interval)
 
     def drain(self) -> None:
         """Ingest the archives that are staged now, and return."""
-        runner.drain(self._files, self._write_batch, self._checkpoint)
-        self._staging.release()
-
-    def stop_before_commit(self, batch_id: int) -> None:
-        """A recovery drill: run until that batch is written, and stop before it is committed.
-
-        This is the worst moment for a crash, since the next start has to run the batch again.
-        """
-        stopped = False
-
-        def write_and_stop(files: DataFrame, current: int) -> None:
-            nonlocal stopped
-            self._write_batch(files, current)
-            if stopped := current == batch_id:
-                raise InterruptedError(f"stopped on purpose before committing batch {batch_id}")
-
-        try:
-            runner.drain(self._files, write_and_stop, self._checkpoint)
-        except StreamingQueryException:
-            if not stopped:
-                raise
+        runner.drain(self.staging.stream(self.max_files), self._write_batch, self.checkpoint)
+        self.staging.release()
 
     def _write_batch(self, files: DataFrame, batch_id: int) -> None:
-        if (empty := self._staging.empty_archives()) is not None:
-            ledger = self._ingest.ledger().where(f"NOT valid AND batch_id != {batch_id}")
+        # Spark gives no row for a file without bytes, yet it has to be reported as invalid once.
+        if (empty := self.staging.empty_archives()) is not None:
+            ledger = self.ingest.ledger().where(f"NOT valid AND batch_id != {batch_id}")
             unreported = empty.join(ledger.selectExpr("file_path AS path"), "path", "anti")
             files = files.union(scratch.checkpoint(unreported))
-        self._ingest.write_batch(files, batch_id)
+        self.ingest.write_batch(files, batch_id)
+        if self.before_commit:
+            self.before_commit(batch_id)

@@ -1,40 +1,35 @@
-"""Start a stream into a batch sink, or replay a table as a stream."""
+"""Run a stream into a sink that is given one micro-batch at a time."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pagesieve import scratch
+from pagesieve.session import default_setting
 
 DEFAULT_INTERVAL_SECONDS = 30
+DEFAULT_MAX_FILES = 1000
 
 Sink = Callable[[DataFrame, int], None]
 """Takes a micro-batch and its id. It must tolerate being given the last batch again."""
 
 
 def start(
-    stream: DataFrame, sink: Sink, checkpoint: str, interval: float | None = DEFAULT_INTERVAL_SECONDS
+    stream: DataFrame, sink: Sink, checkpoint: str, interval: float = DEFAULT_INTERVAL_SECONDS
 ) -> StreamingQuery:
-    """Run a batch every ``interval`` seconds until stopped; with None, until the input runs out."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return writer.outputMode("append").trigger(**trigger).start()
+    """Run a batch every ``interval`` seconds until the query is stopped."""
+    return _start(stream, sink, checkpoint, processingTime=f"{interval} seconds")
 
 
 def drain(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
     """Process what has arrived since the checkpoint, batch by batch, and return."""
-    start(stream, sink, checkpoint, interval=None).awaitTermination()
-
-
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A table as a file stream that delivers its rows in about ``batches`` micro-batches."""
-    spark = table.sparkSession
-    folder = scratch.new_folder(spark, "replay")
-    files = table.rdd.getNumPartitions()
-    if files < batches:
-        table, files = table.repartition(batches), batches
-    table.write.mode("append").parquet(folder)
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    spark = stream.sparkSession
+    # Left alone, Spark starts one task per file just to look up the files of each batch.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with default_setting(spark, listing_tasks, spark.sparkContext.defaultParallelism):
+        _start(stream, sink, checkpoint, availableNow=True).awaitTermination()
+
+
+def _start(stream: DataFrame, sink: Sink, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(**trigger).start()

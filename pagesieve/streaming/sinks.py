@@ -1,6 +1,7 @@
 """Sinks for streams of documents, pages and count lines. Each can read back what it has written."""
 
 import logging
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pagesieve.operators import counts, vocabulary
 from pagesieve.operators.language import Detector
 from pagesieve.sources.lines import read_lines, write_batch_counts
-from pagesieve.sources.state import CommitLog, VersionedTable
+from pagesieve.sources.state import CommitLog, Fold, VersionedTable, latest_by
 from pagesieve.sources.store import read_store, write_store
 from pagesieve.sources.tables import write_batch
 
@@ -42,7 +43,7 @@ class LanguageStore:
     languages: tuple[str, ...] = counts.PRESET_LANGUAGES
 
     def __call__(self, documents: DataFrame, batch_id: int) -> None:
-        write_store(counts.keep_languages(documents, self.languages), self.folder, batch_id)
+        write_store(documents.where(counts.is_kept(self.languages)), self.folder, batch_id)
 
     def read(self) -> DataFrame:
         return read_store(self.spark, self.folder)
@@ -64,34 +65,25 @@ class LabellingStore:
         return read_store(self.spark, self.folder)
 
 
-class RunningTotals:
+class RunningTotals(ABC):
     """A table of sums that every batch adds to exactly once.
 
     The sums live in the table and not in Spark's state store, so they may have any number of keys
     and other jobs can read them.
     """
 
-    schema: str
-    snapshot_every: int
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, fold: Fold):
         self.folder = folder
         self._commits = CommitLog(spark, folder)
-        self._table = VersionedTable(
-            spark, f"{folder}/totals", self.schema, self.add_up, self.snapshot_every
-        )
-
-    def of_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The totals of one batch."""
-        raise NotImplementedError
+        self._table = VersionedTable(spark, f"{folder}/totals", schema, fold)
 
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        """Combine the totals of several batches."""
-        raise NotImplementedError
+    @abstractmethod
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that a batch writes to the table."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not self._commits.has(batch_id):
-            self._table.write(self._commits.version + 1, self.of_batch(batch, batch_id))
+            self._table.write(self._commits.version + 1, self.changes(batch, batch_id))
             self._commits.commit(batch_id)
 
     def read(self) -> DataFrame:
@@ -99,32 +91,32 @@ class RunningTotals:
 
 
 class LanguageTotals(RunningTotals):
-    """Sums count lines per language, and sets the invalid lines aside."""
+    """Upserts each language's sum of its count lines, and sets the invalid lines aside."""
 
-    schema = "language string, total bigint, last_written_at timestamp"
-    snapshot_every = 1
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "language string, total bigint, last_written_at timestamp"
+        super().__init__(spark, folder, schema, latest_by(["language"]))
 
-    def of_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         write_batch(counts.invalid_lines(batch), f"{self.folder}/invalid", batch_id)
-        valid = counts.valid_counts(batch)
-        return self.add_up(
-            valid.selectExpr("language", "count AS total", "written_at AS last_written_at")
-        )
-
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy("language").agg(
-            F.sum("total").alias("total"), F.max("last_written_at").alias("last_written_at")
+        return (
+            counts.valid_counts(batch)
+            .selectExpr("language", "count AS total", "written_at AS last_written_at")
+            .unionByName(self.read())
+            .groupBy("language")
+            .agg(F.sum("total").alias("total"), F.max("last_written_at").alias("last_written_at"))
         )
 
 
 class TokenTotals(RunningTotals):
-    """Sums the occurrences of every token per language. Most batches write only their own tokens."""
+    """Sums the occurrences of every token per language. A batch writes only its own tokens."""
 
-    schema = "language string, token string, n bigint"
-    snapshot_every = 32
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, "language string, token string, n bigint", self._add_up)
 
-    def of_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return vocabulary.occurrences(batch)
 
-    def add_up(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy("language", "token").agg(F.sum("n").alias("n"))
+    @staticmethod
+    def _add_up(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("language", "token").agg(F.sum("n").alias("n"))
