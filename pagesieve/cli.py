@@ -2,27 +2,65 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pagesieve.jobs import languages, outputs
+from pagesieve.jobs import languages, maintenance, manifest, outputs
 from pagesieve.jobs.corpus import GrowingCorpus
 from pagesieve.jobs.dedup import deduplicate_store
 from pagesieve.jobs.ingest import Ingest
-from pagesieve.jobs.manifest import ingest_manifest
-from pagesieve.operators import matching
+from pagesieve.operators import (
+    chains,
+    chunks,
+    cluster_reports,
+    copies,
+    counts,
+    features,
+    matching,
+    minhash,
+    pairs,
+    vocabulary,
+)
 from pagesieve.operators.builtin_detector import BuiltinDetector
-from pagesieve.operators.counts import PRESET_LANGUAGES
-from pagesieve.operators.language import ProfileDetector
+from pagesieve.operators.language import Detector, ProfileDetector
 from pagesieve.session import get_session
 from pagesieve.sources.download import Downloader
+from pagesieve.sources.filesystem import Location, require_apart
 from pagesieve.sources.lines import read_lines
 from pagesieve.sources.staging import StagingFolder
 from pagesieve.sources.store import read_store
+from pagesieve.sources.tables import write_table
 from pagesieve.streaming.ingest import ArchiveStream
 from pagesieve.streaming.runner import DEFAULT_INTERVAL_SECONDS, DEFAULT_MAX_FILES
 
+Options = argparse.Namespace
+
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "languages": counts.language_counts,
+    "batches": counts.batch_counts,
+    "archives": chunks.source_files,
+    "lengths": vocabulary.length_summary,
+    "top-tokens": vocabulary.top_tokens,
+    "token-frequencies": vocabulary.frequencies,
+    "vocabulary-size": vocabulary.distinct_estimates,
+    "hash-collisions": features.collision_report,
+    "equal-sets": copies.equal_set_groups,
+    "versions": copies.version_distances,
+    "pairs": pairs.url_pairs,
+    "cross-language": pairs.cross_language_pairs,
+    "thresholds": pairs.threshold_sweep,
+    "minhash-recall": minhash.table_recall,
+    "minhash-load": minhash.bucket_load,
+    "savings": cluster_reports.savings,
+    "yield": cluster_reports.yield_by_day,
+    "cluster-sizes": cluster_reports.size_distribution,
+    "largest-clusters": cluster_reports.largest_clusters,
+    "survivor-map": cluster_reports.survivor_map,
+    "chains": chains.chain_depths,
+}
+
 
 def main(argv: Sequence[str], spark: SparkSession | None = None) -> int:
     """Run one mode, in the given session or in a new one, and return the exit status."""
@@ -33,88 +71,142 @@ def main(argv: Sequence[str], spark: SparkSession | None = None) -> int:
     options = parser.parse_args([argv[0].lower(), *argv[1:]])
     session = spark or get_session()
     try:
+        if "input" in options and not Location(session, options.input).exists():
+            print(f"There is no store at {options.input}", file=sys.stderr)
+            return 1
         options.run(session, options)
+        return 0
     finally:
         if spark is None:
             session.stop()
-    return 0
 
 
-def _raw(spark: SparkSession, options: argparse.Namespace) -> None:
+def _raw(spark: SparkSession, options: Options) -> None:
     """Ingest archives as they arrive in the staging folder."""
-    stream = ArchiveStream(
-        StagingFolder.at(spark, options.staging),
-        _ingest(spark, options),
-        options.checkpoint or f"{options.output}/checkpoint",
-        options.max_files,
-    )
+    ingest = _ingest(spark, options)
+    staging = StagingFolder.at(spark, options.staging)
+    checkpoint = options.checkpoint or f"{options.output}/checkpoint"
+    stream = ArchiveStream(staging, ingest, checkpoint, options.max_files)
+    if options.corpus:
+        merge = GrowingCorpus(spark, options.corpus, _matching(options)).merge
+        stream = replace(stream, before_commit=lambda n: merge(ingest.documents_of(n), n))
     if options.drain:
         stream.drain()
     else:
         stream.start(options.interval).awaitTermination()
 
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest a folder of archives in one batch."""
-    _ingest(spark, options).backfill(StagingFolder.at(spark, options.staging).read())
-
-
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+def _fetch(spark: SparkSession, options: Options) -> None:
     """Download and ingest the chunks of a manifest that are not yet in the processed log."""
     download = Downloader(options.base_url, options.connections, options.attempts)
-    outcomes = ingest_manifest(
-        read_lines(spark, options.manifest),
+    if options.manifest:
+        lines = read_lines(spark, options.manifest)
+    else:
+        lines = manifest.download_manifest(spark, download, options.remote_manifest)
+    outcomes = manifest.ingest_manifest(
+        lines,
         options.log or f"{options.output}/processed_log",
-        lambda chunks: StagingFolder.holding(download(chunks)).read(),
+        manifest.fetch_with(download),
         _ingest(spark, options),
         options.max_files,
     )
     outcomes.groupBy("status").count().show()
 
 
-def _dedup(spark: SparkSession, options: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Ingest a folder of archives in one batch."""
+    _ingest(spark, options).backfill(StagingFolder.at(spark, options.staging).read())
+
+
+def _dedup(spark: SparkSession, options: Options) -> None:
     """Remove near-duplicates within each language of a store."""
     deduplicate_store(spark, options.input, options.output, _matching(options), options.languages)
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, options: Options) -> None:
     """Merge a store of new documents into a growing deduplicated corpus."""
     corpus = GrowingCorpus(spark, options.corpus, _matching(options))
     corpus.merge(read_store(spark, options.input, skip_unreadable=True), options.batch)
 
 
-def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+def _train(spark: SparkSession, options: Options) -> None:
     """Train language profiles from a Parquet table with language and sample_text."""
+    require_apart(spark, options.samples, options.model)
     languages.train(spark.read.parquet(options.samples), options.model)
 
 
-def _show(spark: SparkSession, options: argparse.Namespace) -> None:
+def _relabel(spark: SparkSession, options: Options) -> None:
+    """Copy a store under new language labels."""
+    documents = _documents(spark, options)
+    _print(languages.relabel(documents, _detector(spark, options), options.output), options)
+
+
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Copy a store without the rows that were ingested more than once."""
+    maintenance.repair_store(_documents(spark, options), options.output)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Copy a store into few large files."""
+    _print(maintenance.compact_store(spark, options.input, options.output), options)
+
+
+def _report(spark: SparkSession, options: Options) -> None:
+    """Print a report on a store, or write all of it as Parquet."""
+    report = REPORTS[options.name](_documents(spark, options))
+    _print(write_table(report, options.output) if options.output else report, options)
+
+
+def _show(spark: SparkSession, options: Options) -> None:
     """Print the first rows of the counts and of the store."""
     ingest = Ingest(spark, options.output)
     outputs.preview(spark, ingest.counts_folder, ingest.store_folder, options.rows)
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> Ingest:
-    detector = ProfileDetector.load(spark, options.model) if options.model else BuiltinDetector()
-    return Ingest(spark, options.output, detector, options.languages)
+def _documents(spark: SparkSession, options: Options) -> DataFrame:
+    if options.output:
+        require_apart(spark, options.input, options.output)
+    return read_store(spark, options.input)
+
+
+def _detector(spark: SparkSession, options: Options) -> Detector:
+    return ProfileDetector.load(spark, options.model) if options.model else BuiltinDetector()
+
+
+def _ingest(spark: SparkSession, options: Options) -> Ingest:
+    return Ingest(spark, options.output, _detector(spark, options), options.languages)
 
 
-def _matching(options: argparse.Namespace) -> matching.Matching:
+def _matching(options: Options) -> matching.Matching:
     if options.approximate:
         return matching.MinHashMatching(options.threshold, options.features, options.tables)
     return matching.Matching(options.threshold)
 
 
+def _print(frame: DataFrame, options: Options) -> None:
+    frame.show(options.rows, truncate=60)
+
+
 def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
-    ingesting = argparse.ArgumentParser(add_help=False)
+    labelling = argparse.ArgumentParser(add_help=False)
+    labelling.add_argument("--model", help="trained profiles, in place of the built-in detector")
+
+    ingesting = argparse.ArgumentParser(add_help=False, parents=[labelling])
     option = ingesting.add_argument
     option("--output", default="output", help="folder for the counts, documents and ledger")
-    option("--languages", nargs="+", default=PRESET_LANGUAGES, help="the languages to store")
-    option("--model", help="folder of trained profiles; the built-in detector is used without")
+    option("--languages", nargs="+", default=counts.PRESET_LANGUAGES, help="the languages to store")
+
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--input", default="output/documents", help="the store to read")
+
+    copying = argparse.ArgumentParser(add_help=False, parents=[reading])
+    copying.add_argument("--output", required=True, help="the store to write")
+
+    printing = argparse.ArgumentParser(add_help=False)
+    printing.add_argument("--rows", type=int, default=50, help="rows to print")
 
     comparing = argparse.ArgumentParser(add_help=False)
     option = comparing.add_argument
-    option("--input", default="output/documents", help="the store to read")
     option("--threshold", type=float, default=matching.DEFAULT_THRESHOLD, help="Jaccard distance")
     option("--approximate", action="store_true", help="match by min-hashes")
     option("--features", type=int, default=matching.DEFAULT_FEATURES, help="hashed features")
@@ -123,7 +215,7 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     parser = argparse.ArgumentParser(prog="pagesieve")
     modes = parser.add_subparsers(title="modes")
 
-    def mode(name: str, run, *parents: argparse.ArgumentParser):
+    def mode(name: str, run: Callable, *parents: argparse.ArgumentParser) -> Callable:
         subparser = modes.add_parser(
             name,
             parents=parents,
@@ -134,29 +226,32 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    option = mode("raw", _raw, ingesting)
+    option = mode("raw", _raw, ingesting, comparing)
     option("--staging", default="output/staging", help="folder to watch for *.wet.gz files")
     option("--checkpoint", help="the stream's checkpoint; OUTPUT/checkpoint if not given")
     option("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds per batch")
     option("--max-files", type=int, default=DEFAULT_MAX_FILES, help="archives per batch")
     option("--drain", action="store_true", help="end once the staged archives are done")
-
-    option = mode("backfill", _backfill, ingesting)
-    option("--staging", required=True, help="folder with *.wet.gz files")
+    option("--corpus", help="also merge every batch into this deduplicated corpus")
 
     option = mode("fetch", _fetch, ingesting)
-    option("--manifest", required=True, help="list of chunk paths, plain or *.gz")
     option("--base-url", required=True, help="the address that the chunk paths are relative to")
     option("--log", help="folder of the processed log; OUTPUT/processed_log if not given")
     option("--connections", type=int, default=Downloader.connections, help="parallel downloads")
     option("--attempts", type=int, default=Downloader.attempts, help="tries per chunk")
     option("--max-files", type=int, default=DEFAULT_MAX_FILES, help="archives per batch, roughly")
+    option = modes.choices["fetch"].add_mutually_exclusive_group(required=True).add_argument
+    option("--manifest", help="list of chunk paths, plain or *.gz")
+    option("--remote-manifest", help="path of such a list below the base address")
 
-    option = mode("dedup", _dedup, comparing)
+    option = mode("backfill", _backfill, ingesting)
+    option("--staging", required=True, help="folder with *.wet.gz files")
+
+    option = mode("dedup", _dedup, reading, comparing)
     option("--output", default="output/deduplicated", help="the store to write")
     option("--languages", nargs="+", help="redo only these languages")
 
-    option = mode("merge", _merge, comparing)
+    option = mode("merge", _merge, reading, comparing)
     option("--corpus", required=True, help="folder of the growing corpus")
     option("--batch", required=True, help="a name for this batch; a name is merged only once")
 
@@ -164,6 +259,14 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     option("--samples", required=True, help="the labelled texts")
     option("--model", required=True, help="folder for the profiles")
 
+    mode("relabel", _relabel, copying, labelling, printing)
+    mode("repair", _repair, copying)
+    mode("compact", _compact, copying, printing)
+
+    option = mode("report", _report, reading, printing)
+    option("name", choices=REPORTS)
+    option("--output", help="folder for the whole report")
+
     option = mode("show", _show)
     option("--output", default="output", help="the output folder of an ingest")
     option("--rows", type=int, default=5, help="rows to print of each")

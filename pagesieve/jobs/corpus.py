@@ -192,6 +192,6 @@ def _pin_matching(spark: SparkSession, folder: str, matching: Matching) -> None:
     name = "-".join(map(str, [type(matching).__name__, *astuple(matching)]))
     marker = Location(spark, f"{folder}/matching/{name}")
     if not marker.exists():
-        if Location(spark, f"{folder}/matching").count_children():
+        if Location(spark, f"{folder}/matching").count():
             raise ValueError(f"the corpus in {folder} was not built with {matching}")
         marker.touch()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagesieve import scratch
 from pagesieve.operators.clusters import Clustering, Roles
 from pagesieve.operators.matching import Matching
+from pagesieve.sources.filesystem import require_apart
 from pagesieve.sources.store import read_store, write_store
 from pagesieve.sources.tables import DOCUMENT_SCHEMA, write_table
 
@@ -39,6 +40,7 @@ def deduplicate_store(
     would not fit one row, that column is null and they are written to :func:`members_folder`.
     :func:`read_members` reads both kinds alike.
     """
+    require_apart(spark, source, target)
     with scratch.scope():
         documents = read_store(spark, source, languages=languages, skip_unreadable=True)
         clustering = Clustering.of(documents, matching)

@@ -12,8 +12,9 @@ from pagesieve.operators import records
 from pagesieve.operators.counts import PRESET_LANGUAGES, is_kept
 from pagesieve.operators.language import Detector
 from pagesieve.sources.archives import scan_archives
+from pagesieve.sources.filesystem import Location
 from pagesieve.sources.lines import read_lines, write_batch_counts
-from pagesieve.sources.store import read_store, write_store
+from pagesieve.sources.store import read_store, read_store_batch, write_store
 from pagesieve.sources.tables import PAGE_SCHEMA, read_parquet, write_batch
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,10 @@ class Ingest:
     detector: Detector | None = None
     languages: Sequence[str] = PRESET_LANGUAGES
 
+    def __post_init__(self):
+        if self.detector is not None:
+            Location(self.spark, self.store_folder).make_folder()
+
     @property
     def counts_folder(self) -> str:
         return f"{self.folder}/counts"
@@ -58,12 +63,24 @@ class Ingest:
     def documents(self) -> DataFrame:
         return read_store(self.spark, self.store_folder)
 
+    def documents_of(self, batch_id: int) -> DataFrame:
+        return read_store_batch(self.spark, self.store_folder, batch_id)
+
     def pages(self) -> DataFrame:
         return read_parquet(self.spark, f"{self.folder}/pages", f"{PAGE_SCHEMA}, batch_id bigint")
 
     def ledger(self) -> DataFrame:
         return read_parquet(self.spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
 
+    def disposable_archives(self) -> DataFrame:
+        """The ``file_path`` of every valid archive that no restart will have to read again.
+
+        A stream commits a batch before it starts the next, so only its latest one is left out.
+        """
+        ledger = self.ledger()
+        latest = ledger.agg(F.expr("greatest(max(batch_id), 0)")).first()[0]
+        return ledger.where(f"valid AND batch_id < {latest}").select("file_path")
+
     def write_batch(self, files: DataFrame, batch_id: int) -> None:
         """Ingest ``files(path, content)``, in place of any earlier attempt at the same batch.
 

@@ -4,7 +4,7 @@ import logging
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
@@ -12,7 +12,10 @@ from pagesieve.functions.paths import chunk_name, is_archive
 from pagesieve.functions.text import trimmed
 from pagesieve.jobs.ingest import Ingest
 from pagesieve.operators import chunks
+from pagesieve.sources.download import Downloader
+from pagesieve.sources.filesystem import Location
 from pagesieve.sources.lines import append_lines, read_lines
+from pagesieve.sources.staging import StagingFolder
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +23,15 @@ Fetch = Callable[[DataFrame], DataFrame]
 """Turns ``chunk_name, chunk_path`` rows into ``path, content`` for the chunks that can be had."""
 
 
+def download_manifest(spark: SparkSession, download: Downloader, path: str) -> DataFrame:
+    """The lines of the manifest that a crawl publishes at ``path`` below its base address."""
+    wanted = spark.range(1).select(F.lit(path).alias("chunk_path"))
+    folder = StagingFolder.holding(download(wanted)).path
+    if not Location(spark, folder).count():
+        raise FileNotFoundError(f"could not download {path} from {download.base_url}")
+    return read_lines(spark, folder)
+
+
 def outstanding_chunks(manifest: DataFrame, log_path: str, base_url: str) -> DataFrame:
     """The manifest lines that the log lacks, with their download addresses; logs their number."""
     processed = read_lines(manifest.sparkSession, log_path, missing_ok=True)
@@ -32,15 +44,19 @@ def log_chunks(names: DataFrame, log_folder: str) -> DataFrame:
     """Append each ``chunk_name`` that the log lacks, once, and return the names that were added."""
     logged = chunks.logged_names(read_lines(names.sparkSession, log_folder, missing_ok=True))
     # The log is trimmed when read, so a padded name is compared in the form it will come back in.
-    missing = names.distinct().join(logged.toDF("entry"), trimmed("chunk_name") == F.col("entry"), "anti")
-    added = scratch.measure(missing)
+    is_logged = trimmed("chunk_name") == F.col("entry")
+    added = scratch.measure(names.distinct().join(logged.toDF("entry"), is_logged, "anti"))
     if added.rows:
         append_lines(added.frame, log_folder)
     return added.frame
 
 
 def ingest_manifest(
-    manifest: DataFrame, log_folder: str, fetch: Fetch, ingest: Ingest, batch_size: int | None = None
+    manifest: DataFrame,
+    log_folder: str,
+    fetch: Fetch,
+    ingest: Ingest,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Fetch and ingest the chunks that are not logged, about ``batch_size`` at a time.
 
@@ -74,13 +90,18 @@ def ingest_manifest(
         .join(logged().withColumn("logged", F.lit(True)), "chunk_name", "left")
         .selectExpr(
             "chunk_name",
-            "CASE WHEN valid THEN 'ingested' WHEN NOT valid THEN 'invalid' ELSE 'missing' END AS status",
+            "if(valid IS NULL, 'missing', if(valid, 'ingested', 'invalid')) AS status",
             "coalesce(n_docs, 0) AS n_docs",
             "logged IS NOT NULL AS logged",
         )
     )
 
 
+def fetch_with(download: Downloader) -> Fetch:
+    """Download chunks into a scratch folder, so that a lost executor fetches none again."""
+    return lambda wanted: StagingFolder.holding(download(wanted)).read()
+
+
 def fetch_from(files: DataFrame) -> Fetch:
     """Take chunks from ``files(path, content)``: for each the archive with the smallest path."""
 

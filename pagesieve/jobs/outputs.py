@@ -1,4 +1,4 @@
-"""Sum up, repair and preview what ingest has written."""
+"""Sum up and preview what ingest has written."""
 
 import logging
 from collections.abc import Sequence
@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.operators import counts
-from pagesieve.operators.copies import collapse_replays
 from pagesieve.operators.skew import top_rows
 from pagesieve.sources.lines import read_lines
-from pagesieve.sources.store import read_store, write_store
-from pagesieve.sources.tables import DOCUMENT_SCHEMA, write_table
+from pagesieve.sources.store import read_store
+from pagesieve.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +25,6 @@ def sum_counts(lines: DataFrame, folder: str) -> DataFrame:
     return write_table(counts.totals(lines), f"{folder}/totals")
 
 
-def repair_store(documents: DataFrame, folder: str) -> DataFrame:
-    """Write a new store without the rows that retries appended again, and return it."""
-    write_store(collapse_replays(documents), folder)
-    return read_store(documents.sparkSession, folder, f"{DOCUMENT_SCHEMA}, n_copies bigint")
-
-
 def preview(spark: SparkSession, counts_folder: str, store_folder: str, rows: int = 5) -> DataFrame:
     """Print the largest counts and the first documents, and return both as one table."""
     lines = read_lines(spark, counts_folder, missing_ok=True)
@@ -47,7 +40,9 @@ def preview(spark: SparkSession, counts_folder: str, store_folder: str, rows: in
     return largest.unionByName(first, allowMissingColumns=True)
 
 
-def _show_first(source: str, frame: DataFrame, order: Sequence[Column | str], rows: int) -> DataFrame:
+def _show_first(
+    source: str, frame: DataFrame, order: Sequence[Column | str], rows: int
+) -> DataFrame:
     first = scratch.checkpoint(frame.orderBy(*order).limit(rows).withColumn("source", F.lit(source)))
     first.show(rows)
     ranked = top_rows(first, ["source"], order, rows)

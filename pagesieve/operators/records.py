@@ -94,7 +94,7 @@ def with_texts(scan: DataFrame) -> DataFrame:
 
 
 def ledger(scan: DataFrame) -> DataFrame:
-    """One row per archive: whether it is ``valid``, its ``n_docs``, and what was set aside.
+    """Per archive of :func:`with_texts`: if it is ``valid``, its ``n_docs``, what was set aside.
 
     That is its malformed records in ``faults``, or the whole file in ``damaged_content``. Either
     comes from a single archive, which was a single row to begin with.
@@ -104,7 +104,7 @@ def ledger(scan: DataFrame) -> DataFrame:
         scan.where("valid")
         .groupBy("file_path", "valid")
         .agg(
-            F.expr(f"count_if({_PAGE}) AS n_docs"),
+            F.expr("count_if(is_page) AS n_docs"),
             F.expr(f"collect_list(if(fault IS NULL, NULL, {fault})) AS faults"),
         )
     )

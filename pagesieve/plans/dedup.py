@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagesieve.functions.dates import utc_date
 from pagesieve.jobs.corpus import GrowingCorpus
-from pagesieve.jobs.dedup import deduplicate_store, deduplicate_table
+from pagesieve.jobs.dedup import deduplicate_store, deduplicate_table, read_members
 from pagesieve.operators import cluster_reports
 from pagesieve.operators.chains import chain_depths
 from pagesieve.operators.clusters import Roles
@@ -35,6 +35,20 @@ USING (language, cluster)
 """
 
 
+def dup_cluster_members(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page with the survivor that replaced it, read from the deduplicated store alone."""
+    target = new_folder(spark, "survivors")
+    deduplicate_store(spark, as_store(spark, tables), target)
+    return read_members(spark, target)
+
+
+DUP_CLUSTER_MEMBERS_SQL = f"""
+WITH {sql.CLUSTERS}
+SELECT language, c.url, s.url AS survivor, count(*) AS n_rows
+FROM clustered c JOIN survivors s USING (language, cluster) GROUP BY ALL
+"""
+
+
 def dedup_corpus_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Like :func:`dedup_corpus`, with min-hash matching."""
     source, target = as_store(spark, tables), new_folder(spark, "survivors")

@@ -74,6 +74,11 @@ def language_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
     return predictions
 
 
+def language_precision_recall(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's held-out precision and recall, which show where more samples are needed."""
+    return language.precision_and_recall(language.cross_validate(_samples(spark, tables)))
+
+
 def relabel_store(spark: SparkSession, tables: str) -> DataFrame:
     """Rewrite the store under current labels, and count the moves between languages."""
     documents = read_table(spark, tables, "stored_docs", spread=True)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesieve.jobs.outputs import repair_store
+from pagesieve.jobs.maintenance import compact_store, repair_store
 from pagesieve.operators.counts import is_kept
 from pagesieve.plans import sql
 from pagesieve.scratch import new_folder
 from pagesieve.sources.store import read_store, write_store
 from pagesieve.sources.tables import read_table
+from pagesieve.streaming import runner
+from pagesieve.streaming.replay import replay_table
 
 
 def as_store(spark: SparkSession, tables: str) -> str:
@@ -44,3 +46,14 @@ STORE_REPLAY_REPAIR_SQL = """
 SELECT url, raw_text, file_path, min(processed_at) AS processed_at, language, count(*) AS n_copies
 FROM stored_docs GROUP BY ALL
 """
+
+
+def store_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream all documents into a store, compact it, and compare the files of the two stores."""
+    streamed = new_folder(spark, "store")
+    runner.drain(
+        replay_table(spark, tables, "stored_docs"),
+        lambda documents, batch_id: write_store(documents, streamed, batch_id, "snappy"),
+        new_folder(spark, "checkpoint"),
+    )
+    return compact_store(spark, streamed, new_folder(spark, "compacted"))

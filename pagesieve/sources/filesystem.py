@@ -1,7 +1,5 @@
 """Folder operations on whatever file system Spark resolves a path to."""
 
-from fnmatch import fnmatchcase
-
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +19,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -28,14 +29,9 @@ class Location:
         """Create an empty file; fail if it exists."""
         self._fs.create(self._path, False).close()
 
-    def count_children(self) -> int:
-        """The number of entries in the folder, 0 if it is missing."""
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
-
-    def has_child(self, pattern: str) -> bool:
-        """Whether the name of an entry in the folder matches a shell pattern."""
-        entries = self._fs.listStatus(self._path)
-        return any(fnmatchcase(entry.getPath().getName(), pattern) for entry in entries)
+    def count(self, pattern: str = "*") -> int:
+        """The number of entries below the folder that match a glob; 0 if the folder is missing."""
+        return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")) or ())
 
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
@@ -43,7 +39,7 @@ class Location:
 
     def count_splits(self) -> int:
         """How many tasks can share the reading: a Parquet file's row groups, a folder's files."""
-        if self._fs.getFileStatus(self._path).isDirectory():
+        if not self.is_file():
             return self._fs.getContentSummary(self._path).getFileCount()
         reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
         return reader.readFooter(self._fs.getConf(), self._path).getBlocks().size()
@@ -65,3 +61,17 @@ class OwnFolder(Location):
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to let Spark overwrite a folder that holds anything but the files of one table."""
+    location = Location(spark, folder)
+    if location.is_file() or location.count() > location.count("{part-*,_*,.*.crc}"):
+        raise FileExistsError(f"{folder} holds files that are not an earlier output")
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse to write a job's output into its input, or around it."""
+    outer, inner = sorted(f"{Location(spark, path).qualified}/" for path in (source, target))
+    if inner.startswith(outer):
+        raise ValueError(f"the output {target} overlaps the input {source}")

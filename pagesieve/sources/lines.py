@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pagesieve.sources.filesystem import Location
+from pagesieve.sources.filesystem import Location, require_replaceable
 from pagesieve.sources.tables import empty_frame
 
 # ISO 8601 with microseconds; Spark's default for JSON keeps only milliseconds.
@@ -46,5 +46,6 @@ def write_batch_counts(documents: DataFrame, folder: str, batch_id: int) -> int:
 
 def write_json(frame: DataFrame, folder: str) -> DataFrame:
     """Write a frame as JSON lines, in place of earlier ones, and read them back by its schema."""
+    require_replaceable(frame.sparkSession, folder)
     frame.write.mode("overwrite").json(folder, timestampFormat=JSON_TIMESTAMP_FORMAT)
     return frame.sparkSession.read.json(folder, frame.schema, timestampFormat=JSON_TIMESTAMP_FORMAT)

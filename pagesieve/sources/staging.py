@@ -32,7 +32,7 @@ class StagingFolder:
     """A folder of ``*.wet.gz`` files. Files with other names, such as ``*.tmp``, are not read.
 
     Consumed archives are deleted only from a folder that this run created and filled. In a folder
-    that someone else fills they stay, and the ingest ledger tells that owner which can go.
+    that someone else fills they stay, and ``Ingest.disposable_archives`` says which can go.
     """
 
     spark: SparkSession

@@ -28,7 +28,7 @@ class CommitLog:
     @property
     def version(self) -> int:
         """The number of committed batches."""
-        return Location(self.spark, f"{self.folder}/commits").count_children()
+        return Location(self.spark, f"{self.folder}/commits").count()
 
     def has(self, batch: int | str) -> bool:
         return self._marker(batch).exists()

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 # Spark files the empty string under the same folder as null, so it needs a name of its own.
 _EMPTY_LANGUAGE = "__EMPTY__"
 
-# These levels write text twice as fast as the default ones, into files that are a tenth larger.
+# These levels write text much faster than the default ones, into files about a tenth larger.
 _LEVELS = {"zlib.compress.level": "FOUR", "parquet.compression.codec.zstd.level": "1"}
 
 
@@ -53,16 +53,46 @@ def read_store(
     With ``skip_unreadable`` every file is first read through once, and those that fail anywhere
     are logged and left out as a whole, so that all later passes see the same rows.
     """
-    if not Location(spark, folder).exists():
+    if not _is_written(spark, folder):
         return empty_frame(spark, schema)
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_unreadable)
     rows = _of_languages(reader.parquet(folder), languages)
-    if skip_unreadable and Location(spark, folder).has_child("language=*"):
+    if skip_unreadable:
         listing = spark.read.format("binaryFile").schema(f"{FILE_SCHEMA}, language string")
         rows = _without_unreadable(rows, _of_languages(listing.load(folder), languages))
-    return rows.withColumn(
-        "language", F.expr(f"if(language = '{_EMPTY_LANGUAGE}', '', language)")
-    ).select(*StructType.fromDDL(schema).names)
+    return _with_true_language(rows).select(StructType.fromDDL(schema).names)
+
+
+def read_store_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The documents that were written as one batch, without listing the files of any other."""
+    batch = f"language=*/batch_id={batch_id}"
+    if not Location(spark, folder).count(batch):
+        return empty_frame(spark, DOCUMENT_SCHEMA)
+    reader = spark.read.schema(DOCUMENT_SCHEMA).option("basePath", folder)
+    return _with_true_language(reader.parquet(f"{folder}/{batch}")).drop("batch_id")
+
+
+def store_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of a store: its ``language``, ``file``, ``n_bytes`` and ``n_docs``."""
+    if not _is_written(spark, folder):
+        return empty_frame(spark, "language string, file string, n_bytes bigint, n_docs bigint")
+    rows = spark.read.schema(DOCUMENT_SCHEMA).parquet(folder)
+    file = ["_metadata.file_path AS file", "_metadata.file_size AS n_bytes"]
+    files = _with_true_language(rows.selectExpr("language", *file))
+    return files.groupBy(files.columns).agg(F.count("*").alias("n_docs"))
+
+
+def _is_written(spark: SparkSession, folder: str) -> bool:
+    location = Location(spark, folder)
+    if location.count("language=*"):
+        return True
+    if location.is_file() or location.count("[!_.]*"):
+        raise ValueError(f"{folder} is not a store with one folder per language")
+    return False
+
+
+def _with_true_language(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("language", F.expr(f"if(language = '{_EMPTY_LANGUAGE}', '', language)"))
 
 
 def _of_languages(rows: DataFrame, languages: Sequence[str] | None) -> DataFrame:

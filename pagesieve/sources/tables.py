@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesieve.sources.filesystem import Location
+from pagesieve.sources.filesystem import Location, require_replaceable
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 PAGE_SCHEMA = "url string, raw_text string, file_path string"
@@ -54,6 +54,7 @@ def read_parquet(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Write a frame as a Parquet table, in place of an earlier one, and return the table."""
+    require_replaceable(frame.sparkSession, folder)
     frame.write.mode("overwrite").parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

@@ -3,20 +3,34 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from pagesieve import scratch
+from pagesieve.jobs.languages import train
+from pagesieve.operators import buckets, skew
 from pagesieve.session import get_session
+from pagesieve.sources.tables import SCHEMAS
+from tests import odd_tables
+from tests.helpers import frame
+
+settings.register_profile(
+    "repeatable",
+    derandomize=True,
+    deadline=None,
+    suppress_health_check=[HealthCheck.too_slow],
+)
+settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
-        "local[*]",
+        # The second number lets a failed task be tried again, as on a cluster.
+        "local[4,2]",
         {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            # The tests run many tiny jobs, for which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result that depends on the session's zone shows up.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -44,3 +58,26 @@ def messages(caplog):
     """What the library logs during the test."""
     caplog.set_level(logging.INFO, logger="pagesieve")
     return caplog
+
+
+@pytest.fixture(scope="session")
+def detector(spark, tmp_path_factory):
+    """Knows the German, Italian and Greek sentences of the odd tables."""
+    samples = frame(spark, odd_tables.SAMPLES, SCHEMAS["lang_samples"])
+    return train(samples, str(tmp_path_factory.mktemp("model")))
+
+
+@pytest.fixture
+def no_broadcast(spark, monkeypatch):
+    """Makes every lookup table count as too large to broadcast."""
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_crowds(monkeypatch):
+    """Makes a handful of rows count as a hot group."""
+    monkeypatch.setattr(buckets, "MAX_BUCKET_SETS", 3)
+    monkeypatch.setattr(skew, "TILE_ROWS", 16)

@@ -1,9 +1,13 @@
 """Builders for test input, and a way to compare results. All of the input is made up."""
 
+import contextlib
 import gzip
+import io
 import random
 from collections import Counter, namedtuple
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,6 +86,16 @@ def files_frame(spark, files: dict[str, bytes]) -> DataFrame:
     return frame(spark, files.items(), "path string, content binary")
 
 
+def local_path(uri: str) -> Path:
+    return Path(urlparse(uri).path)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def bag(result) -> Counter:
     """A DataFrame, an Arrow table or tuples as a multiset of comparable rows."""
     if isinstance(result, DataFrame):

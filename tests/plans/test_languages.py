@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pagesieve.plans import languages
 from tests import brute_force
 from tests.helpers import bag
@@ -25,6 +27,17 @@ def test_language_cross_validation(spark, tables, messages):
     assert sum(long_ones) >= 0.9 * len(long_ones)
 
 
+def test_language_precision_recall(spark, tables):
+    predictions = languages.language_cross_validation(spark, tables.folder).collect()
+    labelled = Counter(row.language for row in predictions)
+    predicted = Counter(row.predicted for row in predictions)
+    correct = Counter(row.language for row in predictions if row.correct)
+    result = languages.language_precision_recall(spark, tables.folder)
+    assert bag(result.drop("precision")) == bag(
+        (code, n, predicted[code], correct[code], correct[code] / n) for code, n in labelled.items()
+    )
+
+
 def test_detect_language_pretrained_keeps_every_page(spark, tables):
     result = languages.detect_language_pretrained(spark, tables.folder).collect()
     assert bag(row[:3] for row in result) == bag(tables.rows("parsed_records"))
