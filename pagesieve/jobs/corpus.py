@@ -13,6 +13,7 @@ from pagesieve.operators.components import with_component
 from pagesieve.operators.matching import FINGERPRINT_SCHEMA, Matching, fingerprint
 from pagesieve.operators.similarity import SimilarityIndex
 from pagesieve.operators.skew import first_rows
+from pagesieve.session import tuned
 from pagesieve.sources.filesystem import Location
 from pagesieve.sources.state import CommitLog, VersionedTable, latest_by
 from pagesieve.sources.tables import DOCUMENT_SCHEMA
@@ -47,6 +48,7 @@ class GrowingCorpus:
             return VersionedTable(spark, f"{folder}/{name}", schema, latest_by(["cluster"]))
 
         _pin_matching(spark, folder, matching)
+        self._spark = spark
         self._matching = matching
         self._commits = CommitLog(spark, folder)
         self._fingerprints = by_page("fingerprints", FINGERPRINT_SCHEMA)
@@ -95,7 +97,7 @@ class GrowingCorpus:
             return
         before = self.version
         documents = documents.where("language IS NOT NULL")
-        with scratch.scope():
+        with scratch.scope(), tuned(self._spark):
             self._fingerprints.write(before + 1, fingerprint(documents, self._matching, _PAGE))
             new = self._fingerprints.changes_of(before + 1)
             anchors, labels = self._link(new, before)

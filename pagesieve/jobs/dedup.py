@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagesieve import scratch
 from pagesieve.operators.clusters import Clustering, Roles
 from pagesieve.operators.matching import Matching
+from pagesieve.session import tuned
 from pagesieve.sources.filesystem import require_apart
 from pagesieve.sources.store import read_store, write_store
 from pagesieve.sources.tables import DOCUMENT_SCHEMA, write_table
@@ -41,7 +42,7 @@ def deduplicate_store(
     :func:`read_members` reads both kinds alike.
     """
     require_apart(spark, source, target)
-    with scratch.scope():
+    with scratch.scope(), tuned(spark):
         documents = read_store(spark, source, languages=languages, skip_unreadable=True)
         clustering = Clustering.of(documents, matching)
         if (unlisted := clustering.unlisted_members()) is not None:
@@ -82,7 +83,7 @@ def deduplicate_table(
 
     ``all_ids`` lists the keys of its cluster, as ``all_urls`` does in :func:`deduplicate_store`.
     """
-    with scratch.scope():
+    with scratch.scope(), tuned(table.sparkSession):
         clustering = Clustering.of(table, matching, roles)
         if (unlisted := clustering.unlisted_members()) is not None:
             write_table(unlisted, members_folder(target))

@@ -103,7 +103,7 @@ class Ingest:
         ledger = self.ledger()
         done = scratch.measure(ledger.where("valid").selectExpr("file_path AS path"))
         lowest = ledger.agg(F.expr("least(min(batch_id), 0)")).first()[0]
-        new_files = files.join(done.lookup, "path", "anti") if done.rows else files
+        new_files = files.join(done.file_lookup, "path", "anti") if done.rows else files
         self.write_batch(new_files, lowest - 1)
 
     def _write_pages(self, pages: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve.operators.copies import collapse_replays
-from pagesieve.session import default_setting
+from pagesieve.session import tuned
 from pagesieve.sources.filesystem import require_apart
 from pagesieve.sources.store import read_store, store_files, write_store
 from pagesieve.sources.tables import DOCUMENT_SCHEMA
@@ -26,8 +26,7 @@ def compact_store(spark: SparkSession, source: str, target: str) -> DataFrame:
     small languages share a task, and a large one is split over as many as it fills.
     """
     require_apart(spark, source, target)
-    task_bytes = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    with default_setting(spark, task_bytes, COMPACTION_TASK_BYTES):
+    with tuned(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": COMPACTION_TASK_BYTES}):
         write_store(read_store(spark, source).hint("rebalance", "language"), target)
 
     before = store_files(spark, source).withColumn("after", F.lit(False))

@@ -113,6 +113,6 @@ def fetch_from(files: DataFrame) -> Fetch:
             .join(wanted, "chunk_name", "semi")
             .select("path")
         )
-        return files.join(paths.lookup, "path", "semi")
+        return files.join(paths.file_lookup, "path", "semi")
 
     return fetch

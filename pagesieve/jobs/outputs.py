@@ -43,7 +43,8 @@ def preview(spark: SparkSession, counts_folder: str, store_folder: str, rows: in
 def _show_first(
     source: str, frame: DataFrame, order: Sequence[Column | str], rows: int
 ) -> DataFrame:
-    first = scratch.checkpoint(frame.orderBy(*order).limit(rows).withColumn("source", F.lit(source)))
+    first = scratch.checkpoint(frame.orderBy(*order).limit(rows))
+    first = first.withColumn("source", F.lit(source))
     first.show(rows)
     ranked = top_rows(first, ["source"], order, rows)
     return ranked.select("source", F.col("rank").alias("position"), *frame.columns)

@@ -17,8 +17,8 @@ MAX_TASK_EDGES = 1_000_000
 def connected_components(edges: DataFrame) -> scratch.Measured:
     """Label the vertices of the undirected edges ``(src, dst)`` as ``(vertex, component)``.
 
-    A component is named after one of its vertices, which may itself go without a label, as may a
-    vertex that has only loops. :func:`with_component` takes care of both.
+    A component is named after one of its vertices, and that vertex has no label of its own;
+    :func:`with_component` fills it in.
 
     Each task first replaces its edges by a spanning forest of them, before anything is shuffled
     (Lattanzi, Moseley, Suri and Vassilvitskii, SPAA 2011). The forests are then contracted until
@@ -42,7 +42,18 @@ def connected_components(edges: DataFrame) -> scratch.Measured:
         labels = merged.join(later, "component", "left").selectExpr(
             "vertex", "coalesce(final, component) AS component"
         )
-    return scratch.measure(labels)
+    return scratch.measure(labels.where("vertex != component"))
+
+
+def add_edges(labels: scratch.Measured, edges: DataFrame) -> scratch.Measured:
+    """The labels of a graph with further edges. Only the graph of its components is searched."""
+    for end in ("src", "dst"):
+        edges = with_component(edges, end, labels, end)
+    merged = connected_components(edges.select("src", "dst"))
+    if not merged.rows:
+        return labels
+    renamed = with_component(labels.frame, "component", merged, "component")
+    return scratch.measure(merged.frame.unionByName(renamed))
 
 
 def with_component(frame: DataFrame, vertex: str, labels: scratch.Measured, name: str) -> DataFrame:

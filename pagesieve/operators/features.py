@@ -1,5 +1,6 @@
 """Hashed token features, as Spark ML makes them: MurmurHash3 with seed 42."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
@@ -26,7 +27,8 @@ def collision_report(
 ) -> DataFrame:
     """How many of each language's different tokens share a bucket, for each vector size.
 
-    Tokens are hashed once, for the largest size, which all the others must divide.
+    Tokens are hashed once, for the largest size, which all the others must divide. Tokens that
+    collide at any size then agree modulo every common divisor, so one shuffle serves all sizes.
     """
     largest = max(feature_counts)
     if any(largest % count for count in feature_counts):
@@ -38,8 +40,11 @@ def collision_report(
     )
     return (
         _hashed(vocabulary.withColumn("_terms", F.array("token")), largest)
+        .selectExpr("language", "explode(_vector.indices) AS bucket")
+        .withColumn("residue", F.col("bucket") % math.gcd(*feature_counts))
+        .repartition("language", "residue")
         .withColumn("n_features", F.explode(F.lit(list(feature_counts))))
-        .groupBy("language", "n_features", F.expr("_vector.indices[0] % n_features"))
+        .groupBy("language", "residue", "n_features", F.expr("bucket % n_features"))
         .agg(F.count("*").alias("load"))
         .groupBy("language", "n_features")
         .agg(

@@ -6,7 +6,7 @@ them. Reports that merely count pairs never spell out those between exact copies
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
@@ -65,9 +65,12 @@ def threshold_sweep(documents: DataFrame, percents: Sequence[int] = SWEEP_PERCEN
     fingerprints = stored_fingerprints(documents, matching)
     members, links = _members_and_links(fingerprints, matching)
 
-    def per_threshold(rows: DataFrame, distance: str = "distance") -> DataFrame:
+    def per_threshold(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("threshold_percent", F.explode(F.lit(list(percents))))
-        return rows.where(f"{distance} < threshold_percent / 100")
+        return rows.where("distance < threshold_percent / 100")
+
+    def copy_of(vertex: str) -> Column:
+        return digest("threshold_percent", vertex).alias(vertex)
 
     _, stand_ins = _stand_ins(members, links)
     between = _url_pairs(stand_ins, links, "weight").selectExpr(
@@ -79,14 +82,13 @@ def threshold_sweep(documents: DataFrame, percents: Sequence[int] = SWEEP_PERCEN
         .selectExpr("language", "0D", "weight * (weight - 1) div 2")
     )
     keys = ["language", "threshold_percent"]
-    pairs = per_threshold(between.union(within)).groupBy(keys).agg(F.expr("sum(n_pairs) AS n_pairs"))
+    pairs = per_threshold(between.union(within))
+    pairs = pairs.groupBy(keys).agg(F.sum("n_pairs").alias("n_pairs"))
 
     edges = version_links(fingerprints).withColumn("distance", F.lit(0.0)).union(links.frame)
-    labels = connected_components(
-        per_threshold(edges).select(*(digest("threshold_percent", e).alias(e) for e in ("src", "dst")))
-    )
-    pages = per_threshold(members.groupBy(_PAGE).agg(F.min("set_id").alias("set_id")), distance="0")
-    vertices = pages.select(*keys, digest("threshold_percent", "set_id").alias("vertex"))
+    labels = connected_components(per_threshold(edges).select(copy_of("src"), copy_of("dst")))
+    pages = members.groupBy(_PAGE).agg(F.min("set_id").alias("vertex"), F.lit(0).alias("distance"))
+    vertices = per_threshold(pages).select(*keys, copy_of("vertex"))
     return (
         with_component(vertices, "vertex", labels, "cluster")
         .groupBy(*keys, "cluster")
@@ -124,7 +126,7 @@ def cross_language_pairs(documents: DataFrame, matching: Matching = Matching())
 def closest_stored(
     pages: DataFrame, documents: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """For each new page: whether its url is stored, and its closest stored match in any language."""
+    """For each new page: whether its url is stored, and its closest match in any language."""
     new = scratch.save(fingerprint(pages, matching, ["url", "file_path"], within=[]), "pages")
     stored = _across_languages(documents, matching)
     index = SimilarityIndex.build(
@@ -134,12 +136,17 @@ def closest_stored(
         known=stored.withColumn("is_new", F.lit(False)),
     )
     itself = new.selectExpr("set_id AS set_a", "set_id AS set_b", "0D").distinct()
-    links = scratch.measure(_both_ways(index.matches()).union(itself))
+    links = scratch.checkpoint(_both_ways(index.matches()).union(itself))
+    # Of all the stored copies of a set, only the first can be anyone's closest match.
+    holders = scratch.measure(
+        stored.groupBy(F.col("set_id").alias("set_b"))
+        .agg(F.expr("min(struct(url, language)) AS page"))
+        .join(links.select("set_b").distinct(), "set_b", "semi")
+    )
     closest = scratch.measure(
-        stored.selectExpr("set_id AS set_b", "url AS match_url", "language AS match_language")
-        .join(links.lookup, "set_b")
+        links.join(holders.lookup, "set_b")
         .groupBy(F.col("set_a").alias("set_id"))
-        .agg(F.expr("min(struct(distance, match_url, match_language)) AS best"))
+        .agg(F.expr("min(struct(distance, page)) AS best"))
     )
     known_urls = scratch.measure(
         new.selectExpr("url", "true AS is_new")
@@ -155,8 +162,8 @@ def closest_stored(
             "url",
             "file_path",
             "url_known IS NOT NULL AS url_known",
-            "best.match_url",
-            "best.match_language",
+            "best.page.url AS match_url",
+            "best.page.language AS match_language",
             "best.distance",
         )
     )
@@ -219,10 +226,11 @@ def _stand_ins(members: DataFrame, links: scratch.Measured) -> tuple[DataFrame,
     for the rest, so each still finds its closest partner among the stand-ins. Returns every linked
     page with its ``stand_in``, and the members that are stand-ins with their ``weight`` in pages.
     """
-    sets = scratch.measure(links.frame.selectExpr("explode(array(set_a, set_b)) AS set_id").distinct())
-    linked = members.join(sets.lookup, "set_id", "semi")
-    holdings = F.expr("struct(bit_xor(xxhash64(1, set_id)), bit_xor(xxhash64(2, set_id))) AS holdings")
-    pages = scratch.checkpoint(linked.groupBy(_PAGE).agg(holdings))
+    ends = links.frame.selectExpr("explode(array(set_a, set_b)) AS set_id")
+    linked = members.join(scratch.measure(ends.distinct()).lookup, "set_id", "semi")
+    # 128 bits that stand for all the sets of a page, whatever their number and order.
+    holdings = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "set_id")) for seed in (1, 2)))
+    pages = scratch.checkpoint(linked.groupBy(_PAGE).agg(holdings.alias("holdings")))
     seconds = scratch.measure(
         top_rows(pages, ["holdings"], ["url"], 2)
         .where("rank = 2")

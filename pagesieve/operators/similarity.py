@@ -10,6 +10,7 @@ so any number of exact copies costs no more than one. The steps are:
 4. Fetch the tokens of the pairs that are left and compute their distance.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +20,15 @@ from pagesieve import scratch
 from pagesieve.functions.token_sets import jaccard_distance
 from pagesieve.operators import buckets
 from pagesieve.operators.buckets import POSTING, SKETCH
-from pagesieve.operators.components import connected_components, with_component
+from pagesieve.operators.components import add_edges, connected_components, with_component
 from pagesieve.operators.skew import tiled_join
 
 # The sizes of the random groups in which the sets of a crowded bucket are compared first.
 TRIAL_GROUP_SIZES = (8, 128, 2048)
 
+# Up to this many meetings of two sets in a bucket, looking at all is cheaper than a second pass.
+MAX_DIRECT_ENCOUNTERS = 100_000_000
+
 
 @dataclass(frozen=True)
 class SimilarityIndex:
@@ -51,7 +55,7 @@ class SimilarityIndex:
         """
         sets = _sets_with_buckets(fingerprints, known, F.xxhash64(side).alias("side"))
         postings = buckets.signature_postings(sets.frame)
-        if (sets.metrics["fullest"] or 0) <= buckets.MAX_BUCKET_SETS:
+        if sets.metrics["fullest"] <= buckets.MAX_BUCKET_SETS:
             return cls(threshold, sets, postings)
 
         sparse, crowded = buckets.split_off_crowds(postings)
@@ -65,14 +69,14 @@ class SimilarityIndex:
 
     def matches(self) -> DataFrame:
         """Every pair of different sets below the threshold, once: ``set_a, set_b, distance``."""
-        candidates = self._sparse_candidates()
+        candidates = self._sparse_candidates(self.sparse)
         if self.crowded is not None:
             candidates = candidates.union(self._crowd_candidates(self.crowded))
         return self._verify(candidates)
 
     def sparse_matches(self) -> DataFrame:
         """The matches outside crowded buckets, of which each set has a bounded number."""
-        return self._verify(self._sparse_candidates())
+        return self._verify(self._sparse_candidates(self.sparse))
 
     def crowd_matches(self, sides: DataFrame) -> DataFrame:
         """The matches in crowded buckets between the different ``sides(set_id, side)``."""
@@ -82,19 +86,25 @@ class SimilarityIndex:
     def components(self, links: DataFrame) -> scratch.Measured:
         """The connected components of all matches and the further edges ``links(src, dst)``.
 
-        A large group of look-alikes needs only a few of its matches to be connected. The sets of a
-        crowded bucket are therefore compared with its most typical one, then in random groups of
-        growing size and at last in full, each time only if they are not connected yet. The result
-        is exact.
+        A group of look-alikes needs only a few of its matches to be connected. Unless all pairs
+        together are few, the sets of a bucket are therefore first compared with its most typical
+        one, and with each other only if that leaves them apart. The result is exact.
         """
-        candidates = self._sparse_candidates()
-        if self.crowded is None:
-            return self._connect(candidates, links)
-
-        labels = self._connect(candidates.union(self._pivot_candidates()), links)
+        if self.crowded is None and self.sets.metrics["encounters"] <= MAX_DIRECT_ENCOUNTERS:
+            matches = self._edges(self._sparse_candidates(self.sparse))
+            return connected_components(matches.union(links))
+
+        postings = self.sparse if self.crowded is None else self.sparse.unionByName(self.crowded)
+        labels = connected_components(self._edges(self._pivot_candidates(postings)).union(links))
+        apart = scratch.checkpoint(_sided_by_component(self.sparse, labels))
+        labels = add_edges(labels, self._edges(self._sparse_candidates(apart)))
+        return labels if self.crowded is None else self._connect_crowds(labels)
+
+    def _connect_crowds(self, labels: scratch.Measured) -> scratch.Measured:
+        """Compare the crowded sets that are apart: in ever larger random groups, then in full."""
         postings = self.crowded
-        for group_size in (*TRIAL_GROUP_SIZES, None):
-            postings = with_component(postings, "set_id", labels, "side")
+        for group_size in (*TRIAL_GROUP_SIZES, math.inf):
+            postings = _sided_by_component(postings, labels)
             undecided = scratch.measure(
                 postings.groupBy("bucket")
                 .agg(F.expr("count(*) AS n_sets"), F.expr("min(side) != max(side) AS mixed"))
@@ -105,26 +115,22 @@ class SimilarityIndex:
                 break
             groups = scratch.save(postings.join(undecided.lookup, "bucket"), "postings")
             postings = groups.select("bucket", *POSTING)
-            if group_size is None or undecided.metrics["fullest"] <= group_size:
-                return self._connect(self._crowd_candidates(postings), labels.frame)
+            if undecided.metrics["fullest"] <= group_size:
+                return add_edges(labels, self._edges(self._crowd_candidates(postings)))
             trial = self._crowd_candidates(_random_groups(groups, group_size))
-            labels = self._connect(trial, labels.frame)
+            labels = add_edges(labels, self._edges(trial))
         return labels
 
-    def _connect(self, candidates: DataFrame, edges: DataFrame) -> scratch.Measured:
-        matches = self._verify(candidates).selectExpr("set_a AS src", "set_b AS dst")
-        return connected_components(matches.union(edges))
-
-    def _sparse_candidates(self) -> DataFrame:
-        pairs = _as_side(self.sparse, "a").join(_as_side(self.sparse, "b").hint("merge"), "bucket")
+    def _sparse_candidates(self, postings: DataFrame) -> DataFrame:
+        pairs = _as_side(postings, "a").join(_as_side(postings, "b").hint("merge"), "bucket")
         return self._plausible(pairs.where("side_a < side_b"))
 
-    def _pivot_candidates(self) -> DataFrame:
-        """Pair each crowded bucket's sets with the one that has the fewest tokens of its own."""
+    def _pivot_candidates(self, postings: DataFrame) -> DataFrame:
+        """Pair the sets of each bucket with the one that has the most slack."""
         pivot = F.max_by(F.struct("bucket", *POSTING), F.struct("slack", "set_id"))
-        pivots = self.crowded.groupBy("bucket").agg(pivot.alias("pivot")).select("pivot.*")
+        pivots = postings.groupBy("bucket").agg(pivot.alias("pivot")).select("pivot.*")
         pivots = scratch.measure(_as_side(pivots, "b"))
-        pairs = _as_side(self.crowded, "a").join(pivots.lookup, "bucket")
+        pairs = _as_side(postings, "a").join(pivots.lookup, "bucket")
         return self._plausible(pairs.where("side_a != side_b"))
 
     def _crowd_candidates(self, postings: DataFrame) -> DataFrame:
@@ -168,6 +174,9 @@ class SimilarityIndex:
             .where(F.col("distance") < self.threshold)
         )
 
+    def _edges(self, candidates: DataFrame) -> DataFrame:
+        return self._verify(candidates).selectExpr("set_a AS src", "set_b AS dst")
+
 
 def _sets_with_buckets(
     fingerprints: DataFrame, known: DataFrame | None, side: Column
@@ -192,10 +201,15 @@ def _sets_with_buckets(
             F.expr("flatten(collect_set(buckets)) AS buckets"),
             F.expr("max(fullest) AS fullest"),
         ),
-        fullest=F.max("fullest"),
+        fullest=F.expr("coalesce(max(fullest), 0)"),
+        encounters=F.expr("coalesce(sum(size(buckets) * fullest / 2), 0)"),
     )
 
 
+def _sided_by_component(postings: DataFrame, labels: scratch.Measured) -> DataFrame:
+    return with_component(postings, "set_id", labels, "side").withColumn("side", F.xxhash64("side"))
+
+
 def _random_groups(postings: DataFrame, size: int) -> DataFrame:
     """Split every bucket of ``n_sets`` sets into smaller buckets of about ``size``."""
     group = f"pmod(xxhash64(bucket, set_id), ceil(n_sets / {size}))"

@@ -111,16 +111,20 @@ def distinct_estimates(documents: DataFrame) -> DataFrame:
 
     The corpus row is the union of the languages' sketches, so the texts are read once.
     """
-    url = F.when(F.col("position") == 0, F.xxhash64("url"))
-    token = F.when(F.col("token") != "", F.xxhash64("token"))
     numbered_tokens = F.posexplode(tokens("raw_text")).alias("position", "token")
     languages = (
-        documents.select("language", "url", numbered_tokens)
+        documents.select("language", F.xxhash64("url").alias("url"), "raw_text")
+        .select("language", "url", numbered_tokens)
+        .selectExpr(
+            "language",
+            "if(position = 0, url, NULL) AS url",
+            "if(token != '', xxhash64(token), NULL) AS token",
+        )
         .groupBy("language")
         .agg(
-            F.count(url).alias("n_docs"),
-            F.theta_sketch_agg(token, _SKETCH_BITS).alias("n_tokens"),
-            F.theta_sketch_agg(url, _SKETCH_BITS).alias("n_urls"),
+            F.count("url").alias("n_docs"),
+            F.theta_sketch_agg("token", _SKETCH_BITS).alias("n_tokens"),
+            F.theta_sketch_agg("url", _SKETCH_BITS).alias("n_urls"),
         )
     )
     sketches = ("n_tokens", "n_urls")

@@ -80,6 +80,7 @@ def processed_log_merge(spark: SparkSession, tables: str) -> DataFrame:
     added = manifest.log_chunks(stored, folder)
     return (
         read_lines(spark, folder)
+        .distinct()
         .join(added, F.col("line") == F.col("chunk_name"), "left")
         .select(
             F.coalesce("chunk_name", trimmed("line")).alias("chunk_name"),

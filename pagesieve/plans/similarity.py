@@ -61,8 +61,9 @@ def new_records_vs_store(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.closest_stored(pages, _documents(spark, tables))
 
 
-_STORED_AND_NEW = """SELECT url, raw_text, file_path, language FROM stored_docs
-    WHERE language IS NOT NULL UNION ALL SELECT url, raw_text, file_path, NULL FROM parsed_records"""
+_STORED_AND_NEW = """
+    SELECT url, raw_text, file_path, language FROM stored_docs WHERE language IS NOT NULL
+    UNION ALL SELECT url, raw_text, file_path, NULL FROM parsed_records"""
 
 NEW_RECORDS_VS_STORE_SQL = f"""
 WITH {sql.distances(_STORED_AND_NEW)},

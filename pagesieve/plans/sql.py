@@ -51,7 +51,8 @@ WORDS = f"""words AS (
     WHERE token <> '')"""
 
 PROFILES = f"""profiles AS (
-    SELECT language, row_number() OVER (PARTITION BY language ORDER BY n DESC, trigram)::INT AS rank,
+    SELECT language,
+           row_number() OVER (PARTITION BY language ORDER BY n DESC, trigram)::INT AS rank,
            trigram, n
     FROM (SELECT language, trigram, count(*) AS n
           FROM (SELECT language, unnest({trigrams("text")}) AS trigram

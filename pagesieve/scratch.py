@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagesieve.session import tuned
 from pagesieve.sources.filesystem import OwnFolder
 
 MAX_BROADCAST_BYTES = 32 << 20
+# Enough for the paths of more than a million archives.
+MAX_FILE_LIST_BYTES = 256 << 20
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -57,14 +60,16 @@ def save(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame as a scratch table, so that later steps read only the columns they need."""
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
-    frame.write.mode("append").option("parquet.enable.dictionary", "false").parquet(folder)
+    with tuned(spark):
+        frame.write.mode("append").option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with tuned(frame.sparkSession):
+        return frame.checkpoint()
 
 
 @dataclass(frozen=True)
@@ -84,7 +89,15 @@ class Measured:
         shuffles, the one shape in which adaptive execution splits a hot key over many tasks; it
         cannot do so against an aggregate that was not materialised.
         """
-        return F.broadcast(self.frame) if self.size <= MAX_BROADCAST_BYTES else self.frame
+        return self._broadcast_up_to(MAX_BROADCAST_BYTES)
+
+    @property
+    def file_lookup(self) -> DataFrame:
+        """Like :attr:`lookup` with a higher limit, for a left side whose rows are whole files."""
+        return self._broadcast_up_to(MAX_FILE_LIST_BYTES)
+
+    def _broadcast_up_to(self, limit: int) -> DataFrame:
+        return F.broadcast(self.frame) if self.size <= limit else self.frame
 
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:

@@ -5,12 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Joins against lookup tables that are too large to broadcast rely on skew splitting.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What jobs ask for while they run, in any session; see tuned().
+JOB_SETTINGS = {
+    # Split a hot key of a join even if an aggregate on the same key then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The work on a byte of text dwarfs the cost of opening its file, so pack tasks by bytes.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+# What can be chosen only when a session is created.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # A stream that runs for weeks must not keep the checkpoints of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterations and micro-batches repeat more generated classes than the default cache holds.
@@ -22,20 +27,22 @@ SETTINGS = {
 
 def get_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings. Sizing is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("pagesieve").config(map={**SETTINGS, **(extra or {})})
+    settings = {**JOB_SETTINGS, **SESSION_SETTINGS, **(extra or {})}
+    builder = SparkSession.builder.appName("pagesieve").config(map=settings)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Give a setting a value for the length of the block, unless the user has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def tuned(spark: SparkSession, extra: Mapping[str, str | int] | None = None) -> Iterator[None]:
+    """Apply the job settings and ``extra`` ones within the block, except those the user has set."""
+    wanted = {**JOB_SETTINGS, **(extra or {})}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -67,8 +67,8 @@ class StagingFolder:
         """``path, content`` of the archives that are there now, empty files included."""
         reader = self.spark.read.format("binaryFile").options(**_FINISHED_ARCHIVES)
         files = reader.schema(FILE_SCHEMA).load(self.path).select(_origin(), "content")
-        empty = self.empty_archives()
-        return files if empty is None else files.union(empty)
+        empty = self.find_empty()
+        return files.union(self.read_empty(empty)) if empty else files
 
     def stream(self, max_files: int) -> DataFrame:
         """``path, content`` of the archives as they arrive, at most ``max_files`` per batch."""
@@ -83,13 +83,14 @@ class StagingFolder:
             .select(_origin(), "content")
         )
 
-    def empty_archives(self) -> DataFrame | None:
-        """The archives without bytes, if there are any. Spark's file sources pass over them."""
+    def find_empty(self) -> set[str]:
+        """The paths of the archives without bytes, which Spark's file sources pass over."""
         prefix = self.path.removesuffix(_open(self.path)[1])
-        paths = [prefix + file.path for file in self._archives() if file.size == 0]
-        if not paths:
-            return None
-        listed = self.spark.createDataFrame(pa.table({"path": paths}))
+        return {prefix + file.path for file in self._archives() if file.size == 0}
+
+    def read_empty(self, paths: Collection[str]) -> DataFrame:
+        """``path, content`` of archives that :meth:`find_empty` has found."""
+        listed = self.spark.createDataFrame(pa.table({"path": list(paths)}))
         return listed.select(_origin(), F.lit(b"").alias("content"))
 
     def release(self) -> None:

@@ -1,7 +1,8 @@
 """Ingest archives as they arrive in a staging folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -31,20 +32,30 @@ class ArchiveStream:
 
     def start(self, interval: float = runner.DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
         """Look for new archives every ``interval`` seconds until the query is stopped."""
-        files = self.staging.stream(self.max_files)
-        return runner.start(files, self._write_batch, self.checkpoint, interval)
+        sink = self._sink(self.staging.find_empty)
+        return runner.start(self.staging.stream(self.max_files), sink, self.checkpoint, interval)
 
     def drain(self) -> None:
-        """Ingest the archives that are staged now, and return."""
-        runner.drain(self.staging.stream(self.max_files), self._write_batch, self.checkpoint)
+        """Ingest the archives that are staged now, and return. The folder is listed only once."""
+        sink = self._sink(cache(self.staging.find_empty))
+        runner.drain(self.staging.stream(self.max_files), sink, self.checkpoint)
         self.staging.release()
 
-    def _write_batch(self, files: DataFrame, batch_id: int) -> None:
-        # Spark gives no row for a file without bytes, yet it has to be reported as invalid once.
-        if (empty := self.staging.empty_archives()) is not None:
-            ledger = self.ingest.ledger().where(f"NOT valid AND batch_id != {batch_id}")
-            unreported = empty.join(ledger.selectExpr("file_path AS path"), "path", "anti")
-            files = files.union(scratch.checkpoint(unreported))
-        self.ingest.write_batch(files, batch_id)
-        if self.before_commit:
-            self.before_commit(batch_id)
+    def _sink(self, find_empty: Callable[[], set[str]]) -> runner.Sink:
+        seen: set[str] = set()
+
+        def write_batch(files: DataFrame, batch_id: int) -> None:
+            # Spark gives no row for a file without bytes, yet it has to be reported as invalid.
+            if empty := find_empty() - seen:
+                seen.update(empty)
+                files = files.union(self._unreported(empty, batch_id))
+            self.ingest.write_batch(files, batch_id)
+            if self.before_commit:
+                self.before_commit(batch_id)
+
+        return write_batch
+
+    def _unreported(self, empty: Collection[str], batch_id: int) -> DataFrame:
+        rejected = self.ingest.ledger().where(f"NOT valid AND batch_id != {batch_id}")
+        reported = rejected.selectExpr("file_path AS path")
+        return scratch.checkpoint(self.staging.read_empty(empty).join(reported, "path", "anti"))

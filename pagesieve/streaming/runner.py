@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pagesieve.session import default_setting
+from pagesieve.session import tuned
 
 DEFAULT_INTERVAL_SECONDS = 30
 DEFAULT_MAX_FILES = 1000
@@ -26,7 +26,7 @@ def drain(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
     spark = stream.sparkSession
     # Left alone, Spark starts one task per file just to look up the files of each batch.
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with default_setting(spark, listing_tasks, spark.sparkContext.defaultParallelism):
+    with tuned(spark, {listing_tasks: spark.sparkContext.defaultParallelism}):
         _start(stream, sink, checkpoint, availableNow=True).awaitTermination()
 
 

@@ -20,7 +20,8 @@ def distance(left, right):
 
 def url_pairs(documents, threshold=0.1):
     """``{(language, url_a, url_b): distance}`` from comparing every two documents."""
-    rows = [(d.language, d.url, set(tokens(d.raw_text))) for d in documents if d.language is not None]
+    labelled = (d for d in documents if d.language is not None)
+    rows = [(d.language, d.url, set(tokens(d.raw_text))) for d in labelled]
     pairs = {}
     for (language, url_a, a), (other, url_b, b) in combinations(rows, 2):
         if language == other and url_a != url_b and (gap := distance(a, b)) < threshold:
@@ -112,8 +113,8 @@ def records(file_path, data):
         length = 0 if bad else max(int(number), 0)
         payload, data = data[:length], data[length:]
         kind, url = headers.get("warc-type", "").lower(), headers.get("warc-target-uri") or None
-        short = len(payload) < length
-        found.append(Record(file_path, len(found) + 1, headers, kind, url, declared, bad, payload, short))
+        place, short = len(found) + 1, len(payload) < length
+        found.append(Record(file_path, place, headers, kind, url, declared, bad, payload, short))
     return found
 
 
@@ -122,7 +123,8 @@ def is_page(record):
 
 
 def pages(records):
-    return [(r.url, r.payload.decode("utf-8", "replace"), r.file_path) for r in records if is_page(r)]
+    kept = filter(is_page, records)
+    return [(r.url, r.payload.decode("utf-8", "replace"), r.file_path) for r in kept]
 
 
 def murmur3(data: bytes, seed: int = 42) -> int:

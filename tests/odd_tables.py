@@ -1,11 +1,20 @@
-"""A small set of tables full of edge cases. Every row, corrupted or not, is made up for the tests."""
+"""Small tables full of edge cases. Every row, corrupted or not, is made up for the tests."""
 
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from pagesieve.sources.tables import SCHEMAS
-from tests.helpers import archive, arrow_table, at, chain, document, look_alikes, record, run_of_words
+from tests.helpers import (
+    archive,
+    arrow_table,
+    at,
+    chain,
+    document,
+    look_alikes,
+    record,
+    run_of_words,
+)
 
 GERMAN = "der schnelle braune fuchs springt über den faulen hund und schläft dann tief "
 ITALIAN = "la volpe veloce salta sopra il cane pigro e poi dorme così profondamente "

@@ -4,10 +4,11 @@ from collections import defaultdict
 import pytest
 
 from pagesieve.operators import components
-from pagesieve.operators.components import connected_components, with_component
+from pagesieve.operators.components import add_edges, connected_components, with_component
 from tests.helpers import frame
 
 VERTICES = 1500
+SCHEMA = "src bigint, dst bigint"
 
 
 def mixed_graph():
@@ -29,8 +30,10 @@ def plain_components(edges):
     return set(group.values())
 
 
-def found_components(spark, edges):
-    labels = connected_components(frame(spark, edges, "src bigint, dst bigint").repartition(3))
+def found_components(spark, edges, later_edges=()):
+    labels = connected_components(frame(spark, edges, SCHEMA).repartition(3))
+    if later_edges:
+        labels = add_edges(labels, frame(spark, later_edges, SCHEMA))
     groups = defaultdict(set)
     for vertex, label in with_component(spark.range(VERTICES), "id", labels, "label").collect():
         groups[label].add(vertex)
@@ -44,6 +47,11 @@ def test_components(spark, edges):
     assert found_components(spark, edges) == plain_components(edges)
 
 
+def test_edges_can_be_added_later(spark):
+    edges = mixed_graph()
+    assert found_components(spark, edges[::2], edges[1::2]) == plain_components(edges)
+
+
 def test_a_graph_larger_than_a_task_is_contracted(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(components, "MAX_TASK_EDGES", 40)
     assert found_components(spark, mixed_graph()) == plain_components(mixed_graph())

@@ -38,8 +38,8 @@ class Tables:
     @cached_property
     def archives(self):
         """``{path: (sound bytes, valid)}`` of the finished archives."""
-        files = self.rows("wet_files")
-        return {p: brute_force.sound_bytes(content) for p, *_, content in files if p.endswith(".wet.gz")}
+        files = (row for row in self.rows("wet_files") if row[0].endswith(".wet.gz"))
+        return {path: brute_force.sound_bytes(content) for path, *_, content in files}
 
     def records(self, valid=True):
         chosen = [(path, data) for path, (data, whole) in self.archives.items() if whole == valid]

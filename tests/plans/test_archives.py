@@ -27,7 +27,8 @@ def test_archive_salvage(spark, tables):
 
 
 def test_wet_headers(spark, tables):
-    expected = [(r.file_path, r.number, *pair) for r in tables.records() for pair in r.headers.items()]
+    records = tables.records()
+    expected = [(r.file_path, r.number, *pair) for r in records for pair in r.headers.items()]
     assert bag(archives.wet_headers(spark, tables.folder)) == bag(expected)
 
 
@@ -53,7 +54,8 @@ def test_wet_record_faults(spark, tables):
     for r in tables.records():
         reasons = {"bad_length": r.bad_length, "no_url": r.url is None, "short_payload": r.short}
         if r.kind != "warcinfo" and any(reasons.values()):
-            expected.append((r.file_path, r.number, max(reasons, key=reasons.get), r.url, r.declared))
+            reason = max(reasons, key=reasons.get)
+            expected.append((r.file_path, r.number, reason, r.url, r.declared))
     assert bag(archives.wet_record_faults(spark, tables.folder)) == bag(expected)
 
 
@@ -86,7 +88,8 @@ def test_raw_ingest(spark, tables):
     stored = ingest.raw_ingest(spark, tables.folder).toArrow()
     assert bag(stored.drop_columns("processed_at")) == bag(kept_pages(tables))
     assert stored["processed_at"].null_count == 0
-    assert len(bag(stored.select(["file_path", "processed_at"]))) == len(stored["file_path"].unique())
+    times_of_files = bag(stored.select(["file_path", "processed_at"]))
+    assert len(times_of_files) == len(stored["file_path"].unique())
 
 
 def test_backfill_archives(spark, tables):
@@ -95,7 +98,7 @@ def test_backfill_archives(spark, tables):
 
 def test_raw_ingest_restart(spark, tables):
     counted = Counter(page[3] for page in tables.labelled_pages)
-    expected = [(language, n, n * (language in PRESET_LANGUAGES)) for language, n in counted.items()]
+    expected = [(code, n, n * (code in PRESET_LANGUAGES)) for code, n in counted.items()]
     assert bag(ingest.raw_ingest_restart(spark, tables.folder)) == bag(expected)
 
 

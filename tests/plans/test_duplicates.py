@@ -26,14 +26,16 @@ def test_dedup_corpus(spark, tables):
     result = dedup.dedup_corpus(spark, tables.folder).toArrow()
     assert len(result["component_id"].unique().drop_null()) == len(result)
     survivors = bag(result.drop_columns("component_id"))
-    assert survivors == bag(tables.sql(dedup.SURVIVORS_WITH_URLS_SQL)) == survivors_with_urls(tables)
+    assert survivors == bag(tables.sql(dedup.SURVIVORS_WITH_URLS_SQL))
+    assert survivors == survivors_with_urls(tables)
 
 
 def test_dedup_corpus_approx(spark, tables):
     found, exact = bag(dedup.dedup_corpus_approx(spark, tables.folder)), survivors_with_urls(tables)
     with_several_urls = sum(len(hops) > 1 for _, hops in tables.clusters)
     assert len(exact - found) <= math.ceil(0.02 * with_several_urls)
-    assert sorted(u for row in found for u in row[-1]) == sorted(u for row in exact for u in row[-1])
+    listed = sorted(url for row in found for url in row[-1])
+    assert listed == sorted(url for row in exact for url in row[-1])
 
 
 def test_near_dup_pairs_approx(spark, tables):

@@ -46,7 +46,8 @@ def test_hash_collision_report(spark, tables):
         for features in FEATURE_COUNTS if language is not None else ():
             loads = Counter(token_hash(token) % features for token in vocabulary).values()
             colliding = sum(load for load in loads if load > 1)
-            expected.append((language, features, len(vocabulary), len(loads), colliding, max(loads)))
+            sizes = len(vocabulary), len(loads), colliding, max(loads)
+            expected.append((language, features, *sizes))
     assert bag(tokens.hash_collision_report(spark, tables.folder)) == bag(expected)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.session import default_setting
+from pagesieve.session import tuned
 from tests.helpers import local_path, physical_plan
 
 
@@ -46,8 +46,8 @@ def test_only_a_frame_of_measured_small_size_is_broadcast(spark, no_broadcast, m
     assert "Broadcast" in physical_plan(spark.range(9).join(measured.lookup, "id"))
 
 
-def test_a_default_setting_is_temporary_and_yields_to_the_user(spark):
+def test_tuning_is_temporary_and_yields_to_the_user(spark):
     key = "spark.sql.files.maxPartitionBytes"
-    with default_setting(spark, key, 1000), default_setting(spark, key, 2000):
+    with tuned(spark, {key: 1000}), tuned(spark, {key: 2000}):
         assert spark.conf.get(key) == "1000"
     assert spark.conf.get(key, None) is None
