@@ -174,7 +174,10 @@ def _detector(spark: SparkSession, options: Options) -> Detector:
 
 
 def _ingest(spark: SparkSession, options: Options) -> Ingest:
-    return Ingest(spark, options.output, _detector(spark, options), options.languages)
+    ingest = Ingest(spark, options.output, _detector(spark, options), options.languages)
+    # Later modes can then tell an ingest that kept nothing from a mistyped path.
+    Location(spark, ingest.store_folder).make_folder()
+    return ingest
 
 
 def _matching(options: Options) -> matching.Matching:

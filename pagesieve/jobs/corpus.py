@@ -12,7 +12,7 @@ from pagesieve.operators.clusters import version_links
 from pagesieve.operators.components import with_component
 from pagesieve.operators.matching import FINGERPRINT_SCHEMA, Matching, fingerprint
 from pagesieve.operators.similarity import SimilarityIndex
-from pagesieve.operators.skew import first_rows
+from pagesieve.operators.skew import first_rows, lookup_join
 from pagesieve.session import tuned
 from pagesieve.sources.filesystem import Location
 from pagesieve.sources.state import CommitLog, VersionedTable, latest_by
@@ -124,10 +124,10 @@ class GrowingCorpus:
             new.select(vertices).union(index.sets.frame.select("set_id")).distinct()
         )
         known = self._members.read(before).select(vertices, "cluster")
-        known = known.join(wanted.lookup, "vertex", "semi")
+        known = lookup_join(known, wanted, "vertex", "semi")
         anchors = scratch.measure(self._redirected(known.distinct(), before).distinct())
-        revisits = new.select(digest(*_PAGE).alias("vertex"), "set_id").distinct()
-        links = version_links(new).union(revisits.join(anchors.lookup, "vertex", "semi"))
+        visits = new.select(digest(*_PAGE).alias("vertex"), "set_id")
+        links = version_links(new).union(lookup_join(visits, anchors, "vertex", "semi"))
         return anchors, index.components(links.union(anchors.frame))
 
     def _update(
@@ -145,7 +145,9 @@ class GrowingCorpus:
         )
         # The largest of the joined clusters keeps its name, so few redirects ever need renewing.
         names = scratch.measure(
-            old.groupBy("label").agg(F.expr("max(struct(n_rows, cluster)).cluster AS current"))
+            old.groupBy(F.col("label").alias("vertex")).agg(
+                F.expr("max(struct(n_rows, cluster)).cluster AS component")
+            )
         )
         old = with_component(old, "label", names, "current")
 

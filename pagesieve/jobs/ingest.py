@@ -12,7 +12,6 @@ from pagesieve.operators import records
 from pagesieve.operators.counts import PRESET_LANGUAGES, is_kept
 from pagesieve.operators.language import Detector
 from pagesieve.sources.archives import scan_archives
-from pagesieve.sources.filesystem import Location
 from pagesieve.sources.lines import read_lines, write_batch_counts
 from pagesieve.sources.store import read_store, read_store_batch, write_store
 from pagesieve.sources.tables import PAGE_SCHEMA, read_parquet, write_batch
@@ -45,10 +44,6 @@ class Ingest:
     detector: Detector | None = None
     languages: Sequence[str] = PRESET_LANGUAGES
 
-    def __post_init__(self):
-        if self.detector is not None:
-            Location(self.spark, self.store_folder).make_folder()
-
     @property
     def counts_folder(self) -> str:
         return f"{self.folder}/counts"

@@ -14,7 +14,7 @@ from pagesieve.jobs.ingest import Ingest
 from pagesieve.operators import chunks
 from pagesieve.sources.download import Downloader
 from pagesieve.sources.filesystem import Location
-from pagesieve.sources.lines import append_lines, read_lines
+from pagesieve.sources.lines import append_lines, read_lines, read_log
 from pagesieve.sources.staging import StagingFolder
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def download_manifest(spark: SparkSession, download: Downloader, path: str) -> D
 
 def outstanding_chunks(manifest: DataFrame, log_path: str, base_url: str) -> DataFrame:
     """The manifest lines that the log lacks, with their download addresses; logs their number."""
-    processed = read_lines(manifest.sparkSession, log_path, missing_ok=True)
+    processed = read_log(manifest.sparkSession, log_path)
     outstanding = scratch.measure(chunks.unprocessed(manifest, processed, base_url))
     log.info("%d manifest lines are outstanding", outstanding.rows)
     return outstanding.frame
@@ -42,7 +42,7 @@ def outstanding_chunks(manifest: DataFrame, log_path: str, base_url: str) -> Dat
 
 def log_chunks(names: DataFrame, log_folder: str) -> DataFrame:
     """Append each ``chunk_name`` that the log lacks, once, and return the names that were added."""
-    logged = chunks.logged_names(read_lines(names.sparkSession, log_folder, missing_ok=True))
+    logged = chunks.logged_names(read_log(names.sparkSession, log_folder))
     # The log is trimmed when read, so a padded name is compared in the form it will come back in.
     is_logged = trimmed("chunk_name") == F.col("entry")
     added = scratch.measure(names.distinct().join(logged.toDF("entry"), is_logged, "anti"))
@@ -66,7 +66,7 @@ def ingest_manifest(
     """
 
     def logged() -> DataFrame:
-        return chunks.logged_names(read_lines(ingest.spark, log_folder, missing_ok=True))
+        return chunks.logged_names(read_log(ingest.spark, log_folder))
 
     def outcomes() -> DataFrame:
         by_chunk = ingest.ledger().groupBy(chunk_name("file_path").alias("chunk_name"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions.signatures import SKETCH_WORDS, TOLERANCE
+from pagesieve.operators.skew import lookup_join
 
 # Buckets with more sets than this are *crowded*, and are never simply joined with themselves.
 MAX_BUCKET_SETS = 512
@@ -46,7 +47,7 @@ def rarest_buckets(signatures: DataFrame) -> DataFrame:
         .select("bucket", "load")
     )
     return (
-        signatures.join(shared.lookup, "bucket")
+        lookup_join(signatures, shared, "bucket")
         .groupBy("set_id", "spare")
         .agg(F.expr("sort_array(collect_set(struct(load, bucket))) AS ranked"))
         .where("size(ranked) > spare")

@@ -21,6 +21,7 @@ from pagesieve.functions.hashing import digest
 from pagesieve.operators.clusters import Clustering
 from pagesieve.operators.matching import Matching
 from pagesieve.operators.similarity import SimilarityIndex
+from pagesieve.operators.skew import lookup_join
 
 # Clusters with at most this many edges are searched inside tasks of about this size.
 MAX_TASK_EDGES = 500_000
@@ -42,7 +43,7 @@ def chain_depths(documents: DataFrame, matching: Matching = Matching()) -> DataF
         .where("shared")
     )
     members = scratch.checkpoint(
-        clustering.rows.join(survivors.lookup, "cluster")
+        lookup_join(clustering.rows, survivors, "cluster")
         .select("cluster", "language", "url", "survivor_url", "set_id")
         .distinct()
         .withColumn("page", digest("language", "url"))
@@ -67,7 +68,8 @@ def chain_depths(documents: DataFrame, matching: Matching = Matching()) -> DataF
         small_edges=F.expr("sum(if(large, 0, n_edges))"),
         n_large=F.count_if("large"),
     )
-    tasks = math.ceil((sizes.metrics["small_edges"] or 1) / MAX_TASK_EDGES)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil((sizes.metrics["small_edges"] or 0) / MAX_TASK_EDGES), cores)
     if sizes.metrics["n_large"]:
         large = scratch.measure(sizes.frame.where("large")).lookup
         hops = _search_in_tasks(edges.join(large, "cluster", "anti"), tasks).union(
@@ -144,7 +146,7 @@ def _search_by_joins(members: DataFrame, steps: DataFrame, index: SimilarityInde
             sides = sets.selectExpr("set_id", "1 AS side").union(waiting.selectExpr("set_id", "0"))
             matches = index.crowd_matches(sides.groupBy("set_id").agg(F.max("side").alias("side")))
             near = near.union(matches.selectExpr("explode(array(set_a, set_b))"))
-        holders = waiting.join(scratch.measure(near.distinct()).lookup, "set_id", "semi")
+        holders = lookup_join(waiting, scratch.measure(near.distinct()), "set_id", "semi")
         pages = scratch.measure(holders.selectExpr("page", "true AS reached").distinct())
         waiting = waiting.join(pages.lookup, "page", "left").fillna({"reached": False})
     return spark.read.schema(_HOPS_SCHEMA).parquet(found)

@@ -9,8 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesieve import scratch
 from pagesieve.functions.paths import chunk_name, crawl_name, is_archive
 from pagesieve.functions.text import trimmed
+from pagesieve.operators.skew import lookup_join
 
 
 def logged_names(log: DataFrame) -> DataFrame:
@@ -32,10 +34,8 @@ def listed_chunks(manifest: DataFrame) -> DataFrame:
 
 def unprocessed(manifest: DataFrame, log: DataFrame, base_url: str) -> DataFrame:
     """The manifest lines whose chunk is not logged, each with its ``download_url``."""
-    # Rebalancing ends the aggregate's stage, which lets Spark split a hot name in the join.
-    outstanding = listed_chunks(manifest).join(
-        logged_names(log).hint("rebalance"), "chunk_name", "anti"
-    )
+    logged = scratch.measure(logged_names(log))
+    outstanding = lookup_join(listed_chunks(manifest), logged, "chunk_name", "anti")
     url = F.concat(F.lit(base_url.rstrip("/") + "/"), "chunk_path")
     return outstanding.select("chunk_path", "chunk_name", url.alias("download_url"))
 

@@ -8,7 +8,7 @@ from pagesieve.functions.dates import utc_date
 from pagesieve.functions.token_sets import jaccard_distance, token_set
 from pagesieve.operators.clusters import Clustering
 from pagesieve.operators.matching import Matching
-from pagesieve.operators.skew import first_rows, top_rows
+from pagesieve.operators.skew import first_rows, lookup_join, top_rows
 from pagesieve.operators.vocabulary import one_row_per_word
 
 _PAGE = ["language", "url"]
@@ -28,7 +28,7 @@ def survivor_map(documents: DataFrame, matching: Matching = Matching()) -> DataF
         .agg(F.expr("min(struct(processed_at, url)).url AS url"), F.expr("count(*) AS n_rows"))
         .where("n_rows > 1")
     )
-    contenders = clustering.documents.join(contested.lookup, _PAGE)
+    contenders = lookup_join(clustering.documents, contested, _PAGE)
     survivors = scratch.measure(
         first_rows(contenders, ["cluster"], clustering.roles.row_order).select(
             "cluster",
@@ -37,7 +37,7 @@ def survivor_map(documents: DataFrame, matching: Matching = Matching()) -> DataF
         )
     )
     return (
-        clustering.rows.join(survivors.lookup, "cluster", "left")
+        lookup_join(clustering.rows, survivors, "cluster", "left")
         .withColumn("distance", F.when(F.isnotnull("kept"), jaccard_distance("tokens", "kept")))
         .groupBy(*_PAGE, F.coalesce("survivor", "url").alias("survivor_url"))
         .agg(F.count("*").alias("n_rows"), F.max("distance").alias("distance"))
@@ -71,7 +71,7 @@ def savings(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
         .select("language", "cluster", "shortest.*")
         .drop("n_bytes")
     )
-    contenders = sized.join(tied.lookup, ["language", *position])
+    contenders = lookup_join(sized, tied, ["language", *position])
     decided = first_rows(contenders, ["cluster"], ["raw_text"]).select("cluster", "n_bytes")
     return (
         clusters.join(decided, "cluster", "left")

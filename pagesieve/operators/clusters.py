@@ -12,7 +12,7 @@ from pagesieve.functions.hashing import digest
 from pagesieve.operators.components import with_component
 from pagesieve.operators.matching import Matching, fingerprint
 from pagesieve.operators.similarity import SimilarityIndex
-from pagesieve.operators.skew import first_rows
+from pagesieve.operators.skew import first_rows, lookup_join
 
 # The largest list of members that is put into one row: two to three million urls.
 MAX_LIST_BYTES = 256 << 20
@@ -141,7 +141,7 @@ class Clustering:
             )
             .where("n_pages > 1")
         )
-        return pages.join(shared.lookup, "cluster", "left").select(
+        return lookup_join(pages, shared, "cluster", "left").select(
             *self.roles.page,
             "cluster",
             "n_rows",
@@ -185,14 +185,14 @@ def version_links(fingerprints: DataFrame, roles: Roles = Roles()) -> DataFrame:
 
     An edge is repeated as often as its row is.
     """
+    # Pages whose short hashes collide only get an edge that they do not need.
+    rows = fingerprints.withColumn("_page", F.xxhash64(*roles.page))
     changed = scratch.measure(
-        fingerprints.groupBy(F.xxhash64(*roles.page).alias("page_hash"))
+        rows.groupBy("_page")
         .agg(F.expr("min(xxhash64(set_id)) != max(xxhash64(set_id)) AS changed"))
         .where("changed")
     )
-    # Pages whose short hashes collide only get an edge that they do not need.
-    is_changed = F.xxhash64(*roles.page) == F.col("page_hash")
-    versions = fingerprints.join(changed.lookup, is_changed, "semi")
+    versions = lookup_join(rows, changed, "_page", "semi")
     return versions.select(digest(*roles.page).alias("src"), F.col("set_id").alias("dst"))
 
 

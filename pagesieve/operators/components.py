@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
+from pagesieve.operators.skew import lookup_join
 
 # No task ever holds more edges than this, give or take one Arrow batch.
 MAX_TASK_EDGES = 1_000_000
@@ -47,6 +48,7 @@ def connected_components(edges: DataFrame) -> scratch.Measured:
 
 def add_edges(labels: scratch.Measured, edges: DataFrame) -> scratch.Measured:
     """The labels of a graph with further edges. Only the graph of its components is searched."""
+    edges = scratch.checkpoint(_spanning_forests(edges))
     for end in ("src", "dst"):
         edges = with_component(edges, end, labels, end)
     merged = connected_components(edges.select("src", "dst"))
@@ -58,8 +60,9 @@ def add_edges(labels: scratch.Measured, edges: DataFrame) -> scratch.Measured:
 
 def with_component(frame: DataFrame, vertex: str, labels: scratch.Measured, name: str) -> DataFrame:
     """Add the component of the column ``vertex`` as the column ``name``."""
+    labels = labels.select(f"vertex AS {vertex}", "component AS _component")
     return (
-        frame.join(labels.lookup.toDF(vertex, "_component"), vertex, "left")
+        lookup_join(frame, labels, vertex, "left")
         .withColumn(name, F.coalesce("_component", vertex))
         .drop("_component")
     )

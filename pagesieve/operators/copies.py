@@ -7,7 +7,7 @@ from pagesieve import scratch
 from pagesieve.functions.hashing import digest
 from pagesieve.functions.token_sets import SET_ID, SIZE, jaccard_distance, summarise, token_set
 from pagesieve.operators.matching import DEFAULT_THRESHOLD
-from pagesieve.operators.skew import first_rows
+from pagesieve.operators.skew import first_rows, lookup_join
 
 _PAGE = ["language", "url"]
 
@@ -49,7 +49,7 @@ def version_distances(documents: DataFrame, threshold: float = DEFAULT_THRESHOLD
         .where("changed")
     )
     versions = scratch.checkpoint(
-        rows.join(changed.lookup, _PAGE, "semi")
+        lookup_join(rows, changed, _PAGE, "semi")
         .groupBy(*_PAGE, "raw_text")
         .agg(F.expr("count(*) AS n_rows"), F.expr("min(struct(processed_at, file_path)) AS since"))
         .withColumn("tokens", token_set("raw_text"))
@@ -58,7 +58,7 @@ def version_distances(documents: DataFrame, threshold: float = DEFAULT_THRESHOLD
         first_rows(versions, _PAGE, ["since", "raw_text"]).selectExpr(*_PAGE, "tokens AS first")
     )
     return (
-        versions.join(firsts.lookup, _PAGE)
+        lookup_join(versions, firsts, _PAGE)
         .withColumn("distance", jaccard_distance("tokens", "first"))
         .groupBy(_PAGE)
         .agg(

@@ -20,7 +20,7 @@ from pagesieve.functions import votes
 from pagesieve.functions.hashing import digest, group_hash
 from pagesieve.functions.text import is_blank, lower_batch
 from pagesieve.functions.trigrams import partial_counts, trigram_codes, trigram_text
-from pagesieve.operators.skew import top_rows
+from pagesieve.operators.skew import lookup_join, top_rows
 
 PROFILE_SIZE = 300
 PROFILE_SCHEMA = "language string, rank int, trigram string, n bigint"
@@ -183,4 +183,4 @@ def _score_by_join(pages: DataFrame, text: Column, model: Column, profiles: Data
         F.expr("greatest(char_length(lower(_text)) - 2L, 0L) AS n_trigrams"),
         F.expr("coalesce(_best.n_hits, 0L) AS n_hits"),
     )
-    return keyed.join(best.lookup, "_text_id", "left").withColumn("_score", score)
+    return lookup_join(keyed, best, "_text_id", "left").withColumn("_score", score)

@@ -15,7 +15,7 @@ from pagesieve.operators.clusters import stored_fingerprints, version_links
 from pagesieve.operators.components import connected_components, with_component
 from pagesieve.operators.matching import Matching, fingerprint
 from pagesieve.operators.similarity import SimilarityIndex
-from pagesieve.operators.skew import number_rows, tiled_join, top_rows
+from pagesieve.operators.skew import lookup_join, number_rows, tiled_join, top_rows
 
 SWEEP_PERCENTS = (5, 10, 15, 20)
 
@@ -49,7 +49,7 @@ def paired_urls(documents: DataFrame, matching: Matching = Matching()) -> DataFr
             F.expr("min(distance) AS nearest_distance"),
         )
     )
-    paired = pages.join(partners.lookup, ["language", "stand_in"])
+    paired = lookup_join(pages, partners, ["language", "stand_in"])
     return number_rows(paired, "language", "url", "vertex_id").select(
         *_PAGE, "vertex_id", "n_partners", "nearest_url", "nearest_distance"
     )
@@ -88,7 +88,7 @@ def threshold_sweep(documents: DataFrame, percents: Sequence[int] = SWEEP_PERCEN
     edges = version_links(fingerprints).withColumn("distance", F.lit(0.0)).union(links.frame)
     labels = connected_components(per_threshold(edges).select(copy_of("src"), copy_of("dst")))
     pages = members.groupBy(_PAGE).agg(F.min("set_id").alias("vertex"), F.lit(0).alias("distance"))
-    vertices = per_threshold(pages).select(*keys, copy_of("vertex"))
+    vertices = per_threshold(scratch.checkpoint(pages.drop("url"))).select(*keys, copy_of("vertex"))
     return (
         with_component(vertices, "vertex", labels, "cluster")
         .groupBy(*keys, "cluster")
@@ -156,8 +156,8 @@ def closest_stored(
         .where("url_known")
     )
     return (
-        new.join(closest.lookup, "set_id", "left")
-        .join(known_urls.lookup, "url", "left")
+        new.transform(lookup_join, closest, "set_id", "left")
+        .transform(lookup_join, known_urls, "url", "left")
         .selectExpr(
             "url",
             "file_path",
@@ -200,7 +200,7 @@ def _spell_out(members: DataFrame, links: scratch.Measured, columns: Sequence[st
         renamed = (f"{column} AS {column}_{suffix}" for column in columns)
         return members.selectExpr(f"set_id AS set_{suffix}", *renamed)
 
-    reach = side("a").join(links.lookup, "set_a")
+    reach = lookup_join(side("a"), links, "set_a")
     return tiled_join(reach, side("b"), "set_b", ids=("url_a", "url_b"))
 
 
@@ -227,7 +227,7 @@ def _stand_ins(members: DataFrame, links: scratch.Measured) -> tuple[DataFrame,
     page with its ``stand_in``, and the members that are stand-ins with their ``weight`` in pages.
     """
     ends = links.frame.selectExpr("explode(array(set_a, set_b)) AS set_id")
-    linked = members.join(scratch.measure(ends.distinct()).lookup, "set_id", "semi")
+    linked = lookup_join(members, scratch.measure(ends.distinct()), "set_id", "semi")
     # 128 bits that stand for all the sets of a page, whatever their number and order.
     holdings = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "set_id")) for seed in (1, 2)))
     pages = scratch.checkpoint(linked.groupBy(_PAGE).agg(holdings.alias("holdings")))
@@ -237,7 +237,7 @@ def _stand_ins(members: DataFrame, links: scratch.Measured) -> tuple[DataFrame,
         .join(pages.groupBy("holdings").count(), "holdings")
         .selectExpr("holdings", "url AS second", "count - 1 AS rest")
     )
-    pages = pages.join(seconds.lookup, "holdings", "left").selectExpr(
+    pages = lookup_join(pages, seconds, "holdings", "left").selectExpr(
         *_PAGE, "least(url, second) AS stand_in", "if(url >= second, rest, 1) AS weight"
     )
     stand_ins = linked.join(pages.where("url = stand_in").drop("stand_in"), _PAGE)

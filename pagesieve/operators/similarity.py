@@ -21,7 +21,7 @@ from pagesieve.functions.token_sets import jaccard_distance
 from pagesieve.operators import buckets
 from pagesieve.operators.buckets import POSTING, SKETCH
 from pagesieve.operators.components import add_edges, connected_components, with_component
-from pagesieve.operators.skew import tiled_join
+from pagesieve.operators.skew import lookup_join, tiled_join
 
 # The sizes of the random groups in which the sets of a crowded bucket are compared first.
 TRIAL_GROUP_SIZES = (8, 128, 2048)
@@ -130,7 +130,7 @@ class SimilarityIndex:
         pivot = F.max_by(F.struct("bucket", *POSTING), F.struct("slack", "set_id"))
         pivots = postings.groupBy("bucket").agg(pivot.alias("pivot")).select("pivot.*")
         pivots = scratch.measure(_as_side(pivots, "b"))
-        pairs = _as_side(postings, "a").join(pivots.lookup, "bucket")
+        pairs = lookup_join(_as_side(postings, "a"), pivots, "bucket")
         return self._plausible(pairs.where("side_a != side_b"))
 
     def _crowd_candidates(self, postings: DataFrame) -> DataFrame:
@@ -163,16 +163,16 @@ class SimilarityIndex:
         ).selectExpr("least(set_id_a, set_id_b) AS set_a", "greatest(set_id_a, set_id_b) AS set_b")
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        tokens = self.sets.lookup.select("set_id", "tokens")
+        pairs = candidates.distinct()
+        if not self.sets.is_small:
+            pairs = scratch.checkpoint(pairs)
+        for end in "ab":
+            tokens = self.sets.select(f"set_id AS set_{end}", f"tokens AS tokens_{end}")
+            pairs = lookup_join(pairs, tokens, f"set_{end}")
         # Behind a generator the distance is computed once, and not again for the filter.
         distance = F.explode(F.array(jaccard_distance("tokens_a", "tokens_b")))
-        return (
-            candidates.distinct()
-            .join(tokens.toDF("set_a", "tokens_a"), "set_a")
-            .join(tokens.toDF("set_b", "tokens_b"), "set_b")
-            .select("set_a", "set_b", distance.alias("distance"))
-            .where(F.col("distance") < self.threshold)
-        )
+        measured = pairs.select("set_a", "set_b", distance.alias("distance"))
+        return measured.where(F.col("distance") < self.threshold)
 
     def _edges(self, candidates: DataFrame) -> DataFrame:
         return self._verify(candidates).selectExpr("set_a AS src", "set_b AS dst")
@@ -187,12 +187,12 @@ def _sets_with_buckets(
     if known is not None:
         wanted = scratch.measure(signatures.select("bucket").distinct())
         others = known.select("set_id", side, F.inline("signatures"))
-        signatures = signatures.unionByName(others.join(wanted.lookup, "bucket", "semi"))
+        signatures = signatures.unionByName(lookup_join(others, wanted, "bucket", "semi"))
         rows = rows.union(known.select("set_id", side, "tokens", "sketch"))
 
     rarest = scratch.measure(buckets.rarest_buckets(signatures))
     return scratch.measure(
-        rows.join(rarest.lookup, "set_id")
+        lookup_join(rows, rarest, "set_id")
         .groupBy("set_id")
         .agg(
             F.expr("if(min(side) = max(side), min(side), xxhash64(set_id)) AS side"),

@@ -11,6 +11,36 @@ TILE_ROWS = 2048
 _TILES_PER_TASK = 4
 _MAX_TASKS = 100_000
 
+# A key counts as hot from about this many rows. That is judged from a sample in which it would
+# have _HOT_KEY_SIGHTINGS, and decides only which way its rows take, never what the result is.
+HOT_KEY_ROWS = 10_000
+_HOT_KEY_SIGHTINGS = 20
+_MAX_HOT_KEYS = 1000
+
+
+def lookup_join(
+    rows: DataFrame, table: scratch.Measured, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have hot keys with a table that has few rows per key.
+
+    A small table is broadcast. Of a large one only the entries of the hottest keys are, and their
+    rows pass the shuffle by. Adaptive execution alone would not do: it looks for skew in compressed
+    bytes, and copies compress to almost nothing. ``rows`` should be cheap to compute again.
+    """
+    if table.is_small:
+        return rows.join(table.lookup, on, how)
+
+    fraction = min(_HOT_KEY_SIGHTINGS / HOT_KEY_ROWS, 1.0)
+    sightings = rows.select(on).sample(fraction, seed=0).groupBy(on).count()
+    frequent = sightings.where(F.col("count") >= fraction * HOT_KEY_ROWS)
+    hot_keys = scratch.measure(frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(on))
+    if not hot_keys.rows:
+        return rows.join(table.frame, on, how)
+
+    hot_entries = scratch.measure(table.frame.join(hot_keys.lookup, on, "semi"))
+    hot = rows.join(hot_keys.lookup, on, "semi").join(hot_entries.lookup, on, how)
+    return rows.join(hot_keys.lookup, on, "anti").join(table.frame, on, how).unionByName(hot)
+
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:
     """Inner join on ``key`` where both sides may have many rows per key.
@@ -25,7 +55,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]
     grids = scratch.measure(
         sides.groupBy(key)
         .agg(*(F.ceil(F.sum(side) / TILE_ROWS).alias(side) for side in ("down", "across")))
-        .where("down * across > 1"),
+        .where("down > 1 OR across > 1"),
         tiles=F.expr("sum(down * across)"),
     )
     if not grids.rows:
@@ -39,6 +69,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]
         # The task count is explicit: adaptive execution would merge tiles by their small input.
         return (
             side.join(grids.lookup, key)
+            .where(F.col(other) > 0)
             .withColumn(own, F.pmod(F.xxhash64(row_id), own))
             .withColumn(other, F.explode(F.expr(f"sequence(0, {other} - 1)")))
             .repartition(tasks, *tile)

@@ -9,7 +9,7 @@ from pagesieve.jobs.ingest import Ingest
 from pagesieve.operators import chunks
 from pagesieve.plans import sql
 from pagesieve.scratch import new_folder
-from pagesieve.sources.lines import append_lines, read_lines
+from pagesieve.sources.lines import append_lines, read_lines, read_log
 from pagesieve.sources.tables import read_table
 
 BASE_URL = "https://data.example.org/"
@@ -79,7 +79,7 @@ def processed_log_merge(spark: SparkSession, tables: str) -> DataFrame:
     stored = chunks.chunk_names(read_table(spark, tables, "stored_docs"), "file_path")
     added = manifest.log_chunks(stored, folder)
     return (
-        read_lines(spark, folder)
+        read_log(spark, folder)
         .distinct()
         .join(added, F.col("line") == F.col("chunk_name"), "left")
         .select(

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pagesieve-")
     if not context.getCheckpointDir():
@@ -82,22 +82,22 @@ class Measured:
     metrics: dict[str, Any]
 
     @property
-    def lookup(self) -> DataFrame:
-        """The frame as the right side of a join whose left side may have hot keys.
+    def is_small(self) -> bool:
+        return self.size <= MAX_BROADCAST_BYTES
 
-        It is broadcast if its measured size allows. Otherwise both sides of the join are plain
-        shuffles, the one shape in which adaptive execution splits a hot key over many tasks; it
-        cannot do so against an aggregate that was not materialised.
-        """
-        return self._broadcast_up_to(MAX_BROADCAST_BYTES)
+    @property
+    def lookup(self) -> DataFrame:
+        """The frame as the right side of a join: broadcast if it is small, else shuffled."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
     @property
     def file_lookup(self) -> DataFrame:
         """Like :attr:`lookup` with a higher limit, for a left side whose rows are whole files."""
-        return self._broadcast_up_to(MAX_FILE_LIST_BYTES)
+        return F.broadcast(self.frame) if self.size <= MAX_FILE_LIST_BYTES else self.frame
 
-    def _broadcast_up_to(self, limit: int) -> DataFrame:
-        return F.broadcast(self.frame) if self.size <= limit else self.frame
+    def select(self, *columns: str) -> "Measured":
+        """Some of the columns, each as ``name`` or ``name AS new_name``; the size stays a bound."""
+        return replace(self, frame=self.frame.selectExpr(*columns))
 
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:

@@ -22,6 +22,11 @@ def read_lines(
     return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).toDF("line")
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a processed log. A log not yet written is empty."""
+    return read_lines(spark, path, missing_ok=True, line_end="\n")
+
+
 def append_lines(lines: DataFrame, folder: str, compression: str | None = None) -> None:
     """Add the values of a one-column frame to a folder of text files."""
     lines.write.mode("append").text(folder, compression=compression)

@@ -1,5 +1,6 @@
 """The staging folder, where archives wait to be ingested."""
 
+import logging
 import re
 import uuid
 from collections.abc import Collection, Iterator
@@ -16,6 +17,8 @@ from pagesieve.functions.paths import ARCHIVE_SUFFIX
 from pagesieve.sources.filesystem import Location
 from pagesieve.sources.tables import FILE_SCHEMA
 
+log = logging.getLogger(__name__)
+
 # By default a stream ignores a file that is a week older than the newest that it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -85,7 +88,11 @@ class StagingFolder:
 
     def find_empty(self) -> set[str]:
         """The paths of the archives without bytes, which Spark's file sources pass over."""
-        prefix = self.path.removesuffix(_open(self.path)[1])
+        try:
+            prefix = self.path.removesuffix(_open(self.path)[1])
+        except (OSError, pa.ArrowException) as error:
+            log.warning("Empty archives in %s go unreported: %s", self.path, error)
+            return set()
         return {prefix + file.path for file in self._archives() if file.size == 0}
 
     def read_empty(self, paths: Collection[str]) -> DataFrame:

@@ -69,8 +69,9 @@ def detector(spark, tmp_path_factory):
 
 @pytest.fixture
 def no_broadcast(spark, monkeypatch):
-    """Makes every lookup table count as too large to broadcast."""
+    """Makes every lookup table count as too large to broadcast, and a few rows as a hot key."""
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 8)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,11 +1,26 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from pagesieve import scratch
 from pagesieve.operators import skew
 from tests.helpers import bag, frame
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_join_keeps_hot_keys_out_of_the_shuffle(spark, no_broadcast, monkeypatch, how):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 500)
+    # A third of the rows have key 0, which the table holds, and a third key 1, which it lacks.
+    rows = spark.range(0, 9000, 1, 4).selectExpr("if(id % 3 < 2, id % 3, id) AS key", "id")
+    table = scratch.measure(spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value"))
+
+    joined = skew.lookup_join(rows, table, "key", how)
+    assert bag(joined) == bag(rows.join(table.frame, "key", how))
+    assert max(bag(joined.select("key", F.spark_partition_id())).values()) == 3000 / 4
+
+
 def test_tiled_join_spreads_a_hot_key_and_loses_no_pair(spark, small_crowds):
     left = [("hot", n) for n in range(100)] + [("cold", 0), ("left only", 0)]
     right = [("hot", n) for n in range(70)] + [("cold", 1), ("cold", 2)]
