@@ -23,6 +23,13 @@ def ranges(first: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - starts(sizes), sizes)
 
 
+def histograms(values: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
+    """A matrix of rows by ``bins``: how often each value from 0 occurs in each row."""
+    cells = np.repeat(np.arange(len(sizes)) * bins, sizes)
+    cells += values
+    return np.bincount(cells, minlength=len(sizes) * bins).reshape(len(sizes), bins)
+
+
 def blocks(weights: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut a batch between rows into slices of about ``budget`` weight, to stay in the CPU cache."""
     cuts = np.flatnonzero(np.diff(starts(weights) // budget)) + 1

@@ -15,23 +15,32 @@ from pyspark.sql import functions as F
 from pagesieve.functions import ragged
 from pagesieve.functions.text import lower_batch
 
+NO_TRIGRAM = -1
+
 _POINT_BITS = 21
 _BLOCK_BYTES = 8 << 20
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts, and the row that each belongs to."""
-    joined = "".join(texts.to_pylist()).encode("utf-32-le")
-    return np.frombuffer(joined, "<u4"), ragged.owners(pc.utf8_length(texts).to_numpy())
+    """The code points of all texts, and the number of them in each text."""
+    strings = texts.to_pylist()
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+    return points.astype(np.int64), np.fromiter(map(len, strings), np.int64)
 
 
 def trigram_codes(lowered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code of every trigram of lower-cased texts, and the row that it belongs to."""
-    points, rows = code_points(lowered)
-    points = points.astype(np.int64)
-    codes = (points[:-2] << 2 * _POINT_BITS) | (points[1:-1] << _POINT_BITS) | points[2:]
-    within_text = rows[:-2] == rows[2:]
-    return codes[within_text], rows[2:][within_text]
+    """The code that starts at each position of lower-cased texts, and the length of each text.
+
+    The last two positions of a text hold ``NO_TRIGRAM``.
+    """
+    points, sizes = code_points(lowered)
+    codes = points << _POINT_BITS
+    codes[:-1] |= points[1:]
+    codes <<= _POINT_BITS
+    codes[:-2] |= points[2:]
+    for back in (1, 2):
+        codes[np.cumsum(sizes)[sizes >= back] - back] = NO_TRIGRAM
+    return codes, sizes
 
 
 def trigram_text(code: Column | str) -> Column:
@@ -54,7 +63,7 @@ def partial_counts(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame
 
     schema = rows.select(*keys).schema.toNullable().add("code", "long").add("n", "long")
     texts = rows.select(*keys, F.make_valid_utf8(text).alias("_text"))
-    return texts.mapInArrow(count_trigrams, schema)
+    return texts.mapInArrow(count_trigrams, schema).where(F.col("code") != NO_TRIGRAM)
 
 
 def _count_block(rows: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:

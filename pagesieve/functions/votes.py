@@ -1,49 +1,57 @@
 """Score texts against a small table of features, such as trigrams, that speak for languages.
 
 Done on Arrow batches, this is a plain map over the texts. With built-ins it would take one row per
-feature occurrence, an aggregate and a join back to the texts.
+feature occurrence, an aggregate and a join back to the texts. It is where ingest spends its time.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from pagesieve.functions import ragged
 
-_BLOCK_BYTES = 1 << 18
+_BLOCK_BYTES = 1 << 16
+_CELL_BITS = 17
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass(frozen=True)
 class VoteTable:
-    """For each distinct feature, the languages that it speaks for, as numbers from 0."""
-
-    features: pa.Array
-    sizes: np.ndarray
-    voted_for: np.ndarray
-    n_languages: int
-
-    @classmethod
-    def of(cls, features: pa.Array, languages: np.ndarray, n_languages: int) -> "VoteTable":
-        """Build the table from pairs of a feature and a language number."""
-        encoded = pc.dictionary_encode(features)
-        slots = encoded.indices.to_numpy()
-        voted_for = languages[np.argsort(slots)]
-        return cls(encoded.dictionary, np.bincount(slots), voted_for, n_languages)
-
-    def count(self, features: pa.Array, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Built from pairs of an integer feature and the number of a language that it speaks for.
+
+    Features that speak for the same languages cast the same *ballot*. There are few different
+    ballots, so a text is scored by counting its ballots and only then handing out their votes.
+    """
+
+    def __init__(self, features: np.ndarray, languages: np.ndarray, n_languages: int):
+        distinct, slots = np.unique(features, return_inverse=True)
+        # A last slot, which speaks for no language, makes the blank ballot number 0.
+        self._features = np.append(distinct, np.iinfo(np.int64).max)
+        speaks_for = np.zeros((len(self._features), (n_languages + 7) // 8), np.uint8)
+        np.bitwise_or.at(speaks_for, (slots, languages // 8), np.uint8(128 >> languages % 8))
+        ballots, self._ballot_of_slot = np.unique(speaks_for, axis=0, return_inverse=True)
+        self._votes = np.unpackbits(ballots, axis=1, count=n_languages)
+
+        # A feature's slot is found by its hash; cells that several features share hold -1.
+        cells = _cells(distinct)
+        self._slot_of_cell = np.zeros(1 << _CELL_BITS, np.int32)
+        self._slot_of_cell[cells] = np.where(np.bincount(cells)[cells] > 1, -1, range(len(cells)))
+
+    def blocks(self, texts: pa.Array) -> Iterator[slice]:
+        """Slices of a batch whose texts, and whose counts of ballots, fit the CPU cache."""
+        return ragged.blocks(ragged.byte_sizes(texts) + len(self._votes), _BLOCK_BYTES)
+
+    def count(self, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A matrix of rows by languages: how many of a row's features speak for a language."""
-        slots = pc.index_in(features, self.features).fill_null(-1).to_numpy()
-        known = slots >= 0
-        slots, rows = slots[known], rows[known]
-        sizes = self.sizes[slots]
-        languages = self.voted_for[ragged.ranges(ragged.starts(self.sizes)[slots], sizes)]
-        cells = np.repeat(rows * self.n_languages, sizes) + languages
-        return np.bincount(cells, minlength=n_rows * self.n_languages).reshape(n_rows, -1)
-
-
-def blocks(texts: pa.Array, n_languages: int) -> Iterator[slice]:
-    """Slices of a batch whose texts, and whose matrix of votes, are both small."""
-    return ragged.blocks(ragged.byte_sizes(texts) + n_languages, _BLOCK_BYTES)
+        slots = self._slot_of_cell.take(_cells(features)).astype(np.intp)
+        shared = np.flatnonzero(slots < 0)
+        slots[shared] = np.searchsorted(self._features, features[shared])
+        ballots = self._ballot_of_slot.take(slots)
+        ballots *= self._features.take(slots) == features
+        return ragged.histograms(ballots, sizes, len(self._votes)) @ self._votes
+
+
+def _cells(features: np.ndarray) -> np.ndarray:
+    cells = features.view(np.uint64) * _GOLDEN_RATIO
+    cells >>= 64 - _CELL_BITS
+    return cells.view(np.int64)

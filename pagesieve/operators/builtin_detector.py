@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesieve.functions import votes
+from pagesieve.functions import ragged
 from pagesieve.functions.text import lower_batch
 from pagesieve.functions.trigrams import code_points
 
@@ -107,50 +107,57 @@ MARKERS = {
 _SCRIPT_ALIASES = {"HIRAGANA": "CJK", "KATAKANA": "CJK"}
 _WORD_WEIGHT = 3
 _LAST_CODE_POINT = 0xFFFF
+_BLOCK_BYTES = 1 << 18
 
 
 class BuiltinDetector:
     """Labels texts with ISO 639-1 codes. Latin text without any marker gets null."""
 
     def __init__(self):
-        by_script = {script: {code: ("", "")} for script, code in SCRIPT_LANGUAGES.items()}
-        by_script.update(MARKERS)
-        scripts = {script: number for number, script in enumerate(by_script, start=1)}
-        markers = {code: marks for codes in by_script.values() for code, marks in codes.items()}
-
-        self.languages = pa.array(list(markers))
-        self._n_scripts = len(scripts) + 1
-        self._latin = scripts["LATIN"]
-        self._script_of_language = np.array([scripts[s] for s in by_script for _ in by_script[s]])
+        entries = [(script, code, "", "") for script, code in SCRIPT_LANGUAGES.items()]
+        for script, languages in MARKERS.items():
+            entries += [(script, code, *markers) for code, markers in languages.items()]
+        scripts, codes, letters, words = zip(*entries)
+        self._codes = pa.array(codes)
+        self._needed_score = np.array([script == "LATIN" for script in scripts], int)
+
+        # Characters are counted by kind: each marker letter, and the other letters of each script.
+        marker_letters = sorted(set("".join(letters)))
+        kinds = [None, *marker_letters, *sorted(set(scripts))]
+        numbers = {kind: number for number, kind in enumerate(kinds)}
         characters = map(chr, range(_LAST_CODE_POINT + 1))
-        self._script_of_point = np.array([scripts.get(_script(c), 0) for c in characters], np.uint8)
-        self._letters = _vote_table([list(map(ord, letters)) for letters, _ in markers.values()])
-        self._words = _vote_table([words.split() for _, words in markers.values()])
+        kind_of_point = [numbers.get(c) or numbers.get(_script(c), 0) for c in characters]
+        self._kind_of_point = np.array(kind_of_point, np.uint16)
+        script_of_kind = [_script(kind) if kind in marker_letters else kind for kind in kinds]
+        self._script_votes = _votes(script_of_kind, [[script] for script in scripts])
+        self._letter_votes = _votes(kinds, [list(markers) for markers in letters])
+
+        vocabulary = [None, *sorted(set(" ".join(words).split()))]
+        self._vocabulary = pa.array(vocabulary)
+        self._word_votes = _WORD_WEIGHT * _votes(vocabulary, [markers.split() for markers in words])
 
     def label(self, pages: DataFrame) -> DataFrame:
         @F.arrow_udf("string")
         def builtin_language(texts: pa.Array) -> pa.Array:
-            blocks = votes.blocks(texts, len(self.languages))
+            blocks = ragged.blocks(ragged.byte_sizes(texts) + len(self._vocabulary), _BLOCK_BYTES)
             return pa.concat_arrays([self._detect(lower_batch(texts[block])) for block in blocks])
 
         return pages.withColumn("language", builtin_language(F.make_valid_utf8("raw_text")))
 
     def _detect(self, texts: pa.Array) -> pa.Array:
-        points, rows = code_points(texts)
-        cells = rows * self._n_scripts + self._script_of_point.take(points, mode="clip")
-        letters = np.bincount(cells, minlength=len(texts) * self._n_scripts).reshape(len(texts), -1)
-        letters[:, 0] = 0
-        script = letters.argmax(axis=1)
+        points, sizes = code_points(texts)
+        kinds = self._kind_of_point.take(points, mode="clip")
+        letters = ragged.histograms(kinds, sizes, len(self._letter_votes))
 
-        words = pc.ascii_split_whitespace(texts)
-        special = points > 0x7F
-        score = self._letters.count(pa.array(points[special]), rows[special], len(texts))
-        word_rows = pc.list_parent_indices(words).to_numpy()
-        score += _WORD_WEIGHT * self._words.count(words.flatten(), word_rows, len(texts))
-        score[script[:, None] != self._script_of_language] = -1
+        pieces = pc.ascii_split_whitespace(texts)
+        known = pc.index_in(pieces.flatten(), self._vocabulary).fill_null(0).to_numpy()
+        words = ragged.histograms(known, pieces.value_lengths().to_numpy(), len(self._vocabulary))
 
-        needed = np.where(script == self._latin, 1, 0)
-        return self.languages.take(pa.array(score.argmax(axis=1), mask=score.max(axis=1) < needed))
+        in_script = letters @ self._script_votes
+        candidate = (in_script > 0) & (in_script == in_script.max(axis=1, keepdims=True))
+        score = np.where(candidate, letters @ self._letter_votes + words @ self._word_votes, -1)
+        best = score.argmax(axis=1)
+        return self._codes.take(pa.array(best, mask=score.max(axis=1) < self._needed_score[best]))
 
 
 def _script(character: str) -> str | None:
@@ -160,6 +167,6 @@ def _script(character: str) -> str | None:
     return _SCRIPT_ALIASES.get(script, script)
 
 
-def _vote_table(features_by_language: list[list]) -> votes.VoteTable:
-    lists = pa.array(features_by_language)
-    return votes.VoteTable.of(lists.flatten(), pc.list_parent_indices(lists).to_numpy(), len(lists))
+def _votes(features: list[str | None], features_by_language: list[list[str]]) -> np.ndarray:
+    """A matrix of features by languages, with 1 where the language has the feature."""
+    return np.array([[feature in own for own in features_by_language] for feature in features], int)

@@ -16,17 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.functions import votes
 from pagesieve.functions.hashing import digest, group_hash
 from pagesieve.functions.text import is_blank, lower_batch
 from pagesieve.functions.trigrams import partial_counts, trigram_codes, trigram_text
+from pagesieve.functions.votes import VoteTable
 from pagesieve.operators.skew import lookup_join, top_rows
 
 PROFILE_SIZE = 300
 PROFILE_SCHEMA = "language string, rank int, trigram string, n bigint"
 
-# Profiles up to this many rows (some 1,600 languages) are sent to every task; more are joined.
-MAX_SHIPPED_TRIGRAMS = 500_000
+# Profiles up to this many rows (500 languages) are sent to every task; more are joined.
+MAX_SHIPPED_TRIGRAMS = 150_000
 
 
 class Detector(Protocol):
@@ -134,32 +134,31 @@ def _most_frequent(counts: DataFrame, keys: Sequence[str], size: int) -> DataFra
 
 def _best_profile(text: Column, model: Column, profiles: pa.Table) -> Column:
     labels = pc.unique(profiles["language"]).sort()
-    codes, _ = trigram_codes(profiles["trigram"].combine_chunks())
+    codes = trigram_codes(profiles["trigram"].combine_chunks())[0][::3]
     numbers = pc.index_in(profiles["language"], labels).to_numpy()
     model_of = profiles["model"].to_numpy()
     tables = {
-        m: votes.VoteTable.of(pa.array(codes[model_of == m]), numbers[model_of == m], len(labels))
-        for m in np.unique(model_of)
+        name: VoteTable(codes[model_of == name], numbers[model_of == name], len(labels))
+        for name in np.unique(model_of)
     }
 
-    def score_block(texts: pa.Array, models: np.ndarray) -> pa.Array:
-        found, rows = trigram_codes(lower_batch(texts))
-        hits = np.zeros((len(texts), len(labels)), np.int64)
+    @F.arrow_udf("struct<language: string, n_trigrams: bigint, n_hits: bigint>")
+    def best_profile(texts: pa.Array, models: pa.Array) -> pa.Array:
+        best, lengths, n_hits = np.zeros((3, len(texts)), np.int64)
         for name, table in tables.items():
-            own = (models == name)[rows]
-            hits += table.count(pa.array(found[own]), rows[own], len(texts))
+            rows = np.flatnonzero(models.to_numpy() == name)
+            lowered = lower_batch(texts.take(rows))
+            for block in table.blocks(lowered):
+                found, sizes = trigram_codes(lowered[block])
+                hits, at = table.count(found, sizes), rows[block]
+                best[at], lengths[at], n_hits[at] = hits.argmax(axis=1), sizes, hits.max(axis=1)
         scores = {
-            "language": labels.take(pa.array(hits.argmax(axis=1), mask=~hits.any(axis=1))),
-            "n_trigrams": np.bincount(rows, minlength=len(texts)),
-            "n_hits": hits.max(axis=1),
+            "language": labels.take(pa.array(best, mask=n_hits == 0)),
+            "n_trigrams": np.maximum(lengths - 2, 0),
+            "n_hits": n_hits,
         }
         return pa.record_batch(scores).to_struct_array()
 
-    @F.arrow_udf("struct<language: string, n_trigrams: bigint, n_hits: bigint>")
-    def best_profile(texts: pa.Array, models: pa.Array) -> pa.Array:
-        blocks = votes.blocks(texts, len(labels))
-        return pa.concat_arrays([score_block(texts[b], models[b].to_numpy()) for b in blocks])
-
     return best_profile(text, model)
 
 
