@@ -3,7 +3,6 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,13 +82,11 @@ def main(argv: Sequence[str], spark: SparkSession | None = None) -> int:
 
 def _raw(spark: SparkSession, options: Options) -> None:
     """Ingest archives as they arrive in the staging folder."""
-    ingest = _ingest(spark, options)
     staging = StagingFolder.at(spark, options.staging)
     checkpoint = options.checkpoint or f"{options.output}/checkpoint"
-    stream = ArchiveStream(staging, ingest, checkpoint, options.max_files)
+    stream = ArchiveStream(staging, _ingest(spark, options), checkpoint, options.max_files)
     if options.corpus:
-        merge = GrowingCorpus(spark, options.corpus, _matching(options)).merge
-        stream = replace(stream, before_commit=lambda n: merge(ingest.documents_of(n), n))
+        stream = stream.merging_into(GrowingCorpus(spark, options.corpus, _matching(options)))
     if options.drain:
         stream.drain()
     else:

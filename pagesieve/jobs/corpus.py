@@ -14,8 +14,7 @@ from pagesieve.operators.matching import FINGERPRINT_SCHEMA, Matching, fingerpri
 from pagesieve.operators.similarity import SimilarityIndex
 from pagesieve.operators.skew import first_rows, lookup_join
 from pagesieve.session import tuned
-from pagesieve.sources.filesystem import Location
-from pagesieve.sources.state import CommitLog, VersionedTable, latest_by
+from pagesieve.sources.state import CommitLog, VersionedTable, latest_by, pin
 from pagesieve.sources.tables import DOCUMENT_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -47,7 +46,9 @@ class GrowingCorpus:
             schema = f"cluster binary, {columns}"
             return VersionedTable(spark, f"{folder}/{name}", schema, latest_by(["cluster"]))
 
-        _pin_matching(spark, folder, matching)
+        # The stored signatures are of no use at another threshold.
+        settings = [type(matching).__name__, *astuple(matching)]
+        pin(spark, folder, "matching", "-".join(map(str, settings)))
         self._spark = spark
         self._matching = matching
         self._commits = CommitLog(spark, folder)
@@ -189,13 +190,3 @@ class GrowingCorpus:
             .withColumn("cluster", F.coalesce("current", "cluster"))
             .select(*rows.columns)
         )
-
-
-def _pin_matching(spark: SparkSession, folder: str, matching: Matching) -> None:
-    """Refuse other settings than those that the stored signatures were made for."""
-    name = "-".join(map(str, [type(matching).__name__, *astuple(matching)]))
-    marker = Location(spark, f"{folder}/matching/{name}")
-    if not marker.exists():
-        if Location(spark, f"{folder}/matching").count():
-            raise ValueError(f"the corpus in {folder} was not built with {matching}")
-        marker.touch()

@@ -95,11 +95,19 @@ class Ingest:
 
     def backfill(self, files: DataFrame) -> None:
         """Ingest, as one batch, those ``files(path, content)`` that were not ingested before."""
-        ledger = self.ledger()
-        done = scratch.measure(ledger.where("valid").selectExpr("file_path AS path"))
-        lowest = ledger.agg(F.expr("least(min(batch_id), 0)")).first()[0]
+        done = scratch.measure(self.ledger().where("valid").selectExpr("file_path AS path"))
         new_files = files.join(done.file_lookup, "path", "anti") if done.rows else files
-        self.write_batch(new_files, lowest - 1)
+        self.write_batch(new_files, self._next_backfill())
+
+    def interrupted_backfill(self) -> DataFrame:
+        """The documents of a backfill that stopped before its ledger.
+
+        The next backfill replaces them, and has to be given their archives again.
+        """
+        return self.documents_of(self._next_backfill())
+
+    def _next_backfill(self) -> int:
+        return self.ledger().agg(F.expr("least(min(batch_id), 0) - 1")).first()[0]
 
     def _write_pages(self, pages: DataFrame, batch_id: int) -> None:
         columns = ["url", "raw_text", "file_path"]

@@ -72,9 +72,15 @@ def ingest_manifest(
         by_chunk = ingest.ledger().groupBy(chunk_name("file_path").alias("chunk_name"))
         return by_chunk.agg(F.bool_or("valid").alias("valid"), F.sum("n_docs").alias("n_docs"))
 
-    listed = chunks.listed_chunks(manifest).groupBy("chunk_name")
+    # Chunks are dealt out to the batches by lot; those of an interrupted batch go into the first.
+    interrupted = chunks.chunk_names(ingest.interrupted_backfill(), "file_path").distinct()
     outstanding = scratch.measure(
-        listed.agg(F.min("chunk_path").alias("chunk_path")).join(logged(), "chunk_name", "anti")
+        chunks.listed_chunks(manifest)
+        .groupBy("chunk_name")
+        .agg(F.min("chunk_path").alias("chunk_path"))
+        .join(logged(), "chunk_name", "anti")
+        .join(interrupted.withColumn("lot", F.lit(0)), "chunk_name", "left")
+        .withColumn("lot", F.coalesce("lot", F.xxhash64("chunk_name")))
     )
     log.info("%d chunks are outstanding", outstanding.rows)
 
@@ -82,7 +88,7 @@ def ingest_manifest(
     batches = math.ceil(outstanding.rows / batch_size) if batch_size else min(outstanding.rows, 1)
     for batch in range(batches):
         with scratch.scope():
-            ingest.backfill(fetch(wanted.where(f"pmod(xxhash64(chunk_name), {batches}) = {batch}")))
+            ingest.backfill(fetch(wanted.where(f"pmod(lot, {batches}) = {batch}")))
         log_chunks(outcomes().where("valid").select("chunk_name"), log_folder)
 
     return (

@@ -13,13 +13,15 @@ JOB_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
-# What can be chosen only when a session is created.
+# What the library adds when it creates the session itself.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A stream that runs for weeks must not keep the checkpoints of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterations and micro-batches repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Observed metrics arrive as listener events, which a full queue would drop in a huge stage.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -96,6 +96,15 @@ def latest_by(keys: Sequence[str]) -> Fold:
     return lambda changes: first_rows(changes, keys, [F.desc("version")])
 
 
+def pin(spark: SparkSession, folder: str, what: str, value: str) -> None:
+    """Note in a folder the ``value`` that it is written with, and refuse any other from then on."""
+    marker = Location(spark, f"{folder}/_{what}/{value}")
+    if not marker.exists():
+        if Location(spark, f"{folder}/_{what}").count():
+            raise ValueError(f"{folder} was written with another {what} than {value}")
+        marker.touch()
+
+
 def _spans(version: int) -> Iterator[tuple[int, int]]:
     """The first and last versions of the fewest folders that make up a version, latest first."""
     while version:

@@ -1,13 +1,14 @@
 """Ingest archives as they arrive in a staging folder."""
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesieve import scratch
+from pagesieve.jobs.corpus import GrowingCorpus
 from pagesieve.jobs.ingest import Ingest
 from pagesieve.sources.staging import StagingFolder
 from pagesieve.streaming import runner
@@ -41,10 +42,20 @@ class ArchiveStream:
         runner.drain(self.staging.stream(self.max_files), sink, self.checkpoint)
         self.staging.release()
 
+    def merging_into(self, corpus: GrowingCorpus) -> "ArchiveStream":
+        """A stream that also merges the documents of each batch into a deduplicated corpus."""
+
+        def merge(batch_id: int) -> None:
+            name = f"{runner.checkpoint_id(self.ingest.spark)}-{batch_id}"
+            corpus.merge(self.ingest.documents_of(batch_id), name)
+
+        return replace(self, before_commit=merge)
+
     def _sink(self, find_empty: Callable[[], set[str]]) -> runner.Sink:
         seen: set[str] = set()
 
         def write_batch(files: DataFrame, batch_id: int) -> None:
+            runner.claim(files, self.ingest.folder)
             # Spark gives no row for a file without bytes, yet it has to be reported as invalid.
             if empty := find_empty() - seen:
                 seen.update(empty)

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesieve.session import tuned
+from pagesieve.sources.state import pin
 
 DEFAULT_INTERVAL_SECONDS = 30
 DEFAULT_MAX_FILES = 1000
@@ -30,6 +31,20 @@ def drain(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
         _start(stream, sink, checkpoint, availableNow=True).awaitTermination()
 
 
+def checkpoint_id(spark: SparkSession) -> str:
+    """Inside a sink: the id that the stream keeps across restarts from its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def claim(batch: DataFrame, folder: str) -> None:
+    """Inside a sink: tie an output folder to this stream's checkpoint.
+
+    A stream with a new checkpoint counts its batches from 0 again, and would take those of its
+    predecessor for its own earlier attempts.
+    """
+    pin(batch.sparkSession, folder, "checkpoint", checkpoint_id(batch.sparkSession))
+
+
 def _start(stream: DataFrame, sink: Sink, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return writer.outputMode("append").trigger(**trigger).start()

@@ -13,6 +13,7 @@ from pagesieve.sources.lines import read_lines, write_batch_counts
 from pagesieve.sources.state import CommitLog, Fold, VersionedTable, latest_by
 from pagesieve.sources.store import read_store, write_store
 from pagesieve.sources.tables import write_batch
+from pagesieve.streaming.runner import claim
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ class LanguageCounts:
     folder: str
 
     def __call__(self, documents: DataFrame, batch_id: int) -> None:
+        claim(documents, self.folder)
         rows = write_batch_counts(documents, self.folder, batch_id)
         log.info("Batch %d: %d rows", batch_id, rows)
 
@@ -43,6 +45,7 @@ class LanguageStore:
     languages: tuple[str, ...] = counts.PRESET_LANGUAGES
 
     def __call__(self, documents: DataFrame, batch_id: int) -> None:
+        claim(documents, self.folder)
         write_store(documents.where(counts.is_kept(self.languages)), self.folder, batch_id)
 
     def read(self) -> DataFrame:
@@ -58,6 +61,7 @@ class LabellingStore:
     detector: Detector
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
+        claim(pages, self.folder)
         documents = self.detector.label(pages).withColumn("processed_at", F.current_timestamp())
         write_store(documents, self.folder, batch_id)
 
@@ -82,6 +86,7 @@ class RunningTotals(ABC):
         """The rows that a batch writes to the table."""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        claim(batch, self.folder)
         if not self._commits.has(batch_id):
             self._table.write(self._commits.version + 1, self.changes(batch, batch_id))
             self._commits.commit(batch_id)

@@ -59,5 +59,5 @@ def test_a_merge_counts_in_full_and_once(spark, tmp_path, monkeypatch):
 
 def test_a_corpus_keeps_its_threshold(spark, tmp_path):
     GrowingCorpus(spark, str(tmp_path), Matching(0.2))
-    with pytest.raises(ValueError, match="not built with"):
+    with pytest.raises(ValueError, match="another matching"):
         GrowingCorpus(spark, str(tmp_path))

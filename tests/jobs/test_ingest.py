@@ -62,6 +62,24 @@ def test_a_chunk_is_logged_once_and_only_after_its_pages(spark, tmp_path, monkey
     assert bag(read_lines(spark, log)) == bag([("good.wet.gz",)])
 
 
+def test_an_interrupted_batch_is_redone_first(spark, tmp_path, detector, monkeypatch):
+    files = {f"{n}.wet.gz": LATER for n in range(3)}
+    ingest = Ingest(spark, str(tmp_path / "output"), detector)
+
+    def crash(*arguments):
+        raise ConnectionError("a made-up crash between the store and the ledger")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Ingest, "_write_ledger", crash)
+        ingest.backfill(files_frame(spark, {"a.wet.gz": GOOD, "b.wet.gz": GOOD}))
+
+    files |= {"a.wet.gz": GOOD, "b.wet.gz": GOOD}
+    fetch = manifest.fetch_from(files_frame(spark, files))
+    manifest.ingest_manifest(lines(spark, *files), f"{tmp_path}/log", fetch, ingest, batch_size=2)
+    assert bag(ingest.documents().select("file_path")) == bag((name,) for name in files)
+    assert ingest.documents_of(-1).where("language = 'de'").count() == 2
+
+
 def test_only_missing_names_are_logged(spark, tmp_path):
     names = frame(spark, [("a",), ("a",), ("b ",)], "chunk_name string")
     assert bag(manifest.log_chunks(names, str(tmp_path))) == bag([("a",), ("b ",)])

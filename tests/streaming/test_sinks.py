@@ -70,6 +70,16 @@ def test_language_totals(spark, folder, run_with_a_crash):
     assert bag(spark.read.parquet(f"{folder}/invalid").select("line")) == bag([('{"count":',)])
 
 
+def test_a_new_checkpoint_cannot_overwrite_earlier_batches(spark, tmp_path, folder):
+    frame(spark, DOCUMENTS).write.parquet(source := str(tmp_path / "source"))
+    stream = spark.readStream.schema(DOCUMENT_SCHEMA).parquet(source)
+    sink = sinks.LanguageStore(spark, folder)
+    runner.drain(stream, sink, str(tmp_path / "first"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        runner.drain(stream, sink, str(tmp_path / "second"))
+    assert bag(sink.read()) == bag(DOCUMENTS[:2])
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_table_is_replayed_in_several_batches(spark, tmp_path, files):
     documents, batches = [document(str(n), "text") for n in range(60)], []
