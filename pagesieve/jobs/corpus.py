@@ -10,7 +10,12 @@ from pagesieve import scratch
 from pagesieve.functions.hashing import digest
 from pagesieve.operators.clusters import version_links
 from pagesieve.operators.components import with_component
-from pagesieve.operators.matching import FINGERPRINT_SCHEMA, Matching, fingerprint
+from pagesieve.operators.matching import (
+    FINGERPRINT_SCHEMA,
+    FINGERPRINT_VERSION,
+    Matching,
+    fingerprint,
+)
 from pagesieve.operators.similarity import SimilarityIndex
 from pagesieve.operators.skew import first_rows, lookup_join
 from pagesieve.session import tuned
@@ -47,7 +52,7 @@ class GrowingCorpus:
             return VersionedTable(spark, f"{folder}/{name}", schema, latest_by(["cluster"]))
 
         # The stored signatures are of no use at another threshold.
-        settings = [type(matching).__name__, *astuple(matching)]
+        settings = [type(matching).__name__, *astuple(matching), f"v{FINGERPRINT_VERSION}"]
         pin(spark, folder, "matching", "-".join(map(str, settings)))
         self._spark = spark
         self._matching = matching
@@ -97,14 +102,20 @@ class GrowingCorpus:
             log.info("Batch %s was merged before", batch)
             return
         before = self.version
+        version = before + 1
         documents = documents.where("language IS NOT NULL")
         with scratch.scope(), tuned(self._spark):
-            self._fingerprints.write(before + 1, fingerprint(documents, self._matching, _PAGE))
-            new = self._fingerprints.changes_of(before + 1)
+            self._fingerprints.write(version, fingerprint(documents, self._matching, _PAGE))
+            new = self._fingerprints.changes_of(version)
             anchors, labels = self._link(new, before)
-            self._update(documents, new, anchors, labels, before)
+            names, old = self._name_components(anchors, labels, before)
+
+            self._members.write(version, _new_members(new, labels, names))
+            members = self._members.changes_of(version)
+            self._redirects.write(version, self._new_redirects(old, before))
+            self._survivors.write(version, _new_survivors(documents, members, old, anchors))
         self._commits.commit(batch)
-        log.info("Merged batch %s as version %d", batch, before + 1)
+        log.info("Merged batch %s as version %d", batch, version)
 
     def _link(self, new: DataFrame, before: int) -> tuple[scratch.Measured, scratch.Measured]:
         """Connect the new rows with each other and with the clusters of version ``before``.
@@ -131,57 +142,25 @@ class GrowingCorpus:
         links = version_links(new).union(lookup_join(visits, anchors, "vertex", "semi"))
         return anchors, index.components(links.union(anchors.frame))
 
-    def _update(
-        self,
-        documents: DataFrame,
-        new: DataFrame,
-        anchors: scratch.Measured,
-        labels: scratch.Measured,
-        before: int,
-    ) -> None:
-        version = before + 1
-        touched = scratch.measure(anchors.frame.select("cluster").distinct())
-        old = scratch.checkpoint(
-            with_component(self._survivors.read(before, touched.lookup), "cluster", labels, "label")
-        )
-        # The largest of the joined clusters keeps its name, so few redirects ever need renewing.
-        names = scratch.measure(
-            old.groupBy(F.col("label").alias("vertex")).agg(
-                F.expr("max(struct(n_rows, cluster)).cluster AS component")
-            )
-        )
-        old = with_component(old, "label", names, "current")
-
-        members = new.groupBy(*_PAGE, "set_id").agg(F.count("*").alias("n_rows"))
-        members = with_component(members, "set_id", labels, "label")
-        members = with_component(members, "label", names, "cluster")
-        self._members.write(version, members.drop("label"))
+    def _name_components(
+        self, anchors: scratch.Measured, labels: scratch.Measured, before: int
+    ) -> tuple[scratch.Measured, DataFrame]:
+        """Name each component after its largest old cluster, so that few redirects need renewing.
 
+        Returns those names, and the touched old survivors with their ``current`` cluster.
+        """
+        touched = scratch.measure(anchors.frame.select("cluster").distinct())
+        old = self._survivors.read(before, touched.lookup)
+        old = scratch.checkpoint(with_component(old, "cluster", labels, "label"))
+        largest = F.expr("max(struct(n_rows, cluster)).cluster AS component")
+        names = scratch.measure(old.groupBy(F.col("label").alias("vertex")).agg(largest))
+        return names, with_component(old, "label", names, "current")
+
+    def _new_redirects(self, old: DataFrame, before: int) -> DataFrame:
+        """Redirects for the clusters joined just now, and for those that had been led to them."""
         joined = old.where("cluster != current").select("cluster", "current")
         renewed = self._redirects.read(before).toDF("earlier", "cluster").join(joined, "cluster")
-        self._redirects.write(version, joined.union(renewed.drop("cluster")))
-
-        pages = (
-            self._members.changes_of(version)
-            .groupBy(*_PAGE, "cluster")
-            .agg(F.sum("n_rows").alias("n_rows"))
-            .join(anchors.lookup.select("vertex"), digest(*_PAGE) == F.col("vertex"), "left")
-            .withColumn("n_urls", F.expr("bigint(vertex IS NULL)"))
-        )
-        contenders = first_rows(documents, _PAGE, _IN_SURVIVOR_ORDER).join(pages, _PAGE)
-        survivors = (
-            contenders.select(_SURVIVOR)
-            .union(old.withColumn("cluster", F.col("current")).select(_SURVIVOR))
-            .groupBy("cluster")
-            .agg(
-                F.min(F.struct(_IN_SURVIVOR_ORDER)).alias("first"),
-                F.sum("n_rows").alias("n_rows"),
-                F.sum("n_urls").alias("n_urls"),
-            )
-            .select("cluster", "first.*", "n_rows", "n_urls")
-        )
-        removed = joined.selectExpr("cluster", "0L AS n_rows")
-        self._survivors.write(version, survivors.unionByName(removed, allowMissingColumns=True))
+        return joined.union(renewed.select("earlier", "current"))
 
     def _redirected(self, rows: DataFrame, version: int) -> DataFrame:
         """Replace each ``cluster`` by the one that it belongs to in ``version``."""
@@ -190,3 +169,38 @@ class GrowingCorpus:
             .withColumn("cluster", F.coalesce("current", "cluster"))
             .select(*rows.columns)
         )
+
+
+def _new_members(new: DataFrame, labels: scratch.Measured, names: scratch.Measured) -> DataFrame:
+    labelled = with_component(new, "set_id", labels, "label")
+    return (
+        with_component(labelled, "label", names, "cluster")
+        .groupBy(*_PAGE, "set_id", "cluster")
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
+def _new_survivors(
+    documents: DataFrame, members: DataFrame, old: DataFrame, anchors: scratch.Measured
+) -> DataFrame:
+    """The survivor of every cluster that a batch touches; a cluster that is gone gets 0 rows."""
+    pages = (
+        members.groupBy(*_PAGE, "cluster")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .join(anchors.select("vertex").lookup, digest(*_PAGE) == F.col("vertex"), "left")
+        .withColumn("n_urls", F.expr("if(vertex IS NULL, 1L, 0L)"))
+    )
+    contenders = first_rows(documents, _PAGE, _IN_SURVIVOR_ORDER).join(pages, _PAGE)
+    survivors = (
+        contenders.select(_SURVIVOR)
+        .union(old.withColumn("cluster", F.col("current")).select(_SURVIVOR))
+        .groupBy("cluster")
+        .agg(
+            F.min(F.struct(_IN_SURVIVOR_ORDER)).alias("first"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_urls").alias("n_urls"),
+        )
+        .select("cluster", "first.*", "n_rows", "n_urls")
+    )
+    gone = old.where("cluster != current").selectExpr("cluster", "0L AS n_rows")
+    return survivors.unionByName(gone, allowMissingColumns=True)

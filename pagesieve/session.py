@@ -11,6 +11,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The work on a byte of text dwarfs the cost of opening its file, so pack tasks by bytes.
     "spark.sql.files.openCostInBytes": "512k",
+    # In Spark 4.1, adaptive execution can fail on a join with a union that claims a partitioning.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # What the library adds when it creates the session itself.

@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pagesieve.jobs.dedup import deduplicate_store, deduplicate_table, read_members
+from pagesieve.jobs.dedup import deduplicate_store, deduplicate_table, members_folder, read_members
 from pagesieve.operators import clusters
 from pagesieve.operators.clusters import Roles
 from pagesieve.operators.matching import Matching
@@ -80,6 +80,16 @@ def test_members_too_many_for_a_row_go_to_a_table(spark, source, target, monkeyp
     assert bag(read_members(spark, str(target))) == bag(MEMBERS)
 
 
+def test_ids_too_many_for_a_row_go_to_a_table(spark, target, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_LIST_BYTES", 100)
+    table = spark.range(21).selectExpr("id", "if(id < 20, 'same', 'other') AS body", "1 AS site")
+    roles = Roles(key="id", text="body", group="site", order=(), tie_break=())
+    survivors = deduplicate_table(table, str(target), roles, columns=["id"])
+    assert bag(survivors) == bag([(0, None), (20, [20])])
+    unlisted = spark.read.parquet(members_folder(str(target)))
+    assert bag(unlisted.select("id", "survivor")) == bag((n, 0) for n in range(20))
+
+
 def test_the_output_may_not_overlap_the_input(spark, source):
     for target in (source, source / "inner", source.parent):
         with pytest.raises(ValueError, match="overlaps"):
