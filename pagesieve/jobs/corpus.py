@@ -33,8 +33,8 @@ _SURVIVOR = ["cluster", *_IN_SURVIVOR_ORDER, "n_rows", "n_urls"]
 class GrowingCorpus:
     """Keeps the result of deduplicating all batches so far, whatever their order.
 
-    A merge reads only the new texts. It scans the stored signatures, and writes in proportion to
-    the batch and the clusters that it touches. The folder holds four tables:
+    A merge fingerprints only the new texts. It scans the stored tables, and writes in proportion
+    to the batch and the clusters that it touches. The folder holds four tables:
 
     * ``fingerprints`` of all rows, dropped ones too, since a new page may match only those;
     * ``members``: every url and token set with the cluster that it first went into;

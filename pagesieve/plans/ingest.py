@@ -67,6 +67,8 @@ def raw_ingest_restart(spark: SparkSession, tables: str) -> DataFrame:
     stream = ArchiveStream(_staged(spark, tables), ingest, f"{folder}/checkpoint", max_files)
     stop_before_commit(stream, batch_id=1)
     stream.drain()
+    # One more start, with no new files, must leave both outputs as they are.
+    stream.drain()
     balance = counted_vs_stored(ingest.count_lines(), ingest.documents(), languages=[])
     return balance.select("language", "n_counted", "n_stored")
 

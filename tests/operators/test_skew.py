@@ -22,8 +22,9 @@ def test_lookup_join_keeps_hot_keys_out_of_the_shuffle(spark, no_broadcast, monk
 
 
 def test_tiled_join_spreads_a_hot_key_and_loses_no_pair(spark, small_crowds):
-    left = [("hot", n) for n in range(100)] + [("cold", 0), ("left only", 0)]
-    right = [("hot", n) for n in range(70)] + [("cold", 1), ("cold", 2)]
+    left = [(key, n) for key in ("hot", "left only") for n in range(100)] + [("cold", 0)]
+    right = [(key, n) for key in ("hot", "right only") for n in range(70)]
+    left, right = [*left, ("lone", 0)], [*right, ("cold", 1), ("cold", 2)]
     joined = skew.tiled_join(
         frame(spark, left, "key string, a int"),
         frame(spark, right, "key string, b int"),

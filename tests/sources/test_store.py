@@ -1,9 +1,11 @@
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
 from pagesieve.sources.store import read_store, read_store_batch, write_store
-from pagesieve.sources.tables import write_table
-from tests.helpers import bag, document, frame
+from pagesieve.sources.tables import DOCUMENT_SCHEMA, read_table, write_table
+from tests.helpers import arrow_table, bag, document, frame, physical_plan
 
 ROWS = [document("a", "eins"), document("b", None, "it"), document("c", "", None)]
 
@@ -37,6 +39,16 @@ def test_a_missing_store_is_empty_but_another_table_is_an_error(spark, tmp_path)
         read_store(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("row_groups, shuffled", [(1, True), (10, False)])
+def test_only_a_table_of_too_few_row_groups_is_spread(spark, tmp_path, row_groups, shuffled):
+    rows = [document(str(n), random.Random(n).randbytes(2000).hex()) for n in range(500)]
+    table = arrow_table(rows, DOCUMENT_SCHEMA)
+    pq.write_table(table, tmp_path / "stored_docs.parquet", row_group_size=500 // row_groups)
+    spread = read_table(spark, str(tmp_path), "stored_docs", spread=True)
+    assert ("Exchange" in physical_plan(spread)) == shuffled
+    assert bag(spread) == bag(rows)
+
+
 def test_a_table_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
     write_table(frame(spark, ROWS), str(tmp_path))
     assert bag(write_table(frame(spark, ROWS[:1]), str(tmp_path))) == bag(ROWS[:1])
