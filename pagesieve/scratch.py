@@ -60,7 +60,8 @@ def save(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame as a scratch table, so that later steps read only the columns they need."""
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
-    with tuned(spark):
+    # The table replaces the shuffles behind it, which would else stay until a garbage collection.
+    with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         frame.write.mode("append").option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

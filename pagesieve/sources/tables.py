@@ -18,6 +18,9 @@ SCHEMAS = {
     "processed_log": "line string",
     "count_lines": "file_name string, written_at timestamp, line string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "pages": "page_id bigint, url string, html string",
 }
 
 SMALL_TABLE_BYTES = 256 << 20
