@@ -1,5 +1,11 @@
 """Folder operations on whatever file system Spark resolves a path to."""
 
+import re
+import uuid
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -75,3 +81,20 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     outer, inner = sorted(f"{Location(spark, path).qualified}/" for path in (source, target))
     if inner.startswith(outer):
         raise ValueError(f"the output {target} overlaps the input {source}")
+
+
+def open_path(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified Hadoop path as Python workers reach it, and the path on it."""
+    if qualified.startswith("file:"):
+        return fs.LocalFileSystem(), qualified.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified), safe=":/@"))
+
+
+def put_file(filesystem: fs.FileSystem, path: str, content: pa.Buffer | bytearray) -> None:
+    """Write under another name first, so that a lost task leaves no partial file at ``path``."""
+    folder = path.rpartition("/")[0]
+    partial = f"{folder}/{uuid.uuid4().hex}.tmp"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(partial) as output:
+        output.write(content)
+    filesystem.move(partial, path)

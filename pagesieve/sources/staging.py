@@ -1,8 +1,6 @@
 """The staging folder, where archives wait to be ingested."""
 
 import logging
-import re
-import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions.paths import ARCHIVE_SUFFIX
-from pagesieve.sources.filesystem import Location
+from pagesieve.sources.filesystem import Location, open_path, put_file
 from pagesieve.sources.tables import FILE_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -56,10 +54,10 @@ class StagingFolder:
         folder = scratch.new_folder(spark, "staging")
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = _open(folder)
+            filesystem, root = open_path(folder)
             for batch in batches:
                 for origin, content in zip(batch["path"].to_pylist(), batch["content"]):
-                    _put(filesystem, f"{root}/{_staged_name(origin)}", content.as_buffer())
+                    put_file(filesystem, f"{root}/{_staged_name(origin)}", content.as_buffer())
                 yield batch.select(["path"])
 
         written = files.select("path", "content").mapInArrow(write, "path string")
@@ -89,7 +87,7 @@ class StagingFolder:
     def find_empty(self) -> set[str]:
         """The paths of the archives without bytes, which Spark's file sources pass over."""
         try:
-            prefix = self.path.removesuffix(_open(self.path)[1])
+            prefix = self.path.removesuffix(open_path(self.path)[1])
         except (OSError, pa.ArrowException) as error:
             log.warning("Empty archives in %s go unreported: %s", self.path, error)
             return set()
@@ -106,7 +104,7 @@ class StagingFolder:
         Spark cleans up after a batch only when the next one starts, so the last batch stays.
         """
         if self.owned:
-            filesystem, _ = _open(self.path)
+            filesystem, _ = open_path(self.path)
             for file in self._archives():
                 try:
                     filesystem.delete_file(file.path)
@@ -114,28 +112,11 @@ class StagingFolder:
                     continue
 
     def _archives(self) -> list[fs.FileInfo]:
-        filesystem, root = _open(self.path)
+        filesystem, root = open_path(self.path)
         entries = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
         return [e for e in entries if e.is_file and e.path.endswith(ARCHIVE_SUFFIX)]
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a qualified Hadoop path, as Python workers can reach it."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
-
-
-def _put(filesystem: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    """Write under another name first, so that a lost task leaves no partial archive."""
-    folder = path.rpartition("/")[0]
-    partial = f"{folder}/{uuid.uuid4().hex}.tmp"
-    filesystem.create_dir(folder)
-    with filesystem.open_output_stream(partial) as output:
-        output.write(content)
-    filesystem.move(partial, path)
-
-
 def _staged_name(origin: str) -> str:
     encoded = quote(origin, safe="")
     ends = range(len(encoded), 0, -_NAME_LENGTH) or [0]
