@@ -1,14 +1,47 @@
 """Each operator applied to a whole table of a folder, with digests in place of long outputs."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesieve.llm import chunking, exact, mixing, repeats, simhash
+from pagesieve import scratch
+from pagesieve.llm import (
+    chunking,
+    exact,
+    mixing,
+    neighbours,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    tokenizer,
+    warc,
+)
+from pagesieve.llm.crf import ChainModel
 from pagesieve.llm.rows import text_of
+from pagesieve.llm.vocabulary import Vocabulary
 from pagesieve.sources.tables import read_table
 
 TRAINING_MIX = mixing.Mix(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 NEAR_COPIES = simhash.SimHash(shingle_words=3, max_distance=2, seed=42)
+MIN_QUALITY = 0.3
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
+
+def quality_model(documents: DataFrame, tables: str) -> ChainModel:
+    """Fit the quality model to the folder's labels, holding out a fifth of them."""
+    labels = read_table(documents.sparkSession, tables, "labels")
+    return quality.train(documents, labels.where(f"NOT {_HELD_OUT}"))
+
+
+def multilingual_tokenizer(folder: str | None = None) -> tokenizer.Tokenizer:
+    """The tokenizer of ``RANK_FILE`` in a folder, by default the one named by ``TOKENIZER_DIR``."""
+    path = Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return tokenizer.Tokenizer(Vocabulary.read(path))
 
 
 def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,6 +89,63 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of 100."""
+    vectors = read_table(spark, tables, "embeddings")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+    return found.selectExpr("query_id", "rank", "neighbour_id AS vec_id", "distance AS score")
+
+
+def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the base kinds, and all spans."""
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda found: found["kind"].isin(*wanted))
+
+    def listed(found: Column | str) -> Column:
+        spans = F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    return secrets.find_secrets(_documents(spark, tables)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        _sha256(listed(of_kind(*kinds))).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """The token count of each document, with digests of its ids and of what they decode to."""
+    bpe = multilingual_tokenizer()
+    return tokenizer.encode(_documents(spark, tables), bpe).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _sha256(tokenizer.decode("token_ids", bpe.vocabulary)).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality, and whether its label, if any, was hidden from the model."""
+    documents = _documents(spark, tables)
+    return quality.assess(documents, quality_model(documents, tables)).select(
+        "doc_id",
+        F.expr(_HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages, and describe each from the record that is read back."""
+    folder = scratch.new_folder(spark, "archive")
+    warc.write_archive(read_table(spark, tables, "pages", spread=True), folder)
+    return warc.read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents", spread=True)
 
