@@ -29,7 +29,7 @@ from pagesieve.sources.download import Downloader
 from pagesieve.sources.filesystem import Location, require_apart
 from pagesieve.sources.lines import read_lines
 from pagesieve.sources.staging import StagingFolder
-from pagesieve.sources.store import read_store
+from pagesieve.sources.store import UncheckedStore
 from pagesieve.sources.tables import write_table
 from pagesieve.streaming.ingest import ArchiveStream
 from pagesieve.streaming.runner import DEFAULT_INTERVAL_SECONDS, DEFAULT_MAX_FILES
@@ -117,13 +117,14 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 
 def _dedup(spark: SparkSession, options: Options) -> None:
     """Remove near-duplicates within each language of a store."""
-    deduplicate_store(spark, options.input, options.output, _matching(options), options.languages)
+    source, target = options.input, options.output
+    deduplicate_store(spark, source, target, _matching(options), options.languages, options.members)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge a store of new documents into a growing deduplicated corpus."""
     corpus = GrowingCorpus(spark, options.corpus, _matching(options))
-    corpus.merge(read_store(spark, options.input, skip_unreadable=True), options.batch)
+    corpus.merge(_documents(spark, options), options.batch)
 
 
 def _train(spark: SparkSession, options: Options) -> None:
@@ -145,7 +146,8 @@ def _repair(spark: SparkSession, options: Options) -> None:
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Copy a store into few large files."""
-    _print(maintenance.compact_store(spark, options.input, options.output), options)
+    maintenance.compact_store(_documents(spark, options), options.output)
+    _print(maintenance.compare_files(spark, options.input, options.output), options)
 
 
 def _report(spark: SparkSession, options: Options) -> None:
@@ -161,9 +163,11 @@ def _show(spark: SparkSession, options: Options) -> None:
 
 
 def _documents(spark: SparkSession, options: Options) -> DataFrame:
-    if options.output:
+    """The input store without its unreadable files, which are logged."""
+    if getattr(options, "output", None):
         require_apart(spark, options.input, options.output)
-    return read_store(spark, options.input)
+    documents, _ = UncheckedStore.at(spark, options.input).checked()
+    return documents
 
 
 def _detector(spark: SparkSession, options: Options) -> Detector:
@@ -250,6 +254,7 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     option = mode("dedup", _dedup, reading, comparing)
     option("--output", default="output/deduplicated", help="the store to write")
     option("--languages", nargs="+", help="redo only these languages")
+    option("--members", help="write one row per page to this store, in place of all_urls")
 
     option = mode("merge", _merge, reading, comparing)
     option("--corpus", required=True, help="folder of the growing corpus")

@@ -2,74 +2,74 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.operators.clusters import Clustering, Roles
+from pagesieve.operators.clusters import Clustering, Roles, stored_fingerprints
 from pagesieve.operators.matching import Matching
 from pagesieve.session import tuned
 from pagesieve.sources.filesystem import require_apart
-from pagesieve.sources.store import read_store, write_store
+from pagesieve.sources.store import (
+    UncheckedStore,
+    read_store,
+    require_no_other_languages,
+    write_store,
+)
 from pagesieve.sources.tables import DOCUMENT_SCHEMA, write_table
 
 log = logging.getLogger(__name__)
 
-SURVIVOR_SCHEMA = f"{DOCUMENT_SCHEMA}, component_id bigint, all_urls array<string>"
+_NUMBERED_SCHEMA = f"{DOCUMENT_SCHEMA}, component_id bigint"
+SURVIVOR_SCHEMA = f"{_NUMBERED_SCHEMA}, all_urls array<string>"
 MEMBER_SCHEMA = "language string, url string, survivor string, n_rows bigint"
 
 
-def members_folder(target: str) -> str:
-    """Where the members of a cluster go, one row each, if they are too many for one list."""
-    return f"{target.rstrip('/')}-members"
-
-
 def deduplicate_store(
     spark: SparkSession,
     source: str,
     target: str,
     matching: Matching = Matching(),
     languages: Sequence[str] | None = None,
+    members: str | None = None,
 ) -> DataFrame:
     """Write one survivor per cluster of the store ``source`` to ``target``, and return ``target``.
 
     All languages, or the given ones, go through one job; each replaces its own output folder and
-    no other. Unreadable input files are logged and skipped.
+    no other. A run over all languages refuses a target with a language that the source lacks.
+    Unreadable input files are logged and skipped.
 
-    A survivor lists the url of every row of its cluster in ``all_urls``. Where millions of urls
-    would not fit one row, that column is null and they are written to :func:`members_folder`.
-    :func:`read_members` reads both kinds alike.
+    A survivor lists the url of every row of its cluster in ``all_urls``. For corpora whose clusters
+    are too large for that, name a store of ``members`` instead. It gets one row per page, and the
+    survivors get no list.
     """
-    require_apart(spark, source, target)
+    outputs = [target] if members is None else [target, members]
+    for one, other in combinations([source, *outputs], 2):
+        require_apart(spark, one, other)
     with scratch.scope(), tuned(spark):
-        documents = read_store(spark, source, languages=languages, skip_unreadable=True)
-        clustering = Clustering.of(documents, matching)
-        if (unlisted := clustering.unlisted_members()) is not None:
-            write_store(unlisted, members_folder(target))
-            log.warning("The members of the largest clusters are in %s", members_folder(target))
-        survivors = clustering.survivors_with_members("all_urls")
+        clustering = _cluster_store(UncheckedStore.at(spark, source, languages), matching)
+        for output in outputs if languages is None else ():
+            require_no_other_languages(clustering.rows, output)
+        if members is None:
+            survivors, schema = clustering.survivors_with_members("all_urls"), SURVIVOR_SCHEMA
+        else:
+            survivors, schema = clustering.survivors(), _NUMBERED_SCHEMA
+            pages = clustering.membership().select("language", "url", "survivor", "n_rows")
+            write_store(pages, members, compression="zstd")
         numbered = survivors.withColumn("component_id", F.monotonically_increasing_id())
         write_store(numbered, target, compression="zstd")
 
-    written = read_store(spark, target, SURVIVOR_SCHEMA, languages).groupBy("language").count()
+    written = read_store(spark, target, schema, languages).groupBy("language").count()
     for language, count in written.toLocalIterator():
         log.info("Finished language %s: %d documents in %s", language, count, target)
-    return read_store(spark, target, SURVIVOR_SCHEMA)
+    return read_store(spark, target, schema)
 
 
-def read_members(spark: SparkSession, target: str) -> DataFrame:
-    """Every page that went into a deduplicated store, with its ``survivor`` and its ``n_rows``."""
-    survivors = read_store(spark, target, SURVIVOR_SCHEMA).withColumnRenamed("url", "survivor")
-    listed = (
-        survivors.select("language", F.explode("all_urls").alias("url"), "survivor")
-        .groupBy("language", "url", "survivor")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    # Rows that an earlier run left for a cluster that is listed by now find no partner here.
-    oversized = scratch.measure(survivors.where("all_urls IS NULL").select("language", "survivor"))
-    unlisted = read_store(spark, members_folder(target), MEMBER_SCHEMA)
-    return listed.unionByName(unlisted.join(oversized.lookup, ["language", "survivor"], "semi"))
+def read_members(spark: SparkSession, members: str) -> DataFrame:
+    """Every page of a store of members, with its ``survivor`` and its ``n_rows``."""
+    return read_store(spark, members, MEMBER_SCHEMA)
 
 
 def deduplicate_table(
@@ -84,9 +84,13 @@ def deduplicate_table(
     ``all_ids`` lists the keys of its cluster, as ``all_urls`` does in :func:`deduplicate_store`.
     """
     with scratch.scope(), tuned(table.sparkSession):
-        clustering = Clustering.of(table, matching, roles)
-        if (unlisted := clustering.unlisted_members()) is not None:
-            write_table(unlisted, members_folder(target))
-            log.warning("The members of the largest clusters are in %s", members_folder(target))
-        survivors = clustering.survivors_with_members("all_ids")
+        survivors = Clustering.of(table, matching, roles).survivors_with_members("all_ids")
         return write_table(survivors.select(*(columns or table.columns), "all_ids"), target)
+
+
+def _cluster_store(store: UncheckedStore, matching: Matching) -> Clustering:
+    """The pass that makes the fingerprints decodes every column, and so also finds the damage."""
+    store = store.labelled()
+    fingerprints = stored_fingerprints(store.rows, matching, keep=["file_path", "file"])
+    sound = store.find_damage(fingerprints).leave_out
+    return Clustering.of_fingerprints(sound(store.rows), sound(fingerprints), matching)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesieve.operators.language import Detector, ProfileDetector, train_profiles
+from pagesieve.sources.filesystem import require_empty
 from pagesieve.sources.state import CommitLog
 from pagesieve.sources.store import read_store, write_store
 from pagesieve.sources.tables import DOCUMENT_SCHEMA, write_table
@@ -27,8 +28,10 @@ def train_once(samples: DataFrame, folder: str) -> ProfileDetector:
 def relabel(documents: DataFrame, detector: Detector, folder: str) -> DataFrame:
     """Write the documents to a new store under new labels, and return what moved where.
 
-    The new store keeps each former label in ``old_language``, so texts are labelled only once.
+    The new store keeps each former label in ``old_language``, so texts are labelled only once. Its
+    folder must be empty.
     """
+    require_empty(documents.sparkSession, folder)
     relabelled = detector.label(documents.withColumnRenamed("language", "old_language"))
     write_store(relabelled, folder, compression="zstd")
     of_old_language = F.sum("n_docs").over(Window.partitionBy("old_language"))

@@ -1,11 +1,14 @@
-"""Rewrite a document store into a better one. The old store is left as it is."""
+"""Rewrite a document store into a better one.
+
+The old store is left as it is, and the new one needs a folder that is empty.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve.operators.copies import collapse_replays
 from pagesieve.session import tuned
-from pagesieve.sources.filesystem import require_apart
+from pagesieve.sources.filesystem import require_empty
 from pagesieve.sources.store import read_store, store_files, write_store
 from pagesieve.sources.tables import DOCUMENT_SCHEMA
 
@@ -15,30 +18,36 @@ COMPACTION_TASK_BYTES = 256 << 20
 
 def repair_store(documents: DataFrame, folder: str) -> DataFrame:
     """Write a new store without the rows that retries appended again, and return it."""
+    require_empty(documents.sparkSession, folder)
     write_store(collapse_replays(documents), folder)
     return read_store(documents.sparkSession, folder, f"{DOCUMENT_SCHEMA}, n_copies bigint")
 
 
-def compact_store(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy a store into few large files, and return each language's files and bytes in both.
+def compact_store(documents: DataFrame, folder: str) -> DataFrame:
+    """Write the documents as a new store of few large files, and return it.
 
     A stream leaves a file per language, task and batch, which soon makes every reader slow. Here
     small languages share a task, and a large one is split over as many as it fills.
     """
-    require_apart(spark, source, target)
+    spark = documents.sparkSession
+    require_empty(spark, folder)
     with tuned(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": COMPACTION_TASK_BYTES}):
-        write_store(read_store(spark, source).hint("rebalance", "language"), target)
+        write_store(documents.hint("rebalance", "language"), folder)
+    return read_store(spark, folder)
+
 
-    before = store_files(spark, source).withColumn("after", F.lit(False))
-    after = store_files(spark, target).withColumn("after", F.lit(True))
+def compare_files(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """Per language: its documents in the store ``after``, and its files and bytes in both."""
+    documents = read_store(spark, after).selectExpr("language", "NULL AS n_bytes", "'row' AS kind")
     return (
-        before.union(after)
+        documents.union(store_files(spark, before).withColumn("kind", F.lit("before")))
+        .union(store_files(spark, after).withColumn("kind", F.lit("after")))
         .groupBy("language")
         .agg(
-            F.expr("sum(n_docs) FILTER (WHERE after) AS n_docs"),
-            F.expr("count_if(NOT after) AS files_before"),
-            F.expr("count_if(after) AS files_after"),
-            F.expr("sum(n_bytes) FILTER (WHERE NOT after) AS bytes_before"),
-            F.expr("sum(n_bytes) FILTER (WHERE after) AS bytes_after"),
+            F.expr("count_if(kind = 'row') AS n_docs"),
+            F.expr("count_if(kind = 'before') AS files_before"),
+            F.expr("count_if(kind = 'after') AS files_after"),
+            F.expr("sum(n_bytes) FILTER (WHERE kind = 'before') AS bytes_before"),
+            F.expr("sum(n_bytes) FILTER (WHERE kind = 'after') AS bytes_after"),
         )
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,9 +13,8 @@ from pagesieve.operators.matching import Matching, fingerprint
 from pagesieve.operators.similarity import SimilarityIndex
 from pagesieve.operators.skew import first_rows, lookup_join
 
-# The largest list of members that is put into one row: two to three million urls.
-MAX_LIST_BYTES = 256 << 20
-
+# No row of Spark can be larger.
+MAX_ROW_BYTES = (1 << 31) - 1
 _LIST_ENTRY_OVERHEAD = 16
 
 
@@ -61,8 +59,6 @@ class Clustering:
     index: SimilarityIndex
     rows: DataFrame
     """The fingerprint of every document, with its ``cluster``."""
-    key_bytes: int
-    """The size that a list of the keys of all rows would have."""
 
     @classmethod
     def of(
@@ -73,19 +69,22 @@ class Clustering:
         keep: Sequence[str] = (),
     ) -> "Clustering":
         """Cluster the documents; ``keep`` names further columns to carry into :attr:`rows`."""
-        documents = documents.where(F.col(roles.group).isNotNull())
-        keys = Observation()
-        observed = documents.observe(
-            keys, _list_bytes(roles.key), F.count_if(F.isnull(roles.key)).alias("nulls")
-        )
-        fingerprints = stored_fingerprints(observed, matching, roles, keep)
-        if keys.get["nulls"]:
-            raise ValueError(f"{keys.get['nulls']} rows have no {roles.key}")
+        fingerprints = stored_fingerprints(documents, matching, roles, keep)
+        return cls.of_fingerprints(documents, fingerprints, matching, roles)
 
+    @classmethod
+    def of_fingerprints(
+        cls,
+        documents: DataFrame,
+        fingerprints: DataFrame,
+        matching: Matching,
+        roles: Roles = Roles(),
+    ) -> "Clustering":
+        """Cluster documents whose :func:`stored_fingerprints` are at hand."""
         index = SimilarityIndex.build(fingerprints, matching.threshold, side=roles.key)
         labels = index.components(version_links(fingerprints, roles))
         rows = with_component(fingerprints, "set_id", labels, "cluster")
-        return cls(documents, roles, index, rows, keys.get["list_bytes"] or 0)
+        return cls(documents.where(F.col(roles.group).isNotNull()), roles, index, rows)
 
     def pages(self) -> DataFrame:
         """One row per page: its ``cluster``, ``n_rows`` and ``first`` place in survivor order."""
@@ -100,30 +99,22 @@ class Clustering:
     def survivors_with_members(self, name: str) -> DataFrame:
         """The survivors, each with the sorted keys of all its cluster's rows in a column ``name``.
 
-        The column is null where the list would outgrow a row. :meth:`unlisted_members` has the
-        members of those clusters.
+        No list is ever cut. If one cannot fit a row, the job fails and names its survivor;
+        :meth:`membership` has no such limit.
         """
-        key, pages = self.roles.key, self.pages()
-        if self._oversized is None:
-            pages = pages.withColumn("listed", F.lit(True))
-        else:
-            pages = pages.join(self._oversized.lookup, "cluster", "left")
-            pages = pages.withColumn("listed", F.isnull("list_bytes"))
+        key = self.roles.key
         # Repeats of a key cross the shuffle as a count and are spelled out only here.
         entry = F.struct(key, F.col("n_rows").cast("int").alias("times"))
-        entries = F.sort_array(F.collect_list(F.when(F.col("listed"), entry)))
+        entries = F.sort_array(F.collect_list(entry))
         keys = F.flatten(F.transform(entries, lambda e: F.array_repeat(e[key], e["times"])))
-        return self._survivors(pages, F.when(F.every("listed"), keys).alias(name))
-
-    def unlisted_members(self) -> DataFrame | None:
-        """The pages of the clusters that are too large to list, with ``survivor`` and ``n_rows``.
-
-        None if there are no such clusters.
-        """
-        if self._oversized is None:
-            return None
-        pages = self.pages().join(self._oversized.lookup, "cluster")
-        return pages.select(*self.roles.page, "survivor", "n_rows")
+        entry_bytes = F.octet_length(F.col(key).cast("string")) + _LIST_ENTRY_OVERHEAD
+        refusal = F.format_string(
+            "the members of the cluster of %s do not fit one row; ask for a table of members",
+            F.min("first")[key],
+        )
+        fits = F.sum(entry_bytes * F.col("n_rows")) <= MAX_ROW_BYTES
+        listed = F.when(fits, keys).otherwise(F.raise_error(refusal))
+        return self._survivors(self.pages(), listed.alias(name))
 
     def membership(self) -> DataFrame:
         """One row per page with its ``cluster`` and ``n_rows``, and three facts of that cluster.
@@ -160,24 +151,20 @@ class Clustering:
             .select(*self.documents.columns, *added)
         )
 
-    @cached_property
-    def _oversized(self) -> scratch.Measured | None:
-        if self.key_bytes <= MAX_LIST_BYTES:
-            return None
-        survivor = F.min(F.struct(*self.roles.page_order))[self.roles.key].alias("survivor")
-        clusters = self.rows.groupBy("cluster").agg(survivor, _list_bytes(self.roles.key))
-        oversized = scratch.measure(clusters.where(F.col("list_bytes") > MAX_LIST_BYTES))
-        return oversized if oversized.rows else None
-
 
 def stored_fingerprints(
     documents: DataFrame, matching: Matching, roles: Roles = Roles(), keep: Sequence[str] = ()
 ) -> DataFrame:
     """A scratch table with the fingerprint, page and order of every document that has a group."""
+    keys = Observation()
     grouped = documents.where(F.col(roles.group).isNotNull())
+    grouped = grouped.observe(keys, F.count_if(F.isnull(roles.key)).alias("nulls"))
     keep = list(dict.fromkeys([roles.group, *roles.page_order, *keep]))
     rows = fingerprint(grouped, matching, keep, roles.text, within=[roles.group])
-    return scratch.save(rows, "fingerprints")
+    stored = scratch.save(rows, "fingerprints")
+    if keys.get["nulls"]:
+        raise ValueError(f"{keys.get['nulls']} rows have no {roles.key}")
+    return stored
 
 
 def version_links(fingerprints: DataFrame, roles: Roles = Roles()) -> DataFrame:
@@ -194,8 +181,3 @@ def version_links(fingerprints: DataFrame, roles: Roles = Roles()) -> DataFrame:
     )
     versions = lookup_join(rows, changed, "_page", "semi")
     return versions.select(digest(*roles.page).alias("src"), F.col("set_id").alias("dst"))
-
-
-def _list_bytes(key: str) -> Column:
-    entry_bytes = F.octet_length(F.col(key).cast("string")) + _LIST_ENTRY_OVERHEAD
-    return F.sum(entry_bytes).alias("list_bytes")

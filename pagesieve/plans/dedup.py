@@ -36,10 +36,10 @@ USING (language, cluster)
 
 
 def dup_cluster_members(spark: SparkSession, tables: str) -> DataFrame:
-    """Every page with the survivor that replaced it, read from the deduplicated store alone."""
-    target = new_folder(spark, "survivors")
-    deduplicate_store(spark, as_store(spark, tables), target)
-    return read_members(spark, target)
+    """Every page with the survivor that replaced it: the form that suits clusters of any size."""
+    target, members = new_folder(spark, "survivors"), new_folder(spark, "members")
+    deduplicate_store(spark, as_store(spark, tables), target, members=members)
+    return read_members(spark, members)
 
 
 DUP_CLUSTER_MEMBERS_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesieve.jobs.maintenance import compact_store, repair_store
+from pagesieve.jobs.maintenance import compact_store, compare_files, repair_store
 from pagesieve.operators.counts import is_kept
 from pagesieve.plans import sql
 from pagesieve.scratch import new_folder
@@ -56,4 +56,6 @@ def store_compaction(spark: SparkSession, tables: str) -> DataFrame:
         lambda documents, batch_id: write_store(documents, streamed, batch_id, "snappy"),
         new_folder(spark, "checkpoint"),
     )
-    return compact_store(spark, streamed, new_folder(spark, "compacted"))
+    compacted = new_folder(spark, "compacted")
+    compact_store(read_store(spark, streamed), compacted)
+    return compare_files(spark, streamed, compacted)

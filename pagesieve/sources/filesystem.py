@@ -39,6 +39,11 @@ class Location:
         """The number of entries below the folder that match a glob; 0 if the folder is missing."""
         return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")) or ())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that :meth:`count` counts. Meant for a handful."""
+        found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or ()
+        return [status.getPath().getName() for status in found]
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -54,15 +59,17 @@ class Location:
 class OwnFolder(Location):
     """A folder that this run creates, and therefore the only kind that it may remove.
 
-    It disappears when the application ends, unless :meth:`remove` is called earlier.
+    It disappears when :meth:`remove` is called, and at the latest when the application ends, unless
+    it is ``needed_after_a_stop``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, needed_after_a_stop: bool = False):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
         self.make_folder()
-        self._fs.deleteOnExit(self._path)
+        if not needed_after_a_stop:
+            self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
@@ -76,6 +83,13 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds files that are not an earlier output")
 
 
+def require_empty(spark: SparkSession, folder: str) -> None:
+    """Refuse to write a new output among the files of an earlier one."""
+    location = Location(spark, folder)
+    if location.is_file() or location.count():
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse to write a job's output into its input, or around it."""
     outer, inner = sorted(f"{Location(spark, path).qualified}/" for path in (source, target))

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ log = logging.getLogger(__name__)
 
 # Spark files the empty string under the same folder as null, so it needs a name of its own.
 _EMPTY_LANGUAGE = "__EMPTY__"
+_NULL_LANGUAGE = "__HIVE_DEFAULT_PARTITION__"
 
 # These levels write text much faster than the default ones, into files about a tenth larger.
 _LEVELS = {"zlib.compress.level": "FOUR", "parquet.compression.codec.zstd.level": "1"}
@@ -41,28 +44,101 @@ def write_store(
     )
 
 
+def require_no_other_languages(documents: DataFrame, folder: str) -> None:
+    """Refuse a full rewrite that would leave the rows of a vanished language behind in a store."""
+    names = Location(documents.sparkSession, folder).names("language=*")
+    stored = {unquote(name.partition("=")[2]) for name in names}
+    if stored:
+        name = F.expr(f"nvl(if(language = '', '{_EMPTY_LANGUAGE}', language), '{_NULL_LANGUAGE}')")
+        rewritten = documents.where(name.isin(stored)).select(name).distinct().collect()
+        if stale := sorted(stored - {row[0] for row in rewritten}):
+            raise FileExistsError(f"{folder} holds languages that the new result lacks: {stale}")
+
+
 def read_store(
     spark: SparkSession,
     folder: str,
     schema: str = DOCUMENT_SCHEMA,
     languages: Sequence[str] | None = None,
-    skip_unreadable: bool = False,
 ) -> DataFrame:
-    """Read a store, or only the files of some ``languages``. A store not yet written is empty.
-
-    With ``skip_unreadable`` every file is first read through once, and those that fail anywhere
-    are logged and left out as a whole, so that all later passes see the same rows.
-    """
+    """Read a store, or only the files of some ``languages``. A store not yet written is empty."""
     if not _is_written(spark, folder):
         return empty_frame(spark, schema)
-    reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_unreadable)
-    rows = _of_languages(reader.parquet(folder), languages)
-    if skip_unreadable:
-        listing = spark.read.format("binaryFile").schema(f"{FILE_SCHEMA}, language string")
-        rows = _without_unreadable(rows, _of_languages(listing.load(folder), languages))
+    rows = _of_languages(spark.read.schema(schema).parquet(folder), languages)
     return _with_true_language(rows).select(StructType.fromDDL(schema).names)
 
 
+@dataclass(frozen=True)
+class UncheckedStore:
+    """A store that may hold damaged files: what can be read of its ``rows``, and all its ``files``.
+
+    Both have the columns ``file`` and ``language``. A file that fails anywhere is to be left out as
+    a whole, so that passes over different columns see the same rows.
+    """
+
+    rows: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, folder: str, languages: Sequence[str] | None = None
+    ) -> "UncheckedStore":
+        if not _is_written(spark, folder):
+            nothing = empty_frame(spark, f"{DOCUMENT_SCHEMA}, file string")
+            return cls(nothing, nothing)
+
+        def scan(kind: str, schema: str) -> DataFrame:
+            scanned = _of_languages(spark.read.load(folder, kind, schema, **tolerant), languages)
+            file = F.col("_metadata.file_path").alias("file")
+            return _with_true_language(scanned.select(*StructType.fromDDL(schema).names, file))
+
+        tolerant = {"ignoreCorruptFiles": "true"}
+        listing = scan("binaryFile", f"{FILE_SCHEMA}, language string")
+        return cls(scan("parquet", DOCUMENT_SCHEMA), listing.select("file", "language"))
+
+    def labelled(self) -> "UncheckedStore":
+        """The part of the store that has a language."""
+        return UncheckedStore(*(f.where("language IS NOT NULL") for f in (self.rows, self.files)))
+
+    def find_damage(self, decoded: DataFrame | None = None) -> "Damage":
+        """Log and return the files that yield no rows, or fewer than their footers promise.
+
+        A job that reads all columns anyway passes what it made of each row, with its ``file``, as
+        ``decoded``. Otherwise the store is read through once.
+        """
+        # Counting a file's rows takes only its footer; hashing them decodes every column.
+        read, proof = (self.rows, "xxhash64(*)") if decoded is None else (decoded, "0L")
+        damaged = scratch.measure(
+            self.files.selectExpr("file", "0 AS promised", "cast(NULL AS bigint) AS decoded")
+            .union(self.rows.selectExpr("file", "1", "NULL"))
+            .union(read.selectExpr("file", "0", proof))
+            .groupBy("file")
+            .agg(F.expr("sum(promised) = 0 OR sum(promised) != count(decoded) AS unreadable"))
+            .where("unreadable")
+            .select("file")
+        )
+        for row in damaged.frame.toLocalIterator() if damaged.rows else ():
+            log.warning("Skipping unreadable file %s", row.file)
+        return Damage(damaged)
+
+    def checked(self) -> tuple[DataFrame, "Damage"]:
+        """The documents of the sound files, and the other files."""
+        damage = self.find_damage()
+        return damage.leave_out(self.rows), damage
+
+
+@dataclass(frozen=True)
+class Damage:
+    """The ``files`` of a store that cannot be read in full."""
+
+    files: scratch.Measured
+
+    def leave_out(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file`` is sound, without that column."""
+        sound = rows.join(self.files.file_lookup, "file", "anti") if self.files.rows else rows
+        return sound.drop("file")
+
+
 def read_store_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     """The documents that were written as one batch, without listing the files of any other."""
     batch = f"language=*/batch_id={batch_id}"
@@ -73,13 +149,11 @@ def read_store_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFra
 
 
 def store_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a store: its ``language``, ``file``, ``n_bytes`` and ``n_docs``."""
+    """One row per file of a store, from its listing: ``language`` and ``n_bytes``."""
     if not _is_written(spark, folder):
-        return empty_frame(spark, "language string, file string, n_bytes bigint, n_docs bigint")
-    rows = spark.read.schema(DOCUMENT_SCHEMA).parquet(folder)
-    file = ["_metadata.file_path AS file", "_metadata.file_size AS n_bytes"]
-    files = _with_true_language(rows.selectExpr("language", *file))
-    return files.groupBy(files.columns).agg(F.count("*").alias("n_docs"))
+        return empty_frame(spark, "language string, n_bytes bigint")
+    listing = spark.read.load(folder, "binaryFile", f"{FILE_SCHEMA}, language string")
+    return _with_true_language(listing.selectExpr("language", "length AS n_bytes"))
 
 
 def _is_written(spark: SparkSession, folder: str) -> bool:
@@ -99,24 +173,3 @@ def _of_languages(rows: DataFrame, languages: Sequence[str] | None) -> DataFrame
     if languages is None:
         return rows
     return rows.where(F.col("language").isin([code or _EMPTY_LANGUAGE for code in languages]))
-
-
-def _without_unreadable(rows: DataFrame, files: DataFrame) -> DataFrame:
-    file = "_metadata.file_path AS file"
-    # Counting a file's rows takes only its footer; hashing them decodes every column.
-    evidence = (
-        files.selectExpr(file, "0 AS promised", "cast(NULL AS bigint) AS decoded")
-        .union(rows.selectExpr(file, "1", "NULL"))
-        .union(rows.selectExpr(file, "0", "xxhash64(*)"))
-    )
-    unreadable = scratch.measure(
-        evidence.groupBy("file")
-        .agg(F.expr("sum(promised) = 0 OR sum(promised) != count(decoded) AS unreadable"))
-        .where("unreadable")
-        .select("file")
-    )
-    if not unreadable.rows:
-        return rows
-    for row in unreadable.frame.toLocalIterator():
-        log.warning("Skipping unreadable file %s", row.file)
-    return rows.selectExpr("*", file).join(unreadable.lookup, "file", "anti")

@@ -3,13 +3,14 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from pagesieve.jobs.dedup import deduplicate_store, deduplicate_table, members_folder, read_members
+from pagesieve.jobs.dedup import deduplicate_store, deduplicate_table, read_members
 from pagesieve.operators import clusters
 from pagesieve.operators.clusters import Roles
 from pagesieve.operators.matching import Matching
-from pagesieve.sources.store import write_store
+from pagesieve.sources.store import read_store, write_store
 from pagesieve.sources.tables import DOCUMENT_SCHEMA
 from tests.helpers import arrow_table, bag, chain, document, frame, run_of_words
 
@@ -27,6 +28,11 @@ MEMBERS = [
 ]
 
 
+def listed_members(survivors):
+    members = survivors.selectExpr("language", "explode(all_urls) AS member", "url")
+    return members.groupBy(members.columns).count()
+
+
 @pytest.fixture
 def source(spark, tmp_path):
     write_store(frame(spark, DOCUMENTS), str(tmp_path / "source"))
@@ -61,33 +67,35 @@ def test_unreadable_files_are_reported_and_left_out_whole(spark, source, target,
         file.seek(offset + 1000)
         file.write(b"\xff" * 200)
 
-    deduplicate_store(spark, str(source), str(target))
-    assert bag(read_members(spark, str(target))) == bag(MEMBERS)
+    assert bag(listed_members(deduplicate_store(spark, str(source), str(target)))) == bag(MEMBERS)
     skipped = [line.rpartition("/")[2] for line in messages.messages if line.startswith("Skipping")]
     assert sorted(skipped) == ["half.parquet", "junk.parquet"]
 
 
-def test_members_too_many_for_a_row_go_to_a_table(spark, source, target, monkeypatch, no_broadcast):
-    monkeypatch.setattr(clusters, "MAX_LIST_BYTES", 100)
-    result = deduplicate_store(spark, str(source), str(target))
-    assert bag(result.select("url", "all_urls")) == bag(
-        [("c/000", ["c/000", "c/001", "c/002"]), ("far", ["far"]), ("copy", None)]
-    )
-    assert bag(read_members(spark, str(target))) == bag(MEMBERS)
+def test_the_lists_add_up_when_one_cluster_holds_a_third_of_the_rows(spark, target):
+    table = spark.range(30_000).selectExpr("id", "string(id * sign(id % 3)) AS body", "1 AS site")
+    roles = Roles(key="id", text="body", group="site", order=(), tie_break=())
+    survivors = deduplicate_table(table, str(target), roles, columns=["id"])
+    alone = ((n, [n]) for n in range(30_000) if n % 3)
+    assert bag(survivors) == bag([(0, list(range(0, 30_000, 3))), *alone])
+
+
+def test_members_too_many_for_a_row_need_a_table(spark, source, target, monkeypatch, no_broadcast):
+    monkeypatch.setattr(clusters, "MAX_ROW_BYTES", 100)
+    with pytest.raises(SparkRuntimeException, match="cluster of copy do not fit"):
+        deduplicate_store(spark, str(source), str(target))
 
-    monkeypatch.setattr(clusters, "MAX_LIST_BYTES", 200)
-    deduplicate_store(spark, str(source), str(target))
-    assert bag(read_members(spark, str(target))) == bag(MEMBERS)
+    survivors = deduplicate_store(spark, str(source), str(target), members=f"{target}-members")
+    assert bag(survivors.select("url")) == bag([("c/000",), ("far",), ("copy",)])
+    assert bag(read_members(spark, f"{target}-members")) == bag(MEMBERS)
 
 
-def test_ids_too_many_for_a_row_go_to_a_table(spark, target, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_LIST_BYTES", 100)
-    table = spark.range(21).selectExpr("id", "if(id < 20, 'same', 'other') AS body", "1 AS site")
-    roles = Roles(key="id", text="body", group="site", order=(), tie_break=())
-    survivors = deduplicate_table(table, str(target), roles, columns=["id"])
-    assert bag(survivors) == bag([(0, None), (20, [20])])
-    unlisted = spark.read.parquet(members_folder(str(target)))
-    assert bag(unlisted.select("id", "survivor")) == bag((n, 0) for n in range(20))
+def test_a_full_rerun_refuses_to_leave_a_vanished_language(spark, source, target):
+    earlier = [document("old", "alt"), document("vieux", "vieux", "fr")]
+    write_store(frame(spark, earlier), str(target))
+    with pytest.raises(FileExistsError, match=r"lacks: \['fr'\]"):
+        deduplicate_store(spark, str(source), str(target))
+    assert bag(read_store(spark, str(target))) == bag(earlier)
 
 
 def test_the_output_may_not_overlap_the_input(spark, source):

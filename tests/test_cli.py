@@ -97,3 +97,14 @@ def test_repair_compact_merge_and_report(spark, tmp_path, run):
     assert GrowingCorpus(spark, str(tmp_path / "corpus")).survivors().first().n_rows == 4
     run("report languages --input @/repaired --output @/report")
     assert bag(spark.read.parquet(f"{tmp_path}/report")) == bag([("de", 4, 1.0)])
+
+
+@pytest.mark.parametrize("mode", ["relabel", "repair", "compact"])
+def test_a_copy_skips_damaged_files_and_needs_an_empty_folder(spark, tmp_path, run, messages, mode):
+    write_store(frame(spark, [document("sound", GERMAN)]), str(tmp_path / "store"))
+    (tmp_path / "store/language=de/junk.parquet").write_text("made up: not Parquet")
+    run(command := f"{mode} --input @/store --output @/copy")
+    assert urls(spark, tmp_path / "copy") == ["sound"]
+    assert "junk.parquet" in messages.text
+    with pytest.raises(FileExistsError):
+        run(command)
