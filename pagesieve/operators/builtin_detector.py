@@ -1,172 +1,108 @@
 """A ready-made detector for real languages, for when there are no labelled samples to train on.
 
 The script that most letters belong to decides the candidates. Where several languages share it,
-the one with the most marker words and marker letters wins, and the first listed in a tie.
+each scores the common words and typical letters of ``languages.toml`` that the text has. A clue
+counts once, divided among the languages that list it. Scoring takes only built-in functions and no
+shuffle, so it also runs on streams.
 """
 
-import unicodedata
+import json
+import tomllib
+from collections import Counter
+from collections.abc import Callable
+from importlib.resources import files
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesieve.functions import ragged
-from pagesieve.functions.text import lower_batch
-from pagesieve.functions.trigrams import code_points
-
-# Scripts, by the first word of their letters' Unicode names, that stand for one language.
-SCRIPT_LANGUAGES = {
-    "ARMENIAN": "hy",
-    "BENGALI": "bn",
-    "ETHIOPIC": "am",
-    "GEORGIAN": "ka",
-    "GREEK": "el",
-    "GUJARATI": "gu",
-    "GURMUKHI": "pa",
-    "HANGUL": "ko",
-    "HEBREW": "he",
-    "KANNADA": "kn",
-    "KHMER": "km",
-    "LAO": "lo",
-    "MALAYALAM": "ml",
-    "MYANMAR": "my",
-    "ORIYA": "or",
-    "SINHALA": "si",
-    "TAMIL": "ta",
-    "TELUGU": "te",
-    "THAI": "th",
-    "TIBETAN": "bo",
-}
-
-# Languages that share a script: their typical letters, and a few of their commonest words.
-MARKERS = {
-    "ARABIC": {
-        "ar": ("ةىإ", "في على أن"),
-        "fa": ("پچژگکی", "از به در"),
-        "ur": ("ٹڈڑںھہے", "کے کی میں"),
-    },
-    "CJK": {
-        "zh": ("的是了这這们們", ""),
-        "ja": ("のにはをたがでてとしいるすかなンスト", ""),
-    },
-    "CYRILLIC": {
-        "ru": ("ыэё", "и не что это по"),
-        "be": ("ўіыэ", "і не што гэта ад"),
-        "bg": ("ъ", "и да се от е"),
-        "kk": ("әғқңөұүіы", "және мен бұл"),
-        "mk": ("ѓќѕј", "и да се од во"),
-        "mn": ("өүэ", "нь болон байна"),
-        "sr": ("ђћљњј", "и да се је у"),
-        "uk": ("іїєґ", "і не що та це"),
-    },
-    "DEVANAGARI": {
-        "hi": ("", "है के में और"),
-        "mr": ("ळ", "आहे आणि या"),
-        "ne": ("", "छ र पनि"),
-    },
-    "LATIN": {
-        "en": ("", "the and of to in is"),
-        "af": ("êë", "die en van nie vir"),
-        "az": ("əğış", "və bir üçün"),
-        "ca": ("àèòç", "de que i els amb"),
-        "cs": ("ěřůčšžý", "a se je že pro"),
-        "cy": ("ŵŷ", "yn mae yr wedi"),
-        "da": ("æøå", "og er af at til"),
-        "de": ("äöüß", "der die und ist das"),
-        "es": ("ñáíó", "de que el y los"),
-        "et": ("õäü", "ja on et kui"),
-        "eu": ("", "eta ez bat dira"),
-        "fi": ("äö", "ja on että ovat"),
-        "fr": ("àçèéêœ", "de le les et est"),
-        "hr": ("čćđšž", "i je u se su"),
-        "hu": ("őűáéö", "a az és hogy"),
-        "id": ("", "yang dan dengan untuk"),
-        "is": ("ðþæ", "og að er sem"),
-        "it": ("àèìòù", "di che il e per"),
-        "lt": ("ėįųūšž", "ir yra kad su"),
-        "lv": ("āēīūļņ", "un ir ar kas"),
-        "nl": ("", "de het een van en"),
-        "no": ("æøå", "og er av å til"),
-        "pl": ("ąćęłńśźż", "i w się nie jest"),
-        "pt": ("ãõçê", "de que não e os"),
-        "ro": ("ăâîșț", "de și în este"),
-        "sk": ("ľôčšžý", "a sa je že pre"),
-        "sl": ("čšž", "in je se ki so"),
-        "sq": ("ëç", "të dhe në një"),
-        "sv": ("åäö", "och att är som"),
-        "sw": ("", "na ya kwa katika"),
-        "tl": ("", "ang ng mga sa"),
-        "tr": ("çğışöü", "ve bir için bu"),
-        "vi": ("đơưạảấếệộờợủ", "và của là có"),
-    },
-}
+# The winner needs this score, and a lead of this much and of this share over the runner-up.
+MIN_SCORE = 1.0
+MIN_LEAD = 0.4
+MIN_LEAD_SHARE = 0.1
 
+# Foreign names bring their letters along, so a letter says less than a word.
+_LETTER_WEIGHT = 0.5
+# Tells a letter from a word of one letter.
+_LETTER_MARK = "-"
 # Kana count as the script of the ideographs that they are mixed with.
-_SCRIPT_ALIASES = {"HIRAGANA": "CJK", "KATAKANA": "CJK"}
-_WORD_WEIGHT = 3
-_LAST_CODE_POINT = 0xFFFF
-_BLOCK_BYTES = 1 << 18
+_ALSO_IN_SCRIPT = {"Han": r"\p{IsHiragana}\p{IsKatakana}"}
+_MODEL_SCHEMA = "map<string, array<struct<language: string, weights: map<string, double>>>>"
 
 
 class BuiltinDetector:
-    """Labels texts with ISO 639-1 codes. Latin text without any marker gets null."""
+    """Labels texts with ISO 639-1 codes, and with null where no language clearly leads."""
 
     def __init__(self):
-        entries = [(script, code, "", "") for script, code in SCRIPT_LANGUAGES.items()]
-        for script, languages in MARKERS.items():
-            entries += [(script, code, *markers) for code, markers in languages.items()]
-        scripts, codes, letters, words = zip(*entries)
-        self._codes = pa.array(codes)
-        self._needed_score = np.array([script == "LATIN" for script in scripts], int)
-
-        # Characters are counted by kind: each marker letter, and the other letters of each script.
-        marker_letters = sorted(set("".join(letters)))
-        kinds = [None, *marker_letters, *sorted(set(scripts))]
-        numbers = {kind: number for number, kind in enumerate(kinds)}
-        characters = map(chr, range(_LAST_CODE_POINT + 1))
-        kind_of_point = [numbers.get(c) or numbers.get(_script(c), 0) for c in characters]
-        self._kind_of_point = np.array(kind_of_point, np.uint16)
-        script_of_kind = [_script(kind) if kind in marker_letters else kind for kind in kinds]
-        self._script_votes = _votes(script_of_kind, [[script] for script in scripts])
-        self._letter_votes = _votes(kinds, [list(markers) for markers in letters])
-
-        vocabulary = [None, *sorted(set(" ".join(words).split()))]
-        self._vocabulary = pa.array(vocabulary)
-        self._word_votes = _WORD_WEIGHT * _votes(vocabulary, [markers.split() for markers in words])
+        table = tomllib.loads(files(__package__).joinpath("languages.toml").read_text("utf-8"))
+        entries = [entry for languages in table.values() for entry in languages.values()]
+        self._letters = "".join(sorted({c for entry in entries for c in entry.get("letters", "")}))
+        self._model = {script: _weighted(languages) for script, languages in table.items()}
 
     def label(self, pages: DataFrame) -> DataFrame:
-        @F.arrow_udf("string")
-        def builtin_language(texts: pa.Array) -> pa.Array:
-            blocks = ragged.blocks(ragged.byte_sizes(texts) + len(self._vocabulary), _BLOCK_BYTES)
-            return pa.concat_arrays([self._detect(lower_batch(texts[block])) for block in blocks])
-
-        return pages.withColumn("language", builtin_language(F.make_valid_utf8("raw_text")))
-
-    def _detect(self, texts: pa.Array) -> pa.Array:
-        points, sizes = code_points(texts)
-        kinds = self._kind_of_point.take(points, mode="clip")
-        letters = ragged.histograms(kinds, sizes, len(self._letter_votes))
-
-        pieces = pc.ascii_split_whitespace(texts)
-        known = pc.index_in(pieces.flatten(), self._vocabulary).fill_null(0).to_numpy()
-        words = ragged.histograms(known, pieces.value_lengths().to_numpy(), len(self._vocabulary))
-
-        in_script = letters @ self._script_votes
-        candidate = (in_script > 0) & (in_script == in_script.max(axis=1, keepdims=True))
-        score = np.where(candidate, letters @ self._letter_votes + words @ self._word_votes, -1)
-        best = score.argmax(axis=1)
-        return self._codes.take(pa.array(best, mask=score.max(axis=1) < self._needed_score[best]))
-
-
-def _script(character: str) -> str | None:
-    if not character.isalpha():
-        return None
-    script = unicodedata.name(character, "").partition(" ")[0]
-    return _SCRIPT_ALIASES.get(script, script)
-
-
-def _votes(features: list[str | None], features_by_language: list[list[str]]) -> np.ndarray:
-    """A matrix of features by languages, with 1 where the language has the feature."""
-    return np.array([[feature in own for own in features_by_language] for feature in features], int)
+        text = F.lower(F.make_valid_utf8("raw_text"))
+        return pages.withColumn("language", _let(text, self._detect))
+
+    def _detect(self, text: Column) -> Column:
+        model = F.from_json(F.lit(json.dumps(self._model, ensure_ascii=False)), _MODEL_SCHEMA)
+        candidates = F.try_element_at(model, self._script(text))
+
+        def ranking(clues: Column) -> Column:
+            def scored(candidate: Column) -> Column:
+                weights = candidate["weights"]
+                found = F.array_intersect(F.map_keys(weights), clues)
+                score = F.aggregate(found, F.lit(0.0), lambda total, clue: total + weights[clue])
+                return F.struct(score.alias("score"), candidate["language"].alias("language"))
+
+            return F.sort_array(F.transform(candidates, scored), asc=False)
+
+        return _let(_let(self._clues(text), ranking), _clear_winner)
+
+    def _clues(self, text: Column) -> Column:
+        """The text's different words and letters that the model knows."""
+        known = {clue for entries in self._model.values() for e in entries for clue in e["weights"]}
+        # One parsed list is a single call to the JVM, and Spark turns it into a hash set.
+        is_known = F.expr(f"word -> word IN ({', '.join(map(repr, sorted(known)))})")
+        words = F.call_function("filter", F.split(text, r"[^\p{L}\p{M}]+"), is_known)
+        letters = F.array_distinct(F.split(F.regexp_replace(text, r"\p{ASCII}+", ""), ""))
+        typical = F.filter(letters, lambda letter: F.contains(F.lit(self._letters), letter))
+        marked = F.transform(typical, lambda letter: F.concat(F.lit(_LETTER_MARK), letter))
+        return F.array_union(words, marked)
+
+    def _script(self, text: Column) -> Column:
+        """The script with the most letters, or null. Mostly Latin texts take only two passes."""
+
+        def count(letters: Column, script: str) -> Column:
+            others = rf"[^\p{{Is{script}}}{_ALSO_IN_SCRIPT.get(script, '')}]+"
+            return F.length(F.regexp_replace(letters, others, ""))
+
+        def commonest(letters: Column) -> Column:
+            counts = [F.struct(count(letters, script), F.lit(script)) for script in self._model]
+            best = F.array_max(F.array(*counts, F.struct(F.lit(0), F.lit("none"))))["col2"]
+            return F.when(2 * count(letters, "Latin") > F.length(letters), "Latin").otherwise(best)
+
+        return _let(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""), commonest)
+
+
+def _weighted(languages: dict[str, dict[str, str]]) -> list[dict]:
+    """The languages of one script, each with the weights of its clues."""
+    clues = {
+        language: dict.fromkeys(entry.get("words", "").split(), 1.0)
+        | {_LETTER_MARK + letter: _LETTER_WEIGHT for letter in entry.get("letters", "")}
+        for language, entry in languages.items()
+    }
+    sharers = Counter(clue for own in clues.values() for clue in own)
+    return [
+        {"language": language, "weights": {c: round(w / sharers[c], 3) for c, w in own.items()}}
+        for language, own in clues.items()
+    ]
+
+
+def _clear_winner(ranking: Column) -> Column:
+    best, second = (F.get(ranking, place)["score"] for place in range(2))
+    leads = (best >= MIN_SCORE) & (best - second >= F.greatest(F.lit(MIN_LEAD), MIN_LEAD_SHARE * best))
+    return F.when(second.isNull() | leads, F.get(ranking, 0)["language"])
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

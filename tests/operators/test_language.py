@@ -3,7 +3,8 @@ from pagesieve.operators.builtin_detector import BuiltinDetector
 from pagesieve.operators.language import ProfileDetector
 from pagesieve.sources.tables import PAGE_SCHEMA, SCHEMAS
 from tests import odd_tables
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, physical_plan
+from tests.real_languages import PARAGRAPHS
 
 # Everyday sentences, made up for the test.
 SENTENCES = {
@@ -67,6 +68,15 @@ def test_builtin_detector_knows_real_languages(spark):
     assert wrong.collect() == []
 
 
+def test_builtin_detector_is_right_on_paragraphs_and_never_wrong(spark):
+    rows = [(truth, text) for truth, texts in PARAGRAPHS.items() for text in texts]
+    rows.append(("en", "She bought a new car for a friend at a fair price."))
+    labelled = BuiltinDetector().label(frame(spark, rows, "truth string, raw_text string").coalesce(1))
+    assert not any(step in physical_plan(labelled) for step in ("Python", "Exchange"))
+    misses = labelled.where("NOT truth <=> language").collect()
+    assert len(misses) <= 0.05 * len(rows) and not any(row.language for row in misses), misses
+
+
 def test_profiles_too_large_to_ship_give_the_same_scores(spark, monkeypatch, no_broadcast):
     samples = frame(spark, odd_tables.SAMPLES, SCHEMAS["lang_samples"])
     pages = frame(spark, odd_tables.PAGES, PAGE_SCHEMA)

@@ -1,7 +1,7 @@
 from collections import Counter
 
 from pagesieve.plans import languages
-from tests import brute_force
+from tests import brute_force, odd_tables
 from tests.helpers import bag
 
 
@@ -42,3 +42,10 @@ def test_detect_language_pretrained_keeps_every_page(spark, tables):
     result = languages.detect_language_pretrained(spark, tables.folder).collect()
     assert bag(row[:3] for row in result) == bag(tables.rows("parsed_records"))
     assert not any(row.language for row in result if not (row.raw_text or "").strip())
+
+
+def test_detect_language_pretrained_labels_real_languages(spark, tmp_path):
+    texts = {"de": odd_tables.GERMAN, "el": odd_tables.GREEK, "it": odd_tables.ITALIAN}
+    odd_tables.write(tmp_path, {"parsed_records": [(*page, "f") for page in texts.items()]})
+    result = languages.detect_language_pretrained(spark, str(tmp_path))
+    assert bag(result.select("url", "language")) == bag(zip(texts, texts))
