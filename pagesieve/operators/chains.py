@@ -126,27 +126,40 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _search_by_joins(members: DataFrame, steps: DataFrame, index: SimilarityIndex) -> DataFrame:
     """Breadth-first search with one pass of joins per hop, for clusters too large for a task.
 
-    In crowded buckets only the frontier is compared, and only with sets not reached before.
+    Members and steps are saved once, and a hop writes only its frontier: the neighbours of one lie
+    in the frontier before it, in itself or in the next. In crowded buckets only the frontier is
+    compared, and only with sets not reached before.
     """
     spark = members.sparkSession
-    found = scratch.new_folder(spark, "hops")
-    steps = scratch.save(steps, "steps")
-    waiting = members.selectExpr("page", "set_id", "url = survivor_url AS reached")
+    folder = scratch.new_folder(spark, "hops")
+
+    def found() -> DataFrame:
+        return spark.read.schema(f"{_HOPS_SCHEMA}, set_id binary").parquet(folder)
+
+    steps = scratch.save(steps.select("set_id", "next_set"), "steps")
+    first = F.expr("url = survivor_url AS first")
+    members = scratch.save(members.select("page", "set_id", first), "members")
+    frontier = before = scratch.measure(members.where("first"))
     for hops in itertools.count():
-        waiting = scratch.save(waiting, "waiting")
-        frontier, waiting = waiting.where("reached"), waiting.where("NOT reached").drop("reached")
-        reached = frontier.selectExpr("page", f"{hops} AS hops").distinct()
-        reached.write.mode("append").parquet(found)
-        if waiting.isEmpty():
-            break
-
-        sets = frontier.select("set_id").distinct()
-        near = steps.join(sets, "set_id").selectExpr("next_set AS set_id")
+        if not frontier.rows:
+            return found().select("page", "hops").distinct()
+        reached = frontier.frame.selectExpr("page", f"{hops} AS hops", "set_id")
+        reached.write.mode("append").parquet(folder)
+
+        near = steps.join(frontier.lookup, "set_id", "semi").selectExpr("next_set AS set_id")
         if index.crowded is not None:
-            sides = sets.selectExpr("set_id", "1 AS side").union(waiting.selectExpr("set_id", "0"))
-            matches = index.crowd_matches(sides.groupBy("set_id").agg(F.max("side").alias("side")))
-            near = near.union(matches.selectExpr("explode(array(set_a, set_b))"))
-        holders = lookup_join(waiting, scratch.measure(near.distinct()), "set_id", "semi")
-        pages = scratch.measure(holders.selectExpr("page", "true AS reached").distinct())
-        waiting = waiting.join(pages.lookup, "page", "left").fillna({"reached": False})
-    return spark.read.schema(_HOPS_SCHEMA).parquet(found)
+            near = _with_crowd_steps(near, frontier, members.join(found(), "page", "anti"), index)
+        holders = lookup_join(members, scratch.measure(near.distinct()), "set_id", "semi")
+        fresh = holders.join(frontier.lookup, "page", "anti").join(before.lookup, "page", "anti")
+        pages = scratch.measure(fresh.select("page").distinct())
+        before, frontier = frontier, scratch.measure(lookup_join(members, pages, "page", "semi"))
+
+
+def _with_crowd_steps(
+    near: DataFrame, frontier: scratch.Measured, waiting: DataFrame, index: SimilarityIndex
+) -> DataFrame:
+    if index.crowded.join(frontier.lookup, "set_id", "semi").isEmpty():
+        return near
+    sides = frontier.frame.selectExpr("set_id", "1 AS side").union(waiting.selectExpr("set_id", "0"))
+    matches = index.crowd_matches(sides.groupBy("set_id").agg(F.max("side").alias("side")))
+    return near.union(matches.selectExpr("explode(array(set_a, set_b))"))

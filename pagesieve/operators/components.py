@@ -29,20 +29,18 @@ def connected_components(edges: DataFrame) -> scratch.Measured:
     """
     forests = scratch.measure(_spanning_forests(edges))
 
-    # Tables rather than checkpoints: a checkpoint keeps the size estimate of the joins behind
+    # Edges and labels are kept as tables: a checkpoint keeps the size estimate of the joins behind
     # it, which would grow without bound from one contraction to the next.
     graph, n_edges, merges = forests.frame, forests.rows, []
     while n_edges > MAX_TASK_EDGES:
-        merges.append(scratch.save(_lowest_neighbours(graph, seed=len(merges)), "merges"))
-        graph = scratch.save(_contract(graph, merges[-1]), "edges")
+        merges.append(scratch.measure(_lowest_neighbours(graph, seed=len(merges))))
+        graph = _contract(graph, merges[-1])
         n_edges = graph.count()
 
     labels = _spanning_forests(graph.coalesce(1)).toDF("vertex", "component")
     for merged in reversed(merges):
-        later = scratch.save(labels, "components").toDF("component", "final")
-        labels = merged.join(later, "component", "left").selectExpr(
-            "vertex", "coalesce(final, component) AS component"
-        )
+        renamed = with_component(merged.frame, "component", scratch.measure(labels), "component")
+        labels = scratch.save(renamed.select("vertex", "component"), "components")
     return scratch.measure(labels.where("vertex != component"))
 
 
@@ -77,14 +75,12 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    return (
-        edges.join(merged.toDF("src", "a"), "src")
-        .join(merged.toDF("dst", "b"), "dst")
-        .where("a != b")
-        .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-        .distinct()
-    )
+def _contract(edges: DataFrame, merged: scratch.Measured) -> DataFrame:
+    """The edges between the merged vertices. The centres of stars are hot keys on both ends."""
+    edges = scratch.save(with_component(edges, "src", merged, "src"), "edges")
+    between = with_component(edges, "dst", merged, "dst").where("src != dst")
+    ordered = between.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
+    return scratch.save(ordered.distinct(), "edges")
 
 
 def _spanning_forests(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Min-hash signatures, and reports for choosing the settings of approximate matching."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from pagesieve import scratch
 from pagesieve.functions.signatures import band_signatures, min_hashes
 from pagesieve.functions.token_sets import SET_ID, summarise, summarise_stored
 from pagesieve.operators.clusters import stored_fingerprints
+from pagesieve.operators.crowds import Crowd, split_matches
 from pagesieve.operators.matching import DEFAULT_TABLES, Matching, MinHashMatching
 from pagesieve.operators.similarity import SimilarityIndex
 from pagesieve.operators.skew import top_rows
@@ -30,15 +33,15 @@ def table_recall(
     index = SimilarityIndex.build(stored_fingerprints(documents, matching), matching.threshold)
     signature = summarise_stored("tokens", min_hashes(tables)).alias("signature")
     signed = scratch.measure(index.sets.frame.select("set_id", signature))
+    matches, crowd = split_matches(index)
     pairs = (
-        index.matches()
-        .join(signed.lookup.toDF("set_a", "a"), "set_a")
+        matches.join(signed.lookup.toDF("set_a", "a"), "set_a")
         .join(signed.lookup.toDF("set_b", "b"), "set_b")
         .selectExpr("distance", "array_position(zip_with(a, b, (x, y) -> x = y), true) AS found_by")
     )
     # A pair of nulls counts for nothing, but gives every table its row when there are no pairs.
     no_pair = documents.sparkSession.sql("SELECT NULL, NULL")
-    return (
+    recall = (
         pairs.union(no_pair)
         .withColumn("n_tables", F.explode(F.sequence(F.lit(1), F.lit(tables))))
         .groupBy("n_tables")
@@ -48,6 +51,31 @@ def table_recall(
             F.expr("count_if(found_by BETWEEN 1 AND n_tables) AS n_found"),
         )
     )
+    if crowd is None:
+        return recall
+    sums = (F.sum(name).alias(name) for name in recall.columns[1:])
+    return recall.union(_crowd_recall(crowd, signed.frame, tables)).groupBy("n_tables").agg(*sums)
+
+
+def _crowd_recall(crowd: Crowd, signed: DataFrame, tables: int) -> DataFrame:
+    """The rows of :func:`table_recall` for each tile of a crowd."""
+
+    def tally(own: pa.RecordBatch, others: pa.RecordBatch, distances: np.ndarray):
+        # Every pair comes up in both orders, and counts in one.
+        counted = np.isfinite(distances) & np.less.outer(own["side"], others["side"])
+        ours, theirs = (s["signature"].flatten().to_numpy().reshape(-1, tables) for s in (own, others))
+        gaps, missed, rows = distances[counted], counted.copy(), []
+        chance_to_miss = np.ones(len(gaps))
+        for table in range(tables):
+            missed &= np.not_equal.outer(ours[:, table], theirs[:, table])
+            chance_to_miss *= gaps
+            misses = chance_to_miss.sum(), np.count_nonzero(missed)
+            rows.append((np.int32(table + 1), len(gaps), *(len(gaps) - n for n in misses)))
+        names = ["n_tables", "n_pairs", "n_expected", "n_found"]
+        yield pa.record_batch([np.array(column) for column in zip(*rows)], names)
+
+    schema = "n_tables int, n_pairs long, n_expected double, n_found long"
+    return crowd.reduce(signed, signed, tally, schema)
 
 
 def bucket_load(

@@ -1,7 +1,8 @@
 """Near-duplicates as pairs of pages.
 
 Matches are found between distinct token sets and only then spelled out for the pages that hold
-them. Reports that merely count pairs never spell out those between exact copies.
+them. Reports that merely count pairs spell out neither those between exact copies nor
+those within a crowd of near copies, except for pages that have several versions.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pagesieve import scratch
 from pagesieve.functions.hashing import digest
 from pagesieve.operators.clusters import stored_fingerprints, version_links
 from pagesieve.operators.components import connected_components, with_component
+from pagesieve.operators.crowds import Crowd, split_matches
 from pagesieve.operators.matching import Matching, fingerprint
 from pagesieve.operators.similarity import SimilarityIndex
 from pagesieve.operators.skew import lookup_join, number_rows, tiled_join, top_rows
@@ -27,13 +29,14 @@ def url_pairs(documents: DataFrame, matching: Matching = Matching()) -> DataFram
 
     ``url_a`` sorts before ``url_b``, and ``distance`` is the smallest between their documents.
     """
-    members, links = _members_and_links(stored_fingerprints(documents, matching), matching)
-    return _url_pairs(members, links)
+    index, members = _index_and_members(stored_fingerprints(documents, matching), matching)
+    return _url_pairs(members, _links(index.matches(), members))
 
 
 def paired_urls(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The pages that are in a pair, numbered per language, each with its closest partner."""
-    members, links = _members_and_links(stored_fingerprints(documents, matching), matching)
+    index, members = _index_and_members(stored_fingerprints(documents, matching), matching)
+    links, crowded, _ = _links_and_tallies(index, members, [matching.threshold])
     pages, stand_ins = _stand_ins(members, links)
     both_ways = (
         "stack(2, url_a, weight_a, url_b, weight_b, url_b, weight_b, url_a, weight_a)"
@@ -45,13 +48,23 @@ def paired_urls(documents: DataFrame, matching: Matching = Matching()) -> DataFr
         .groupBy("language", "stand_in", "weight")
         .agg(
             F.expr("sum(partner_weight) + weight - 1 AS n_partners"),
-            F.expr("min(struct(distance, partner)).partner AS nearest_url"),
-            F.expr("min(distance) AS nearest_distance"),
+            F.expr("min(struct(distance, partner AS name)) AS nearest"),
         )
     )
-    paired = lookup_join(pages, partners, ["language", "stand_in"])
-    return number_rows(paired, "language", "url", "vertex_id").select(
-        *_PAGE, "vertex_id", "n_partners", "nearest_url", "nearest_distance"
+    columns = [*_PAGE, "n_partners", "nearest"]
+    paired = lookup_join(pages, partners, ["language", "stand_in"]).select(columns)
+    if crowded is not None:
+        paired = (
+            paired.union(crowded.select(columns))
+            .groupBy(_PAGE)
+            .agg(F.sum("n_partners").alias("n_partners"), F.min("nearest").alias("nearest"))
+        )
+    return number_rows(paired, "language", "url", "vertex_id").selectExpr(
+        *_PAGE,
+        "vertex_id",
+        "n_partners",
+        "nearest.name AS nearest_url",
+        "nearest.distance AS nearest_distance",
     )
 
 
@@ -63,7 +76,9 @@ def threshold_sweep(documents: DataFrame, percents: Sequence[int] = SWEEP_PERCEN
     """
     matching = Matching(max(percents) / 100)
     fingerprints = stored_fingerprints(documents, matching)
-    members, links = _members_and_links(fingerprints, matching)
+    index, members = _index_and_members(fingerprints, matching)
+    thresholds = [percent / 100 for percent in percents]
+    links, crowded, crowd = _links_and_tallies(index, members, thresholds)
 
     def per_threshold(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("threshold_percent", F.explode(F.lit(list(percents))))
@@ -82,10 +97,14 @@ def threshold_sweep(documents: DataFrame, percents: Sequence[int] = SWEEP_PERCEN
         .selectExpr("language", "0D", "weight * (weight - 1) div 2")
     )
     keys = ["language", "threshold_percent"]
-    pairs = per_threshold(between.union(within))
+    pairs = per_threshold(between.union(within)).select(*keys, "n_pairs")
+    edges = version_links(fingerprints).withColumn("distance", F.lit(0.0)).union(links.frame)
+    if crowd is not None:
+        tallied = crowded.groupBy("language", F.expr("int(round(threshold * 100))"))
+        pairs = pairs.union(tallied.agg(F.expr("sum(n_partners) div 2")))
+        edges = edges.union(crowd.connections(thresholds))
     pairs = pairs.groupBy(keys).agg(F.sum("n_pairs").alias("n_pairs"))
 
-    edges = version_links(fingerprints).withColumn("distance", F.lit(0.0)).union(links.frame)
     labels = connected_components(per_threshold(edges).select(copy_of("src"), copy_of("dst")))
     pages = members.groupBy(_PAGE).agg(F.min("set_id").alias("vertex"), F.lit(0).alias("distance"))
     vertices = per_threshold(scratch.checkpoint(pages.drop("url"))).select(*keys, copy_of("vertex"))
@@ -136,18 +155,19 @@ def closest_stored(
         known=stored.withColumn("is_new", F.lit(False)),
     )
     itself = new.selectExpr("set_id AS set_a", "set_id AS set_b", "0D").distinct()
-    links = scratch.checkpoint(_both_ways(index.matches()).union(itself))
+    matches, crowd = split_matches(index)
+    links = scratch.checkpoint(_both_ways(matches).union(itself))
     # Of all the stored copies of a set, only the first can be anyone's closest match.
-    holders = scratch.measure(
-        stored.groupBy(F.col("set_id").alias("set_b"))
-        .agg(F.expr("min(struct(url, language)) AS page"))
-        .join(links.select("set_b").distinct(), "set_b", "semi")
-    )
-    closest = scratch.measure(
-        links.join(holders.lookup, "set_b")
-        .groupBy(F.col("set_a").alias("set_id"))
-        .agg(F.expr("min(struct(distance, page)) AS best"))
+    firsts = stored.groupBy("set_id").agg(F.expr("min(struct(url, language)) AS name"))
+    holders = firsts.toDF("set_b", "name").join(links.select("set_b").distinct(), "set_b", "semi")
+    offers = lookup_join(links, scratch.measure(holders), "set_b").selectExpr(
+        "set_a AS set_id", "struct(distance, name) AS nearest"
     )
+    if crowd is not None:
+        weighted = firsts.withColumn("weight", F.lit(1).cast("long"))
+        tallies = crowd.partners(new.select("set_id").distinct(), weighted, [matching.threshold])
+        offers = offers.union(tallies.select("set_id", "nearest"))
+    closest = scratch.measure(offers.groupBy("set_id").agg(F.min("nearest").alias("best")))
     known_urls = scratch.measure(
         new.selectExpr("url", "true AS is_new")
         .union(stored.selectExpr("url", "false"))
@@ -162,8 +182,8 @@ def closest_stored(
             "url",
             "file_path",
             "url_known IS NOT NULL AS url_known",
-            "best.page.url AS match_url",
-            "best.page.language AS match_language",
+            "best.name.url AS match_url",
+            "best.name.language AS match_language",
             "best.distance",
         )
     )
@@ -174,13 +194,45 @@ def _across_languages(documents: DataFrame, matching: Matching) -> DataFrame:
     return scratch.save(fingerprint(labelled, matching, _PAGE, within=[]), "fingerprints")
 
 
-def _members_and_links(
+def _index_and_members(
     fingerprints: DataFrame, matching: Matching
-) -> tuple[DataFrame, scratch.Measured]:
-    """The token sets of each page, and the pairs of sets that pair up different pages."""
-    matches = SimilarityIndex.build(fingerprints, matching.threshold, side="url").matches()
-    members = scratch.checkpoint(fingerprints.select("set_id", *_PAGE).distinct())
-    return members, scratch.measure(matches.union(_self_links(members, "url")))
+) -> tuple[SimilarityIndex, DataFrame]:
+    """An index in which only the sets of different pages match, and the sets of each page."""
+    index = SimilarityIndex.build(fingerprints, matching.threshold, side="url")
+    return index, scratch.checkpoint(fingerprints.select("set_id", *_PAGE).distinct())
+
+
+def _links(matches: DataFrame, members: DataFrame) -> scratch.Measured:
+    """The pairs of sets that pair up different pages."""
+    return scratch.measure(matches.union(_self_links(members, "url")))
+
+
+def _links_and_tallies(
+    index: SimilarityIndex, members: DataFrame, thresholds: Sequence[float]
+) -> tuple[scratch.Measured, DataFrame | None, Crowd | None]:
+    """Split the pairs of pages into those behind listed links and those that a crowd only tallies.
+
+    Two pages with one set each meet only once, so their matches can simply be added up. The tallies
+    are the rows of :meth:`Crowd.partners` for every such page.
+    """
+    matches, crowd = split_matches(index)
+    if crowd is None:
+        return _links(matches, members), None, None
+
+    versioned = scratch.measure(members.groupBy(_PAGE).count().where("count > 1"))
+    holders = scratch.checkpoint(
+        lookup_join(members, versioned, _PAGE, "left")
+        .groupBy("set_id")
+        .agg(
+            F.expr("count(*) AS weight"),
+            F.expr("min(url) AS name"),
+            F.expr("every(count IS NULL) AS plain"),
+        )
+    )
+    listed = crowd.matches_of(holders.where("NOT plain").select("set_id"))
+    plain = holders.where("plain")
+    tallies = scratch.measure(crowd.partners(plain, plain, thresholds))
+    return _links(matches.union(listed), members), lookup_join(members, tallies, "set_id"), crowd
 
 
 def _self_links(members: DataFrame, holder: str) -> DataFrame:

@@ -11,11 +11,12 @@ TILE_ROWS = 2048
 _TILES_PER_TASK = 4
 _MAX_TASKS = 100_000
 
-# A key counts as hot from about this many rows. That is judged from a sample in which it would
-# have _HOT_KEY_SIGHTINGS, and decides only which way its rows take, never what the result is.
+# A key counts as hot from about this many rows, if these also make up a share of an average
+# partition. That is judged from a sample in which it would have _HOT_KEY_SIGHTINGS, and decides
+# only which way its rows take, never what the result is.
 HOT_KEY_ROWS = 10_000
 _HOT_KEY_SIGHTINGS = 20
-_MAX_HOT_KEYS = 1000
+_HOT_PARTITION_SHARE = 0.1
 
 
 def lookup_join(
@@ -23,7 +24,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows that may have hot keys with a table that has few rows per key.
 
-    A small table is broadcast. Of a large one only the entries of the hottest keys are, and their
+    A small table is broadcast. Of a large one only the entries of the hot keys are, and their
     rows pass the shuffle by. Adaptive execution alone would not do: it looks for skew in compressed
     bytes, and copies compress to almost nothing. ``rows`` should be cheap to compute again.
     """
@@ -31,9 +32,14 @@ def lookup_join(
         return rows.join(table.lookup, on, how)
 
     fraction = min(_HOT_KEY_SIGHTINGS / HOT_KEY_ROWS, 1.0)
-    sightings = rows.select(on).sample(fraction, seed=0).groupBy(on).count()
-    frequent = sightings.where(F.col("count") >= fraction * HOT_KEY_ROWS)
-    hot_keys = scratch.measure(frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select(on))
+    sightings = scratch.measure(
+        rows.select(on).sample(fraction, seed=0).groupBy(on).count(), total=F.sum("count")
+    )
+    # Only so many keys can each fill a share of an average partition, however many rows there are.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    noticeable = _HOT_PARTITION_SHARE * (sightings.metrics["total"] or 0) / partitions
+    frequent = F.col("count") >= max(fraction * HOT_KEY_ROWS, noticeable)
+    hot_keys = scratch.measure(sightings.frame.where(frequent).select(on))
     if not hot_keys.rows:
         return rows.join(table.frame, on, how)
 
@@ -61,27 +67,34 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]
     if not grids.rows:
         return left.join(right, key)
 
-    parallelism = left.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(grids.metrics["tiles"] // _TILES_PER_TASK, parallelism), _MAX_TASKS)
-    tile = [key, "down", "across"]
-
-    def place(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        # The task count is explicit: adaptive execution would merge tiles by their small input.
-        return (
-            side.join(grids.lookup, key)
-            .where(F.col(other) > 0)
-            .withColumn(own, F.pmod(F.xxhash64(row_id), own))
-            .withColumn(other, F.explode(F.expr(f"sequence(0, {other} - 1)")))
-            .repartition(tasks, *tile)
-        )
-
-    hot = place(left, ids[0], "down", "across").join(
-        place(right, ids[1], "across", "down").hint("shuffle_hash"), tile
+    hot = place_in_tiles(left, grids, key, ids[0], "down").join(
+        place_in_tiles(right, grids, key, ids[1], "across").hint("shuffle_hash"),
+        [key, "down", "across"],
     )
     cold = left.join(grids.lookup, key, "anti").join(right.join(grids.lookup, key, "anti"), key)
     return cold.unionByName(hot.drop("down", "across"))
 
 
+def place_in_tiles(
+    side: DataFrame, grids: scratch.Measured, key: str, row_id: str, axis: str
+) -> DataFrame:
+    """Send each row to one line of tiles, chosen along ``axis``, of its key's grid.
+
+    ``grids(key, down, across)`` has the number of tiles each way, and ``tiles`` as a metric.
+    """
+    other = "across" if axis == "down" else "down"
+    # The task count is explicit: adaptive execution would merge tiles by their small input.
+    parallelism = side.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(grids.metrics["tiles"] // _TILES_PER_TASK, parallelism), _MAX_TASKS)
+    return (
+        side.join(grids.lookup, key)
+        .where(F.col(other) > 0)
+        .withColumn(axis, F.pmod(F.xxhash64(row_id), axis))
+        .withColumn(other, F.explode(F.expr(f"sequence(0, {other} - 1)")))
+        .repartition(tasks, key, "down", "across")
+    )
+
+
 def number_rows(frame: DataFrame, group: str, key: str, name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps; ``key`` is unique within a group.
 
