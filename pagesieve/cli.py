@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesieve.jobs import languages, maintenance, manifest, outputs
-from pagesieve.jobs.corpus import GrowingCorpus
+from pagesieve.jobs.corpus import GrowingCorpus, SavedCorpus
 from pagesieve.jobs.dedup import deduplicate_store
-from pagesieve.jobs.ingest import Ingest
+from pagesieve.jobs.ingest import BACKFILL_BATCH_FILES, Ingest
 from pagesieve.operators import (
     chains,
     chunks,
@@ -20,6 +20,7 @@ from pagesieve.operators import (
     matching,
     minhash,
     pairs,
+    sites,
     vocabulary,
 )
 from pagesieve.operators.builtin_detector import BuiltinDetector
@@ -31,6 +32,7 @@ from pagesieve.sources.lines import read_lines
 from pagesieve.sources.staging import StagingFolder
 from pagesieve.sources.store import UncheckedStore
 from pagesieve.sources.tables import write_table
+from pagesieve.streaming.crawl import ingest_crawl
 from pagesieve.streaming.ingest import ArchiveStream
 from pagesieve.streaming.runner import DEFAULT_INTERVAL_SECONDS, DEFAULT_MAX_FILES
 
@@ -39,6 +41,7 @@ Options = argparse.Namespace
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "languages": counts.language_counts,
     "batches": counts.batch_counts,
+    "sites": sites.summary,
     "archives": chunks.source_files,
     "lengths": vocabulary.length_summary,
     "top-tokens": vocabulary.top_tokens,
@@ -82,9 +85,7 @@ def main(argv: Sequence[str], spark: SparkSession | None = None) -> int:
 
 def _raw(spark: SparkSession, options: Options) -> None:
     """Ingest archives as they arrive in the staging folder."""
-    staging = StagingFolder.at(spark, options.staging)
-    checkpoint = options.checkpoint or f"{options.output}/checkpoint"
-    stream = ArchiveStream(staging, _ingest(spark, options), checkpoint, options.max_files)
+    stream = _stream(spark, options)
     if options.corpus:
         stream = stream.merging_into(GrowingCorpus(spark, options.corpus, _matching(options)))
     if options.drain:
@@ -93,26 +94,28 @@ def _raw(spark: SparkSession, options: Options) -> None:
         stream.start(options.interval).awaitTermination()
 
 
+def _consumed(spark: SparkSession, options: Options) -> None:
+    """Print the staged archives that are safely ingested and can be deleted, one per line."""
+    for row in Ingest(spark, options.output).disposable_archives().toLocalIterator():
+        print(row.file_path)
+
+
 def _fetch(spark: SparkSession, options: Options) -> None:
     """Download and ingest the chunks of a manifest that are not yet in the processed log."""
-    download = Downloader(options.base_url, options.connections, options.attempts)
-    if options.manifest:
-        lines = read_lines(spark, options.manifest)
-    else:
-        lines = manifest.download_manifest(spark, download, options.remote_manifest)
-    outcomes = manifest.ingest_manifest(
-        lines,
-        options.log or f"{options.output}/processed_log",
-        manifest.fetch_with(download),
-        _ingest(spark, options),
-        options.max_files,
-    )
+    ingest = _ingest(spark, options)
+    outcomes = manifest.ingest_manifest(*_chunk_source(spark, options), ingest, options.max_files)
     outcomes.groupBy("status").count().show()
 
 
+def _crawl(spark: SparkSession, options: Options) -> None:
+    """Like fetch, but through a bounded staging folder that a stream drains meanwhile."""
+    _print(ingest_crawl(*_chunk_source(spark, options), _stream(spark, options)), options)
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
-    """Ingest a folder of archives in one batch."""
-    _ingest(spark, options).backfill(StagingFolder.at(spark, options.staging).read())
+    """Ingest a folder of archives without a stream."""
+    files = StagingFolder.at(spark, options.staging).read()
+    _ingest(spark, options).backfill(files, options.max_files)
 
 
 def _dedup(spark: SparkSession, options: Options) -> None:
@@ -127,6 +130,11 @@ def _merge(spark: SparkSession, options: Options) -> None:
     corpus.merge(_documents(spark, options), options.batch)
 
 
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write a growing corpus as a plain store of its survivors, each with all its urls."""
+    SavedCorpus(spark, options.corpus).export(options.output)
+
+
 def _train(spark: SparkSession, options: Options) -> None:
     """Train language profiles from a Parquet table with language and sample_text."""
     require_apart(spark, options.samples, options.model)
@@ -175,12 +183,29 @@ def _detector(spark: SparkSession, options: Options) -> Detector:
 
 
 def _ingest(spark: SparkSession, options: Options) -> Ingest:
-    ingest = Ingest(spark, options.output, _detector(spark, options), options.languages)
+    kept = None if options.all_languages else options.languages
+    ingest = Ingest(spark, options.output, _detector(spark, options), kept, options.statistics)
     # Later modes can then tell an ingest that kept nothing from a mistyped path.
     Location(spark, ingest.store_folder).make_folder()
     return ingest
 
 
+def _stream(spark: SparkSession, options: Options) -> ArchiveStream:
+    staging = StagingFolder.at(spark, options.staging)
+    checkpoint = options.checkpoint or f"{options.output}/checkpoint"
+    return ArchiveStream(staging, _ingest(spark, options), checkpoint, options.max_files)
+
+
+def _chunk_source(spark: SparkSession, options: Options) -> tuple[DataFrame, str, manifest.Fetch]:
+    """The lines of the manifest, the folder of the processed log, and the way to fetch chunks."""
+    download = Downloader(options.base_url, options.connections, options.attempts)
+    if options.manifest:
+        lines = read_lines(spark, options.manifest)
+    else:
+        lines = manifest.download_manifest(spark, download, options.remote_manifest)
+    return lines, options.log or f"{options.output}/processed_log", manifest.fetch_with(download)
+
+
 def _matching(options: Options) -> matching.Matching:
     if options.approximate:
         return matching.MinHashMatching(options.threshold, options.features, options.tables)
@@ -199,6 +224,24 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     option = ingesting.add_argument
     option("--output", default="output", help="folder for the counts, documents and ledger")
     option("--languages", nargs="+", default=counts.PRESET_LANGUAGES, help="the languages to store")
+    option("--all-languages", action="store_true", help="store every page, even without a language")
+    option("--statistics", action="store_true", help="store token counts, and keep language totals")
+
+    streaming = argparse.ArgumentParser(add_help=False)
+    option = streaming.add_argument
+    option("--staging", default="output/staging", help="folder to watch for *.wet.gz files")
+    option("--checkpoint", help="the stream's checkpoint; OUTPUT/checkpoint if not given")
+    option("--max-files", type=int, default=DEFAULT_MAX_FILES, help="archives per batch")
+
+    fetching = argparse.ArgumentParser(add_help=False)
+    option = fetching.add_argument
+    option("--base-url", required=True, help="the address that the chunk paths are relative to")
+    option("--log", help="folder of the processed log; OUTPUT/processed_log if not given")
+    option("--connections", type=int, default=Downloader.connections, help="parallel downloads")
+    option("--attempts", type=int, default=Downloader.attempts, help="tries per chunk")
+    option = fetching.add_mutually_exclusive_group(required=True).add_argument
+    option("--manifest", help="list of chunk paths, plain or *.gz")
+    option("--remote-manifest", help="path of such a list below the base address")
 
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--input", default="output/documents", help="the store to read")
@@ -230,26 +273,22 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    option = mode("raw", _raw, ingesting, comparing)
-    option("--staging", default="output/staging", help="folder to watch for *.wet.gz files")
-    option("--checkpoint", help="the stream's checkpoint; OUTPUT/checkpoint if not given")
+    option = mode("raw", _raw, ingesting, streaming, comparing)
     option("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds per batch")
-    option("--max-files", type=int, default=DEFAULT_MAX_FILES, help="archives per batch")
     option("--drain", action="store_true", help="end once the staged archives are done")
     option("--corpus", help="also merge every batch into this deduplicated corpus")
 
-    option = mode("fetch", _fetch, ingesting)
-    option("--base-url", required=True, help="the address that the chunk paths are relative to")
-    option("--log", help="folder of the processed log; OUTPUT/processed_log if not given")
-    option("--connections", type=int, default=Downloader.connections, help="parallel downloads")
-    option("--attempts", type=int, default=Downloader.attempts, help="tries per chunk")
+    option = mode("consumed", _consumed)
+    option("--output", default="output", help="the output folder of an ingest")
+
+    option = mode("fetch", _fetch, ingesting, fetching)
     option("--max-files", type=int, default=DEFAULT_MAX_FILES, help="archives per batch, roughly")
-    option = modes.choices["fetch"].add_mutually_exclusive_group(required=True).add_argument
-    option("--manifest", help="list of chunk paths, plain or *.gz")
-    option("--remote-manifest", help="path of such a list below the base address")
+
+    mode("crawl", _crawl, ingesting, fetching, streaming, printing)
 
     option = mode("backfill", _backfill, ingesting)
     option("--staging", required=True, help="folder with *.wet.gz files")
+    option("--max-files", type=int, default=BACKFILL_BATCH_FILES, help="archives per batch, roughly")
 
     option = mode("dedup", _dedup, reading, comparing)
     option("--output", default="output/deduplicated", help="the store to write")
@@ -260,6 +299,10 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     option("--corpus", required=True, help="folder of the growing corpus")
     option("--batch", required=True, help="a name for this batch; a name is merged only once")
 
+    option = mode("export", _export)
+    option("--corpus", required=True, help="folder of the growing corpus")
+    option("--output", required=True, help="the store to write")
+
     option = mode("train", _train)
     option("--samples", required=True, help="the labelled texts")
     option("--model", required=True, help="folder for the profiles")

@@ -44,7 +44,9 @@ def validate(files: DataFrame, folder: str) -> DataFrame:
 def _write_view(scan: DataFrame, view: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
     summary = Observation()
     table = write_table(view(scan.observe(summary, *records.scan_metrics())), folder)
-    log.info(
+    lost = summary.get["damaged_archives"] or summary.get["skipped_records"]
+    log.log(
+        logging.WARNING if lost else logging.INFO,
         "%(archives)d archives, %(damaged_archives)d of them damaged; "
         "the others gave %(pages)d pages and %(skipped_records)d skipped records",
         summary.get,

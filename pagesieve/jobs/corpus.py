@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions.hashing import digest
-from pagesieve.operators.clusters import version_links
+from pagesieve.operators.clusters import member_list, version_links
 from pagesieve.operators.components import with_component
 from pagesieve.operators.matching import (
     FINGERPRINT_SCHEMA,
@@ -19,59 +19,65 @@ from pagesieve.operators.matching import (
 from pagesieve.operators.similarity import SimilarityIndex
 from pagesieve.operators.skew import first_rows, lookup_join
 from pagesieve.session import tuned
+from pagesieve.sources.filesystem import require_apart
 from pagesieve.sources.state import CommitLog, VersionedTable, latest_by, pin
+from pagesieve.sources.store import read_store, require_no_other_languages, write_store
 from pagesieve.sources.tables import DOCUMENT_SCHEMA
 
 log = logging.getLogger(__name__)
 
 _PAGE = ["language", "url"]
-_SIZES = "n_rows bigint, n_urls bigint"
-_IN_SURVIVOR_ORDER = ["processed_at", "url", "file_path", "raw_text", "language"]
-_SURVIVOR = ["cluster", *_IN_SURVIVOR_ORDER, "n_rows", "n_urls"]
-
+# In survivor order. Only between rows at the same position does the text decide.
+_POSITION = ["processed_at", "url", "file_path", "language"]
+_CLUSTER = ["cluster", *_POSITION, "n_rows", "n_urls"]
+_CLUSTER_SCHEMA = (
+    "url string, file_path string, processed_at timestamp, language string, "
+    "n_rows bigint, n_urls bigint"
+)
+_DOCUMENT = ["url", "raw_text", "file_path", "processed_at", "language"]
+EXPORT_SCHEMA = f"{DOCUMENT_SCHEMA}, all_urls array<string>"
 
-class GrowingCorpus:
-    """Keeps the result of deduplicating all batches so far, whatever their order.
 
-    A merge fingerprints only the new texts. It scans the stored tables, and writes in proportion
-    to the batch and the clusters that it touches. The folder holds four tables:
+class SavedCorpus:
+    """Reads what a :class:`GrowingCorpus` has written. The folder holds five tables:
 
-    * ``fingerprints`` of all rows, dropped ones too, since a new page may match only those;
+    * ``sets``: each distinct token set once, dropped ones too, since a new page may match those;
     * ``members``: every url and token set with the cluster that it first went into;
     * ``redirects`` from each cluster that was joined to another, straight to its current one;
-    * ``survivors``: one document per cluster, with ``n_rows`` and ``n_urls``.
+    * ``clusters``: each one's survivor, without its text, and its ``n_rows`` and ``n_urls``;
+    * ``texts`` of the documents that are or once were survivors. Merging never reads these.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, matching: Matching = Matching()):
-        def by_page(name: str, columns: str) -> VersionedTable:
-            schema = f"language string, url string, {columns}"
-            return VersionedTable(spark, f"{folder}/{name}", schema)
-
+    def __init__(self, spark: SparkSession, folder: str):
         def by_cluster(name: str, columns: str) -> VersionedTable:
             schema = f"cluster binary, {columns}"
             return VersionedTable(spark, f"{folder}/{name}", schema, latest_by(["cluster"]))
 
-        # The stored signatures are of no use at another threshold.
-        settings = [type(matching).__name__, *astuple(matching), f"v{FINGERPRINT_VERSION}"]
-        pin(spark, folder, "matching", "-".join(map(str, settings)))
-        self._spark = spark
-        self._matching = matching
+        member = "language string, url string, set_id binary, n_rows bigint, cluster binary"
+        self._spark, self._folder = spark, folder
         self._commits = CommitLog(spark, folder)
-        self._fingerprints = by_page("fingerprints", FINGERPRINT_SCHEMA)
-        self._members = by_page("members", "set_id binary, n_rows bigint, cluster binary")
+        self._sets = VersionedTable(spark, f"{folder}/sets", FINGERPRINT_SCHEMA)
+        self._members = VersionedTable(spark, f"{folder}/members", member)
+        self._texts = VersionedTable(spark, f"{folder}/texts", DOCUMENT_SCHEMA)
         self._redirects = by_cluster("redirects", "current binary")
-        self._survivors = by_cluster("survivors", f"{DOCUMENT_SCHEMA}, {_SIZES}")
+        self._clusters = by_cluster("clusters", _CLUSTER_SCHEMA)
 
     @property
     def version(self) -> int:
         """The number of batches merged so far."""
         return self._commits.version
 
-    def survivors(self, version: int | None = None) -> DataFrame:
-        """One document per ``cluster``, now or as of an earlier ``version``."""
-        rows = self._survivors.read(self.version if version is None else version)
+    def clusters(self, version: int | None = None) -> DataFrame:
+        """Each ``cluster`` with its sizes and its survivor but for the text, now or earlier."""
+        rows = self._clusters.read(self.version if version is None else version)
         return rows.where("n_rows > 0")
 
+    def survivors(self) -> DataFrame:
+        """Like :meth:`clusters`, with the texts."""
+        texts = first_rows(self._texts.read(self.version), _POSITION, ["raw_text"])
+        joined = self.clusters().join(texts, _POSITION)
+        return joined.select("cluster", *_DOCUMENT, "n_rows", "n_urls")
+
     def members(self) -> DataFrame:
         """Every page with its current ``cluster`` and its ``n_rows``."""
         version = self.version
@@ -81,12 +87,12 @@ class GrowingCorpus:
     def growth(self, since: int) -> DataFrame:
         """Each cluster's rows, those added after version ``since``, and its clusters of then."""
         earlier = (
-            self._redirected(self.survivors(since).select("cluster", "n_rows"), self.version)
+            self._redirected(self.clusters(since).select("cluster", "n_rows"), self.version)
             .groupBy("cluster")
             .agg(F.sum("n_rows").alias("old_rows"), F.count("*").alias("old_clusters"))
         )
         return (
-            self.survivors()
+            self.clusters()
             .join(earlier, "cluster", "left")
             .selectExpr(
                 *_PAGE,
@@ -96,6 +102,45 @@ class GrowingCorpus:
             )
         )
 
+    def export(self, target: str) -> DataFrame:
+        """Write the survivors with ``all_urls`` as a plain store, and return that.
+
+        It replaces an earlier export. A folder with a language that the corpus lacks is refused.
+        """
+        if not self.version:
+            raise FileNotFoundError(f"nothing has been merged into {self._folder}")
+        require_apart(self._spark, self._folder, target)
+        with scratch.scope(), tuned(self._spark):
+            require_no_other_languages(self.clusters(), target)
+            all_urls = member_list("url", survivor=F.min("url")).alias("all_urls")
+            listed = self.survivors().join(self.members().groupBy("cluster").agg(all_urls), "cluster")
+            write_store(listed.select(*_DOCUMENT, "all_urls"), target, compression="zstd")
+        return read_store(self._spark, target, EXPORT_SCHEMA)
+
+    def _redirected(self, rows: DataFrame, version: int) -> DataFrame:
+        """Replace each ``cluster`` by the one that it belongs to in ``version``."""
+        redirects = scratch.measure(self._redirects.read(version, rows.select("cluster").distinct()))
+        return (
+            lookup_join(rows, redirects, "cluster", "left")
+            .withColumn("cluster", F.coalesce("current", "cluster"))
+            .select(*rows.columns)
+        )
+
+
+class GrowingCorpus(SavedCorpus):
+    """Keeps the result of deduplicating all batches so far, whatever their order.
+
+    A merge fingerprints only the new texts, and writes in proportion to the batch and the clusters
+    that it touches. It scans the stored signatures once, and reads no stored text.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, matching: Matching = Matching()):
+        super().__init__(spark, folder)
+        # The stored signatures are of no use at another threshold.
+        settings = [type(matching).__name__, *astuple(matching), f"v{FINGERPRINT_VERSION}"]
+        pin(spark, folder, "matching", "-".join(map(str, settings)))
+        self._matching = matching
+
     def merge(self, documents: DataFrame, batch: int | str) -> None:
         """Merge in a named batch. It takes effect in full or not at all, and only once."""
         if self._commits.has(batch):
@@ -105,15 +150,19 @@ class GrowingCorpus:
         version = before + 1
         documents = documents.where("language IS NOT NULL")
         with scratch.scope(), tuned(self._spark):
-            self._fingerprints.write(version, fingerprint(documents, self._matching, _PAGE))
-            new = self._fingerprints.changes_of(version)
+            new = scratch.save(fingerprint(documents, self._matching, _PAGE), "fingerprints")
             anchors, labels = self._link(new, before)
             names, old = self._name_components(anchors, labels, before)
 
+            unseen = lookup_join(new, anchors.select("vertex AS set_id"), "set_id", "anti")
+            self._sets.write(version, unseen.drop(*_PAGE).dropDuplicates(["set_id"]))
             self._members.write(version, _new_members(new, labels, names))
             members = self._members.changes_of(version)
             self._redirects.write(version, self._new_redirects(old, before))
-            self._survivors.write(version, _new_survivors(documents, members, old, anchors))
+            self._clusters.write(version, _new_clusters(documents, members, old, anchors))
+            winners = self._clusters.changes_of(version)
+            texts = first_rows(documents, _POSITION, ["raw_text"]).join(winners, _POSITION, "semi")
+            self._texts.write(version, texts.select(_DOCUMENT))
         self._commits.commit(batch)
         log.info("Merged batch %s as version %d", batch, version)
 
@@ -124,7 +173,7 @@ class GrowingCorpus:
         ``vertex`` with its ``cluster``, and the components of the batch and those clusters.
         """
         # All known sets are on one side, since they have been compared with each other before.
-        stored = self._fingerprints.read(before).withColumn("new_url", F.lit(None).cast("string"))
+        stored = self._sets.read(before).withColumn("new_url", F.lit(None).cast("string"))
         index = SimilarityIndex.build(
             new.withColumn("new_url", F.col("url")),
             self._matching.threshold,
@@ -136,8 +185,9 @@ class GrowingCorpus:
             new.select(vertices).union(index.sets.frame.select("set_id")).distinct()
         )
         known = self._members.read(before).select(vertices, "cluster")
-        known = lookup_join(known, wanted, "vertex", "semi")
-        anchors = scratch.measure(self._redirected(known.distinct(), before).distinct())
+        anchors = scratch.measure(lookup_join(known, wanted, "vertex", "semi").distinct())
+        if anchors.rows:
+            anchors = scratch.measure(self._redirected(anchors.frame, before).distinct())
         visits = new.select(digest(*_PAGE).alias("vertex"), "set_id")
         links = version_links(new).union(lookup_join(visits, anchors, "vertex", "semi"))
         return anchors, index.components(links.union(anchors.frame))
@@ -147,10 +197,10 @@ class GrowingCorpus:
     ) -> tuple[scratch.Measured, DataFrame]:
         """Name each component after its largest old cluster, so that few redirects need renewing.
 
-        Returns those names, and the touched old survivors with their ``current`` cluster.
+        Returns those names, and the touched old clusters with their ``current`` one.
         """
         touched = scratch.measure(anchors.frame.select("cluster").distinct())
-        old = self._survivors.read(before, touched.lookup)
+        old = self._clusters.read(before, touched.lookup)
         old = scratch.checkpoint(with_component(old, "cluster", labels, "label"))
         largest = F.expr("max(struct(n_rows, cluster)).cluster AS component")
         names = scratch.measure(old.groupBy(F.col("label").alias("vertex")).agg(largest))
@@ -158,17 +208,11 @@ class GrowingCorpus:
 
     def _new_redirects(self, old: DataFrame, before: int) -> DataFrame:
         """Redirects for the clusters joined just now, and for those that had been led to them."""
-        joined = old.where("cluster != current").select("cluster", "current")
-        renewed = self._redirects.read(before).toDF("earlier", "cluster").join(joined, "cluster")
-        return joined.union(renewed.select("earlier", "current"))
-
-    def _redirected(self, rows: DataFrame, version: int) -> DataFrame:
-        """Replace each ``cluster`` by the one that it belongs to in ``version``."""
-        return (
-            rows.join(self._redirects.read(version).hint("rebalance"), "cluster", "left")
-            .withColumn("cluster", F.coalesce("current", "cluster"))
-            .select(*rows.columns)
-        )
+        joined = scratch.measure(old.where("cluster != current").select("cluster", "current"))
+        if not joined.rows:
+            return joined.frame
+        earlier = self._redirects.read(before).toDF("earlier", "cluster")
+        return joined.frame.union(lookup_join(earlier, joined, "cluster").select("earlier", "current"))
 
 
 def _new_members(new: DataFrame, labels: scratch.Measured, names: scratch.Measured) -> DataFrame:
@@ -180,23 +224,23 @@ def _new_members(new: DataFrame, labels: scratch.Measured, names: scratch.Measur
     )
 
 
-def _new_survivors(
+def _new_clusters(
     documents: DataFrame, members: DataFrame, old: DataFrame, anchors: scratch.Measured
 ) -> DataFrame:
-    """The survivor of every cluster that a batch touches; a cluster that is gone gets 0 rows."""
+    """The new state of every cluster that a batch touches; one that is gone gets 0 rows."""
     pages = (
         members.groupBy(*_PAGE, "cluster")
         .agg(F.sum("n_rows").alias("n_rows"))
         .join(anchors.select("vertex").lookup, digest(*_PAGE) == F.col("vertex"), "left")
         .withColumn("n_urls", F.expr("if(vertex IS NULL, 1L, 0L)"))
     )
-    contenders = first_rows(documents, _PAGE, _IN_SURVIVOR_ORDER).join(pages, _PAGE)
+    contenders = first_rows(documents.select(_POSITION), _PAGE, _POSITION).join(pages, _PAGE)
     survivors = (
-        contenders.select(_SURVIVOR)
-        .union(old.withColumn("cluster", F.col("current")).select(_SURVIVOR))
+        contenders.select(_CLUSTER)
+        .union(old.withColumn("cluster", F.col("current")).select(_CLUSTER))
         .groupBy("cluster")
         .agg(
-            F.min(F.struct(_IN_SURVIVOR_ORDER)).alias("first"),
+            F.min(F.struct(_POSITION)).alias("first"),
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_urls").alias("n_urls"),
         )

@@ -1,23 +1,34 @@
 """Ingest archives: validate, extract, label, count and store them, one batch at a time."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
+from pagesieve.functions.text import token_count
 from pagesieve.operators import records
-from pagesieve.operators.counts import PRESET_LANGUAGES, is_kept
+from pagesieve.operators.counts import PRESET_LANGUAGES, is_kept, totals
 from pagesieve.operators.language import Detector
 from pagesieve.sources.archives import scan_archives
 from pagesieve.sources.lines import read_lines, write_batch_counts
 from pagesieve.sources.store import read_store, read_store_batch, write_store
-from pagesieve.sources.tables import PAGE_SCHEMA, read_parquet, write_batch
+from pagesieve.sources.tables import (
+    DOCUMENT_SCHEMA,
+    PAGE_SCHEMA,
+    read_parquet,
+    write_batch,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
+# The texts of one batch are cached on the executors, so a backlog is cut into batches this large.
+BACKFILL_BATCH_FILES = 2000
+
 _FAULT = "struct<record_no: bigint, reason: string, url: string, declared_length: string>"
 LEDGER_SCHEMA = (
     f"file_path string, valid boolean, n_docs bigint, faults array<{_FAULT}>, "
@@ -36,13 +47,18 @@ class Ingest:
     and ``documents``, the store of the pages in ``languages``. Without one it gets all ``pages``,
     unlabelled. Its ``ledger`` has a row per archive and batch, with whatever was set aside.
 
+    With None for ``languages``, every page is stored, unlabelled ones too. With ``statistics``,
+    each document is stored with its ``token_count``, and ``totals`` holds the pages per language
+    of all batches so far.
+
     A stream numbers its batches upward from 0, and batch jobs number theirs downward from -1.
     """
 
     spark: SparkSession
     folder: str
     detector: Detector | None = None
-    languages: Sequence[str] = PRESET_LANGUAGES
+    languages: Sequence[str] | None = PRESET_LANGUAGES
+    statistics: bool = False
 
     @property
     def counts_folder(self) -> str:
@@ -56,7 +72,11 @@ class Ingest:
         return read_lines(self.spark, self.counts_folder, missing_ok=True)
 
     def documents(self) -> DataFrame:
-        return read_store(self.spark, self.store_folder)
+        schema = f"{DOCUMENT_SCHEMA}, token_count bigint" if self.statistics else DOCUMENT_SCHEMA
+        return read_store(self.spark, self.store_folder, schema)
+
+    def totals(self) -> DataFrame:
+        return read_parquet(self.spark, f"{self.folder}/totals", "language string, total bigint")
 
     def documents_of(self, batch_id: int) -> DataFrame:
         return read_store_batch(self.spark, self.store_folder, batch_id)
@@ -84,7 +104,7 @@ class Ingest:
         """
         scan = records.with_texts(scan_archives(files))
         if self.detector is not None:
-            kept_text = F.when(is_kept(self.languages), F.col("raw_text"))
+            kept_text = F.when(self._is_stored(), F.col("raw_text"))
             scan = self.detector.label(scan).withColumn("raw_text", kept_text)
         scan.persist()
         try:
@@ -93,11 +113,25 @@ class Ingest:
         finally:
             scan.unpersist()
 
-    def backfill(self, files: DataFrame) -> None:
-        """Ingest, as one batch, those ``files(path, content)`` that were not ingested before."""
+    def backfill(self, files: DataFrame, batch_size: int = BACKFILL_BATCH_FILES) -> None:
+        """Ingest the ``files(path, content)`` that are new, about ``batch_size`` at a time."""
         done = scratch.measure(self.ledger().where("valid").selectExpr("file_path AS path"))
         new_files = files.join(done.file_lookup, "path", "anti") if done.rows else files
-        self.write_batch(new_files, self._next_backfill())
+        batches = math.ceil(new_files.count() / batch_size)
+        if batches <= 1:
+            self.write_batch(new_files, self._next_backfill())
+            return
+
+        # Files are dealt out by lot in one pass; those of an interrupted batch go into the first.
+        interrupted = self.interrupted_backfill().selectExpr("file_path AS path", "0 AS lot")
+        lots = (
+            new_files.select("path", "content")
+            .join(scratch.measure(interrupted.distinct()).file_lookup, "path", "left")
+            .withColumn("lot", F.expr(f"coalesce(lot, pmod(hash(path), {batches}))"))
+        )
+        lots = scratch.save(lots, "backlog", "lot")
+        for lot in range(batches):
+            self.write_batch(lots.where(F.col("lot") == lot), self._next_backfill())
 
     def interrupted_backfill(self) -> DataFrame:
         """The documents of a backfill that stopped before its ledger.
@@ -116,7 +150,13 @@ class Ingest:
             return
         documents = pages.select(*columns, F.current_timestamp().alias("processed_at"), "language")
         write_batch_counts(documents, self.counts_folder, batch_id)
-        write_store(documents.where(is_kept(self.languages)), self.store_folder, batch_id)
+        if self.statistics:
+            documents = documents.withColumn("token_count", token_count("raw_text"))
+            write_table(totals(self.count_lines()).drop("n_lines"), f"{self.folder}/totals")
+        write_store(documents.where(self._is_stored()), self.store_folder, batch_id)
+
+    def _is_stored(self) -> Column:
+        return F.lit(True) if self.languages is None else is_kept(self.languages)
 
     def _write_ledger(self, ledger: DataFrame, batch_id: int) -> None:
         summary = Observation()
@@ -128,7 +168,8 @@ class Ingest:
             F.expr("coalesce(sum(array_size(faults)), 0) AS faults"),
         )
         write_batch(observed, f"{self.folder}/ledger", batch_id, **_LARGE_ROWS)
-        log.info(
+        log.log(
+            logging.WARNING if summary.get["rejected"] or summary.get["faults"] else logging.INFO,
             "Batch %(batch_id)d: %(rows)d rows from %(archives)d archives; "
             "%(rejected)d invalid archives and %(faults)d bad records set aside",
             {"batch_id": batch_id, **summary.get},

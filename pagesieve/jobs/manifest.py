@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagesieve import scratch
 from pagesieve.functions.paths import chunk_name, is_archive
 from pagesieve.functions.text import trimmed
-from pagesieve.jobs.ingest import Ingest
+from pagesieve.jobs.ingest import BACKFILL_BATCH_FILES, Ingest
 from pagesieve.operators import chunks
 from pagesieve.sources.download import Downloader
 from pagesieve.sources.filesystem import Location
@@ -40,6 +40,17 @@ def outstanding_chunks(manifest: DataFrame, log_path: str, base_url: str) -> Dat
     return outstanding.frame
 
 
+def unlogged_chunks(manifest: DataFrame, log_folder: str) -> DataFrame:
+    """Each ``chunk_name`` of the manifest that the log lacks, with its smallest ``chunk_path``."""
+    logged = chunks.logged_names(read_log(manifest.sparkSession, log_folder))
+    return (
+        chunks.listed_chunks(manifest)
+        .groupBy("chunk_name")
+        .agg(F.min("chunk_path").alias("chunk_path"))
+        .join(logged, "chunk_name", "anti")
+    )
+
+
 def log_chunks(names: DataFrame, log_folder: str) -> DataFrame:
     """Append each ``chunk_name`` that the log lacks, once, and return the names that were added."""
     logged = chunks.logged_names(read_log(names.sparkSession, log_folder))
@@ -60,6 +71,7 @@ def ingest_manifest(
 ) -> DataFrame:
     """Fetch and ingest the chunks that are not logged, about ``batch_size`` at a time.
 
+    Without a ``batch_size`` all are fetched at once; they are still ingested in bounded batches.
     A chunk is logged only after its documents are stored, and an invalid one not at all. If a run
     stops between the two, the next one logs the chunk from the ledger without fetching it again.
     Returns each chunk that was outstanding, with ``status``, ``n_docs`` and ``logged``.
@@ -75,10 +87,7 @@ def ingest_manifest(
     # Chunks are dealt out to the batches by lot; those of an interrupted batch go into the first.
     interrupted = chunks.chunk_names(ingest.interrupted_backfill(), "file_path").distinct()
     outstanding = scratch.measure(
-        chunks.listed_chunks(manifest)
-        .groupBy("chunk_name")
-        .agg(F.min("chunk_path").alias("chunk_path"))
-        .join(logged(), "chunk_name", "anti")
+        unlogged_chunks(manifest, log_folder)
         .join(interrupted.withColumn("lot", F.lit(0)), "chunk_name", "left")
         .withColumn("lot", F.coalesce("lot", F.xxhash64("chunk_name")))
     )
@@ -88,7 +97,9 @@ def ingest_manifest(
     batches = math.ceil(outstanding.rows / batch_size) if batch_size else min(outstanding.rows, 1)
     for batch in range(batches):
         with scratch.scope():
-            ingest.backfill(fetch(wanted.where(f"pmod(lot, {batches}) = {batch}")))
+            files = fetch(wanted.where(f"pmod(lot, {batches}) = {batch}"))
+            # Lots vary in size, and one that is a little too large is not worth splitting again.
+            ingest.backfill(files, max(2 * (batch_size or 0), BACKFILL_BATCH_FILES))
         log_chunks(outcomes().where("valid").select("chunk_name"), log_folder)
 
     return (

@@ -21,7 +21,8 @@ def sum_counts(lines: DataFrame, folder: str) -> DataFrame:
     summary = Observation()
     invalid = counts.invalid_lines(lines).observe(summary, F.count("*").alias("lines"))
     write_table(invalid, f"{folder}/invalid")
-    log.info("%(lines)d invalid count lines set aside", summary.get)
+    level = logging.WARNING if summary.get["lines"] else logging.INFO
+    log.log(level, "%(lines)d invalid count lines set aside", summary.get)
     return write_table(counts.totals(lines), f"{folder}/totals")
 
 

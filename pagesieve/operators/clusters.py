@@ -102,19 +102,8 @@ class Clustering:
         No list is ever cut. If one cannot fit a row, the job fails and names its survivor;
         :meth:`membership` has no such limit.
         """
-        key = self.roles.key
-        # Repeats of a key cross the shuffle as a count and are spelled out only here.
-        entry = F.struct(key, F.col("n_rows").cast("int").alias("times"))
-        entries = F.sort_array(F.collect_list(entry))
-        keys = F.flatten(F.transform(entries, lambda e: F.array_repeat(e[key], e["times"])))
-        entry_bytes = F.octet_length(F.col(key).cast("string")) + _LIST_ENTRY_OVERHEAD
-        refusal = F.format_string(
-            "the members of the cluster of %s do not fit one row; ask for a table of members",
-            F.min("first")[key],
-        )
-        fits = F.sum(entry_bytes * F.col("n_rows")) <= MAX_ROW_BYTES
-        listed = F.when(fits, keys).otherwise(F.raise_error(refusal))
-        return self._survivors(self.pages(), listed.alias(name))
+        members = member_list(self.roles.key, survivor=F.min("first")[self.roles.key])
+        return self._survivors(self.pages(), members.alias(name))
 
     def membership(self) -> DataFrame:
         """One row per page with its ``cluster`` and ``n_rows``, and three facts of that cluster.
@@ -152,6 +141,20 @@ class Clustering:
         )
 
 
+def member_list(key: str, survivor: Column) -> Column:
+    """Aggregates a cluster's pages into the sorted list of each one's key, ``n_rows`` times.
+
+    If the list cannot fit a row, the job fails with a message that names the ``survivor``.
+    """
+    # Repeats of a key cross the shuffle as a count and are spelled out only here.
+    entries = F.sort_array(F.collect_list(F.struct(key, F.col("n_rows").cast("int").alias("times"))))
+    keys = F.flatten(F.transform(entries, lambda entry: F.array_repeat(entry[key], entry["times"])))
+    entry_bytes = F.octet_length(F.col(key).cast("string")) + _LIST_ENTRY_OVERHEAD
+    fits = F.sum(entry_bytes * F.col("n_rows")) <= MAX_ROW_BYTES
+    refusal = "the members of the cluster of %s do not fit one row; ask for a table of members"
+    return F.when(fits, keys).otherwise(F.raise_error(F.format_string(refusal, survivor)))
+
+
 def stored_fingerprints(
     documents: DataFrame, matching: Matching, roles: Roles = Roles(), keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -38,10 +38,12 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
 
     ``count`` is null unless the line is exactly one JSON object with an integer count.
     """
-    # Spark stops reading after a first object. Inside brackets, whatever follows it is noticed.
-    bracketed = F.concat(F.lit("["), "line", F.lit("]"))
+    # Spark stops reading after a first value. Inside a list that must reach a last entry which no
+    # line can foresee, whatever follows the object is noticed.
+    seal = F.xxhash64("line")
+    bracketed = F.concat(F.lit("["), "line", F.lit(',{"count":'), seal.cast("string"), F.lit("}]"))
     objects = F.from_json(bracketed, f"array<struct<{COUNT_SCHEMA}>>", _STRICT_JSON)
-    whole = (F.size("_objects") == 1) & F.col("line").rlike(r"\}\s*$")
+    whole = (F.size("_objects") == 2) & (F.get("_objects", 1)["count"] == seal)
     return (
         lines.withColumn("_objects", objects)
         .withColumn("_object", F.when(whole, F.get("_objects", 0)))

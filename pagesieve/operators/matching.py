@@ -14,8 +14,8 @@ DEFAULT_THRESHOLD = 0.1
 DEFAULT_FEATURES = 262_144
 DEFAULT_TABLES = 5
 
-# Growing corpora keep fingerprints for good. Raise this with any change to how they are made.
-FINGERPRINT_VERSION = 1
+# Growing corpora keep fingerprints for good. Raise this with any change to their form or place.
+FINGERPRINT_VERSION = 2
 FINGERPRINT_SCHEMA = (
     "set_id binary, tokens array<bigint>, sketch array<bigint>, "
     "signatures array<struct<bucket: bigint, spare: int>>"

@@ -50,8 +50,8 @@ class SimilarityIndex:
         """Index stored fingerprints that were made for this threshold.
 
         Two sets are not compared if all their rows have one and the same value of ``side``.
-        ``known`` are the fingerprints of a corpus to compare with. It is scanned, but only
-        signatures that also occur in ``fingerprints`` go any further.
+        ``known`` are the fingerprints of a corpus to compare with. Its signatures are scanned once,
+        and only those that also occur in ``fingerprints`` go any further.
         """
         sets = _sets_with_buckets(fingerprints, known, F.xxhash64(side).alias("side"))
         postings = buckets.signature_postings(sets.frame)
@@ -187,7 +187,8 @@ def _sets_with_buckets(
     if known is not None:
         wanted = scratch.measure(signatures.select("bucket").distinct())
         others = known.select("set_id", side, F.inline("signatures"))
-        signatures = signatures.unionByName(lookup_join(others, wanted, "bucket", "semi"))
+        hits = scratch.checkpoint(lookup_join(others, wanted, "bucket", "semi"))
+        signatures = signatures.unionByName(hits)
         rows = rows.union(known.select("set_id", side, "tokens", "sketch"))
 
     rarest = scratch.measure(buckets.rarest_buckets(signatures))

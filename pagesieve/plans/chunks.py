@@ -15,14 +15,14 @@ from pagesieve.sources.tables import read_table
 BASE_URL = "https://data.example.org/"
 
 
-def _manifest_from_gzip(spark: SparkSession, tables: str) -> DataFrame:
+def manifest_from_gzip(spark: SparkSession, tables: str) -> DataFrame:
     """The manifest, read from the gzip lines that a crawl publishes it as."""
     folder = new_folder(spark, "manifest")
     append_lines(read_table(spark, tables, "chunk_manifest"), folder, compression="gzip")
     return read_lines(spark, folder, line_end="\n")
 
 
-def _log_folder(spark: SparkSession, tables: str) -> str:
+def log_folder(spark: SparkSession, tables: str) -> str:
     """A working copy of the processed log, which jobs may append to."""
     folder = new_folder(spark, "processed-log")
     append_lines(read_table(spark, tables, "processed_log"), folder)
@@ -32,8 +32,8 @@ def _log_folder(spark: SparkSession, tables: str) -> str:
 def manifest_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest the manifest's outstanding chunks from ``wet_files``, and report on each of them."""
     return manifest.ingest_manifest(
-        _manifest_from_gzip(spark, tables),
-        _log_folder(spark, tables),
+        manifest_from_gzip(spark, tables),
+        log_folder(spark, tables),
         manifest.fetch_from(read_table(spark, tables, "wet_files")),
         Ingest(spark, new_folder(spark, "ingest")),
     )
@@ -42,7 +42,7 @@ def manifest_ingest(spark: SparkSession, tables: str) -> DataFrame:
 def unprocessed_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """The manifest lines that are still to be downloaded, with their addresses."""
     return manifest.outstanding_chunks(
-        _manifest_from_gzip(spark, tables), _log_folder(spark, tables), BASE_URL
+        manifest_from_gzip(spark, tables), log_folder(spark, tables), BASE_URL
     )
 
 
@@ -75,7 +75,7 @@ GROUP BY crawl
 
 def processed_log_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Log the chunks that the store holds but the log lacks, and return the whole log."""
-    folder = _log_folder(spark, tables)
+    folder = log_folder(spark, tables)
     stored = chunks.chunk_names(read_table(spark, tables, "stored_docs"), "file_path")
     added = manifest.log_chunks(stored, folder)
     return (

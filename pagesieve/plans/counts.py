@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesieve.jobs.outputs import sum_counts
-from pagesieve.operators import counts
+from pagesieve.operators import counts, sites
 from pagesieve.plans import sql
 from pagesieve.scratch import new_folder
 from pagesieve.sources.lines import write_json
@@ -77,3 +77,23 @@ FROM (SELECT language, count AS counted, 0 AS stored FROM counts
       UNION ALL SELECT unnest(list_value{sql.PRESET}), 0, 0)
 GROUP BY language
 """
+
+
+def site_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Which web sites supply the stored text, and in which language."""
+    return sites.summary(read_table(spark, tables, "stored_docs"))
+
+
+_AUTHORITY = sql.lower("regexp_extract(url, '://([^/?#]*)', 1)")
+
+SITE_SUMMARY_SQL = f"""
+WITH hosted AS (
+    SELECT *, nullif(regexp_replace(split({_AUTHORITY}, '@')[-1], ':[0-9]+$', ''), '') AS host
+    FROM stored_docs),
+counted AS (SELECT *, count(language) OVER (PARTITION BY host, language) AS n FROM hosted)
+SELECT host, count(*) AS n_docs, count(DISTINCT url) AS n_urls,
+       coalesce(sum(strlen(raw_text)), 0)::BIGINT AS text_bytes,
+       count(DISTINCT language) AS n_languages,
+       first(language ORDER BY n DESC, language) AS main_language, max(n) AS n_main
+FROM counted GROUP BY host
+"""

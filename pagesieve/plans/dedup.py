@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve.functions.dates import utc_date
-from pagesieve.jobs.corpus import GrowingCorpus
+from pagesieve.jobs.corpus import GrowingCorpus, SavedCorpus
 from pagesieve.jobs.dedup import deduplicate_store, deduplicate_table, read_members
 from pagesieve.operators import cluster_reports
 from pagesieve.operators.chains import chain_depths
@@ -105,6 +105,16 @@ def incremental_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return corpus.growth(since=1)
 
 
+def corpus_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Grow a corpus in two batches of archives, and publish it as a plain store after each."""
+    folder, target = new_folder(spark, "corpus"), new_folder(spark, "export")
+    for batch in range(2):
+        documents = _documents(spark, tables).where(f"pmod(hash(file_path), 2) = {batch}")
+        GrowingCorpus(spark, folder).merge(documents, batch)
+        exported = SavedCorpus(spark, folder).export(target)
+    return exported
+
+
 def dup_components(spark: SparkSession, tables: str) -> DataFrame:
     """Every page with the cluster that it belongs to."""
     return cluster_reports.page_components(_documents(spark, tables))

@@ -7,18 +7,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesieve import cli
-from pagesieve.jobs import languages, outputs
+from pagesieve.functions.paths import chunk_name, is_archive
+from pagesieve.jobs import languages, manifest, outputs
 from pagesieve.jobs.dedup import SURVIVOR_SCHEMA
 from pagesieve.jobs.ingest import Ingest
 from pagesieve.operators.counts import counted_vs_stored
 from pagesieve.operators.language import ProfileDetector
 from pagesieve.plans import sql
+from pagesieve.plans.chunks import log_folder, manifest_from_gzip
 from pagesieve.plans.store import as_store
 from pagesieve.scratch import new_folder
 from pagesieve.sources.lines import append_lines
 from pagesieve.sources.staging import StagingFolder
 from pagesieve.sources.store import read_store
 from pagesieve.sources.tables import read_table
+from pagesieve.streaming.crawl import ingest_crawl
 from pagesieve.streaming.ingest import ArchiveStream
 from pagesieve.streaming.runner import DEFAULT_MAX_FILES
 
@@ -40,10 +43,33 @@ def raw_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.documents()
 
 
-def stop_before_commit(stream: ArchiveStream, batch_id: int) -> None:
+def ingest_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the archives into a store of all languages that holds each page's token count."""
+    folder = new_folder(spark, "ingest")
+    ingest = Ingest(spark, folder, _trained(spark, tables, folder), languages=None, statistics=True)
+    ArchiveStream(_staged(spark, tables), ingest, f"{folder}/checkpoint").drain()
+    return ingest.documents().select("url", "raw_text", "language", "token_count")
+
+
+def crawl_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Take the outstanding chunks through a bounded staging folder, and return the store."""
+    folder = new_folder(spark, "crawl")
+    ingest = Ingest(spark, folder, _trained(spark, tables, folder))
+    ingest_crawl(
+        manifest_from_gzip(spark, tables),
+        log_folder(spark, tables),
+        manifest.fetch_from(read_table(spark, tables, "wet_files")),
+        ArchiveStream(StagingFolder.at(spark, f"{folder}/staging"), ingest, f"{folder}/checkpoint"),
+    )
+    chunk = chunk_name("file_path").alias("chunk_name")
+    return ingest.documents().select("url", "raw_text", chunk, "processed_at", "language")
+
+
+def stop_before_commit(stream: ArchiveStream, batch_id: int) -> bool:
     """A recovery drill: run until that batch is written, and stop before it is committed.
 
-    This is the worst moment for a crash, since the next start has to run the batch again.
+    This is the worst moment for a crash, since the next start has to run the batch again. Returns
+    whether the stream got as far as that batch.
     """
     reason = f"stopped on purpose before committing batch {batch_id}"
 
@@ -56,16 +82,20 @@ def stop_before_commit(stream: ArchiveStream, batch_id: int) -> None:
     except StreamingQueryException as error:
         if reason not in str(error):
             raise
+        return True
+    return False
 
 
 def raw_ingest_restart(spark: SparkSession, tables: str) -> DataFrame:
     """Break off the streaming ingest in mid-batch, resume it, and compare its two outputs."""
     folder = new_folder(spark, "ingest")
     ingest = Ingest(spark, folder, _trained(spark, tables, folder))
-    a_third = math.ceil(read_table(spark, tables, "wet_files").count() / 3)
-    max_files = min(max(a_third, 1), DEFAULT_MAX_FILES)
+    files = read_table(spark, tables, "wet_files")
+    n_archives = files.where(is_archive("path")).where("length > 0").count()
+    max_files = min(max(math.ceil(n_archives / 3), 1), DEFAULT_MAX_FILES)
     stream = ArchiveStream(_staged(spark, tables), ingest, f"{folder}/checkpoint", max_files)
-    stop_before_commit(stream, batch_id=1)
+    if not stop_before_commit(stream, batch_id=int(n_archives > 1)) and n_archives:
+        raise RuntimeError("the stream was not stopped, so nothing would be resumed")
     stream.drain()
     # One more start, with no new files, must leave both outputs as they are.
     stream.drain()
@@ -91,7 +121,7 @@ def stream_archive_consumption(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def backfill_archives(spark: SparkSession, tables: str) -> DataFrame:
-    """Ingest all archives as a single batch, and return the preset languages' store."""
+    """Ingest all archives without a stream, and return the preset languages' store."""
     folder = new_folder(spark, "ingest")
     ingest = Ingest(spark, folder, _trained(spark, tables, folder))
     ingest.backfill(read_table(spark, tables, "wet_files", spread=True))

@@ -79,7 +79,7 @@ def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the deduplicated corpus current while documents arrive."""
     corpus = GrowingCorpus(spark, new_folder(spark, "corpus"))
     _replay(spark, tables, "stored_docs", corpus.merge)
-    survivors = corpus.survivors()
+    survivors = corpus.clusters()
     return survivors.select("language", "url", "file_path", "processed_at", "n_rows", "n_urls")
 
 

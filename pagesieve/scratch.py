@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
@@ -19,7 +19,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 # Enough for the paths of more than a million archives.
 MAX_FILE_LIST_BYTES = 256 << 20
 
-_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,31 +38,27 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder that lasts until the enclosing :func:`scope` or application ends."""
     folder = OwnFolder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    if (made := _scope.get()) is not None:
-        made.append(folder)
+    if made := _scope.get():
+        made.callback(folder.remove)
     return folder.qualified
 
 
 @contextmanager
 def scope() -> Iterator[None]:
-    """Remove, on leaving the block, the scratch folders that were created inside it."""
-    made: list[OwnFolder] = []
-    token = _scope.set(made)
-    try:
+    """Remove, on leaving the block, the scratch folders and checkpoints that were made inside it."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in made:
-            folder.remove()
 
 
-def save(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame as a scratch table, so that later steps read only the columns they need."""
+def save(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Write a frame as a scratch table, so that later steps read only the parts they need."""
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
     # The table replaces the shuffles behind it, which would else stay until a garbage collection.
     with tuned(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        frame.write.mode("append").option("parquet.enable.dictionary", "false").parquet(folder)
+        writer = frame.write.mode("append").option("parquet.enable.dictionary", "false")
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -70,7 +66,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage."""
     shared_folder(frame.sparkSession)
     with tuned(frame.sparkSession):
-        return frame.checkpoint()
+        stored = frame.checkpoint()
+    if made := _scope.get():
+        rdd_id = stored._jdf.queryExecution().logical().rdd().id()
+        if (cleaner := frame.sparkSession._jsc.sc().cleaner()).isDefined():
+            made.callback(cleaner.get().doCleanCheckpoint, rdd_id)
+    return stored
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -75,6 +75,17 @@ def scan_archives(files: DataFrame, records: bool = True) -> DataFrame:
     )
 
 
+def is_valid_gzip(content: Column | str) -> Column:
+    """Whether all members of a file unpack and pass their checks."""
+
+    @F.arrow_udf("boolean")
+    def check_gzip(files: pa.Array) -> pa.Array:
+        checks = (archive_format.unpack(memoryview(file.as_buffer())) for file in files)
+        return pa.array([valid for _, _, valid in checks], pa.bool_())
+
+    return check_gzip(content)
+
+
 def _rows_of(path: str, content: memoryview, records: bool) -> Iterator[dict]:
     stream, size, valid = archive_format.unpack(content)
     file = {"file_path": path, "valid": valid}

@@ -50,19 +50,8 @@ class StagingFolder:
     @classmethod
     def holding(cls, files: DataFrame) -> "StagingFolder":
         """A new scratch folder, into which the executors write ``files(path, content)``."""
-        spark = files.sparkSession
-        folder = scratch.new_folder(spark, "staging")
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, root = open_path(folder)
-            for batch in batches:
-                for origin, content in zip(batch["path"].to_pylist(), batch["content"]):
-                    put_file(filesystem, f"{root}/{_staged_name(origin)}", content.as_buffer())
-                yield batch.select(["path"])
-
-        written = files.select("path", "content").mapInArrow(write, "path string")
-        written.write.mode("append").format("noop").save()
-        return cls(spark, folder, owned=True)
+        put_files(files, folder := scratch.new_folder(files.sparkSession, "staging"))
+        return cls(files.sparkSession, folder, owned=True)
 
     def read(self) -> DataFrame:
         """``path, content`` of the archives that are there now, empty files included."""
@@ -117,6 +106,20 @@ class StagingFolder:
         return [e for e in entries if e.is_file and e.path.endswith(ARCHIVE_SUFFIX)]
 
 
+def put_files(files: DataFrame, folder: str) -> None:
+    """Let the executors write ``files(path, content)`` into a folder, named after their paths."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = open_path(folder)
+        for batch in batches:
+            for origin, content in zip(batch["path"].to_pylist(), batch["content"]):
+                put_file(filesystem, f"{root}/{_staged_name(origin)}", content.as_buffer())
+            yield batch.select(["path"])
+
+    written = files.select("path", "content").mapInArrow(write, "path string")
+    written.write.mode("append").format("noop").save()
+
+
 def _staged_name(origin: str) -> str:
     encoded = quote(origin, safe="")
     ends = range(len(encoded), 0, -_NAME_LENGTH) or [0]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,10 @@ _LEVELS = {"zlib.compress.level": "FOUR", "parquet.compression.codec.zstd.level"
 
 
 def write_store(
-    documents: DataFrame, folder: str, batch_id: int | None = None, compression: str = "gzip"
+    documents: DataFrame,
+    folder: str,
+    batch_id: int | Column | None = None,
+    compression: str = "gzip",
 ) -> None:
     """Replace the languages that occur in ``documents`` and leave the others untouched.
 

@@ -1,8 +1,9 @@
 """Ingest archives as they arrive in a staging folder."""
 
+import math
+import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,9 @@ from pagesieve.jobs.ingest import Ingest
 from pagesieve.sources.staging import StagingFolder
 from pagesieve.streaming import runner
 
+# Finding the archives without bytes takes a listing of the whole folder, so it is done seldom.
+_EMPTY_SEARCH_SECONDS = 3600
+
 
 @dataclass(frozen=True)
 class ArchiveStream:
@@ -33,12 +37,12 @@ class ArchiveStream:
 
     def start(self, interval: float = runner.DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
         """Look for new archives every ``interval`` seconds until the query is stopped."""
-        sink = self._sink(self.staging.find_empty)
+        sink = self._sink(_EMPTY_SEARCH_SECONDS)
         return runner.start(self.staging.stream(self.max_files), sink, self.checkpoint, interval)
 
     def drain(self) -> None:
         """Ingest the archives that are staged now, and return. The folder is listed only once."""
-        sink = self._sink(cache(self.staging.find_empty))
+        sink = self._sink(search_seconds=math.inf)
         runner.drain(self.staging.stream(self.max_files), sink, self.checkpoint)
         self.staging.release()
 
@@ -51,15 +55,17 @@ class ArchiveStream:
 
         return replace(self, before_commit=merge)
 
-    def _sink(self, find_empty: Callable[[], set[str]]) -> runner.Sink:
-        seen: set[str] = set()
+    def _sink(self, search_seconds: float) -> runner.Sink:
+        next_search = -math.inf
 
         def write_batch(files: DataFrame, batch_id: int) -> None:
+            nonlocal next_search
             runner.claim(files, self.ingest.folder)
             # Spark gives no row for a file without bytes, yet it has to be reported as invalid.
-            if empty := find_empty() - seen:
-                seen.update(empty)
-                files = files.union(self._unreported(empty, batch_id))
+            if time.monotonic() >= next_search:
+                next_search = time.monotonic() + search_seconds
+                if empty := self.staging.find_empty():
+                    files = files.union(self._unreported(empty, batch_id))
             self.ingest.write_batch(files, batch_id)
             if self.before_commit:
                 self.before_commit(batch_id)

@@ -12,7 +12,7 @@ from pagesieve.operators.language import Detector
 from pagesieve.sources.lines import read_lines, write_batch_counts
 from pagesieve.sources.state import CommitLog, Fold, VersionedTable, latest_by
 from pagesieve.sources.store import read_store, write_store
-from pagesieve.sources.tables import write_batch
+from pagesieve.sources.tables import read_parquet, write_batch, write_table
 from pagesieve.streaming.runner import claim
 
 log = logging.getLogger(__name__)
@@ -73,7 +73,8 @@ class RunningTotals(ABC):
     """A table of sums that every batch adds to exactly once.
 
     The sums live in the table and not in Spark's state store, so they may have any number of keys
-    and other jobs can read them.
+    and other jobs can read them: after each batch, the plain Parquet table ``current`` has one row
+    per key. ``totals`` holds the changes that it is made from.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, fold: Fold):
@@ -90,8 +91,12 @@ class RunningTotals(ABC):
         if not self._commits.has(batch_id):
             self._table.write(self._commits.version + 1, self.changes(batch, batch_id))
             self._commits.commit(batch_id)
+        write_table(self._committed(), f"{self.folder}/current")
 
     def read(self) -> DataFrame:
+        return read_parquet(self._table.spark, f"{self.folder}/current", self._table.schema)
+
+    def _committed(self) -> DataFrame:
         return self._table.read(self._commits.version)
 
 
@@ -107,7 +112,7 @@ class LanguageTotals(RunningTotals):
         return (
             counts.valid_counts(batch)
             .selectExpr("language", "count AS total", "written_at AS last_written_at")
-            .unionByName(self.read())
+            .unionByName(self._committed())
             .groupBy("language")
             .agg(F.sum("total").alias("total"), F.max("last_written_at").alias("last_written_at"))
         )

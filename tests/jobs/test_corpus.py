@@ -33,6 +33,8 @@ def test_late_pages_join_clusters_again_and_again(spark, tmp_path, monkeypatch,
         corpus.merge(frame(spark, batch), number)
         seen += batch
         assert_equals_one_run(corpus, seen)
+    distinct = {(row.language, frozenset(brute_force.tokens(row.raw_text))) for row in seen}
+    assert spark.read.parquet(f"{tmp_path}/sets/versions-1-4").count() == len(distinct)
 
 
 def test_a_merge_counts_in_full_and_once(spark, tmp_path, monkeypatch):

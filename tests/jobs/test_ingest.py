@@ -25,6 +25,7 @@ def test_a_backfill_run_again_takes_only_what_is_new(spark, tmp_path, detector,
     ingest = Ingest(spark, str(tmp_path), detector)
     ingest.backfill(files_frame(spark, FILES))
     assert "3 rows from 1 archives; 1 invalid archives and 1 bad records" in messages.text
+    assert messages.records[-1].levelname == "WARNING"
     written = [json.loads(row.line) for row in ingest.count_lines().collect()]
     assert {line.get("language"): line["count"] for line in written} == {"de": 1, "el": 1, None: 1}
     good, damaged = ingest.ledger().orderBy("file_path").collect()
@@ -38,6 +39,15 @@ def test_a_backfill_run_again_takes_only_what_is_new(spark, tmp_path, detector,
     assert bag(ingest.disposable_archives()) == bag((path,) for path in FILES)
 
 
+def test_a_backlog_is_ingested_in_batches_with_running_statistics(spark, tmp_path, detector):
+    ingest = Ingest(spark, str(tmp_path), detector, languages=None, statistics=True)
+    ingest.backfill(files_frame(spark, {f"{n}.wet.gz": GOOD for n in range(8)}), batch_size=4)
+    assert bag(ingest.ledger().select("batch_id")).keys() == {(-1,), (-2,)}
+    assert bag(ingest.totals()) == bag([("de", 8), ("el", 8), (None, 8)])
+    counts = [("de", len(GERMAN.split())), ("el", len(GREEK.split())), ("blank", 1)]
+    assert bag(ingest.documents().select("url", "token_count")) == bag(counts * 8)
+
+
 def test_a_chunk_is_logged_once_and_only_after_its_pages(spark, tmp_path, monkeypatch):
     listed = lines(spark, "c/good.wet.gz", "mirror/good.wet.gz", "c/later.wet.gz", "c/gone.wet.gz")
     log, ingest = str(tmp_path / "log"), Ingest(spark, str(tmp_path / "output"))

@@ -146,6 +146,8 @@ COUNT_LINES = [
     '{"count":1},{"count":2}',
     '{"count":1} and more',
     '{"count":1}]',
+    '{"count":1}] x {}',
+    '{"count":1},{"count":0}] x {}',
     '[{"count":1}]',
     "{'count':1}",
     "null",

@@ -120,13 +120,34 @@ def test_ingest_then_dedup(spark, tables):
     assert bag(ingest.ingest_then_dedup(spark, tables.folder)) == bag(expected)
 
 
-def test_manifest_ingest(spark, tables):
+def outstanding_and_files(tables):
     def name(path):
         return path.rstrip("/").rpartition("/")[2]
 
     logged = {line.strip(brute_force.BLANKS) for (line,) in tables.rows("processed_log")}
     outstanding = {name(line) for (line,) in tables.rows("chunk_manifest")} - logged - {""}
-    files = {name(path): path for path in sorted(tables.archives, reverse=True)}
+    return outstanding, {name(path): path for path in sorted(tables.archives, reverse=True)}
+
+
+def test_ingest_token_counts(spark, tables):
+    assert bag(ingest.ingest_token_counts(spark, tables.folder)) == bag(
+        (url, text, language, len(brute_force.tokens(text)))
+        for url, text, _, language in tables.labelled_pages
+    )
+
+
+def test_crawl_ingest(spark, tables):
+    outstanding, files = outstanding_and_files(tables)
+    fetched = {path: chunk for chunk, path in files.items() if chunk in outstanding}
+    assert bag(ingest.crawl_ingest(spark, tables.folder).drop("processed_at")) == bag(
+        (url, text, fetched[path], language)
+        for url, text, path, language in kept_pages(tables)
+        if path in fetched
+    )
+
+
+def test_manifest_ingest(spark, tables):
+    outstanding, files = outstanding_and_files(tables)
     pages = pages_per_file(tables)
     expected = []
     for chunk in outstanding:

@@ -1,12 +1,19 @@
 """All archives here are made up, and some are broken on purpose."""
 
 import os
+from dataclasses import replace
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from pagesieve.jobs.ingest import Ingest
+from pagesieve.jobs.manifest import fetch_from
 from pagesieve.plans.ingest import stop_before_commit
+from pagesieve.sources.lines import read_lines
 from pagesieve.sources.staging import StagingFolder
+from pagesieve.streaming.crawl import ingest_crawl
 from pagesieve.streaming.ingest import ArchiveStream
-from tests.helpers import archive, bag, files_frame, local_path, record
+from tests.helpers import archive, bag, files_frame, frame, local_path, record
 
 
 def page_archive(url):
@@ -19,7 +26,7 @@ def test_own_archives_are_deleted_only_after_their_commit(spark, tmp_path):
     ingest = Ingest(spark, str(tmp_path))
     stream = ArchiveStream(staging, ingest, str(tmp_path / "checkpoint"), max_files=2)
 
-    stop_before_commit(stream, batch_id=0)
+    assert stop_before_commit(stream, batch_id=0)
     assert ingest.pages().count() == 2
     assert len(list(local_path(staging.path).iterdir())) == 4
 
@@ -54,3 +61,31 @@ def test_a_running_stream_takes_late_files_and_leaves_the_folder_alone(spark, tm
     assert bag(rejected) == bag([(f"file:{folder}/empty.wet.gz",)])
     assert bag(ingest.disposable_archives()) == bag([(f"file:{folder}/new.wet.gz",)])
     assert len(list(folder.iterdir())) == 3
+
+
+def test_a_crawl_stages_few_files_and_resumes_without_loss_or_doubles(spark, tmp_path):
+    names = [f"{n}.wet.gz" for n in range(5)]
+    files = {name: page_archive(name) for name in names} | {"cut.wet.gz": page_archive("cut")[:-4]}
+    manifest = frame(spark, [[f"c/{name}"] for name in [*files, "gone.wet.gz"] * 2], "line string")
+    staging, log, staged = tmp_path / "staging", str(tmp_path / "log"), []
+    ingest = Ingest(spark, str(tmp_path / "output"))
+    stream = ArchiveStream(StagingFolder.at(spark, str(staging)), ingest, f"{tmp_path}/state", 3)
+
+    def crawl(before_commit):
+        fetch = fetch_from(files_frame(spark, files))
+        return ingest_crawl(manifest, log, fetch, replace(stream, before_commit=before_commit))
+
+    def crash(batch_id):
+        raise ConnectionError("a made-up crash before the commit")
+
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        crawl(crash)
+    left_over = set(staging.rglob("*.gz"))
+    assert left_over and read_lines(spark, log, missing_ok=True).isEmpty()
+
+    for _ in range(2):
+        failed = crawl(lambda _: staged.append(set(staging.rglob("*.gz")) - left_over))
+        assert bag(failed) == bag([("cut.wet.gz", "invalid"), ("gone.wet.gz", "missing")])
+        assert bag(ingest.pages().select("url")) == bag(read_lines(spark, log)) == bag(zip(names))
+        assert set(staging.rglob("*.gz")) == left_over
+    assert 0 < max(map(len, staged)) <= 3

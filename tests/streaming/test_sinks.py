@@ -61,6 +61,7 @@ def test_labelling_store(spark, folder, run_with_a_crash, detector):
 def test_token_totals(spark, folder, run_with_a_crash):
     result = run_with_a_crash(sinks.TokenTotals(spark, folder), DOCUMENTS)
     assert bag(result) == bag([("de", "x", 4), ("de", "y", 2), (None, "x", 1)])
+    assert bag(spark.read.parquet(f"{folder}/current")) == bag(result)
 
 
 def test_language_totals(spark, folder, run_with_a_crash):

@@ -55,6 +55,9 @@ def test_raw_then_dedup_then_show(spark, tmp_path, run, capsys):
     current = GrowingCorpus(spark, str(tmp_path / "corpus")).survivors()
     assert bag(current.select("url", "n_urls")) == bag([("de/1", 2), ("it/1", 1)])
 
+    run("export --corpus @/corpus --output @/export")
+    assert urls(spark, tmp_path / "export") == ["de/1", "it/1"]
+
     run("show --output @/out")
     printed = capsys.readouterr().out
     assert "it/1" in printed and "counts" in printed
@@ -74,6 +77,22 @@ def test_fetch_works_off_a_published_manifest(spark, tmp_path, run):
         run(f"{fetch} --remote-manifest unpublished.gz")
 
 
+def test_crawl_clears_its_staging_folder(spark, tmp_path, run):
+    (tmp_path / "paths").write_text("".join(f"wet/{name}\n" for name in ARCHIVES))
+    run("crawl --base-url file://@ --manifest @/paths --staging @/staging --output @/out")
+    assert urls(spark, tmp_path / "out/documents") == ["de/1", "de/2", "it/1"]
+    assert not list((tmp_path / "staging").iterdir())
+
+
+def test_consumed_names_only_committed_archives_and_deletes_nothing(tmp_path, run, capsys):
+    run("raw --staging @/wet --output @/out --drain")
+    (tmp_path / "wet/later.wet.gz").write_bytes(ARCHIVES["one.wet.gz"])
+    run("raw --staging @/wet --output @/out --drain")
+    run("consumed --output @/out")
+    listed = sorted(line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines())
+    assert listed == ["one.wet.gz", "two.wet.gz"] and len(list(tmp_path.glob("wet/*"))) == 4
+
+
 def test_train_backfill_and_relabel(spark, tmp_path, run):
     samples = [("aa", GERMAN), ("bb", GREEK), ("cc", ITALIAN)]
     frame(spark, samples, "language string, sample_text string").write.parquet(f"{tmp_path}/texts")

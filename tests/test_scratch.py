@@ -36,6 +36,16 @@ def test_a_scope_removes_only_its_own_folders(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_a_scope_removes_its_checkpoints(spark):
+    outer = scratch.checkpoint(spark.range(3))
+    folder = local_path(spark.sparkContext.getCheckpointDir())
+    before = set(folder.iterdir())
+    with scratch.scope():
+        inner = scratch.checkpoint(spark.range(4))
+        assert inner.count() == 4 and set(folder.iterdir()) - before
+    assert outer.count() == 3 and not set(folder.iterdir()) - before
+
+
 def test_only_a_frame_of_measured_small_size_is_broadcast(spark, no_broadcast, monkeypatch):
     measured = scratch.measure(spark.range(100).withColumn("text", F.repeat(F.lit("é"), 500)))
     assert measured.rows == 100
