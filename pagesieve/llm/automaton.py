@@ -109,7 +109,8 @@ class _Positions:
     def add(self, pattern: str) -> int:
         """Add a pattern, and return the positions at which it may end."""
         parsed = syntax.parse(pattern.encode())
-        return self._chain([_Fragment(False, 1, 1), self._sequence(parsed, parsed.state.flags)]).last
+        start = _Fragment(optional=False, first=1, last=1)
+        return self._chain([start, self._sequence(parsed, parsed.state.flags)]).last
 
     def determinise(self, finals: Sequence[int], restart: bool) -> Automaton:
         """Subset construction. With ``restart``, a match may begin after any byte."""

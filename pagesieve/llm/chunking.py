@@ -33,10 +33,10 @@ _BLOCK_BYTES = 8 << 20
 class Chunking:
     """How texts are cut, and how much must repeat to be removed.
 
-    A cut has the lowest hash within ``radius`` bytes, so chunks average twice that. Texts that offer
-    no cut, such as runs of one letter, are cut every ``max_bytes``. Repeated chunks are removed only
-    where they adjoin to ``min_span_bytes``, which spares stock phrases. With the defaults, a
-    repeated passage of fifty words is found.
+    A cut has the lowest hash within ``radius`` bytes, so chunks average twice that. Texts that
+    offer no cut, such as runs of one letter, are cut every ``max_bytes``. Repeated chunks are
+    removed only where they adjoin to ``min_span_bytes``, which spares stock phrases. With the
+    defaults, a repeated passage of fifty words is found.
     """
 
     radius: int = 20
@@ -62,7 +62,8 @@ def remove_repeated_chunks(
     null id is the smallest. Repeated rows count as one document, and all get its result.
     """
     key = row_key(id_column, text_column)
-    chunks = chunk(documents.select(key.alias("key"), bytes_of(text_column).alias("data")), settings)
+    texts = documents.select(key.alias("key"), bytes_of(text_column).alias("data"))
+    chunks = chunk(texts, settings)
     # A chunk that was seen in its own block needs no comparison, and stays out of its digest's way.
     # So however frequent a digest is, only one row per block of the input meets the others.
     salt = F.when(F.col("seen"), F.hash("key"))
@@ -160,8 +161,11 @@ def _key_ranks(keys: pa.StructArray) -> np.ndarray:
 
 def _seen(high: np.ndarray, low: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether a chunk at a smaller place has the same digest."""
-    halves = [pc.dictionary_encode(half).indices.to_numpy().astype(np.int64) for half in (high, low)]
-    kinds = pc.dictionary_encode(halves[0] << 32 | halves[1]).indices.to_numpy()
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+    kinds = numbered(numbered(high) << 32 | numbered(low))
     earliest = np.full(len(kinds), np.iinfo(np.int64).max)
     np.minimum.at(earliest, kinds, places)
     return places > earliest[kinds]

@@ -56,7 +56,8 @@ def fit(
     observed = np.append(labels @ inputs, seen)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        posterior = forward_backward(inputs @ parameters[:-4], parameters[-4:].reshape(2, 2), lengths)
+        weights, transitions = parameters[:-4], parameters[-4:].reshape(2, 2)
+        posterior = forward_backward(inputs @ weights, transitions, lengths)
         expected = np.append(posterior.items[1] @ inputs, posterior.transitions)
         value = (posterior.log_partition - observed @ parameters) / len(inputs)
         gradient = (expected - observed) / len(inputs)

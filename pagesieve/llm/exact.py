@@ -70,7 +70,8 @@ def _copies(documents: DataFrame, key: Column, text_column: str) -> DataFrame:
     )
     survivors = _in_groups(probes, _surviving_groups(probes))
     digest = F.unhex(F.sha2(fold_case(F.col("text")), 256)).alias("digest")
-    hashed = scratch.save(survivors.groupBy("key", digest).agg(F.count("*").alias("rows")), "hashes")
+    hashed = survivors.groupBy("key", digest).agg(F.count("*").alias("rows"))
+    hashed = scratch.save(hashed, "hashes")
     groups = (
         hashed.groupBy("digest")
         .agg(F.max("key").alias("keeper"), F.sum("rows").alias("group_size"))

@@ -26,9 +26,9 @@ class Mix:
     """What a mix should hold.
 
     ``weights`` gives each source's weight by name, with 0 for all others, or as a pattern that is
-    repeated over the sources in code-point order, null last. By weight, the sources share ``volume``
-    times the words of the input. None gets more than ``max_epochs`` times its own words; what it
-    cannot take goes to the others, again by weight.
+    repeated over the sources in code-point order, null last. By weight, the sources share
+    ``volume`` times the words of the input. None gets more than ``max_epochs`` times its own words;
+    what it cannot take goes to the others, again by weight.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -131,7 +131,8 @@ def _in_blocks(sizes: DataFrame) -> DataFrame:
 
     The cuts come from a sample, so they are fixed by saving the result.
     """
-    lined_up = sizes.withColumn("lot", F.xxhash64("key")).repartitionByRange("source", "size", "lot")
+    drawn = sizes.withColumn("lot", F.xxhash64("key"))
+    lined_up = drawn.repartitionByRange("source", "size", "lot")
     return scratch.save(lined_up.withColumn("block", F.spark_partition_id()), "blocks")
 
 

@@ -154,7 +154,8 @@ class ShardIndex:
             reach = settings.window * radius
             new_lows = self._places.searchsorted(self._arrays + 1j * (centres - reach))
             new_highs = self._places.searchsorted(self._arrays + 1j * (centres + reach), "right")
-            fringes = map(slice, np.append(new_lows, highs).tolist(), np.append(lows, new_highs).tolist())
+            firsts, lasts = np.append(new_lows, highs), np.append(lows, new_highs)
+            fringes = map(slice, firsts.tolist(), lasts.tolist())
             entered = np.concatenate(list(map(self._members.__getitem__, fringes)))
             collisions += np.bincount(entered, minlength=len(collisions))
             lows, highs = new_lows, new_highs

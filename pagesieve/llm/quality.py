@@ -1,8 +1,8 @@
 """A quality classifier that judges every line in the light of its neighbours.
 
 A conditional random field labels the lines of a document good or bad. The document's quality is the
-expected share of its bytes that lie in good lines, so a menu at the top costs an article little, and
-a sentence of prose does not save a page of junk. Scoring is a map, without a shuffle.
+expected share of its bytes that lie in good lines, so a menu at the top costs an article little,
+and a sentence of prose does not save a page of junk. Scoring is a map, without a shuffle.
 """
 
 from dataclasses import dataclass

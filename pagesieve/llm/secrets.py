@@ -101,7 +101,8 @@ class Scanner:
         rows = np.searchsorted(firsts, starts, "right") - 1
 
         continuations = np.flatnonzero(data >> 6 == 0b10)
-        first, start, end = (at - continuations.searchsorted(at) for at in (firsts[rows], starts, ends))
+        offsets = np.stack([firsts[rows], starts, ends])
+        first, start, end = offsets - continuations.searchsorted(offsets)
         fields = [
             pa.array([rule.kind for rule in self._rules], pa.string()).take(kinds),
             pa.array(start - first, pa.int32()),

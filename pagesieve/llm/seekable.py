@@ -19,7 +19,7 @@ _HAS_CHECKSUMS = 0x80
 
 
 class BundleWriter:
-    """Groups records into frames. A frame is closed once it has ``frame_bytes``, between records."""
+    """Groups whole records into frames. A frame is closed once it has ``frame_bytes``."""
 
     def __init__(self, frame_bytes: int, level: int):
         self._frame_bytes = frame_bytes

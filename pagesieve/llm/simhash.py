@@ -3,8 +3,8 @@
 Fingerprints that differ in at most ``d`` bits agree in all but ``d`` of the blocks that they are
 split into. Each distinct fingerprint is filed under every choice of blocks that could be the
 agreeing ones, fingerprints are joined on those, and their Hamming distance is verified. A crowded
-bucket is split by the same argument, applied to the bits that its members may still differ in, so no
-link is lost and no fingerprint is compared with more than a bounded number of others.
+bucket is split by the same argument, applied to the bits that its members may still differ in, so
+no link is lost and no fingerprint is compared with more than a bounded number of others.
 """
 
 import re
@@ -105,7 +105,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     close = F.expr(f"src < dst AND bit_count(src ^ dst) <= {max_distance}")
     # A larger bucket has enough free bits to give each of its further blocks one.
     most = max(MAX_BUCKET, 1 << max_distance)
-    masked = fingerprints.select("fingerprint", F.explode(F.lit(_masks(max_distance))).alias("mask"))
+    first_masks = F.lit(_masks(max_distance))
+    masked = fingerprints.select("fingerprint", F.explode(first_masks).alias("mask"))
     edges = []
     while True:
         filed = masked.withColumn("bits", F.expr("fingerprint & mask"))
@@ -120,7 +121,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         edges.append(left.join(right.hint("merge"), bucket).where(close).select("src", "dst"))
         if not crowded.rows:
             return reduce(DataFrame.union, edges)
-        finer = filed.join(crowded.lookup, bucket).selectExpr("fingerprint", "explode(masks) AS mask")
+        crowds = filed.join(crowded.lookup, bucket)
+        finer = crowds.selectExpr("fingerprint", "explode(masks) AS mask")
         masked = scratch.save(finer.distinct(), "crowds")
 
 
@@ -132,7 +134,8 @@ def _members(documents: DataFrame, key: Column, text_column: str, settings: SimH
         hashed.groupBy("key", "fingerprint").agg(F.count("*").alias("rows")), "fingerprints"
     )
     order = F.struct(F.col("key.id").isNull().alias("nameless"), "key")
-    distinct = scratch.save(members.groupBy("fingerprint").agg(F.min(order).alias("first")), "values")
+    distinct = members.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    distinct = scratch.save(distinct, "values")
     labels = connected_components(close_pairs(distinct, settings.max_distance))
     labelled = with_component(distinct, "fingerprint", labels, "component")
     firsts = scratch.measure(labelled.groupBy("component").agg(F.min("first").alias("first")))

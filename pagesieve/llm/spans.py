@@ -38,7 +38,8 @@ def cut_out(documents: DataFrame, key: Column, text_column: str, spans: DataFram
         removed = F.arrays_zip(fact["start"], fact["end"]).cast("array<struct<start:int,end:int>>")
         # Only the texts that lose something travel to Python.
         shortened = remainder(F.when(fact.isNotNull(), data), fact["start"], fact["end"])
-        return {"removed": F.coalesce(removed, F.array()), "kept_bytes": F.coalesce(shortened, data)}
+        kept = F.coalesce(shortened, data)
+        return {"removed": F.coalesce(removed, F.array()), "kept_bytes": kept}
 
     return annotate(documents, key, scratch.measure(facts), columns)
 

@@ -1,10 +1,10 @@
 """Byte-level BPE encoding in overlapping chunks, and decoding.
 
-A text is cut into chunks that overlap, and tasks pre-tokenise the chunks independently. A chunk that
-begins within a pre-token gets its first boundaries wrong, but from the first boundary that it shares
-with the chunk before, both see the same text and agree. That is their *seam*. Each chunk encodes the
-pieces between its two seams, and the ids are joined in order, so a huge document is worked on by
-many tasks. A text of one chunk has no seams and is never shuffled.
+A text is cut into chunks that overlap, and tasks pre-tokenise the chunks independently. A chunk
+that begins within a pre-token gets its first boundaries wrong, but from the first boundary that it
+shares with the chunk before, both see the same text and agree. That is their *seam*. Each chunk
+encodes the pieces between its two seams, and the ids are joined in order, so a huge document is
+worked on by many tasks. A text of one chunk has no seams and is never shuffled.
 """
 
 from collections.abc import Callable

@@ -56,10 +56,11 @@ class Vocabulary:
         is_long = ragged.byte_sizes(distinct) > _SHORT_PIECE_BYTES
         groups = (whole >= 0, (whole < 0) & ~is_long, (whole < 0) & is_long)
         known, short, long = map(np.flatnonzero, groups)
+        by_heap = map(self._merge_by_heap, distinct.take(long).to_pylist())
         results = [
             ragged.to_lists(whole[known], np.ones(len(known), np.int64)),
             self._merge_in_step(distinct.take(short)),
-            pa.array(map(self._merge_by_heap, distinct.take(long).to_pylist()), pa.list_(pa.int32())),
+            pa.array(by_heap, pa.list_(pa.int32())),
         ]
         places = np.argsort(np.concatenate([known, short, long]))
         return pa.concat_arrays(results).take(places[encoded.indices.to_numpy()])
@@ -99,7 +100,8 @@ class Vocabulary:
             changed = np.append(at - 1, at)
             ranks[changed] = self._token_of(ids[changed], ids.take(changed + 1, mode="clip"))
         filled = np.flatnonzero(result >= 0)
-        return ragged.to_lists(result[filled], np.diff(filled.searchsorted(firsts), append=len(filled)))
+        n_tokens = np.diff(filled.searchsorted(firsts), append=len(filled))
+        return ragged.to_lists(result[filled], n_tokens)
 
     def _merge_by_heap(self, piece: bytes) -> list[int]:
         end_of = {start: start + 1 for start in range(len(piece))}

@@ -24,7 +24,7 @@ from pagesieve.llm.rows import bytes_of
 from pagesieve.llm.seekable import BundleReader, BundleWriter
 from pagesieve.operators.skew import lookup_join
 from pagesieve.session import tuned
-from pagesieve.sources.filesystem import Location, open_path, put_file
+from pagesieve.sources.filesystem import Location, open_path, put_file, require_empty
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset int, length int"
 
@@ -66,8 +66,7 @@ def write_archive(
     records with one identifier. Other columns are ignored, and no pages give an empty index.
     """
     spark = pages.sparkSession
-    if (location := Location(spark, folder)).count():
-        raise FileExistsError(f"{folder} is not empty")
+    require_empty(spark, folder)
     pages = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
         F.coalesce(url_column, F.lit("about:blank")).alias("url"),
@@ -77,7 +76,7 @@ def write_archive(
     records = _with_originals(pages, settings.min_revisit_bytes).select(
         "record_id", "page_id", _record(date).alias("record")
     )
-    Location(spark, bundles := f"{location.qualified}/bundles").make_folder()
+    bundles = Location(spark, f"{folder}/bundles").qualified
     with tuned(spark):
         _write_bundles(records, bundles, settings, date).write.parquet(f"{folder}/index")
 
@@ -87,7 +86,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str, entries: DataFrame | None = None) -> DataFrame:
-    """Read the records of some ``entries`` of the index, by default all, unpacking only their frames.
+    """Read some ``entries`` of the index, by default all, unpacking only their frames.
 
     Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_bytes``,
     ``payload_digest`` (SHA-1 in base 32) and ``payload``. A revisit has no payload of its own, and
@@ -171,7 +170,8 @@ def _write_bundles(records: DataFrame, folder: str, settings: Bundling, date: st
     """Pack each task's records into bundles, and return their entries for the index."""
 
     def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        scalars = (row for batch in batches for row in zip(*batch.columns))
+        rows = ([value.as_py() for value in row] for row in scalars)
         while entries := _write_bundle(rows, folder, settings, date):
             yield entries
 
@@ -224,7 +224,7 @@ def _read_records(entries: DataFrame, folder: str) -> DataFrame:
             for bundle, addresses in zip(batch["bundle"], batch["addresses"]):
                 with system.open_input_file(f"{path}/{bundle}") as file:
                     records = _fetch(BundleReader(file), addresses.as_py())
-                    parts = [record[: -len(_BLANK_LINE)].split(_BLANK_LINE, 2) for record in records]
+                    parts = [r.removesuffix(_BLANK_LINE).split(_BLANK_LINE, 2) for r in records]
                 columns = map(pa.array, zip(*parts), (pa.string(), pa.string(), pa.binary()))
                 yield pa.record_batch(list(columns), ["warc_head", "http_head", "payload"])
 

@@ -30,6 +30,12 @@ def prose(rng: random.Random, words: int) -> str:
     return " ".join(result)
 
 
+def junk(rng: random.Random, words: int) -> str:
+    """Deliberately corrupted text, made up for the test."""
+    plain = prose(rng, words).split()
+    return rng.choice(["### ".join(plain), " | ".join(plain).upper(), f"{plain[0]} " * words])
+
+
 def documents(spark, rows, schema: str = SCHEMA) -> DataFrame:
     return frame(spark, rows, schema).repartition(3)
 

@@ -1,46 +1,10 @@
 import random
 
-import numpy as np
 import pytest
 
-from pagesieve.llm import buffers, chunking
 from pagesieve.llm.chunking import Chunking, remove_repeated_chunks
 from tests.helpers import bag
-from tests.llm import corpus
-
-SETTINGS = Chunking()
-
-
-def plain_cuts(text: bytes) -> list[int]:
-    """The boundaries of a text's chunks, byte by byte."""
-    radius, padding = SETTINGS.radius, b"\x80" * 64
-    padded, costs, rolling = padding + text + padding, [1 << 32], 0
-    for before, byte in zip(padded, padded[1:]):
-        rolling = ((rolling << 1) + int(chunking._GEAR[before])) % (1 << 16)
-        costs.append(1 << 32 if byte >> 6 == 2 else rolling + (before > 32 and 1 << 16))
-    cuts = [0]
-    for at in range(1, len(text) + 1):
-        near = costs[64 + at - radius : 64 + at + radius + 1]
-        if near.pop(radius) < min(near) or at == len(text):
-            for forced in range(cuts[-1] + SETTINGS.max_bytes, at, SETTINGS.max_bytes):
-                cuts.append(max(n for n in range(forced - 3, forced + 1) if text[n] >> 6 != 2))
-            cuts.append(at)
-    return cuts
-
-
-def expected(rows):
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: -1 if row[0] is None else row[0]):
-        data = (text or "").encode()
-        gone, cuts = np.zeros(len(data), bool), plain_cuts(data)
-        for start, end in zip(cuts, cuts[1:]):
-            gone[start:end] = data[start:end] in seen
-            seen.add(data[start:end])
-        for start, end in zip(*buffers.runs(gone)):
-            gone[start:end] = end - start >= SETTINGS.min_span_bytes
-        kept = np.frombuffer(data, np.uint8)[~gone].tobytes().decode()
-        results[doc_id] = (doc_id, list(zip(*buffers.runs(gone))), kept)
-    return bag(results[doc_id] for doc_id, _ in rows)
+from tests.llm import brute_force, corpus
 
 
 def test_odd_rows_lose_what_a_sequential_version_removes(spark):
@@ -52,8 +16,9 @@ def test_odd_rows_lose_what_a_sequential_version_removes(spark):
     table = corpus.with_clashing_columns(corpus.documents(spark, rows))
     result = remove_repeated_chunks(table).collect()
     corpus.assert_clashing_columns_kept(result)
-    found = ((row.doc_id, list(map(tuple, row.removed)), row.kept_bytes.decode()) for row in result)
-    assert bag(found) == expected(rows)
+    found = ((row.doc_id, list(map(tuple, row.removed)), row.kept_bytes) for row in result)
+    assert bag(found) == bag(brute_force.without_repeated_chunks(rows))
+    assert all(row.kept_bytes.decode() is not None for row in result)
 
 
 def test_shifted_passages_are_found_and_first_occurrences_stay(spark, no_broadcast):

@@ -6,7 +6,7 @@ import pytest
 
 from pagesieve.llm.mixing import Mix, mix_sources, plan_mix
 from tests.helpers import bag
-from tests.llm import corpus
+from tests.llm import brute_force, corpus
 
 SCHEMA = "doc_id long, text string, source string"
 MIX = Mix((3, 1, 2), volume=1.5, max_epochs=2)
@@ -19,36 +19,15 @@ ROWS = [(n, "w " * RNG.randint(1, 60), RNG.choice(SOURCES)) for n in range(900)]
 ]
 
 
-def size(text) -> int:
-    return len((text or "").encode().split())
-
-
-def targets_by_resharing(rows, mix: Mix) -> dict:
-    sizes = Counter()
-    for _, text, source in rows:
-        sizes[source] += size(text)
-    names = sorted(sizes, key=lambda name: (name is None, name or ""))
-    weights = {name: mix.weights[place % len(mix.weights)] for place, name in enumerate(names)}
-    full = {}
-    while True:
-        words = mix.volume * sizes.total() - sum(full.values())
-        rest = [name for name in names if name not in full]
-        shares = {name: words * weights[name] / sum(map(weights.get, rest)) for name in rest}
-        over = [name for name in rest if shares[name] > mix.max_epochs * sizes[name]]
-        if not over:
-            return full | shares
-        full |= {name: mix.max_epochs * sizes[name] for name in over}
-
-
 @pytest.mark.parametrize("mix", [MIX, Mix((1, 5), 0.3, 1, seed=7), Mix((1,), 9, 3)])
 def test_sources_come_within_one_document_of_their_targets(spark, mix):
     by_source = defaultdict(list)
     for row in plan_mix(corpus.documents(spark, ROWS, SCHEMA), mix).collect():
         by_source[row.source].append(row)
-    targets = targets_by_resharing(ROWS, mix)
+    targets = brute_force.mix_targets(ROWS, mix)
     assert by_source.keys() == targets.keys()
     for source, rows in by_source.items():
-        sizes = [size(text) for _, text, name in ROWS if name == source]
+        sizes = [brute_force.size(text) for _, text, name in ROWS if name == source]
         due = targets[source] / max(sum(sizes), 1)
         assert sorted(row.size for row in rows) == sorted(sizes)
         assert {row.source_size for row in rows} == {sum(sizes)}

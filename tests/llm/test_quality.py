@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,14 +11,8 @@ from tests.llm import corpus
 LABELS = "doc_id long, quality int"
 
 
-def junk(rng: random.Random, words: int) -> str:
-    """Deliberately corrupted text, made up for the test."""
-    plain = corpus.prose(rng, words).split()
-    return rng.choice(["### ".join(plain), " | ".join(plain).upper(), f"{plain[0]} " * words])
-
-
 def page(rng: random.Random, good: bool) -> str:
-    line = corpus.prose if good else junk
+    line = corpus.prose if good else corpus.junk
     return "\n".join(line(rng, rng.randint(8, 60)) for _ in range(rng.randint(1, 6)))
 
 
@@ -37,7 +31,7 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     marginals, counts, log_partition = [], np.zeros((2, 2)), 0
     for own in np.split(scores, np.cumsum(lengths)[:-1]):
         paths = np.array(list(product((0, 1), repeat=len(own))))
-        weights = np.exp([path @ own + sum(map(moves.__getitem__, pairwise(path))) for path in paths])
+        weights = np.exp(paths @ own + moves[paths[:, :-1], paths[:, 1:]].sum(axis=1))
         marginals += list(weights @ paths / weights.sum())
         log_partition += np.log(weights.sum())
         for path, chance in zip(paths, weights / weights.sum()):
@@ -58,7 +52,7 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 def test_lines_are_labelled_singly_and_weighed_by_length(spark, model):
     rng = random.Random(11)
-    lines = [corpus.prose(rng, 90) for _ in range(4)] + [junk(rng, 20) for _ in range(4)]
+    lines = [corpus.prose(rng, 90) for _ in range(4)] + [corpus.junk(rng, 20) for _ in range(4)]
     [row] = quality.assess(corpus.documents(spark, [(0, "\n".join(lines))]), model).collect()
     assert [score > 0.5 for score in row.line_scores] == [True] * 4 + [False] * 4
     sizes = [len(line.encode()) for line in lines]

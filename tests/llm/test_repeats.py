@@ -7,24 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from pagesieve.llm import buffers, repeats
+from pagesieve.llm import repeats
 from pagesieve.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from tests.helpers import bag
-from tests.llm import corpus
-
-
-def expected(rows, window: int) -> Counter:
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(t[at : at + window] for t in texts for at in range(len(t) - window + 1))
-    results = []
-    for (doc_id, _), text in zip(rows, texts):
-        gone = np.zeros(len(text), bool)
-        for at in range(len(text) - window + 1):
-            if counts[text[at : at + window]] > 1:
-                gone[at : at + window] = True
-        kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-        results.append((doc_id, list(zip(*buffers.runs(gone))), kept))
-    return bag(results)
+from tests.llm import brute_force, corpus
 
 
 def found(rows) -> Counter:
@@ -56,11 +42,12 @@ def test_odd_rows_lose_what_brute_force_removes(spark):
         passage[120:], "a" * 200, "b" * 201, "é" * 40_000, own() + "xyz" * 68 + own(),
         f"{(twice := own())}|{twice}", corpus.prose(rng, 15_000) + passage + own(),
     ]
-    rows = [*enumerate(texts), (20, same := own()), (20, same), (20, own()), (None, own() + passage)]
+    rows = [*enumerate(texts), (20, same := own()), (20, same), (20, own())]
+    rows.append((None, own() + passage))
     table = corpus.with_clashing_columns(corpus.documents(spark, rows))
     result = repeats.remove_repeats(table).collect()
     corpus.assert_clashing_columns_kept(result)
-    assert found(result) == expected(rows, 200)
+    assert found(result) == bag(brute_force.without_repeats(rows, 200))
 
 
 @pytest.mark.parametrize("window", [12, 60])
@@ -75,7 +62,7 @@ def test_frequent_anchors_lose_no_repeat(spark, monkeypatch, window):
 
     rows = [(n, edge() + common * (1 + (n % 3 == 0)) + edge()) for n in range(300)]
     result = repeats.remove_repeats(corpus.documents(spark, rows), window).collect()
-    assert found(result) == expected(rows, window)
+    assert found(result) == bag(brute_force.without_repeats(rows, window))
 
 
 def test_an_empty_table_stays_empty(spark):

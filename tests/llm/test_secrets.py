@@ -11,41 +11,24 @@ from hypothesis import strategies as st
 
 from pagesieve.llm import automaton, secrets
 from tests.helpers import bag
-from tests.llm import corpus
-
-BASE = {
-    "assign": (
-        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)""",
-        8,
-    ),
-    "access": ("(AKIA[A-Z0-9]+)", 16),
-    "hex": ("([0-9a-f]+)", 32),
-}
+from tests.llm import brute_force, corpus
+
 FRAGMENTS = [
     "token", "SECRET", "Api_Key", "apikey", "passw", "ord", "d", "=", ":", " ", '"', "'", "AKIA",
     "ABCDEF12", "0123456789abcdef", "é", "😀", "\n", "x" * 250, "toKen",
 ]
+PATTERNS = ["a(b|c)*a?", "(ab){2,3}|c+", r"(?i:A)[^a]\w", "(a?b?)+c", ".b"]
 SCANNER = secrets.Scanner(secrets.BASE_RULES)
 
 
-def by_backtracking(text) -> list[tuple]:
-    found = [
-        (kind, match.start(), match.end())
-        for kind, (pattern, least) in BASE.items()
-        for match in re.finditer(pattern, text or "")
-        if len(match[1]) >= least
-    ]
-    return sorted(found, key=lambda span: span[1])
-
-
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1))
 def test_base_rules_match_as_a_backtracking_engine_does(texts):
     found = SCANNER.scan(pa.array(texts).cast(pa.binary())).to_pylist()
     spans = [[tuple(span.values()) for span in own] for own in found]
-    assert spans == [by_backtracking(text) for text in texts]
+    assert spans == [brute_force.base_secrets(text) for text in texts]
 
 
-@pytest.mark.parametrize("pattern", ["a(b|c)*a?", "(ab){2,3}|c+", r"(?i:A)[^a]\w", "(a?b?)+c", ".b"])
+@pytest.mark.parametrize("pattern", PATTERNS)
 def test_automata_accept_exactly_the_matches(pattern):
     matcher, finder = automaton.matcher(pattern), automaton.start_finder(["cc", pattern])
     for text in map("".join, product("abc\n", repeat=5)):
@@ -92,5 +75,5 @@ def test_odd_rows_are_scanned_whole(spark):
     result = secrets.find_secrets(table.withColumn("secrets", table.doc_id)).collect()
     corpus.assert_clashing_columns_kept(result)
     found = ((row.doc_id, list(map(tuple, row.secrets))) for row in result)
-    assert bag(found) == bag((doc_id, by_backtracking(text)) for doc_id, text in rows)
+    assert bag(found) == bag((doc_id, brute_force.base_secrets(text)) for doc_id, text in rows)
     assert secrets.find_secrets(corpus.documents(spark, [])).collect() == []

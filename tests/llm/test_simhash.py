@@ -2,38 +2,10 @@ import random
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from pagesieve.llm import simhash
 from tests.helpers import bag, frame
-from tests.llm import corpus
-
-
-def plain_fingerprint(text) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    bits = [bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)]
-    return signed(sum(1 << bit for bit in bits))
-
-
-def signed(value: int) -> int:
-    return value - (value >> 63 << 64)
-
-
-def distance(a: int, b: int) -> int:
-    return ((a ^ b) % (1 << 64)).bit_count()
-
-
-def expected(rows) -> list[tuple]:
-    values = [plain_fingerprint(text) for _, text in rows]
-    group = list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
-        if distance(values[a], values[b]) <= 2:
-            group = [group[a] if member == group[b] else member for member in group]
-    named = [(doc_id, member) for (doc_id, _), member in zip(rows, group) if doc_id is not None]
-    smallest = {member: doc_id for doc_id, member in sorted(named, reverse=True)}
-    return [(*row, value, smallest.get(member)) for row, value, member in zip(rows, values, group)]
+from tests.llm import brute_force, corpus
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +23,7 @@ def rows():
 
 
 def test_groups_equal_those_of_brute_force(spark, rows):
-    marks = expected(rows)
+    marks = brute_force.simhash_groups(rows)
     assert len({mark[3] for mark in marks}) < len({mark[2] for mark in marks})
     assert bag(simhash.mark_near_copies(corpus.documents(spark, rows))) == bag(marks)
 
@@ -61,7 +33,8 @@ def test_dropping_keeps_one_whole_row_per_group(spark, rows, no_broadcast):
     kept = simhash.drop_near_copies(table)
     assert kept.columns == table.columns
     corpus.assert_clashing_columns_kept(kept := kept.collect())
-    firsts = {(doc_id, text) for doc_id, text, _, smallest in expected(rows) if doc_id == smallest}
+    marks = brute_force.simhash_groups(rows)
+    firsts = {(doc_id, text) for doc_id, text, _, smallest in marks if doc_id == smallest}
     assert bag((row.doc_id, row.text) for row in kept) == bag(firsts)
 
 
@@ -71,9 +44,10 @@ def test_crowded_buckets_lose_no_pair(spark, monkeypatch, max_distance):
     rng = random.Random(3)
     centre, unsure = rng.getrandbits(64), [0, 63, *rng.sample(range(1, 63), 16)]
     flips = (sum(1 << bit for bit in rng.sample(unsure, rng.randint(0, 4))) for _ in range(900))
-    values = sorted({signed(centre ^ flip) for flip in flips})
+    values = sorted({brute_force.signed(centre ^ flip) for flip in flips})
     table = frame(spark, [[value] for value in values], "fingerprint long")
-    close = {pair for pair in combinations(values, 2) if distance(*pair) <= max_distance}
+    pairs = combinations(values, 2)
+    close = {pair for pair in pairs if brute_force.bit_distance(*pair) <= max_distance}
     assert set(bag(simhash.close_pairs(table, max_distance))) == close
 
 

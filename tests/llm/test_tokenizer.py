@@ -1,20 +1,16 @@
-import base64
-import os
 import random
 from dataclasses import replace
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from pagesieve.llm import plans, tokenizer
 from pagesieve.llm.vocabulary import Vocabulary
 from tests.helpers import bag, frame
-from tests.llm import corpus
+from tests.llm import brute_force, corpus
 
 FRAGMENTS = [
     "word", " the", "'ll", "'", "l", "s", " ", "  ", "\n", "\t ", "123", "!?", "é", "日本語", "😀",
@@ -27,22 +23,14 @@ def bpe():
     return plans.multilingual_tokenizer()
 
 
-def published_encoder() -> tiktoken.Encoding:
-    lines = Path(os.environ["TOKENIZER_DIR"], plans.RANK_FILE).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        "ranks", pat_str=tokenizer.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
-
-
 @pytest.fixture(scope="module")
 def published():
-    return published_encoder().encode_ordinary
+    return brute_force.published_encoder()
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=8)), st.integers(1, 40))
 def test_pieces_are_encoded_as_by_tiktoken(bpe, published, fragments, times):
-    text = "".join(fragment * (times if place % 3 else 1) for place, fragment in enumerate(fragments))
+    text = "".join(part * (times if place % 3 else 1) for place, part in enumerate(fragments))
     pieces = pa.array(regex.findall(bpe.pattern, text), pa.string())
     ids = bpe.vocabulary.encode(pieces)
     assert ids.flatten().to_pylist() == published(text)
