@@ -288,7 +288,7 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
 
     option = mode("backfill", _backfill, ingesting)
     option("--staging", required=True, help="folder with *.wet.gz files")
-    option("--max-files", type=int, default=BACKFILL_BATCH_FILES, help="archives per batch, roughly")
+    option("--max-files", type=int, default=BACKFILL_BATCH_FILES, help="mean archives per batch")
 
     option = mode("dedup", _dedup, reading, comparing)
     option("--output", default="output/deduplicated", help="the store to write")

@@ -113,13 +113,15 @@ class SavedCorpus:
         with scratch.scope(), tuned(self._spark):
             require_no_other_languages(self.clusters(), target)
             all_urls = member_list("url", survivor=F.min("url")).alias("all_urls")
-            listed = self.survivors().join(self.members().groupBy("cluster").agg(all_urls), "cluster")
+            lists = self.members().groupBy("cluster").agg(all_urls)
+            listed = self.survivors().join(lists, "cluster")
             write_store(listed.select(*_DOCUMENT, "all_urls"), target, compression="zstd")
         return read_store(self._spark, target, EXPORT_SCHEMA)
 
     def _redirected(self, rows: DataFrame, version: int) -> DataFrame:
         """Replace each ``cluster`` by the one that it belongs to in ``version``."""
-        redirects = scratch.measure(self._redirects.read(version, rows.select("cluster").distinct()))
+        wanted = rows.select("cluster").distinct()
+        redirects = scratch.measure(self._redirects.read(version, wanted))
         return (
             lookup_join(rows, redirects, "cluster", "left")
             .withColumn("cluster", F.coalesce("current", "cluster"))
@@ -212,7 +214,8 @@ class GrowingCorpus(SavedCorpus):
         if not joined.rows:
             return joined.frame
         earlier = self._redirects.read(before).toDF("earlier", "cluster")
-        return joined.frame.union(lookup_join(earlier, joined, "cluster").select("earlier", "current"))
+        renewed = lookup_join(earlier, joined, "cluster")
+        return joined.frame.union(renewed.select("earlier", "current"))
 
 
 def _new_members(new: DataFrame, labels: scratch.Measured, names: scratch.Measured) -> DataFrame:

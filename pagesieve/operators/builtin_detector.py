@@ -99,7 +99,8 @@ def _weighted(languages: dict[str, dict[str, str]]) -> list[dict]:
 
 def _clear_winner(ranking: Column) -> Column:
     best, second = (F.get(ranking, place)["score"] for place in range(2))
-    leads = (best >= MIN_SCORE) & (best - second >= F.greatest(F.lit(MIN_LEAD), MIN_LEAD_SHARE * best))
+    needed_lead = F.greatest(F.lit(MIN_LEAD), MIN_LEAD_SHARE * best)
+    leads = (best >= MIN_SCORE) & (best - second >= needed_lead)
     return F.when(second.isNull() | leads, F.get(ranking, 0)["language"])
 
 

@@ -160,6 +160,7 @@ def _with_crowd_steps(
 ) -> DataFrame:
     if index.crowded.join(frontier.lookup, "set_id", "semi").isEmpty():
         return near
-    sides = frontier.frame.selectExpr("set_id", "1 AS side").union(waiting.selectExpr("set_id", "0"))
+    sides = frontier.frame.selectExpr("set_id", "1 AS side")
+    sides = sides.union(waiting.selectExpr("set_id", "0"))
     matches = index.crowd_matches(sides.groupBy("set_id").agg(F.max("side").alias("side")))
     return near.union(matches.selectExpr("explode(array(set_a, set_b))"))

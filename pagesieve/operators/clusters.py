@@ -147,7 +147,8 @@ def member_list(key: str, survivor: Column) -> Column:
     If the list cannot fit a row, the job fails with a message that names the ``survivor``.
     """
     # Repeats of a key cross the shuffle as a count and are spelled out only here.
-    entries = F.sort_array(F.collect_list(F.struct(key, F.col("n_rows").cast("int").alias("times"))))
+    times = F.col("n_rows").cast("int").alias("times")
+    entries = F.sort_array(F.collect_list(F.struct(key, times)))
     keys = F.flatten(F.transform(entries, lambda entry: F.array_repeat(entry[key], entry["times"])))
     entry_bytes = F.octet_length(F.col(key).cast("string")) + _LIST_ENTRY_OVERHEAD
     fits = F.sum(entry_bytes * F.col("n_rows")) <= MAX_ROW_BYTES

@@ -35,7 +35,8 @@ def split_matches(index: SimilarityIndex) -> tuple[DataFrame, "Crowd | None"]:
     sizes = scratch.measure(index.crowded.groupBy("bucket").count())
     fullest_first = F.expr("sort_array(collect_set(struct(-count, bucket))).bucket AS buckets")
     posted = index.crowded.join(sizes.lookup, "bucket").groupBy("set_id").agg(fullest_first)
-    sets = scratch.measure(index.sets.select("set_id", "side", "tokens").frame.join(posted, "set_id"))
+    tokens = index.sets.frame.select("set_id", "side", "tokens")
+    sets = scratch.measure(tokens.join(posted, "set_id"))
     matches = scratch.checkpoint(matches)
     for end in "ab":
         buckets = sets.select(f"set_id AS set_{end}", f"buckets AS buckets_{end}")
@@ -143,7 +144,8 @@ class Crowd:
         return lefts.cogroup(rights).applyInArrow(reduce_tile, schema)
 
     def _postings(self, side: DataFrame) -> DataFrame:
-        posted = self.sets.join(side, "set_id").selectExpr("*", "posexplode(buckets) AS (at, bucket)")
+        sets = self.sets.join(side, "set_id")
+        posted = sets.selectExpr("*", "posexplode(buckets) AS (at, bucket)")
         ranked = {"fuller": F.expr("slice(buckets, 1, at)"), "home": F.expr("buckets[0]")}
         return scratch.save(posted.withColumns(ranked).drop("buckets", "at"), "postings")
 

@@ -63,7 +63,8 @@ def _crowd_recall(crowd: Crowd, signed: DataFrame, tables: int) -> DataFrame:
     def tally(own: pa.RecordBatch, others: pa.RecordBatch, distances: np.ndarray):
         # Every pair comes up in both orders, and counts in one.
         counted = np.isfinite(distances) & np.less.outer(own["side"], others["side"])
-        ours, theirs = (s["signature"].flatten().to_numpy().reshape(-1, tables) for s in (own, others))
+        flat = (side["signature"].flatten().to_numpy() for side in (own, others))
+        ours, theirs = (values.reshape(-1, tables) for values in flat)
         gaps, missed, rows = distances[counted], counted.copy(), []
         chance_to_miss = np.ones(len(gaps))
         for table in range(tables):

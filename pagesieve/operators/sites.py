@@ -23,6 +23,7 @@ def summary(documents: DataFrame) -> DataFrame:
         F.count("*").alias("n_docs"), F.sum(F.octet_length("raw_text")).alias("text_bytes")
     )
     urls = documents.select("url").distinct().select(of_host, F.lit(1).alias("n_urls"))
+    commonest = F.expr(f"min(struct(-n_docs, language)) {_LABELLED}")
     return (
         languages.unionByName(urls, allowMissingColumns=True)
         .groupBy("host")
@@ -31,7 +32,7 @@ def summary(documents: DataFrame) -> DataFrame:
             F.expr("sum(n_urls) AS n_urls"),
             F.expr("coalesce(sum(text_bytes), 0) AS text_bytes"),
             F.expr("count(language) AS n_languages"),
-            F.expr(f"min(struct(-n_docs, language)) {_LABELLED}")["language"].alias("main_language"),
+            commonest["language"].alias("main_language"),
             F.expr(f"coalesce(max(n_docs) {_LABELLED}, 0) AS n_main"),
         )
     )

@@ -45,7 +45,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scope() -> Iterator[None]:
-    """Remove, on leaving the block, the scratch folders and checkpoints that were made inside it."""
+    """Remove, on leaving the block, the scratch folders and checkpoints made inside it."""
     with ExitStack() as made:
         made.callback(_scope.reset, _scope.set(made))
         yield

@@ -74,8 +74,9 @@ def _stage(wanted: DataFrame, fetch: Fetch, folder: str) -> DataFrame:
     """Put the valid downloads into a folder, and return the chunks that gave none."""
     fetched = scratch.save(fetch(wanted).withColumn("valid", is_valid_gzip("content")), "downloads")
     put_files(fetched.where("valid"), folder)
+    checks = fetched.select(chunk_name("path").alias("chunk_name"), "valid")
     return (
-        wanted.join(fetched.select(chunk_name("path").alias("chunk_name"), "valid"), "chunk_name", "left")
+        wanted.join(checks, "chunk_name", "left")
         .where("valid IS NOT TRUE")
         .selectExpr("chunk_name", "if(valid IS NULL, 'missing', 'invalid') AS status")
     )

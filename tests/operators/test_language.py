@@ -71,7 +71,8 @@ def test_builtin_detector_knows_real_languages(spark):
 def test_builtin_detector_is_right_on_paragraphs_and_never_wrong(spark):
     rows = [(truth, text) for truth, texts in PARAGRAPHS.items() for text in texts]
     rows.append(("en", "She bought a new car for a friend at a fair price."))
-    labelled = BuiltinDetector().label(frame(spark, rows, "truth string, raw_text string").coalesce(1))
+    texts = frame(spark, rows, "truth string, raw_text string").coalesce(1)
+    labelled = BuiltinDetector().label(texts)
     assert not any(step in physical_plan(labelled) for step in ("Python", "Exchange"))
     misses = labelled.where("NOT truth <=> language").collect()
     assert len(misses) <= 0.05 * len(rows) and not any(row.language for row in misses), misses

@@ -254,8 +254,8 @@ PARAGRAPHS = {
         "गर्छौं। हेर्न जारी राखेमा तपाईं तिनको प्रयोगमा सहमत हुनुहुन्छ। तपाईं आफ्नो रोजाइ जुनसुकै "
         "बेला पनि सेटिङमा गएर परिवर्तन गर्न सक्नुहुन्छ।",
         "इन्जिनियरहरूले खम्बामा चिरा भेटेपछि नगर परिषद्ले हिजो नदीमाथिको पुरानो पुल बन्द गर्ने "
-        "निर्णय गरेको छ। मर्मतका लागि करिब छ महिना लाग्नेछ र त्यतिन्जेल सवारी चालकहरूलाई अर्को बाटो "
-        "रोज्न प्रहरीले अनुरोध गरेको छ।",
+        "निर्णय गरेको छ। मर्मतका लागि करिब छ महिना लाग्नेछ र त्यतिन्जेल सवारी चालकहरूलाई अर्को "
+        "बाटो रोज्न प्रहरीले अनुरोध गरेको छ।",
     ),
     "nl": (
         "Wij gebruiken cookies om uw ervaring op onze website te verbeteren en om het verkeer te "
@@ -380,8 +380,8 @@ PARAGRAPHS = {
         "відвідуваність. Продовжуючи перегляд, ви погоджуєтеся з їх використанням. Змінити свій "
         "вибір можна будь-коли в налаштуваннях.",
         "Міська рада вчора вирішила закрити старий міст через річку, оскільки інженери знайшли "
-        "тріщини в його опорах. Ремонт триватиме близько шести місяців, а водіїв просять на цей час "
-        "обирати інші маршрути руху.",
+        "тріщини в його опорах. Ремонт триватиме близько шести місяців, а водіїв просять на цей "
+        "час обирати інші маршрути руху.",
         "Цибулю дрібно наріжте і обсмажте на вершковому маслі до прозорості. Додайте рис, залийте "
         "гарячим бульйоном і варіть на слабкому вогні двадцять хвилин, постійно помішуючи. "
         "Наприкінці посипте тертим сиром.",
