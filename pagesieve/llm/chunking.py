@@ -86,7 +86,9 @@ def chunk(texts: DataFrame, settings: Chunking) -> DataFrame:
                 yield _chunk_block(batch[block], radius, max_bytes)
 
     fields = "start int, end int, high long, low long, seen boolean"
-    return texts.mapInArrow(chunks, keyed_schema(texts, fields))
+    # In a fixed order, a task that is run again forms the same blocks and marks the same chunks.
+    in_order = texts.withColumn("key_hash", F.xxhash64("key")).sortWithinPartitions("key")
+    return in_order.mapInArrow(chunks, keyed_schema(texts, fields))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -120,7 +122,8 @@ def _chunk_block(batch: pa.RecordBatch, radius: int, max_bytes: int) -> pa.Recor
         "high": digests[::2],
         "low": digests[1::2],
     }
-    places = _key_ranks(batch["key"])[rows] << 32 | columns["start"]
+    key_ranks = np.cumsum(np.diff(batch["key_hash"].to_numpy(), prepend=0) != 0)
+    places = key_ranks[rows] << 32 | columns["start"]
     return pa.record_batch({**columns, "seen": _seen(columns["high"], columns["low"], places)})
 
 
@@ -150,15 +153,6 @@ def _split_long(data: np.ndarray, cuts: np.ndarray, max_bytes: int) -> np.ndarra
     return np.sort(np.append(cuts, forced))
 
 
-def _key_ranks(keys: pa.StructArray) -> np.ndarray:
-    """Numbers that compare as the keys do in Spark."""
-    ranks = np.zeros(len(keys), np.int64)
-    for field in keys.flatten():
-        rank = pc.rank(field, null_placement="at_start", tiebreaker="dense").to_numpy()
-        ranks = np.unique_inverse(ranks * (len(keys) + 1) + rank.astype(np.int64)).inverse_indices
-    return ranks
-
-
 def _seen(high: np.ndarray, low: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether a chunk at a smaller place has the same digest."""
 

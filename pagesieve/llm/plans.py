@@ -46,12 +46,14 @@ def multilingual_tokenizer(folder: str | None = None) -> tokenizer.Tokenizer:
 
 def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
-    return _removal_report(repeats.remove_repeats(_documents(spark, tables), min_bytes=200))
+    shortened = repeats.remove_repeats(_documents(spark, tables), min_bytes=200)
+    return _removal_report(shortened, _sha256("kept_bytes").alias("kept_sha256"))
 
 
 def chunk_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without the content-defined chunks that occurred before."""
-    return _removal_report(chunking.remove_repeated_chunks(_documents(spark, tables)))
+    shortened = chunking.remove_repeated_chunks(_documents(spark, tables))
+    return _removal_report(shortened, F.col("kept_bytes").cast("string").alias("text"))
 
 
 def exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
@@ -154,12 +156,12 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
-def _removal_report(shortened: DataFrame) -> DataFrame:
+def _removal_report(shortened: DataFrame, kept: Column) -> DataFrame:
     n_bytes = F.octet_length(text_of("text")).cast("long")
     return shortened.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
-        _sha256("kept_bytes").alias("kept_sha256"),
+        kept,
     )

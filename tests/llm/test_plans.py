@@ -33,19 +33,19 @@ def digest(value: str | bytes) -> str:
     return sha256(value.encode() if isinstance(value, str) else value).hexdigest()
 
 
-def removal_report(removals):
+def removal_report(removals, shown):
     for doc_id, spans, kept in removals:
         removed = sum(end - start for start, end in spans)
-        yield doc_id, len(kept) + removed, removed, len(spans), digest(kept)
+        yield doc_id, len(kept) + removed, removed, len(spans), shown(kept)
 
 
 def test_suffix_array_dedup(spark, tables, documents):
-    expected = removal_report(brute_force.without_repeats(documents, 200))
+    expected = removal_report(brute_force.without_repeats(documents, 200), digest)
     assert bag(plans.suffix_array_dedup(spark, tables)) == bag(expected)
 
 
 def test_chunk_dedup(spark, tables, documents):
-    expected = removal_report(brute_force.without_repeated_chunks(documents))
+    expected = removal_report(brute_force.without_repeated_chunks(documents), bytes.decode)
     assert bag(plans.chunk_dedup(spark, tables)) == bag(expected)
 
 
