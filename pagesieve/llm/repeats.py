@@ -21,6 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ def _anchor_runs(passages: DataFrame, window: int, anchor_bytes: int, seed: int)
     """Cut each passage's window starts into ranges ``[start, end)`` that have one ``anchor``."""
 
     def anchor_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_at_most_twice, batches):
             data, sizes = buffers.flatten(batch["data"])
             if len(data) < window:
                 continue
@@ -128,7 +129,7 @@ def _excerpts(passages: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """The bytes of every route, with their ``origin`` in the document."""
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_at_most_twice, batches):
             data, sizes = buffers.flatten(batch["data"])
             rows = batch["routes"].value_parent_indices().to_numpy()
             start, end, shard, partial = batch["routes"].flatten().flatten()
@@ -163,7 +164,7 @@ def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut rows that are sorted by shard into batches of whole shards, each for one suffix array."""
     held = []
     for batch in batches:
-        batch = pa.concat_batches([*held, batch])
+        batch = _at_most_twice(pa.concat_batches([*held, batch]))
         shards = batch["shard"].to_numpy()
         firsts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1]))
         sizes = np.add.reduceat(ragged.byte_sizes(batch["data"]), firsts)
@@ -173,6 +174,15 @@ def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
+def _at_most_twice(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Thin out repeated rows, which no salt can spread. Two of them show all that many would."""
+    fields = [*batch["key"].flatten(), batch["origin"]]
+    codes = np.stack([pc.dictionary_encode(field, "encode").indices for field in fields])
+    order = np.lexsort(codes)
+    surplus = order[2:][(codes[:, order[2:]] == codes[:, order[:-2]]).all(axis=0)]
+    return batch.take(np.delete(np.arange(len(batch)), surplus)) if len(surplus) else batch
+
+
 def _search_shards(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     data, sizes = buffers.flatten(batch["data"])
     # 1 closes each excerpt and 0 the whole text, so no window matches across two excerpts.

@@ -43,7 +43,7 @@ def test_odd_rows_lose_what_brute_force_removes(spark):
         f"{(twice := own())}|{twice}", corpus.prose(rng, 15_000) + passage + own(),
     ]
     rows = [*enumerate(texts), (20, same := own()), (20, same), (20, own())]
-    rows.append((None, own() + passage))
+    rows += [(None, own() + passage), *[(None, own())] * 700]
     table = corpus.with_clashing_columns(corpus.documents(spark, rows))
     result = repeats.remove_repeats(table).collect()
     corpus.assert_clashing_columns_kept(result)
