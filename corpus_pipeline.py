@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.llm import exact, mixing, plans, quality, simhash, tokenizer
+from pagesieve.llm.rows import bytes_of
 from pagesieve.sources.tables import read_table
 
 
@@ -34,9 +35,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``token_ids`` and their number in place of its text."""
-    encoded = tokenizer.encode(docs, plans.multilingual_tokenizer())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its ``token_ids``, with ``n_tokens`` and whether it ``decodes_back``."""
+    bpe = plans.multilingual_tokenizer()
+    facts = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "decodes_back": tokenizer.decode("token_ids", bpe.vocabulary) == bytes_of("text"),
+    }
+    return tokenizer.encode(docs, bpe).withColumns(facts).drop("text")
 
 
 STAGES = [
