@@ -44,5 +44,5 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
 def test_a_whole_run(spark, data_dir, tmp_path, empty):
     odd_tables.write(tmp_path, {})
     result = corpus_pipeline.run(spark, str(tmp_path if empty else data_dir / "sf0.001"))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
-    assert result.isEmpty() == empty
+    assert result.columns[-4:] == ["n_chars", "token_ids", "n_tokens", "decodes_back"]
+    assert {row.decodes_back for row in result.collect()} == (set() if empty else {True})
