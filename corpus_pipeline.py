@@ -5,13 +5,16 @@ All but the last return their input's columns unchanged, extra ones included. A
 empty, ids may be null or repeated, and no documents in give none out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.llm import exact, mixing, plans, quality, simhash, tokenizer
 from pagesieve.llm.rows import bytes_of
-from pagesieve.sources.tables import read_table
+from pagesieve.session import get_session, tuned
+from pagesieve.sources.tables import read_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables in the shared folder."""
     docs = read_table(spark, sf_dir, "documents", spread=True)
     for name, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, sf_dir), name)
+        folder = scratch.new_folder(spark, name)
+        with scratch.scope(), tuned(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the tokenised mix")
+    options = parser.parse_args()
+    run(get_session(), options.tables).write.parquet(options.output)
