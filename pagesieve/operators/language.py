@@ -171,7 +171,7 @@ def _score_by_join(pages: DataFrame, text: Column, model: Column, profiles: Data
     texts = keyed.select("_text_id", "_model", "_text").distinct()
     best = scratch.measure(
         partial_counts(texts, "_text", ["_text_id", "_model"])
-        .join(entries.lookup, ["_model", "code"])
+        .transform(lookup_join, entries, ["_model", "code"])
         .groupBy("_text_id", "language")
         .agg(F.sum("n").alias("n_hits"))
         .groupBy("_text_id")

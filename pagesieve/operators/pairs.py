@@ -126,15 +126,13 @@ def cross_language_pairs(documents: DataFrame, matching: Matching = Matching())
     members = scratch.checkpoint(fingerprints.select("set_id", *_PAGE).distinct())
 
     # Languages are paired before urls are, so that copies within one language cost nothing.
-    labels = members.select("set_id", "language").distinct()
-    links = scratch.measure(
-        _both_ways(matches)
-        .union(_self_links(labels, "language"))
-        .join(labels.toDF("set_a", "language_a"), "set_a")
-        .join(labels.toDF("set_b", "language_b"), "set_b")
-        .where("language_a < language_b")
-        .select(*(digest(f"set_{s}", f"language_{s}").alias(f"set_{s}") for s in "ab"), "distance")
-    )
+    labels = scratch.measure(members.select("set_id", "language").distinct())
+    links = scratch.checkpoint(_both_ways(matches).union(_self_links(labels.frame, "language")))
+    for end in "ab":
+        languages = labels.select(f"set_id AS set_{end}", f"language AS language_{end}")
+        links = lookup_join(links, languages, f"set_{end}")
+    ends = (digest(f"set_{end}", f"language_{end}").alias(f"set_{end}") for end in "ab")
+    links = scratch.measure(links.where("language_a < language_b").select(*ends, "distance"))
     return (
         _spell_out(members.withColumn("set_id", digest("set_id", "language")), links, _PAGE)
         .groupBy("language_a", "url_a", "language_b", "url_b")

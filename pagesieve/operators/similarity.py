@@ -113,7 +113,7 @@ class SimilarityIndex:
             )
             if not undecided.rows:
                 break
-            groups = scratch.save(postings.join(undecided.lookup, "bucket"), "postings")
+            groups = scratch.save(lookup_join(postings, undecided, "bucket"), "postings")
             postings = groups.select("bucket", *POSTING)
             if undecided.metrics["fullest"] <= group_size:
                 return add_edges(labels, self._edges(self._crowd_candidates(postings)))
@@ -145,7 +145,7 @@ class SimilarityIndex:
             .agg(F.expr("max_by(side, count) AS largest"), F.expr("count(*) AS n_sides"))
             .where("n_sides > 1")
         )
-        placed = postings.join(largest.lookup, "bucket")
+        placed = lookup_join(postings, largest, "bucket")
         pairs = tiled_join(
             _as_side(placed.where("side != largest"), "a", "largest"),
             _as_side(placed, "b"),
