@@ -119,12 +119,11 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """The token count of each document, with digests of its ids and of what they decode to."""
-    bpe = multilingual_tokenizer()
-    return tokenizer.encode(_documents(spark, tables), bpe).select(
+    return tokenizer.round_trip(_documents(spark, tables), multilingual_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(tokenizer.decode("token_ids", bpe.vocabulary)).alias("decoded_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
     )
 
 

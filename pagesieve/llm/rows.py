@@ -1,4 +1,4 @@
-"""Carrying decisions that were made on narrow rows back to the documents they are about."""
+"""Taking texts and keys from documents, and carrying decisions about them back."""
 
 from collections.abc import Callable
 from itertools import count
@@ -9,6 +9,19 @@ from pyspark.sql import types as T
 
 from pagesieve import scratch
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def limit_batches(frame: DataFrame) -> DataFrame:
+    """Give the frame's session a small limit on the bytes of an Arrow batch, unless it has one.
+
+    A Python worker needs several times its batch, and keeps that memory while it is idle. The limit
+    has to outlast the call, since the frame is computed later.
+    """
+    if (settings := frame.sparkSession.conf).get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return frame
+
 
 def text_of(column: str) -> Column:
     """The text in a column, with null as the empty text."""

@@ -13,6 +13,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pagesieve import scratch
 from pagesieve.functions import ragged
 from pagesieve.functions.hashing import digest
-from pagesieve.llm.rows import spare_name, text_of
+from pagesieve.llm.rows import limit_batches, spare_name, text_of
 from pagesieve.llm.vocabulary import Vocabulary
 
 # The pre-tokens of the common byte-level vocabularies: contractions, words, numbers, signs, spaces.
@@ -28,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Boundaries this close to the end of a chunk may be there only because the chunk ends.
 _UNSURE_CHARS = 8
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -55,17 +56,17 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, *, text_column: str = "te
     is read, and repeated rows get the same result. A text in which a single pre-token spans a whole
     overlap has no seam there, and is encoded as one chunk.
     """
-    text = F.make_valid_utf8(text_of(text_column))
-    is_long = F.length(text) > tokenizer.chunk_chars + tokenizer.overlap_chars
-    key, stitched = spare_name(documents, "key"), spare_name(documents, "ids")
-    long = documents.where(is_long).withColumn(key, digest(text_column))
+    return _add_ids(documents, tokenizer, text_column, and_decode=False)
+
 
-    ids = _encode_in_chunks(long.select(F.col(key).alias("key"), text.alias("text")), tokenizer)
-    seamless = _encode_whole(F.when(F.col(stitched).isNull(), text).otherwise(""), tokenizer)
-    long = long.join(ids.toDF(key, stitched), key, "left")
-    long = long.withColumn("token_ids", F.coalesce(stitched, seamless)).drop(key, stitched)
-    short = documents.where(~is_long).withColumn("token_ids", _encode_whole(text, tokenizer))
-    return short.union(long)
+def round_trip(
+    documents: DataFrame, tokenizer: Tokenizer, *, text_column: str = "text"
+) -> DataFrame:
+    """Like :func:`encode`, and add the bytes that the ids are ``decoded`` to.
+
+    This takes one Python worker per task, where :func:`decode` after :func:`encode` takes two.
+    """
+    return _add_ids(documents, tokenizer, text_column, and_decode=True)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -79,6 +80,23 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decode_ids(ids)
 
 
+def _add_ids(
+    documents: DataFrame, tokenizer: Tokenizer, text_column: str, and_decode: bool
+) -> DataFrame:
+    text = F.make_valid_utf8(text_of(text_column))
+    is_long = F.length(text) > tokenizer.chunk_chars + tokenizer.overlap_chars
+    key, result = spare_name(documents, "key"), spare_name(documents, "ids")
+    long = limit_batches(documents).where(is_long).withColumn(key, digest(text_column))
+    stitched = _encode_in_chunks(long.select(key, text).toDF("key", "text"), tokenizer)
+
+    short = documents.where(~is_long).withColumn(result, F.lit(None))
+    rows = short.union(long.join(stitched.toDF(key, result), key, "left").drop(key))
+    single_chunk = F.when(F.col(result).isNull(), text).otherwise("")
+    rows = rows.withColumn(result, _complete(result, single_chunk, tokenizer, and_decode))
+    fields = rows.schema[result].dataType.names
+    return rows.withColumns({field: F.col(result)[field] for field in fields}).drop(result)
+
+
 def _encode_in_chunks(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``(key, ids)`` for the texts that have all their seams. Copies are encoded once."""
     # The task count is explicit: adaptive execution would merge tasks by their small input.
@@ -156,14 +174,19 @@ def _encode_between(text: str, cuts: str, tokenizer: Tokenizer) -> Column:
     return encode_chunk(text, cuts)
 
 
-def _encode_whole(text: Column, tokenizer: Tokenizer) -> Column:
+def _complete(stitched: str, text: Column, tokenizer: Tokenizer, and_decode: bool) -> Column:
+    """A struct with the stitched ids or, where there are none, those of the text as one chunk."""
     pattern, vocabulary = regex.compile(tokenizer.pattern), tokenizer.vocabulary
 
-    @F.arrow_udf("array<int>")
-    def encode_text(texts: pa.Array) -> pa.Array:
-        return _encode_rows(texts, lambda row: pattern.findall(texts[row].as_py()), vocabulary)
+    @F.arrow_udf("token_ids array<int>" + ", decoded binary" * and_decode)
+    def encode_text(known: pa.Array, texts: pa.Array) -> pa.Array:
+        ids = _encode_rows(texts, lambda row: pattern.findall(texts[row].as_py()), vocabulary)
+        fields = {"token_ids": pc.if_else(known.is_null(), ids, known.cast(ids.type))}
+        if and_decode:
+            fields["decoded"] = vocabulary.decode(fields["token_ids"])
+        return pa.record_batch(fields).to_struct_array()
 
-    return encode_text(text)
+    return encode_text(stitched, text)
 
 
 def _encode_rows(
