@@ -39,12 +39,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens`` and whether it ``decodes_back``."""
-    bpe = plans.multilingual_tokenizer()
+    encoded = tokenizer.round_trip(docs, plans.multilingual_tokenizer())
     facts = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "decodes_back": tokenizer.decode("token_ids", bpe.vocabulary) == bytes_of("text"),
+        "decodes_back": F.col("decoded") == bytes_of("text"),
     }
-    return tokenizer.encode(docs, bpe).withColumns(facts).drop("text")
+    return encoded.withColumns(facts).drop("text", "decoded")
 
 
 STAGES = [
