@@ -21,33 +21,26 @@ from pagesieve.operators.skew import top_rows
 
 _TILES_PER_TASK = 2
 _MAX_TASKS = 100_000
-# The radius doubles while the windows are nearly empty, and then grows by this factor.
-_FINE_GROWTH = 1.15
+_MIN_GROWTH = 1.1
+_CALIBRATION_VECTORS = 4096
 
 
 @dataclass(frozen=True)
 class CollisionCounting:
     """The index and its search.
 
-    A window reaches ``window`` radii to either side. The collision threshold lies ``safety``
-    standard deviations below the count expected of a vector at the radius, so 2 finds over 97% of
-    the true neighbours whatever the data. More ``projections`` leave fewer false candidates.
+    A window reaches ``window`` radii to either side. The collision threshold is such that a vector
+    right at the radius falls short of it with ``miss_chance``, whatever the data, and a nearer one
+    more seldom. More ``projections`` leave fewer false candidates.
     """
 
     projections: int = 128
-    window: float = 1.0
-    safety: float = 2.0
+    window: float = 1.2
+    miss_chance: float = 0.025
     shard_vectors: int = 8192
     block_queries: int = 2048
     seed: int = 0
 
-    @property
-    def threshold(self) -> int:
-        """The windows that a vector must lie in to be verified."""
-        chance = math.erf(self.window / math.sqrt(2))
-        expected = self.projections * chance
-        return max(int(expected - self.safety * math.sqrt(expected * (1 - chance))), 1)
-
 
 def nearest(
     vectors: DataFrame,
@@ -84,8 +77,6 @@ def nearest(
         tiles(vectors, _one_of(n_shards), _each_of(n_blocks))
         .cogroup(tiles(queries, _each_of(n_shards), _one_of(n_blocks)))
         .applyInArrow(search, "query_id long, neighbour_id long, distance double")
-        .groupBy("query_id", "neighbour_id")
-        .agg(F.min("distance").alias("distance"))
     )
     best = top_rows(found, ["query_id"], ["distance", "neighbour_id"], k)
     return best.select("query_id", "rank", "neighbour_id", "distance")
@@ -112,8 +103,10 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, settings: CollisionCo
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if shard.num_rows and block.num_rows:
         index = ShardIndex(shard["id"].to_numpy(), _matrix(shard), settings)
-        for query_id, query in zip(block["id"].to_numpy(), _matrix(block)):
-            ids, distances = index.search(query_id, query, k)
+        query_ids, queries = block["id"].to_numpy(), _matrix(block)
+        for query_id in np.unique(query_ids):
+            results = (index.search(query_id, query, k) for query in queries[query_ids == query_id])
+            ids, distances = _best(*map(np.concatenate, zip(*results)), k)
             found.append((np.full(len(ids), query_id), ids, distances))
     columns = [np.concatenate(column) for column in zip(*found)]
     return pa.table(columns, ["query_id", "neighbour_id", "distance"])
@@ -129,11 +122,11 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: CollisionCounting):
         self._ids, self._vectors, self._settings = ids, vectors, settings
-        self._directions = _directions(settings, vectors.shape[1])
+        self._directions, self._threshold = _directions(settings, vectors.shape[1])
         projected = self._directions @ vectors.T
         order = projected.argsort(axis=1)
         places = np.take_along_axis(projected, order, axis=1)
-        self._members = order.ravel()
+        self._members = memoryview(order.ravel().astype(np.int32))
         # Complex numbers sort by their real part first, so one search serves all the arrays.
         self._arrays = np.arange(settings.projections)
         self._places = (self._arrays[:, None] + 1j * places).ravel()
@@ -156,11 +149,11 @@ class ShardIndex:
             new_highs = self._places.searchsorted(self._arrays + 1j * (centres + reach), "right")
             firsts, lasts = np.append(new_lows, highs), np.append(lows, new_highs)
             fringes = map(slice, firsts.tolist(), lasts.tolist())
-            entered = np.concatenate(list(map(self._members.__getitem__, fringes)))
+            entered = np.frombuffer(b"".join(map(self._members.__getitem__, fringes)), np.int32)
             collisions += np.bincount(entered, minlength=len(collisions))
             lows, highs = new_lows, new_highs
 
-            fresh = np.flatnonzero(waiting & (collisions >= settings.threshold))
+            fresh = np.flatnonzero(waiting & (collisions >= self._threshold))
             waiting[fresh] = False
             self.n_verified += len(fresh)
             exact = np.sqrt(np.square(self._vectors[fresh] - query).sum(axis=1))
@@ -169,8 +162,10 @@ class ShardIndex:
             enough = distances[-1] if len(ids) == k else np.inf
             if enough <= radius:
                 break
-            nearly = np.count_nonzero(2 * collisions >= settings.threshold) >= k
-            radius = min(radius * (_FINE_GROWTH if nearly else 2), enough)
+            # Collisions grow at most in proportion to the radius, so this step cannot overshoot.
+            kth = min(k + 1, len(collisions))
+            shortfall = self._threshold / (np.partition(collisions, -kth)[-kth] + 1)
+            radius = min(radius * max(shortfall, _MIN_GROWTH), enough)
         return ids, distances
 
 
@@ -180,11 +175,19 @@ def _best(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, n
     return ids[order], distances[order]
 
 
-def _directions(settings: CollisionCounting, dimension: int) -> np.ndarray:
-    """Standard normal vectors, drawn in orthogonal sets, which steadies the collision counts."""
+def _directions(settings: CollisionCounting, dimension: int) -> tuple[np.ndarray, int]:
+    """Random directions, and the collision threshold that goes with them.
+
+    They are drawn in orthogonal sets, which steadies the counts. The threshold is read off the
+    counts of random vectors of length 1.
+    """
     random = np.random.default_rng(settings.seed)
     size = min(dimension, settings.projections)
     n_sets = math.ceil(settings.projections / size)
     bases = np.linalg.qr(random.standard_normal((n_sets, dimension, size))).Q
     units = bases.transpose(0, 2, 1).reshape(-1, dimension)[: settings.projections]
-    return units * np.sqrt(random.chisquare(dimension, (len(units), 1)))
+    directions = units * math.sqrt(dimension)
+
+    probes = random.standard_normal((dimension, _CALIBRATION_VECTORS))
+    inside = np.abs(directions @ probes) <= settings.window * np.linalg.norm(probes, axis=0)
+    return directions, int(np.quantile(inside.sum(axis=0), settings.miss_chance))
