@@ -26,6 +26,9 @@ from pagesieve.sources.tables import DOCUMENT_SCHEMA
 
 log = logging.getLogger(__name__)
 
+# Raise this with any change to the tables, so that a corpus of another layout is refused.
+_LAYOUT_VERSION = 2
+
 _PAGE = ["language", "url"]
 # In survivor order. Only between rows at the same position does the text decide.
 _POSITION = ["processed_at", "url", "file_path", "language"]
@@ -139,7 +142,8 @@ class GrowingCorpus(SavedCorpus):
     def __init__(self, spark: SparkSession, folder: str, matching: Matching = Matching()):
         super().__init__(spark, folder)
         # The stored signatures are of no use at another threshold.
-        settings = [type(matching).__name__, *astuple(matching), f"v{FINGERPRINT_VERSION}"]
+        versions = f"v{FINGERPRINT_VERSION}.{_LAYOUT_VERSION}"
+        settings = [type(matching).__name__, *astuple(matching), versions]
         pin(spark, folder, "matching", "-".join(map(str, settings)))
         self._matching = matching
 
