@@ -78,9 +78,9 @@ EXACT_DEDUP_SQL = """
 
 def simhash_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near copies and theirs."""
-    marked = simhash.mark_near_copies(_documents(spark, tables), NEAR_COPIES)
+    groups = simhash.group_near_copies(_documents(spark, tables), NEAR_COPIES)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    return marked.select("doc_id", digits, "component_id")
+    return groups.select("doc_id", digits, "component_id")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.llm.rows import annotate, bytes_of, row_key, set_copies
+from pagesieve.llm.rows import bytes_of, limit_batches, row_key, set_copies
 from pagesieve.operators.components import connected_components, with_component
 from pagesieve.operators.skew import lookup_join
 
@@ -44,26 +44,22 @@ class SimHash:
             raise ValueError("shingles need a word, and the distance must be from 0 to 7")
 
 
-def mark_near_copies(
+def group_near_copies(
     documents: DataFrame,
     settings: SimHash = SimHash(),
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Add ``fingerprint`` and ``component_id``, the smallest id that a chain of links reaches.
+    """For every row: its id, ``fingerprint`` and ``component_id``, the smallest id linked to it.
 
     Null, empty and blank texts have the fingerprint 0 and link like any other. Null ids are passed
-    over, so ``component_id`` is null only if the whole group has no id. Repeated rows get the same.
+    over, so ``component_id`` is null only if the whole group has no id. Repeated rows each get the
+    same result, and other columns are ignored.
     """
-    key = row_key(id_column, text_column)
-    members = _members(documents, key, text_column, settings)
-    facts = scratch.measure(members.select("key", "fingerprint", "first.key.id"))
-    return annotate(
-        documents,
-        key,
-        facts,
-        lambda fact: {"fingerprint": fact["fingerprint"], "component_id": fact["id"]},
+    members = _members(documents, row_key(id_column, text_column), text_column, settings)
+    return members.withColumn("row", F.expr("explode(sequence(1, rows))")).select(
+        F.col("key.id").alias(id_column), "fingerprint", F.col("first.key.id").alias("component_id")
     )
 
 
@@ -74,7 +70,7 @@ def drop_near_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep exactly one row of each group of :func:`mark_near_copies`, one with its smallest id."""
+    """Keep exactly one row of each group of :func:`group_near_copies`, with its smallest id."""
     key = row_key(id_column, text_column)
     members = _members(documents, key, text_column, settings)
     return set_copies(documents, key, members.withColumn("copies", F.expr("int(key = first.key)")))
@@ -129,18 +125,24 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _members(documents: DataFrame, key: Column, text_column: str, settings: SimHash) -> DataFrame:
     """Per key: its ``rows``, its ``fingerprint`` and, in ``first``, the first key of its group."""
     value = fingerprint(bytes_of(text_column), settings)
-    hashed = documents.select(key.alias("key"), value.alias("fingerprint"))
+    hashed = limit_batches(documents).select(key.alias("key"), value.alias("fingerprint"))
     members = scratch.save(
         hashed.groupBy("key", "fingerprint").agg(F.count("*").alias("rows")), "fingerprints"
     )
     order = F.struct(F.col("key.id").isNull().alias("nameless"), "key")
-    distinct = members.groupBy("fingerprint").agg(F.min(order).alias("first"))
-    distinct = scratch.save(distinct, "values")
+    summary = F.min(order).alias("first"), F.count("*").alias("n")
+    distinct = scratch.save(members.groupBy("fingerprint").agg(*summary), "values")
     labels = connected_components(close_pairs(distinct, settings.max_distance))
-    labelled = with_component(distinct, "fingerprint", labels, "component")
-    firsts = scratch.measure(labelled.groupBy("component").agg(F.min("first").alias("first")))
+    # Most documents are alone, and need no entry to find themselves.
+    shared = (
+        with_component(distinct, "fingerprint", labels, "component")
+        .groupBy("component")
+        .agg(F.min("first").alias("first"), F.sum("n").alias("n"))
+        .where("n > 1")
+    )
     members = with_component(members, "fingerprint", labels, "component")
-    return lookup_join(members, firsts, "component")
+    members = lookup_join(members, scratch.measure(shared), "component", "left")
+    return members.withColumn("first", F.coalesce("first", order))
 
 
 def _masks(max_distance: int) -> np.ndarray:

@@ -25,7 +25,8 @@ def rows():
 def test_groups_equal_those_of_brute_force(spark, rows):
     marks = brute_force.simhash_groups(rows)
     assert len({mark[3] for mark in marks}) < len({mark[2] for mark in marks})
-    assert bag(simhash.mark_near_copies(corpus.documents(spark, rows))) == bag(marks)
+    groups = simhash.group_near_copies(corpus.with_clashing_columns(corpus.documents(spark, rows)))
+    assert bag(groups) == bag((doc_id, *found) for doc_id, _, *found in marks)
 
 
 def test_dropping_keeps_one_whole_row_per_group(spark, rows, no_broadcast):
@@ -52,4 +53,4 @@ def test_crowded_buckets_lose_no_pair(spark, monkeypatch, max_distance):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert simhash.mark_near_copies(corpus.documents(spark, [])).count() == 0
+    assert simhash.group_near_copies(corpus.documents(spark, [])).count() == 0
