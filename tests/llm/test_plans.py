@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagesieve.llm import plans
+from tests import odd_tables
 from tests.helpers import bag
 from tests.llm import brute_force
 
@@ -119,3 +120,9 @@ def test_quality_scores(spark, tables, documents):
 def test_warc_round_trip(spark, tables):
     records = brute_force.warc_records(rows_of(tables, "pages", "page_id", "url", "html"))
     assert bag(plans.warc_round_trip(spark, tables)) == bag(record[:5] for record in records)
+
+
+def test_plans_that_prepare_something_first_take_empty_tables(spark, tmp_path):
+    odd_tables.write(tmp_path, {})
+    for plan in (plans.source_mix, plans.quality_scores, plans.nearest_neighbours):
+        assert plan(spark, str(tmp_path)).collect() == []
