@@ -24,13 +24,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows that may have hot keys with a table that has few rows per key.
 
-    A small table is broadcast. Of a large one only the entries of the hot keys are, and their
-    rows pass the shuffle by. Adaptive execution alone would not do: it looks for skew in compressed
-    bytes, and copies compress to almost nothing. ``rows`` should be cheap to compute again.
+    A small table is broadcast, and a large one goes through :func:`skewed_join`.
     """
     if table.is_small:
         return rows.join(table.lookup, on, how)
+    return skewed_join(rows, table.frame, on, how)
 
+
+def skewed_join(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which the entries of hot keys are broadcast, so that their rows stay put.
+
+    Adaptive execution alone would not do: it looks for skew in compressed bytes, and copies
+    compress to almost nothing. Both sides should be cheap to compute again.
+    """
     fraction = min(_HOT_KEY_SIGHTINGS / HOT_KEY_ROWS, 1.0)
     sightings = scratch.measure(
         rows.select(on).sample(fraction, seed=0).groupBy(on).count(), total=F.sum("count")
@@ -41,11 +49,11 @@ def lookup_join(
     frequent = F.col("count") >= max(fraction * HOT_KEY_ROWS, noticeable)
     hot_keys = scratch.measure(sightings.frame.where(frequent).select(on))
     if not hot_keys.rows:
-        return rows.join(table.frame, on, how)
+        return rows.join(table, on, how)
 
-    hot_entries = scratch.measure(table.frame.join(hot_keys.lookup, on, "semi"))
+    hot_entries = scratch.measure(table.join(hot_keys.lookup, on, "semi"))
     hot = rows.join(hot_keys.lookup, on, "semi").join(hot_entries.lookup, on, how)
-    return rows.join(hot_keys.lookup, on, "anti").join(table.frame, on, how).unionByName(hot)
+    return rows.join(hot_keys.lookup, on, "anti").join(table, on, how).unionByName(hot)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:

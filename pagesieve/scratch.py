@@ -29,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pagesieve-")
+        folder = f"file:{tempfile.gettempdir()}/pagesieve-{uuid.uuid4().hex}"
+        folder = OwnFolder(spark, folder).qualified
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
