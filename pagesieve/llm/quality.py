@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagesieve.functions import ragged
 from pagesieve.llm import crf
 from pagesieve.llm.line_features import N_FEATURES, describe_lines
-from pagesieve.llm.rows import bytes_of, spare_name, text_of
+from pagesieve.llm.rows import bytes_of, limit_batches, spare_name, text_of
 
 _BLOCK_BYTES = 1 << 19
 
@@ -60,7 +60,8 @@ def train(
         .limit(settings.max_documents)
     )
     sample = (
-        documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
+        limit_batches(documents)
+        .select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
         .join(F.broadcast(chosen), "id")
         .select("id", "label", _features(bytes_of("text"), settings.max_lines).alias("features"))
         # Ids may repeat, so the bound is applied once more.
@@ -91,7 +92,7 @@ def assess(documents: DataFrame, model: crf.ChainModel, *, text_column: str = "t
     rows get the same result.
     """
     name = spare_name(documents, "assessment")
-    assessed = documents.withColumn(name, _assessment(bytes_of(text_column), model))
+    assessed = limit_batches(documents).withColumn(name, _assessment(bytes_of(text_column), model))
     fields = {field: F.col(name)[field] for field in ("score", "line_scores")}
     return assessed.withColumns(fields).drop(name)
 
@@ -100,7 +101,8 @@ def keep_good(
     documents: DataFrame, model: crf.ChainModel, threshold: float, *, text_column: str = "text"
 ) -> DataFrame:
     """The documents, unchanged, to which :func:`assess` gives at least the threshold."""
-    return documents.where(_assessment(bytes_of(text_column), model)["score"] >= threshold)
+    score = _assessment(bytes_of(text_column), model)["score"]
+    return limit_batches(documents).where(score >= threshold)
 
 
 def _features(data: Column, max_lines: int) -> Column:
