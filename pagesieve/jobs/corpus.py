@@ -115,7 +115,7 @@ class SavedCorpus:
         require_apart(self._spark, self._folder, target)
         with scratch.scope(), tuned(self._spark):
             require_no_other_languages(self.clusters(), target)
-            all_urls = member_list("url", survivor=F.min("url")).alias("all_urls")
+            all_urls = member_list("url", name=F.min("url")).alias("all_urls")
             lists = self.members().groupBy("cluster").agg(all_urls)
             listed = self.survivors().join(lists, "cluster")
             write_store(listed.select(*_DOCUMENT, "all_urls"), target, compression="zstd")

@@ -102,7 +102,7 @@ class Clustering:
         No list is ever cut. If one cannot fit a row, the job fails and names its survivor;
         :meth:`membership` has no such limit.
         """
-        members = member_list(self.roles.key, survivor=F.min("first")[self.roles.key])
+        members = member_list(self.roles.key, name=F.min("first")[self.roles.key])
         return self._survivors(self.pages(), members.alias(name))
 
     def membership(self) -> DataFrame:
@@ -141,10 +141,10 @@ class Clustering:
         )
 
 
-def member_list(key: str, survivor: Column) -> Column:
+def member_list(key: str, name: Column) -> Column:
     """Aggregates a cluster's pages into the sorted list of each one's key, ``n_rows`` times.
 
-    If the list cannot fit a row, the job fails with a message that names the ``survivor``.
+    If the list cannot fit a row, the job fails with a message that gives the cluster's ``name``.
     """
     # Repeats of a key cross the shuffle as a count and are spelled out only here.
     times = F.col("n_rows").cast("int").alias("times")
@@ -153,7 +153,7 @@ def member_list(key: str, survivor: Column) -> Column:
     entry_bytes = F.octet_length(F.col(key).cast("string")) + _LIST_ENTRY_OVERHEAD
     fits = F.sum(entry_bytes * F.col("n_rows")) <= MAX_ROW_BYTES
     refusal = "the members of the cluster of %s do not fit one row; ask for a table of members"
-    return F.when(fits, keys).otherwise(F.raise_error(F.format_string(refusal, survivor)))
+    return F.when(fits, keys).otherwise(F.raise_error(F.format_string(refusal, name)))
 
 
 def stored_fingerprints(
