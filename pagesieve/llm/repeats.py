@@ -29,9 +29,9 @@ from pagesieve import scratch
 from pagesieve.functions import ragged
 from pagesieve.llm import buffers
 from pagesieve.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from pagesieve.llm.rows import bytes_of, keyed_schema, row_key
+from pagesieve.llm.rows import bytes_of, keyed_schema, limit_batches, row_key
 from pagesieve.llm.spans import cut_out, merge
-from pagesieve.operators.skew import lookup_join
+from pagesieve.operators.skew import skewed_join
 
 # The text that one anchor may bring to a shard, and the stretch whose anchors share a shard.
 ANCHOR_LOAD_BYTES = 128 << 10
@@ -59,7 +59,7 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     key = row_key(id_column, text_column)
-    passages = documents.select(
+    passages = limit_batches(documents).select(
         key.alias("key"), F.lit(0).alias("origin"), bytes_of(text_column).alias("data")
     )
     repeated = []
@@ -106,8 +106,10 @@ def _anchor_runs(passages: DataFrame, window: int, anchor_bytes: int, seed: int)
 def _routes(anchored: DataFrame, window: int, seed: int) -> DataFrame:
     """Per passage, the ``routes`` of its windows that may be repeated: their ranges and shards."""
     place = F.xxhash64(F.lit(seed), *_PASSAGE, F.expr(f"start DIV {_PLACE_BYTES}"))
-    load = F.sum(F.col("end") - F.col("start") + window)
-    parts = F.ceil(load / max(ANCHOR_LOAD_BYTES, 8 * window))
+    # Both are rounded up, so that the anchors of one frequent passage are dealt out alike.
+    load = F.sum(F.greatest(F.col("end") - F.col("start"), F.lit(window)) + window)
+    shares = F.ceil(load / max(ANCHOR_LOAD_BYTES, 16 * window))
+    parts = F.pow(F.lit(2), F.ceil(F.log2(shares))).cast("long")
     suspects = (
         anchored.groupBy("anchor")
         .agg(
@@ -118,7 +120,8 @@ def _routes(anchored: DataFrame, window: int, seed: int) -> DataFrame:
         .where("suspect")
         .drop("suspect")
     )
-    routed = lookup_join(anchored, scratch.measure(suspects), "anchor").withColumns(
+    # Suspects grow with the bytes of the corpus, so they are joined by a shuffle at any size.
+    routed = skewed_join(anchored, scratch.save(suspects, "suspects"), "anchor").withColumns(
         {"shard": F.xxhash64("home", F.pmod(place, "parts")), "partial": F.col("parts") > 1}
     )
     routes = F.collect_list(F.struct("start", "end", "shard", "partial")).alias("routes")
