@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pagesieve.functions import ragged
 from pagesieve.functions.hashing import scramble
 from pagesieve.llm import buffers
-from pagesieve.llm.rows import bytes_of, keyed_schema, row_key
+from pagesieve.llm.rows import bytes_of, keyed_schema, limit_batches, row_key
 from pagesieve.llm.spans import cut_out, merge
 
 # With one shift per byte, a 16-bit gear hash has forgotten a byte after 16 more.
@@ -88,7 +88,7 @@ def chunk(texts: DataFrame, settings: Chunking) -> DataFrame:
     fields = "start int, end int, high long, low long, seen boolean"
     # In a fixed order, a task that is run again forms the same blocks and marks the same chunks.
     in_order = texts.withColumn("key_hash", F.xxhash64("key")).sortWithinPartitions("key")
-    return in_order.mapInArrow(chunks, keyed_schema(texts, fields))
+    return limit_batches(in_order).mapInArrow(chunks, keyed_schema(texts, fields))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
