@@ -53,7 +53,7 @@ def skewed_join(
 
     hot_entries = scratch.measure(table.join(hot_keys.lookup, on, "semi"))
     hot = rows.join(hot_keys.lookup, on, "semi").join(hot_entries.lookup, on, how)
-    return rows.join(hot_keys.lookup, on, "anti").join(table, on, how).unionByName(hot)
+    return rows.join(hot_keys.lookup, on, "anti").join(table, on, how).union(hot)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:
