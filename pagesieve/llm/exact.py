@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
-from pagesieve.llm.rows import annotate, row_key, set_copies, text_of
+from pagesieve.llm.rows import annotate, measure_facts, row_key, set_copies, text_of
 from pagesieve.operators.skew import lookup_join
 
 PREFIX_CHARS = 128
@@ -46,8 +46,8 @@ def mark_copies(
         }
 
     key = row_key(id_column, text_column)
-    copies = _copies(documents, key, text_column).select("key", "keep_id", "group_size")
-    return annotate(documents, key, scratch.measure(copies), columns)
+    copies = _copies(documents, key, text_column).select("key", "keep_id", "group_size", "rows")
+    return annotate(documents, key, measure_facts(copies), columns)
 
 
 def drop_copies(

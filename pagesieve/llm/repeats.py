@@ -29,7 +29,7 @@ from pagesieve import scratch
 from pagesieve.functions import ragged
 from pagesieve.llm import buffers
 from pagesieve.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from pagesieve.llm.rows import bytes_of, keyed_schema, limit_batches, row_key
+from pagesieve.llm.rows import bytes_of, keyed_schema, limit_batches, row_key, task_count
 from pagesieve.llm.spans import cut_out, merge
 from pagesieve.operators.skew import skewed_join
 
@@ -157,9 +157,7 @@ def _search(shards: DataFrame, window: int) -> DataFrame:
         for whole_shards in _regroup(batches):
             yield from _search_shards(whole_shards, window)
 
-    # The task count is explicit: adaptive execution would merge tasks by their small input.
-    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = shards.repartition(tasks, "shard").sortWithinPartitions("shard")
+    in_order = shards.repartition(task_count(shards), "shard").sortWithinPartitions("shard")
     return in_order.mapInArrow(search, keyed_schema(shards, "start int, end int, data binary"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagesieve import scratch
+from pagesieve.operators import skew
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -23,6 +24,11 @@ def limit_batches(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def task_count(frame: DataFrame) -> int:
+    """The tasks to ask for before heavy work, which adaptive execution would merge by its input."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def text_of(column: str) -> Column:
     """The text in a column, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
@@ -49,6 +55,11 @@ def spare_name(frame: DataFrame, stem: str) -> str:
     return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
 
 
+def measure_facts(facts: DataFrame, **metrics: Column) -> scratch.Measured:
+    """Measure facts that count the ``rows`` of their key, so that a hot key is known."""
+    return scratch.measure(facts, most_rows=F.expr("coalesce(max(rows), 0)"), **metrics)
+
+
 def annotate(
     documents: DataFrame,
     key: Column,
@@ -58,12 +69,16 @@ def annotate(
     """Add ``columns(fact)`` to every document.
 
     ``facts`` has at most one row per ``key``. ``fact`` is that row as a struct, or null. The
-    documents are shuffled only if the facts were measured to be too large for a broadcast.
+    documents are shuffled only if the facts were measured to be too large for a broadcast. Even
+    then the rows of a hot key stay where they are, if :func:`measure_facts` has seen one.
     """
     keyed = documents.withColumn(key_name := spare_name(documents, "key"), key)
     fact = spare_name(documents, "fact")
-    packed = facts.lookup.select(F.col("key").alias(key_name), F.struct("*").alias(fact))
-    joined = keyed.join(packed, key_name, "left")
+    packed = facts.select(f"key AS {key_name}", f"struct(*) AS {fact}")
+    if facts.metrics.get("most_rows", 0) >= skew.HOT_KEY_ROWS:
+        joined = skew.lookup_join(keyed, packed, key_name, "left")
+    else:
+        joined = keyed.join(packed.lookup, key_name, "left")
     return joined.withColumns(columns(F.col(fact))).drop(key_name, fact)
 
 
@@ -73,7 +88,7 @@ def set_copies(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFram
     ``wanted`` tells for a ``key`` how many ``rows`` have it and how many ``copies`` are to come
     out. Keys that it does not mention stay unchanged.
     """
-    changes = scratch.measure(
+    changes = measure_facts(
         wanted.where("copies != rows").select("key", "rows", "copies"),
         shared=F.expr("count_if(rows > 1 AND copies > 0)"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pagesieve import scratch
 from pagesieve.functions import ragged
 from pagesieve.functions.hashing import digest
-from pagesieve.llm.rows import limit_batches, spare_name, text_of
+from pagesieve.llm.rows import limit_batches, spare_name, task_count, text_of
 from pagesieve.llm.vocabulary import Vocabulary
 
 # The pre-tokens of the common byte-level vocabularies: contractions, words, numbers, signs, spaces.
@@ -86,7 +86,8 @@ def _add_ids(
     text = F.make_valid_utf8(text_of(text_column))
     is_long = F.length(text) > tokenizer.chunk_chars + tokenizer.overlap_chars
     key, result = spare_name(documents, "key"), spare_name(documents, "ids")
-    long = limit_batches(documents).where(is_long).withColumn(key, digest(text_column))
+    long = limit_batches(documents).where(is_long)
+    long = long.withColumn(key, _salted_digest(long, text_column))
     stitched = _encode_in_chunks(long.select(key, text).toDF("key", "text"), tokenizer)
 
     short = documents.where(~is_long).withColumn(result, F.lit(None))
@@ -97,14 +98,18 @@ def _add_ids(
     return rows.withColumns({field: F.col(result)[field] for field in fields}).drop(result)
 
 
+def _salted_digest(documents: DataFrame, text_column: str) -> Column:
+    """Tells texts apart, and deals the copies of one out to the tasks by their other columns."""
+    salt = F.pmod(F.xxhash64(F.struct("*").cast("string")), F.lit(task_count(documents)))
+    return F.struct(digest(text_column).alias("digest"), salt.alias("salt"))
+
+
 def _encode_in_chunks(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``(key, ids)`` for the texts that have all their seams. Copies are encoded once."""
-    # The task count is explicit: adaptive execution would merge tasks by their small input.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """``(key, ids)`` for the texts that have all their seams. Each key is encoded once."""
     chunk = ["key", "number"]
     chunks = texts.select("key", F.posexplode(_chunks("text", tokenizer)).alias("number", "text"))
     # Equal chunks meet in one aggregate, and then the different ones are spread evenly.
-    chunks = chunks.distinct().repartition(tasks, *chunk)
+    chunks = chunks.distinct().repartition(task_count(texts), *chunk)
     split = scratch.save(chunks.withColumn("cuts", _boundaries("text", tokenizer)), "chunks")
 
     own = split.join(_seams(split, tokenizer), chunk).withColumn(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesieve import __version__, scratch
-from pagesieve.llm.rows import bytes_of
+from pagesieve.llm.rows import bytes_of, task_count
 from pagesieve.llm.seekable import BundleReader, BundleWriter
 from pagesieve.operators.skew import lookup_join
 from pagesieve.session import tuned
@@ -228,11 +228,9 @@ def _read_records(entries: DataFrame, folder: str) -> DataFrame:
                 columns = map(pa.array, zip(*parts), (pa.string(), pa.string(), pa.binary()))
                 yield pa.record_batch(list(columns), ["warc_head", "http_head", "payload"])
 
-    # The task count is explicit: adaptive execution would merge tasks by their small input.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         entries.withColumn("stretch", F.expr(f"frame DIV {_FRAMES_PER_READ}"))
-        .repartition(tasks, "bundle", "stretch")
+        .repartition(task_count(entries), "bundle", "stretch")
         .groupBy("bundle", "stretch")
         .agg(F.expr("sort_array(collect_list(struct(frame, offset, length))) AS addresses"))
         .mapInArrow(read_records, "warc_head string, http_head string, payload binary")

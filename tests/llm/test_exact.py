@@ -45,6 +45,19 @@ def test_a_hot_text_and_a_full_bitmap_change_nothing(spark, no_broadcast, monkey
     assert bag(exact.mark_copies(corpus.documents(spark, rows))) == expected(rows)
 
 
+def test_a_much_repeated_row_is_not_gathered_in_one_task(
+    spark, no_broadcast, unmerged_tasks, monkeypatch
+):
+    # Enough for the hot key's entry, but not for all entries.
+    monkeypatch.setattr(exact.scratch, "MAX_BROADCAST_BYTES", 1000)
+    rows = [(None, "hot")] * 300 + [(n, f"text {n % 400}") for n in range(600)]
+    table = corpus.documents(spark, rows).selectExpr("*", "map(1, 2) AS extra", "0 AS extra")
+    marked = exact.mark_copies(table).drop("extra")
+    result = marked.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert bag(row[:-1] for row in result) == expected(rows)
+    assert max(Counter(row.task for row in result if row.text == "hot").values()) < 150
+
+
 def test_only_surviving_groups_are_hashed_in_full(spark, monkeypatch):
     saved, save = {}, exact.scratch.save
     monkeypatch.setattr(exact.scratch, "save", lambda *a: saved.setdefault(a[1], save(*a)))

@@ -52,6 +52,18 @@ def test_stitched_chunks_give_the_ids_of_whole_texts(spark, bpe, published, size
     )
 
 
+def test_copies_of_a_long_text_are_spread_over_tasks(
+    spark, bpe, published, no_broadcast, unmerged_tasks
+):
+    text = corpus.prose(random.Random(9), 100)
+    table = corpus.documents(spark, [(n, text) for n in range(200)])
+    table = table.selectExpr("*", "map(1, 2) AS extra", "0 AS extra")
+    encoded = tokenizer.encode(table, replace(bpe, chunk_chars=100, overlap_chars=50))
+    result = encoded.selectExpr("token_ids", "spark_partition_id() AS task").collect()
+    assert [row.token_ids for row in result] == [published(text)] * 200
+    assert max(bag([row.task] for row in result).values()) < 150
+
+
 def test_prose_finds_all_its_seams(spark, bpe, published):
     rows = [(1, text := corpus.prose(random.Random(8), 900)), (2, "x" * 900)]
     small = replace(bpe, chunk_chars=100, overlap_chars=50)
