@@ -9,24 +9,19 @@ worked on by many tasks. A text of one chunk has no seams and is never shuffled.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions import ragged
 from pagesieve.functions.hashing import digest
+from pagesieve.llm.pretokens import SPLIT_PATTERN, between, boundaries, splitter
 from pagesieve.llm.rows import limit_batches, spare_name, task_count, text_of
 from pagesieve.llm.vocabulary import Vocabulary
 
-# The pre-tokens of the common byte-level vocabularies: contractions, words, numbers, signs, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Boundaries this close to the end of a chunk may be there only because the chunk ends.
 _UNSURE_CHARS = 8
 _BLOCK_BYTES = 1 << 20
@@ -84,7 +79,9 @@ def _add_ids(
     documents: DataFrame, tokenizer: Tokenizer, text_column: str, and_decode: bool
 ) -> DataFrame:
     text = F.make_valid_utf8(text_of(text_column))
-    is_long = F.length(text) > tokenizer.chunk_chars + tokenizer.overlap_chars
+    most = tokenizer.chunk_chars + tokenizer.overlap_chars
+    # The bytes are known, so only texts with many of them have their characters counted.
+    is_long = (F.octet_length(text_of(text_column)) > most) & (F.length(text) > most)
     key, result = spare_name(documents, "key"), spare_name(documents, "ids")
     long = limit_batches(documents).where(is_long)
     long = long.withColumn(key, _salted_digest(long, text_column))
@@ -155,12 +152,12 @@ def _chunks(text: str, tokenizer: Tokenizer) -> Column:
 
 
 def _boundaries(text: str, tokenizer: Tokenizer) -> Column:
-    pattern = regex.compile(tokenizer.pattern)
+    split = splitter(tokenizer.pattern)
 
     @F.arrow_udf("array<int>")
     def pre_tokenise(chunks: pa.Array) -> pa.Array:
-        sizes = ([0, *map(len, pattern.findall(chunk.as_py()))] for chunk in chunks)
-        return pa.array([np.cumsum(own, dtype=np.int32) for own in sizes], pa.list_(pa.int32()))
+        blocks = ragged.blocks(ragged.byte_sizes(chunks), _BLOCK_BYTES)
+        return pa.concat_arrays([boundaries(split(chunks[block])) for block in blocks])
 
     return pre_tokenise(text)
 
@@ -169,10 +166,9 @@ def _encode_between(text: str, cuts: str, tokenizer: Tokenizer) -> Column:
     vocabulary = tokenizer.vocabulary
 
     @F.arrow_udf("array<int>")
-    def encode_chunk(chunks: pa.Array, boundaries: pa.Array) -> pa.Array:
-        def pieces(row: int) -> list[str]:
-            chunk, own = chunks[row].as_py(), boundaries[row].values.to_numpy().tolist()
-            return [chunk[start:end] for start, end in pairwise(own)]
+    def encode_chunk(chunks: pa.Array, offsets: pa.Array) -> pa.Array:
+        def pieces(block: slice) -> pa.ListArray:
+            return between(chunks[block], offsets[block])
 
         return _encode_rows(chunks, pieces, vocabulary)
 
@@ -181,11 +177,11 @@ def _encode_between(text: str, cuts: str, tokenizer: Tokenizer) -> Column:
 
 def _complete(stitched: str, text: Column, tokenizer: Tokenizer, and_decode: bool) -> Column:
     """A struct with the stitched ids or, where there are none, those of the text as one chunk."""
-    pattern, vocabulary = regex.compile(tokenizer.pattern), tokenizer.vocabulary
+    split, vocabulary = splitter(tokenizer.pattern), tokenizer.vocabulary
 
     @F.arrow_udf("token_ids array<int>" + ", decoded binary" * and_decode)
     def encode_text(known: pa.Array, texts: pa.Array) -> pa.Array:
-        ids = _encode_rows(texts, lambda row: pattern.findall(texts[row].as_py()), vocabulary)
+        ids = _encode_rows(texts, lambda block: split(texts[block]), vocabulary)
         fields = {"token_ids": pc.if_else(known.is_null(), ids, known.cast(ids.type))}
         if and_decode:
             fields["decoded"] = vocabulary.decode(fields["token_ids"])
@@ -195,12 +191,10 @@ def _complete(stitched: str, text: Column, tokenizer: Tokenizer, and_decode: boo
 
 
 def _encode_rows(
-    texts: pa.Array, pieces_of: Callable[[int], list[str]], vocabulary: Vocabulary
+    texts: pa.Array, pieces_of: Callable[[slice], pa.ListArray], vocabulary: Vocabulary
 ) -> pa.Array:
     results = []
-    for block in ragged.blocks(ragged.byte_sizes(texts), _BLOCK_BYTES):
-        rows = [pieces_of(row) for row in range(block.start, block.stop)]
-        ids = vocabulary.encode(pa.array(list(chain.from_iterable(rows)), pa.string()))
-        offsets = ids.offsets.take(np.cumsum([0, *map(len, rows)]))
-        results.append(pa.ListArray.from_arrays(offsets, ids.values))
+    for pieces in map(pieces_of, ragged.blocks(ragged.byte_sizes(texts), _BLOCK_BYTES)):
+        ids = vocabulary.encode(pieces.values)
+        results.append(pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values))
     return pa.concat_arrays(results)

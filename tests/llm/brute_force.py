@@ -12,7 +12,7 @@ import numpy as np
 import tiktoken
 import xxhash
 
-from pagesieve.llm import buffers, chunking, plans, tokenizer
+from pagesieve.llm import buffers, chunking, plans, pretokens
 
 BASE_SECRETS = {
     "assign": (
@@ -132,7 +132,7 @@ def published_encoder():
     lines = Path(os.environ["TOKENIZER_DIR"], plans.RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
-        "ranks", pat_str=tokenizer.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=pretokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
 
 
