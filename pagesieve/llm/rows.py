@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pagesieve import scratch
 from pagesieve.operators import skew
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
 
 def limit_batches(frame: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from tests.llm import corpus
 def test_the_batch_limit_yields_to_the_user(spark):
     session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
     rows.limit_batches(session.range(1))
-    assert session.conf.get(setting, None) == str(4 << 20)
+    assert session.conf.get(setting, None) == str(1 << 20)
     session.conf.set(setting, 1000)
     rows.limit_batches(session.range(1))
     assert session.conf.get(setting, None) == "1000"
