@@ -6,6 +6,7 @@ Many chains are handled at once, as one matrix of items by features and the leng
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from pagesieve.functions import ragged
 # Standardised features are clipped, so that no freak value outweighs all other evidence.
 _MAX_DEVIATIONS = 8
 _MAX_SCORE = 60
+# Messages are passed along this many items at a time, however long a chain is.
+STRETCH_ITEMS = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -29,11 +32,19 @@ class ChainModel:
     bias: float
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The probability of label 1 at each item, given its whole chain."""
-        inputs = _with_neighbours(features, lengths, self.mean, self.deviation)
-        scores = np.einsum("ij,j->i", inputs, self.weights.ravel()) + self.bias
-        return forward_backward(scores, self.transitions, lengths).items[1]
+    def votes(self, features: np.ndarray) -> np.ndarray:
+        """What each item adds to the scores of the next item, of itself and of the one before."""
+        return np.einsum("ij,kj->ik", _standard(features, self.mean, self.deviation), self.weights)
+
+    def marginals(self, votes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The probability of label 1 at each item, given the :meth:`votes` of its whole chain."""
+        first = _is_first(lengths)
+        scores = _before(votes[:, 0], first) + votes[:, 1] + _after(votes[:, 2], first) + self.bias
+        scores, move = scores.clip(-_MAX_SCORE, _MAX_SCORE), np.exp(self.transitions)
+        odds = _odds(scores, move, lengths)
+        odds *= _odds(scores[::-1], move.T, lengths[::-1])[::-1]
+        # Both directions have counted the item's own score.
+        return odds / (odds + np.exp(scores))
 
 
 class Posterior(NamedTuple):
@@ -49,10 +60,9 @@ def fit(
 ) -> ChainModel:
     """Maximise the likelihood of the labels, less ``penalty`` per item on squared parameters."""
     mean, deviation = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
-    inputs = _with_neighbours(features, lengths, mean, deviation)
-    inputs = np.column_stack([inputs, np.ones(len(inputs))])
-    follows = ~_is_first(lengths)
-    seen = np.bincount((2 * np.roll(labels, 1) + labels)[follows], minlength=4)
+    own, first = _standard(features, mean, deviation).T, _is_first(lengths)
+    inputs = np.vstack([_before(own, first), own, _after(own, first), np.ones(len(first))]).T
+    seen = np.bincount((2 * np.roll(labels, 1) + labels)[~first], minlength=4)
     observed = np.append(labels @ inputs, seen)
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -69,10 +79,11 @@ def fit(
 
 def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> Posterior:
     """Sum over all labellings of non-empty chains. ``scores`` are those of label 1 over label 0."""
-    emit = np.exp(np.stack([np.zeros(len(scores)), scores.clip(-_MAX_SCORE, _MAX_SCORE)]))
-    move = np.exp(transitions)
-    forward = _messages(emit, move, lengths)
-    backward = _messages(emit[:, ::-1], move.T, lengths[::-1])[:, ::-1]
+    scores, move = scores.clip(-_MAX_SCORE, _MAX_SCORE), np.exp(transitions)
+    emit = _both_labels(np.exp(scores))
+    forward = _both_labels(_odds(scores, move, lengths))
+    forward /= forward.sum(axis=0)
+    backward = _both_labels(_odds(scores[::-1], move.T, lengths[::-1])[::-1])
 
     first = _is_first(lengths)
     arrivals = np.roll(forward, 1, axis=1)[:, None] * np.where(first, 1, move[:, :, None])
@@ -82,36 +93,52 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
     return Posterior(pairs.sum(axis=0), pairs @ ~first, log_partition)
 
 
-def _messages(emit: np.ndarray, move: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The label probabilities of each item, given its chain up to there.
-
-    They are running products of 2x2 matrices, taken by doubling so that even a million items need
-    only twenty steps. A chain's first matrix has equal rows, which erases all that came before.
-    """
-    products = np.where(_is_first(lengths), 1, move[:, :, None]) * emit
-    products /= products.sum(axis=(0, 1))
-    depths, reach = ragged.ranges(0, lengths), 1
+def _odds(scores: np.ndarray, move: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The odds of label 1 at each item, given its chain up to there."""
+    odds, depths = np.ones(len(scores)), ragged.ranges(0, lengths)
+    # A chain is cut only at fixed depths, so that its rounding does not depend on other chains.
+    cuts = np.flatnonzero(depths % STRETCH_ITEMS == 0)
+    cuts = cuts[(depths[cuts] > 0) | (np.diff(cuts // STRETCH_ITEMS, prepend=-1) > 0)]
+    for start, end in pairwise([*cuts.tolist(), len(scores)]):
+        steps = np.where(depths[start:end] == 0, 1.0, move[:, :, None])
+        if depths[start]:
+            steps[:, :, 0] = move[0] + odds[start - 1] * move[1]
+        steps *= _both_labels(np.exp(scores[start:end]))
+        weights = _running_products(steps, np.minimum(depths[start:end], np.arange(end - start)))
+        odds[start:end] = weights[0, 1] / weights[0, 0]
+    return odds
+
+
+def _running_products(steps: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """Multiply each 2x2 matrix with the ``depths`` before it, by doubling and up to a factor."""
+    products, reach = steps / steps.sum(axis=(0, 1)), 1
     while len(later := np.flatnonzero(depths >= reach)):
         left, right = products.take(later - reach, axis=2), products.take(later, axis=2)
         joined = left[:, :1] * right[:1] + left[:, 1:] * right[1:]
         products[:, :, later] = joined / joined.sum(axis=(0, 1))
         reach *= 2
-    return products.sum(axis=0)
+    return products
+
+
+def _both_labels(odds: np.ndarray) -> np.ndarray:
+    return np.stack([np.ones(len(odds)), odds])
 
 
 def _is_first(lengths: np.ndarray) -> np.ndarray:
     return ragged.ranges(0, lengths) == 0
 
 
-def _with_neighbours(
-    features: np.ndarray, lengths: np.ndarray, mean: np.ndarray, deviation: np.ndarray
-) -> np.ndarray:
-    own = ((features - mean) / deviation).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
-    first = _is_first(lengths)[:, None]
-    # At the end of a chain, an item stands in for its missing neighbour.
-    before = np.where(first, own, np.roll(own, 1, axis=0))
-    after = np.where(np.roll(first, -1), own, np.roll(own, -1, axis=0))
-    return np.hstack([before, own, after])
+def _standard(features: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+    return ((features - mean) / deviation).clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+
+
+def _before(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The previous item's values. At either end of a chain, an item is its own neighbour."""
+    return np.where(first, values, np.roll(values, 1, axis=-1))
+
+
+def _after(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.where(np.roll(first, -1), values, np.roll(values, -1, axis=-1))
 
 
 def _minimise(

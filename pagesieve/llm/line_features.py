@@ -1,5 +1,6 @@
 """What the quality model sees of each line. No feature depends on a language's vocabulary."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,28 +27,44 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _SHORT_WORD_BYTES = 3
+_BLOCK_BYTES = 1 << 19
+# The features of a line take as much memory as the work on this many bytes.
+_LINE_COST_BYTES = 32
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 N_FEATURES = len(_KINDS) + 11
 
 
 class Lines(NamedTuple):
-    """The lines of some texts: their features, their sizes in bytes, and how many each text has."""
+    """The lines of some texts: their bytes with line feeds, their sizes without, their counts."""
 
-    features: np.ndarray
+    data: np.ndarray
     sizes: np.ndarray
     per_text: np.ndarray
 
 
-def describe_lines(texts: pa.Array) -> Lines:
-    """Split UTF-8 texts at line feeds and describe each line. The empty text has one empty line."""
+def split_lines(texts: pa.Array) -> Lines:
+    """Split UTF-8 texts at line feeds. The empty text has one empty line."""
     data, text_sizes = buffers.flatten(texts)
     data = np.insert(data, np.cumsum(text_sizes), ord("\n"))
-    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     line_ends = np.flatnonzero(data == ord("\n"))
-    sizes = np.diff(line_ends, prepend=-1) - 1
     per_text = np.diff(line_ends.searchsorted(np.cumsum(text_sizes + 1)), prepend=0)
+    return Lines(data, np.diff(line_ends, prepend=-1) - 1, per_text)
+
+
+def describe(lines: Lines) -> Iterator[np.ndarray]:
+    """A row of features per line, in blocks, since one text may have millions of lines."""
+    start = 0
+    for block in ragged.blocks(lines.sizes + _LINE_COST_BYTES, _BLOCK_BYTES):
+        sizes = lines.sizes[block]
+        end = start + sizes.sum() + len(sizes)
+        yield _features(lines.data[start:end], sizes)
+        start = end
 
+
+def _features(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    line_ends = np.cumsum(sizes + 1) - 1
     starts, ends = buffers.runs(kinds != _SPACE)
     n_words = np.diff(starts.searchsorted(line_ends), prepend=0)
     lines, lengths = ragged.owners(n_words), ends - starts
@@ -71,7 +88,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         share_of_words(_lines_of_repeats(lines, words)),
         share_of_words(_lines_of_repeats(lines, words + 3 * previous)),
     ]
-    return Lines(np.column_stack(features).astype(np.float32), sizes, per_text)
+    return np.column_stack(features).astype(np.float32)
 
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagesieve.functions import ragged
 from pagesieve.llm import crf
-from pagesieve.llm.line_features import N_FEATURES, describe_lines
+from pagesieve.llm.line_features import N_FEATURES, describe, split_lines
 from pagesieve.llm.rows import bytes_of, limit_batches, spare_name, text_of
 
 _BLOCK_BYTES = 1 << 19
@@ -59,11 +59,13 @@ def train(
         .orderBy(lot, "id")
         .limit(settings.max_documents)
     )
+    is_short = F.regexp_count("text", F.lit("\n")) < settings.max_lines
+    data = F.when(is_short, bytes_of("text")).otherwise(b"")
     sample = (
         limit_batches(documents)
         .select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
         .join(F.broadcast(chosen), "id")
-        .select("id", "label", _features(bytes_of("text"), settings.max_lines).alias("features"))
+        .select("id", "label", _features(data).alias("features"))
         # Ids may repeat, so the bound is applied once more.
         .orderBy(lot, "id", "features")
         .limit(settings.max_documents)
@@ -105,18 +107,15 @@ def keep_good(
     return limit_batches(documents).where(score >= threshold)
 
 
-def _features(data: Column, max_lines: int) -> Column:
-    """The features of a text's lines in one list; null if it has no bytes or too many lines."""
+def _features(data: Column) -> Column:
+    """The features of a text's lines in one list; null if it has no bytes."""
 
     @F.arrow_udf("array<float>")
     def line_features(texts: pa.Array) -> pa.Array:
-        results = []
-        for block in ragged.blocks(sizes := ragged.byte_sizes(texts), _BLOCK_BYTES):
-            lines = describe_lines(texts[block])
-            lists = ragged.to_lists(lines.features.ravel(), lines.per_text * N_FEATURES)
-            unused = (lines.per_text > max_lines) | (sizes[block] == 0)
-            results.append(lists.take(pa.array(np.arange(len(lists)), mask=unused)))
-        return pa.concat_arrays(results)
+        lines = split_lines(texts)
+        features = np.concatenate(list(describe(lines)))
+        lists = ragged.to_lists(features.ravel(), lines.per_text * N_FEATURES)
+        return lists.take(pa.array(np.arange(len(lists)), mask=ragged.byte_sizes(texts) == 0))
 
     return line_features(data)
 
@@ -124,18 +123,19 @@ def _features(data: Column, max_lines: int) -> Column:
 def _assessment(data: Column, model: crf.ChainModel) -> Column:
     @F.arrow_udf("score double, line_scores array<float>")
     def assess_lines(texts: pa.Array) -> pa.Array:
-        results = []
-        for block in ragged.blocks(ragged.byte_sizes(texts), _BLOCK_BYTES):
-            lines = describe_lines(texts[block])
-            good = model.marginals(lines.features, lines.per_text).clip(0, 1)
-            good_bytes, all_bytes = np.add.reduceat(
-                [good * lines.sizes, lines.sizes], ragged.starts(lines.per_text), axis=1
-            )
-            fields = [
-                good_bytes / np.maximum(all_bytes, 1),
-                ragged.to_lists(good.astype(np.float32), lines.per_text),
-            ]
-            results.append(pa.StructArray.from_arrays(fields, ["score", "line_scores"]))
-        return pa.concat_arrays(results)
+        blocks = ragged.blocks(ragged.byte_sizes(texts), _BLOCK_BYTES)
+        return pa.concat_arrays([_assess_block(texts[block], model) for block in blocks])
 
     return assess_lines(data)
+
+
+def _assess_block(texts: pa.Array, model: crf.ChainModel) -> pa.Array:
+    lines = split_lines(texts)
+    good = model.marginals(np.concatenate(list(map(model.votes, describe(lines)))), lines.per_text)
+    firsts = ragged.starts(lines.per_text)
+    good_bytes, all_bytes = (np.add.reduceat(s, firsts) for s in (good * lines.sizes, lines.sizes))
+    fields = [
+        good_bytes / np.maximum(all_bytes, 1),
+        ragged.to_lists(good.astype(np.float32), lines.per_text),
+    ]
+    return pa.StructArray.from_arrays(fields, ["score", "line_scores"])

@@ -1,6 +1,7 @@
 """Builders for small corpora. All of the text is made up."""
 
 import random
+import tracemalloc
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,3 +48,13 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
 def assert_clashing_columns_kept(rows, replaced=()) -> None:
     for row in rows:
         assert all(row[name] == name for name in CLASHING if name not in replaced)
+
+
+def peak_bytes(work, *arguments) -> int:
+    """The most memory that Python and numpy hold at once for a call."""
+    tracemalloc.start()
+    try:
+        work(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -2,6 +2,7 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagesieve.llm import crf, quality
@@ -25,7 +26,9 @@ def model(spark):
     return quality.train(corpus.documents(spark, rows), frame(spark, labels, LABELS))
 
 
-def test_forward_backward_equals_a_sum_over_all_labellings():
+@pytest.mark.parametrize("stretch", [1, 2, 4, 100])
+def test_forward_backward_equals_a_sum_over_all_labellings(monkeypatch, stretch):
+    monkeypatch.setattr(crf, "STRETCH_ITEMS", stretch)
     rng = np.random.default_rng(0)
     lengths, scores, moves = np.array([1, 6, 2]), 3 * rng.normal(size=9), rng.normal(size=(2, 2))
     marginals, counts, log_partition = [], np.zeros((2, 2)), 0
@@ -40,6 +43,20 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert posterior.items[1] == pytest.approx(marginals)
     assert posterior.transitions == pytest.approx(counts)
     assert posterior.log_partition == pytest.approx(log_partition)
+    model = crf.ChainModel(np.zeros(1), np.full(1, 10), np.array([[0], [10], [0]]), 0, moves)
+    assert model.marginals(model.votes(scores[:, None]), lengths) == pytest.approx(marginals)
+
+
+def test_neighbours_vote_only_within_their_chain():
+    weights = np.array([[1], [0.1], [0.01]])
+    model = crf.ChainModel(np.zeros(1), np.ones(1), weights, -2, np.zeros((2, 2)))
+    good = model.marginals(model.votes(np.array([[1], [2], [3], [4]])), np.array([3, 1]))
+    assert np.log(good / (1 - good)) + 2 == pytest.approx([1.12, 1.23, 2.33, 4.44])
+
+
+def test_a_text_of_very_many_lines_takes_little_memory(model):
+    texts = pa.array([b"a\n" * 500_000])
+    assert corpus.peak_bytes(quality._assess_block, texts, model) < 60 * texts.nbytes
 
 
 def test_unseen_documents_are_told_apart(spark, model):
