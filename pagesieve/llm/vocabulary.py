@@ -2,6 +2,7 @@
 
 import base64
 import heapq
+from array import array
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -104,23 +105,30 @@ class Vocabulary:
         return ragged.to_lists(result[filled], n_tokens)
 
     def _merge_by_heap(self, piece: bytes) -> list[int]:
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        heap = []
-
-        def offer(cut: int) -> None:
-            if cut in start_of and cut in end_of:
-                start, end = start_of[cut], end_of[cut]
-                if (rank := self._ids.get(piece[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, cut, end))
-
-        for cut in range(1, len(piece)):
-            offer(cut)
+        """Merge one piece of any length. Its tokens are a linked list over their first bytes."""
+        size, ids = len(piece), self._ids
+        after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
+        # The rank of each token joined with the next. A heap entry that disagrees is out of date.
+        ranks, heap = array("i", [_NO_TOKEN]) * size, []
+
+        def offer(start: int) -> None:
+            end = after[after[start]]
+            ranks[start] = rank = ids.get(piece[start:end], _NO_TOKEN) if end <= size else _NO_TOKEN
+            if rank != _NO_TOKEN:
+                heapq.heappush(heap, rank * size + start)
+
+        for start in range(size):
+            offer(start)
         while heap:
-            _, start, cut, end = heapq.heappop(heap)
-            if end_of.get(start) == cut and end_of.get(cut) == end:
-                del start_of[cut], end_of[cut]
-                end_of[start], start_of[end] = end, start
+            rank, start = divmod(heapq.heappop(heap), size)
+            if ranks[start] == rank:
+                cut = after[start]
+                after[start], before[after[cut]], ranks[cut] = after[cut], start, _NO_TOKEN
                 offer(start)
-                offer(end)
-        return [self._ids[piece[start:end]] for start, end in end_of.items()]
+                if start:
+                    offer(before[start])
+        tokens, start = [], 0
+        while start < size:
+            tokens.append(ids[piece[start : after[start]]])
+            start = after[start]
+        return tokens

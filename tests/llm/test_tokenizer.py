@@ -37,6 +37,13 @@ def test_pieces_are_encoded_as_by_tiktoken(bpe, published, fragments, times):
     assert bpe.vocabulary.decode(ids) == pieces.cast(pa.binary())
 
 
+@pytest.mark.parametrize("letters", ["a", "\n", "ab", "etaoinsé"])
+def test_one_huge_piece_is_encoded_in_little_memory(bpe, published, letters):
+    pieces = pa.array([text := "".join(random.Random(3).choices(letters, k=20_001))])
+    assert bpe.vocabulary.encode(pieces).to_pylist() == [published(text)]
+    assert corpus.peak_bytes(bpe.vocabulary.encode, pieces) < 100 * pieces.nbytes
+
+
 @pytest.mark.parametrize("sizes", [{}, {"chunk_chars": 61, "overlap_chars": 40}])
 def test_stitched_chunks_give_the_ids_of_whole_texts(spark, bpe, published, sizes):
     rng = random.Random(7)
