@@ -81,8 +81,10 @@ def write_archive(
         _write_bundles(records, bundles, settings, date).write.parquet(f"{folder}/index")
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
+def read_index(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+    """All entries, or those that match a row of ``wanted``: a ``record_id`` or a ``page_id``."""
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
+    return index if wanted is None else index.join(wanted.distinct(), wanted.columns, "semi")
 
 
 def read_archive(spark: SparkSession, folder: str, entries: DataFrame | None = None) -> DataFrame:
@@ -91,6 +93,9 @@ def read_archive(spark: SparkSession, folder: str, entries: DataFrame | None = N
     Returns ``record_id``, ``record_type``, ``page_id``, ``url``, ``payload_bytes``,
     ``payload_digest`` (SHA-1 in base 32) and ``payload``. A revisit has no payload of its own, and
     names the response's page in ``refers_to`` and its record in ``refers_to_record``.
+
+    A response's size and digest are computed from the bytes that were read. A job that uses the
+    digest fails, and names the record, if that declares another one.
     """
     entries = read_index(spark, folder) if entries is None else entries
     records = _read_records(entries, f"{Location(spark, folder).qualified}/bundles")
@@ -98,19 +103,42 @@ def read_archive(spark: SparkSession, folder: str, entries: DataFrame | None = N
     def field(name: str, head: str = "warc_head", prefix: str = "") -> Column:
         return F.nullif(F.regexp_extract(head, f"\n{name}: {prefix}([^\r]*)", 1), F.lit(""))
 
+    record_id, is_response = field("WARC-Record-ID"), field("WARC-Type") == "response"
+    declared_size = field("Content-Length", "http_head").cast("long")
+    declared = field("WARC-Payload-Digest", prefix="sha1:")
+    damaged = is_response & ~_base32(F.sha1("payload")).eqNullSafe(declared)
+    failure = F.raise_error(F.concat(record_id, F.lit(" does not match its payload digest")))
     return records.select(
-        field("WARC-Record-ID").alias("record_id"),
+        record_id.alias("record_id"),
         field("WARC-Type").alias("record_type"),
         field("Page-ID").cast("long").alias("page_id"),
         field("WARC-Target-URI").alias("url"),
-        field("Content-Length", "http_head").cast("long").alias("payload_bytes"),
-        field("WARC-Payload-Digest", prefix="sha1:").alias("payload_digest"),
-        F.when(field("WARC-Type") == "response", F.col("payload")).alias("payload"),
+        F.when(is_response, F.length("payload")).otherwise(declared_size).alias("payload_bytes"),
+        F.when(damaged, failure).otherwise(declared).alias("payload_digest"),
+        F.when(is_response, F.col("payload")).alias("payload"),
         field("Refers-To-Page-ID").cast("long").alias("refers_to"),
         field("WARC-Refers-To").alias("refers_to_record"),
     )
 
 
+def read_pages(spark: SparkSession, folder: str, entries: DataFrame | None = None) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of some ``entries`` of the index, by default all.
+
+    A revisit gets the html of its response, which is fetched once however many pages share it, and
+    need not be among the entries. Html that was null comes back empty.
+    """
+    records = read_archive(spark, folder, entries)
+    revisits = records.where("record_type = 'revisit'")
+    revisits = scratch.save(revisits.select("page_id", "url", "refers_to_record"), "revisits")
+    revisits = revisits.withColumnRenamed("refers_to_record", "record_id")
+    shared = read_index(spark, folder, revisits.select("record_id")).dropDuplicates(["record_id"])
+    payloads = scratch.measure(read_archive(spark, folder, shared).select("record_id", "payload"))
+
+    page = "page_id", "url", "string(payload) AS html"
+    responses = records.where("record_type = 'response'").selectExpr(*page)
+    return responses.union(lookup_join(revisits, payloads, "record_id").selectExpr(*page))
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add ``record_id``, and for a revisit the ``original``. SHA-1 is too weak to decide that."""
     name = F.sha2(F.to_json(F.struct("page_id", "url", "content")), 256)
