@@ -10,8 +10,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ _GEAR_BITS = 16
 _GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 _HASH_BLOCK_BYTES = 1 << 17
 _BLOCK_BYTES = 8 << 20
+# A task remembers up to this many digests, at 16 bytes each.
+REMEMBERED_DIGESTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,8 @@ def remove_repeated_chunks(
     key = row_key(id_column, text_column)
     texts = documents.select(key.alias("key"), bytes_of(text_column).alias("data"))
     chunks = chunk(texts, settings)
-    # A chunk that was seen in its own block needs no comparison, and stays out of its digest's way.
-    # So however frequent a digest is, only one row per block of the input meets the others.
+    # A chunk that its own task has seen needs no comparison, and stays out of its digest's way.
+    # So however frequent a digest is, only about one row per task meets the others.
     salt = F.when(F.col("seen"), F.hash("key"))
     equals = Window.partitionBy("high", "low", salt).orderBy("key", "start")
     later = chunks.withColumn("rank", F.rank().over(equals)).where("seen OR rank > 1")
@@ -76,14 +78,16 @@ def remove_repeated_chunks(
 def chunk(texts: DataFrame, settings: Chunking) -> DataFrame:
     """Cut ``(key, data)`` into chunks ``[start, end)``, with their digests in ``high`` and ``low``.
 
-    ``seen`` marks the chunks that an earlier one in the same block of rows equals.
+    A ``seen`` row instead covers adjoining chunks that each equal an earlier one of the same task.
+    A task cuts the rows of one key only once.
     """
-    radius, max_bytes = settings.radius, settings.max_bytes
+    radius, max_bytes, capacity = settings.radius, settings.max_bytes, REMEMBERED_DIGESTS
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        memory = _DigestMemory(capacity)
+        for batch in _without_repeated_keys(batches):
             for block in ragged.blocks(ragged.byte_sizes(batch["data"]), _BLOCK_BYTES):
-                yield _chunk_block(batch[block], radius, max_bytes)
+                yield _chunk_block(batch[block], radius, max_bytes, memory)
 
     fields = "start int, end int, high long, low long, seen boolean"
     # In a fixed order, a task that is run again forms the same blocks and marks the same chunks.
@@ -100,7 +104,36 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _chunk_block(batch: pa.RecordBatch, radius: int, max_bytes: int) -> pa.RecordBatch:
+class _DigestMemory:
+    """Digests in a table of fixed size. A repeat that it has forgotten is found by the shuffle."""
+
+    def __init__(self, capacity: int):
+        self._table = np.zeros((capacity, 2), np.int64)
+
+    def meet(self, digests: np.ndarray) -> np.ndarray:
+        """Whether each digest is known to have come before, in this call or an earlier one."""
+        slots = digests[:, 0] % len(self._table)
+        seen = (self._table[slots] == digests).all(axis=1)
+        seen |= pd.DataFrame(digests).duplicated().to_numpy()
+        self._table[slots] = digests
+        # The repeated ones are written last, so that rare ones do not push them out.
+        self._table[slots[seen]] = digests[seen]
+        return seen
+
+
+def _without_repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each key, from batches that are sorted by it."""
+    last = None
+    for batch in filter(len, batches):
+        hashes = batch["key_hash"].to_numpy()
+        is_new, last = np.append(hashes[0] != last, hashes[1:] != hashes[:-1]), hashes[-1]
+        if is_new.any():
+            yield batch.filter(is_new)
+
+
+def _chunk_block(
+    batch: pa.RecordBatch, radius: int, max_bytes: int, memory: _DigestMemory
+) -> pa.RecordBatch:
     # Padding between the texts keeps a text's cuts independent of its neighbours in the batch.
     padding = b"\x80" * (radius + _GEAR_BITS)
     joined = padding.join([b"", *batch["data"].to_pylist(), b""])
@@ -114,17 +147,19 @@ def _chunk_block(batch: pa.RecordBatch, radius: int, max_bytes: int) -> pa.Recor
     rows, starts, ends = rows[real], cuts[:-1][real], cuts[1:][real]
 
     pieces = map(joined.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.int64)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.int64).reshape(-1, 2)
+    seen = memory.meet(digests)
+    opens = ~(seen & np.roll(seen, 1) & (starts == np.roll(ends, 1)))
+    rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
     columns = {
         "key": batch["key"].take(rows),
         "start": (starts - firsts[rows]).astype(np.int32),
         "end": (ends - firsts[rows]).astype(np.int32),
-        "high": digests[::2],
-        "low": digests[1::2],
+        "high": digests[opens, 0],
+        "low": digests[opens, 1],
+        "seen": seen[opens],
     }
-    key_ranks = np.cumsum(np.diff(batch["key_hash"].to_numpy(), prepend=0) != 0)
-    places = key_ranks[rows] << 32 | columns["start"]
-    return pa.record_batch({**columns, "seen": _seen(columns["high"], columns["low"], places)})
+    return pa.record_batch(columns)
 
 
 def _lowest_points(data: np.ndarray, radius: int) -> np.ndarray:
@@ -151,15 +186,3 @@ def _split_long(data: np.ndarray, cuts: np.ndarray, max_bytes: int) -> np.ndarra
     for _ in range(3):
         forced -= data[forced] >> 6 == 0b10
     return np.sort(np.append(cuts, forced))
-
-
-def _seen(high: np.ndarray, low: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether a chunk at a smaller place has the same digest."""
-
-    def numbered(values: np.ndarray) -> np.ndarray:
-        return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
-
-    kinds = numbered(numbered(high) << 32 | numbered(low))
-    earliest = np.full(len(kinds), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, kinds, places)
-    return places > earliest[kinds]

@@ -7,3 +7,11 @@ def unmerged_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    """Sends rows to Python five at a time, so that a small task gets many batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

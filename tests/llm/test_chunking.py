@@ -2,12 +2,17 @@ import random
 
 import pytest
 
+from pagesieve.llm import chunking
 from pagesieve.llm.chunking import Chunking, remove_repeated_chunks
 from tests.helpers import bag
 from tests.llm import brute_force, corpus
 
 
-def test_odd_rows_lose_what_a_sequential_version_removes(spark):
+@pytest.mark.parametrize("capacity", [3, chunking.REMEMBERED_DIGESTS])
+def test_odd_rows_lose_what_a_sequential_version_removes(
+    spark, tiny_batches, monkeypatch, capacity
+):
+    monkeypatch.setattr(chunking, "REMEMBERED_DIGESTS", capacity)
     rng = random.Random(5)
     passage = corpus.prose(rng, 90)
     texts = [None, "", "tiny", "tiny", "a" * 3000, "€" * 999, "😀x" * 300, corpus.prose(rng, 25_000)]
@@ -32,6 +37,22 @@ def test_shifted_passages_are_found_and_first_occurrences_stay(spark, no_broadca
     assert {row.doc_id for row in result.collect() if row.removed} == set(range(500, 1000))
 
 
+def test_a_frequent_passage_sends_few_rows_to_its_digests(spark, tiny_batches):
+    text = corpus.prose(random.Random(7), 200)
+    rows = [(n, text) for n in range(300)] + [(7, text)] * 300
+    texts = corpus.documents(spark, rows).selectExpr("doc_id AS key", "binary(text) AS data")
+    chunks = chunking.chunk(texts, Chunking()).collect()
+    compared = bag((row.high, row.low) for row in chunks if not row.seen)
+    assert set(compared.values()) == {texts.rdd.getNumPartitions()}
+    known = [(row.start, row.end) for row in chunks if row.seen]
+    assert set(known) == {(0, len(text.encode()))} and len(known) < 300
+
+
+def test_texts_without_bytes_lose_nothing(spark):
+    result = remove_repeated_chunks(corpus.documents(spark, [(1, None), (2, "")]))
+    assert bag(result.select("doc_id", "kept_bytes")) == bag([(1, b""), (2, b"")])
+
+
 def test_empty_input_and_bad_settings(spark):
     assert remove_repeated_chunks(corpus.documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
