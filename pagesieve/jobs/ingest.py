@@ -87,6 +87,11 @@ class Ingest:
     def ledger(self) -> DataFrame:
         return read_parquet(self.spark, f"{self.folder}/ledger", LEDGER_SCHEMA)
 
+    def ledger_of(self, batch_id: int) -> DataFrame:
+        """The ledger's rows of one batch, without listing the files of any other."""
+        rows = read_parquet(self.spark, f"{self.folder}/ledger/batch_id={batch_id}", LEDGER_SCHEMA)
+        return rows.drop("batch_id")
+
     def disposable_archives(self) -> DataFrame:
         """The ``file_path`` of every valid archive that no restart will have to read again.
 

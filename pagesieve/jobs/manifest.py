@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,15 +122,29 @@ def fetch_with(download: Downloader) -> Fetch:
 
 def fetch_from(files: DataFrame) -> Fetch:
     """Take chunks from ``files(path, content)``: for each the archive with the smallest path."""
+    return ArchiveTable(files)
 
-    def fetch(wanted: DataFrame) -> DataFrame:
-        paths = scratch.measure(
-            files.where(is_archive("path"))
+
+@dataclass(frozen=True)
+class ArchiveTable:
+    """A :data:`Fetch` from a table. It knows which chunks it has, but each call scans all of it."""
+
+    files: DataFrame
+
+    def __call__(self, wanted: DataFrame) -> DataFrame:
+        paths = scratch.measure(self.listing().join(wanted, "chunk_name", "semi").select("path"))
+        return self.files.join(paths.file_lookup, "path", "semi")
+
+    def listing(self) -> DataFrame:
+        """Each ``chunk_name`` that can be had, with the ``path`` of its archive."""
+        return (
+            self.files.where(is_archive("path"))
             .groupBy(chunk_name("path").alias("chunk_name"))
             .agg(F.min("path").alias("path"))
-            .join(wanted, "chunk_name", "semi")
-            .select("path")
         )
-        return files.join(paths.file_lookup, "path", "semi")
 
-    return fetch
+    def partitioned(self, wanted: DataFrame, by: str) -> DataFrame:
+        """The archives of ``wanted`` with its column ``by``, each value readable on its own."""
+        paths = scratch.measure(self.listing().join(wanted, "chunk_name").select("path", by))
+        archives = self.files.select("path", "content").join(paths.file_lookup, "path")
+        return scratch.save(archives.hint("rebalance", by), "archives", by)

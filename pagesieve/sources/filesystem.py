@@ -60,16 +60,23 @@ class OwnFolder(Location):
     """A folder that this run creates, and therefore the only kind that it may remove.
 
     It disappears when :meth:`remove` is called, and at the latest when the application ends, unless
-    it is ``needed_after_a_stop``.
+    it has been published.
     """
 
-    def __init__(self, spark: SparkSession, path: str, needed_after_a_stop: bool = False):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
         self.make_folder()
-        if not needed_after_a_stop:
-            self._fs.deleteOnExit(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def publish(self, name: str) -> None:
+        """Give the folder its final name, under which it outlasts a stop of the application."""
+        target = self._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), name)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"could not rename {self.qualified} to {name}")
+        self._fs.cancelDeleteOnExit(self._path)
+        self._path = target
 
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)

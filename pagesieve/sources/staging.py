@@ -108,16 +108,24 @@ class StagingFolder:
 
 def put_files(files: DataFrame, folder: str) -> None:
     """Let the executors write ``files(path, content)`` into a folder, named after their paths."""
+    written = putting_files(files, folder, only=F.lit(True))
+    written.write.mode("append").format("noop").save()
+
+
+def putting_files(files: DataFrame, folder: str, only: Column) -> DataFrame:
+    """Like :func:`put_files` for some files, once computed: each ``path`` and if it is ``put``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = open_path(folder)
         for batch in batches:
-            for origin, content in zip(batch["path"].to_pylist(), batch["content"]):
-                put_file(filesystem, f"{root}/{_staged_name(origin)}", content.as_buffer())
-            yield batch.select(["path"])
-
-    written = files.select("path", "content").mapInArrow(write, "path string")
-    written.write.mode("append").format("noop").save()
+            for origin, content, put in zip(*batch.columns):
+                if put.as_py():
+                    name = _staged_name(origin.as_py())
+                    put_file(filesystem, f"{root}/{name}", content.as_buffer())
+            yield batch.select(["path", "put"])
+
+    chosen = files.select("path", "content", only.alias("put"))
+    return chosen.mapInArrow(write, "path string, put boolean")
 
 
 def _staged_name(origin: str) -> str:

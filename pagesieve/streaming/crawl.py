@@ -3,23 +3,31 @@
 import logging
 import math
 import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions.paths import chunk_name
-from pagesieve.jobs.manifest import Fetch, log_chunks, unlogged_chunks
+from pagesieve.functions.text import BLANKS
+from pagesieve.jobs.ingest import Ingest
+from pagesieve.jobs.manifest import ArchiveTable, Fetch, log_chunks, unlogged_chunks
 from pagesieve.operators.chunks import chunk_names
 from pagesieve.operators.skew import number_rows
 from pagesieve.sources.archives import is_valid_gzip
 from pagesieve.sources.filesystem import Location, OwnFolder
-from pagesieve.sources.staging import put_files
+from pagesieve.sources.lines import append_lines
+from pagesieve.sources.staging import putting_files
+from pagesieve.streaming import runner
 from pagesieve.streaming.ingest import ArchiveStream
 
 log = logging.getLogger(__name__)
 
-_FAILURE_SCHEMA = "chunk_name string, status string"
+_CHECK_SCHEMA = "chunk_name string, valid boolean"
 _POLL_SECONDS = 0.5
 
 
@@ -29,54 +37,107 @@ def ingest_crawl(
     """Feed the stream the manifest's unlogged chunks. Returns the ``missing`` and ``invalid`` ones.
 
     Chunks are fetched in waves of at most ``stream.max_files``, each into a new folder below the
-    staging folder, from where the running stream takes them as they land. When it has committed a
-    wave, the chunks are logged and the folder is removed; only then is the next wave fetched.
+    staging folder, which the running stream takes as one batch. When it has committed a wave, the
+    chunks are logged and the folder is removed; only then is the next wave fetched. A wave reads
+    nothing that belongs to another, so it costs the same however long the crawl is.
 
     A run that was stopped leaves its last wave staged. The next run finishes and logs that wave
     first, but does not delete a folder that it did not make.
     """
     spark, staging = manifest.sparkSession, stream.staging.path
-    failures = scratch.new_folder(spark, "failures")
-
-    def await_commit() -> None:
-        query.processAllAvailable()
-        log_chunks(chunk_names(stream.ingest.ledger().where("valid"), "file_path"), log_folder)
-
-    query = stream.start(_POLL_SECONDS)
-    try:
-        await_commit()
-        for name in Location(spark, staging).names("wave-*"):
-            log.warning("%s/%s of an earlier run is ingested and can be deleted", staging, name)
-        outstanding = scratch.measure(_in_waves(unlogged_chunks(manifest, log_folder), stream))
-        log.info("%d chunks are outstanding", outstanding.rows)
-        for number in range(math.ceil(outstanding.rows / stream.max_files)):
-            wave = OwnFolder(spark, f"{staging}/wave-{uuid.uuid4().hex}", needed_after_a_stop=True)
-            with scratch.scope():
-                wanted = outstanding.frame.where(F.col("wave") == number)
-                _stage(wanted, fetch, wave.qualified).write.mode("append").parquet(failures)
-                await_commit()
-            wave.remove()
-    finally:
-        query.stop()
-
-    failed = spark.read.schema(_FAILURE_SCHEMA).parquet(failures)
+    checks, batches = scratch.new_folder(spark, "checks"), []
+
+    def note_batch(batch_id: int) -> None:
+        if stream.before_commit:
+            stream.before_commit(batch_id)
+        batches.append(batch_id)
+
+    with runner.tuned_for_files(spark):
+        query = replace(stream, before_commit=note_batch).start(_POLL_SECONDS)
+        try:
+            query.processAllAvailable()
+            n_logged = len(batches)
+            log_chunks(chunk_names(stream.ingest.ledger().where("valid"), "file_path"), log_folder)
+            for name in Location(spark, staging).names("wave-*"):
+                log.warning("%s/%s of an earlier run is ingested and can be deleted", staging, name)
+            for name in Location(spark, staging).names("_wave-*"):
+                log.warning("%s/%s of an earlier run is partial and can be deleted", staging, name)
+            outstanding = scratch.measure(unlogged_chunks(manifest, log_folder))
+            log.info("%d chunks are outstanding", outstanding.rows)
+            for fetch_wave in _waves(outstanding.frame, fetch, stream.max_files):
+                # The stream passes over a folder whose name starts with an underscore.
+                name = f"wave-{uuid.uuid4().hex}"
+                wave = OwnFolder(spark, f"{staging}/_{name}")
+                with scratch.scope():
+                    staged = _stage(fetch_wave(), wave.qualified, checks)
+                wave.publish(name)
+                query.processAllAvailable()
+                if staged and len(batches) == n_logged:
+                    # The wait was ended by a listing that had begun before the wave appeared.
+                    query.processAllAvailable()
+                committed = batches[n_logged:]
+                _log_wave(stream.ingest, committed, staged, log_folder)
+                n_logged += len(committed)
+                wave.remove()
+        finally:
+            query.stop()
+
+    fetched = spark.read.schema(_CHECK_SCHEMA).parquet(checks)
+    failed = scratch.save(
+        outstanding.frame.join(fetched, "chunk_name", "left")
+        .where("valid IS NOT TRUE")
+        .selectExpr("chunk_name", "if(valid IS NULL, 'missing', 'invalid') AS status"),
+        "failures",
+    )
     for status, count in failed.groupBy("status").count().collect():
         log.warning("%d chunks were %s and stay unlogged", count, status)
     return failed
 
 
-def _in_waves(chunks: DataFrame, stream: ArchiveStream) -> DataFrame:
-    numbered = number_rows(chunks.withColumn("crawl", F.lit(0)), "crawl", "chunk_name", "number")
-    return numbered.selectExpr("chunk_name", "chunk_path", f"number DIV {stream.max_files} AS wave")
-
+def _waves(chunks: DataFrame, fetch: Fetch, size: int) -> Iterator[Callable[[], DataFrame]]:
+    """For each wave of at most ``size`` chunks, the call that fetches it.
 
-def _stage(wanted: DataFrame, fetch: Fetch, folder: str) -> DataFrame:
-    """Put the valid downloads into a folder, and return the chunks that gave none."""
-    fetched = scratch.save(fetch(wanted).withColumn("valid", is_valid_gzip("content")), "downloads")
-    put_files(fetched.where("valid"), folder)
-    checks = fetched.select(chunk_name("path").alias("chunk_name"), "valid")
-    return (
-        wanted.join(checks, "chunk_name", "left")
-        .where("valid IS NOT TRUE")
-        .selectExpr("chunk_name", "if(valid IS NULL, 'missing', 'invalid') AS status")
+    A table takes the place of a server. It is laid out by wave once, so that it can serve a wave
+    without a scan, and the chunks that it lacks take up no room in any wave.
+    """
+    is_table = isinstance(fetch, ArchiveTable)
+    if is_table:
+        chunks = chunks.join(fetch.listing(), "chunk_name", "semi")
+    numbered = number_rows(chunks.withColumn("crawl", F.lit(0)), "crawl", "chunk_name", "number")
+    waves = numbered.selectExpr("chunk_name", "chunk_path", f"number DIV {size} AS wave")
+    waves = scratch.save(waves.hint("rebalance", "wave"), "waves", "wave")
+    served = fetch.partitioned(waves, "wave") if is_table else None
+
+    def fetch_wave(number: int) -> DataFrame:
+        in_wave = F.col("wave") == number
+        return served.where(in_wave) if is_table else fetch(waves.where(in_wave))
+
+    return (partial(fetch_wave, number) for number in range(math.ceil(waves.count() / size)))
+
+
+def _stage(files: DataFrame, folder: str, checks: str) -> set[str]:
+    """Put a wave's valid downloads into a folder and return their names; note all in ``checks``."""
+    staged = Observation()
+    (
+        putting_files(files, folder, only=is_valid_gzip("content"))
+        .select(chunk_name("path").alias("chunk_name"), F.col("put").alias("valid"))
+        .observe(staged, F.expr("collect_list(if(valid, chunk_name, NULL)) AS names"))
+        .write.mode("append")
+        .parquet(checks)
     )
+    return set(staged.get["names"])
+
+
+def _log_wave(ingest: Ingest, batches: list[int], staged: set[str], log_folder: str) -> None:
+    """Log the chunks that some batches have stored, given those that were ``staged`` for them."""
+    ledgers = (ingest.ledger_of(batch_id).where("valid") for batch_id in batches)
+    names = {row.chunk_name for rows in ledgers for row in chunk_names(rows, "file_path").collect()}
+    if not names:
+        return
+    lines = ingest.spark.createDataFrame(pa.table({"chunk_name": sorted(names)})).coalesce(1)
+    # The log lacks the staged names. It may have a padded one in its trimmed form, though, or the
+    # name of an archive that someone else has put into the staging folder.
+    if all(name in staged and name == name.strip(BLANKS) for name in names):
+        append_lines(lines, log_folder)
+    else:
+        log_chunks(lines, log_folder)

@@ -1,6 +1,7 @@
 """Run a stream into a sink that is given one micro-batch at a time."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,11 +25,15 @@ def start(
 
 def drain(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
     """Process what has arrived since the checkpoint, batch by batch, and return."""
-    spark = stream.sparkSession
+    with tuned_for_files(stream.sparkSession):
+        _start(stream, sink, checkpoint, availableNow=True).awaitTermination()
+
+
+def tuned_for_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings for a stream of files. They must hold for as long as it runs."""
     # Left alone, Spark starts one task per file just to look up the files of each batch.
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with tuned(spark, {listing_tasks: spark.sparkContext.defaultParallelism}):
-        _start(stream, sink, checkpoint, availableNow=True).awaitTermination()
+    return tuned(spark, {listing_tasks: spark.sparkContext.defaultParallelism})
 
 
 def checkpoint_id(spark: SparkSession) -> str:

@@ -2,14 +2,16 @@
 
 import os
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagesieve.jobs import manifest as manifest_jobs
 from pagesieve.jobs.ingest import Ingest
 from pagesieve.jobs.manifest import fetch_from
 from pagesieve.plans.ingest import stop_before_commit
-from pagesieve.sources.lines import read_lines
+from pagesieve.sources.lines import append_lines, read_lines
 from pagesieve.sources.staging import StagingFolder
 from pagesieve.streaming.crawl import ingest_crawl
 from pagesieve.streaming.ingest import ArchiveStream
@@ -89,3 +91,31 @@ def test_a_crawl_stages_few_files_and_resumes_without_loss_or_doubles(spark, tmp
         assert bag(ingest.pages().select("url")) == bag(read_lines(spark, log)) == bag(zip(names))
         assert set(staging.rglob("*.gz")) == left_over
     assert 0 < max(map(len, staged)) <= 3
+
+
+def test_a_crawl_fills_its_waves_and_reads_its_log_only_at_the_start(spark, tmp_path, monkeypatch):
+    names, gone = [f"{n}.wet.gz" for n in range(6)], [f"gone{n}.wet.gz" for n in range(18)]
+    fetch = fetch_from(files_frame(spark, {name: page_archive(name) for name in names}))
+    ingest, log = Ingest(spark, str(tmp_path / "output")), str(tmp_path / "log")
+    staging = StagingFolder.at(spark, str(tmp_path / "staging"))
+    monkeypatch.setattr(manifest_jobs, "read_log", read_log := Mock(wraps=manifest_jobs.read_log))
+
+    manifest = frame(spark, zip(names + gone), "line string")
+    failed = ingest_crawl(manifest, log, fetch, ArchiveStream(staging, ingest, f"{tmp_path}/s", 3))
+
+    assert bag(ingest.ledger().select("batch_id")) == bag([(0,), (1,)] * 3)
+    assert read_log.call_count == 2
+    assert bag(failed) == bag((name, "missing") for name in gone)
+    assert bag(ingest.pages().select("url")) == bag(read_lines(spark, log)) == bag(zip(names))
+
+
+def test_a_crawl_does_not_log_a_padded_name_beside_its_trimmed_form(spark, tmp_path):
+    names, log = [" a.wet.gz", "b.wet.gz"], str(tmp_path / "log")
+    append_lines(frame(spark, [["a.wet.gz"]], "line string"), log)
+    fetch = fetch_from(files_frame(spark, {name: page_archive("page") for name in names}))
+    ingest = Ingest(spark, str(tmp_path / "output"))
+    stream = ArchiveStream(StagingFolder.at(spark, f"{tmp_path}/staging"), ingest, f"{tmp_path}/s")
+
+    assert ingest_crawl(frame(spark, zip(names), "line string"), log, fetch, stream).isEmpty()
+    assert bag(ingest.pages().select("file_path")) == bag(zip(names))
+    assert bag(read_lines(spark, log)) == bag([("a.wet.gz",), ("b.wet.gz",)])
