@@ -231,7 +231,7 @@ def _parser() -> tuple[argparse.ArgumentParser, list[str]]:
     option = streaming.add_argument
     option("--staging", default="output/staging", help="folder to watch for *.wet.gz files")
     option("--checkpoint", help="the stream's checkpoint; OUTPUT/checkpoint if not given")
-    option("--max-files", type=int, default=DEFAULT_MAX_FILES, help="archives per batch")
+    option("--max-files", type=int, help="most archives per batch; else 1000, or more small ones")
 
     fetching = argparse.ArgumentParser(add_help=False)
     option = fetching.add_argument

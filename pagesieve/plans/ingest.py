@@ -96,6 +96,8 @@ def raw_ingest_restart(spark: SparkSession, tables: str) -> DataFrame:
     stream = ArchiveStream(_staged(spark, tables), ingest, f"{folder}/checkpoint", max_files)
     if not stop_before_commit(stream, batch_id=int(n_archives > 1)) and n_archives:
         raise RuntimeError("the stream was not stopped, so nothing would be resumed")
+    if max_files == DEFAULT_MAX_FILES:
+        stream = replace(stream, max_files=None)
     stream.drain()
     # One more start, with no new files, must leave both outputs as they are.
     stream.drain()
@@ -107,7 +109,7 @@ def stream_archive_consumption(spark: SparkSession, tables: str) -> DataFrame:
     """Drain a staging folder into unlabelled pages, and say what became of every file."""
     folder = new_folder(spark, "ingest")
     ingest = Ingest(spark, folder)
-    ArchiveStream(_staged(spark, tables), ingest, f"{folder}/checkpoint").drain()
+    ArchiveStream(_staged(spark, tables), ingest, f"{folder}/checkpoint", DEFAULT_MAX_FILES).drain()
     return (
         read_table(spark, tables, "wet_files")
         .join(ingest.ledger().withColumnRenamed("file_path", "path"), "path", "left")

@@ -48,6 +48,11 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files below the folder, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def count_splits(self) -> int:
         """How many tasks can share the reading: a Parquet file's row groups, a folder's files."""
         if not self.is_file():

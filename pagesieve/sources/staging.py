@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 # By default a stream ignores a file that is a week older than the newest that it has seen.
 ANY_FILE_AGE = "36500d"
 
+# A batch has a fixed cost of a few seconds, which this many bytes of archives outweigh.
+FULL_BATCH_BYTES = 128 << 20
+
 _FINISHED_ARCHIVES = {"pathGlobFilter": f"*{ARCHIVE_SUFFIX}", "recursiveFileLookup": "true"}
 
 # A file staged by this module is named after the address it came from: percent-encoded, and cut
@@ -62,11 +65,25 @@ class StagingFolder:
 
     def stream(self, max_files: int) -> DataFrame:
         """``path, content`` of the archives as they arrive, at most ``max_files`` per batch."""
+        return self._stream(maxFilesPerTrigger=max_files)
+
+    def backlog(self, usual_files: int) -> DataFrame:
+        """Like :meth:`stream`, for the archives that are there now.
+
+        If they are so small that ``usual_files`` of them do not fill a batch, batches are bounded
+        by their bytes instead.
+        """
+        n_files, n_bytes = Location(self.spark, self.path).usage()
+        if n_files > usual_files and n_bytes / n_files * usual_files < FULL_BATCH_BYTES:
+            # With a cache of listed files, Spark would end a batch where the cache ends.
+            return self._stream(maxBytesPerTrigger=FULL_BATCH_BYTES, maxCachedFiles=0)
+        return self.stream(usual_files)
+
+    def _stream(self, **limits: int) -> DataFrame:
         return (
             self.spark.readStream.format("binaryFile")
             .schema(FILE_SCHEMA)
-            .options(**_FINISHED_ARCHIVES)
-            .option("maxFilesPerTrigger", max_files)
+            .options(**_FINISHED_ARCHIVES, **limits)
             .option("maxFileAge", ANY_FILE_AGE)
             .option("cleanSource", "delete" if self.owned else "off")
             .load(self.path)

@@ -36,7 +36,7 @@ def ingest_crawl(
 ) -> DataFrame:
     """Feed the stream the manifest's unlogged chunks. Returns the ``missing`` and ``invalid`` ones.
 
-    Chunks are fetched in waves of at most ``stream.max_files``, each into a new folder below the
+    Chunks are fetched in waves of at most ``stream.usual_files``, each into a new folder below the
     staging folder, which the running stream takes as one batch. When it has committed a wave, the
     chunks are logged and the folder is removed; only then is the next wave fetched. A wave reads
     nothing that belongs to another, so it costs the same however long the crawl is.
@@ -64,7 +64,7 @@ def ingest_crawl(
                 log.warning("%s/%s of an earlier run is partial and can be deleted", staging, name)
             outstanding = scratch.measure(unlogged_chunks(manifest, log_folder))
             log.info("%d chunks are outstanding", outstanding.rows)
-            for fetch_wave in _waves(outstanding.frame, fetch, stream.max_files):
+            for fetch_wave in _waves(outstanding.frame, fetch, stream.usual_files):
                 # The stream passes over a folder whose name starts with an underscore.
                 name = f"wave-{uuid.uuid4().hex}"
                 wave = OwnFolder(spark, f"{staging}/_{name}")

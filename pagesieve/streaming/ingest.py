@@ -22,6 +22,9 @@ _EMPTY_SEARCH_SECONDS = 3600
 class ArchiveStream:
     """Feeds the staged archives to an :class:`Ingest`, at most ``max_files`` per batch.
 
+    Without ``max_files`` a batch takes up to ``runner.DEFAULT_MAX_FILES``, except that a backlog of
+    small archives is drained in batches of bounded bytes.
+
     Each archive is stored exactly once across restarts: the ``checkpoint`` fixes which files make
     up a batch, and a batch that is run again replaces its own output.
 
@@ -32,18 +35,23 @@ class ArchiveStream:
     staging: StagingFolder
     ingest: Ingest
     checkpoint: str
-    max_files: int = runner.DEFAULT_MAX_FILES
+    max_files: int | None = None
     before_commit: Callable[[int], None] | None = None
 
+    @property
+    def usual_files(self) -> int:
+        return runner.DEFAULT_MAX_FILES if self.max_files is None else self.max_files
+
     def start(self, interval: float = runner.DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
         """Look for new archives every ``interval`` seconds until the query is stopped."""
         sink = self._sink(_EMPTY_SEARCH_SECONDS)
-        return runner.start(self.staging.stream(self.max_files), sink, self.checkpoint, interval)
+        return runner.start(self.staging.stream(self.usual_files), sink, self.checkpoint, interval)
 
     def drain(self) -> None:
-        """Ingest the archives that are staged now, and return. The folder is listed only once."""
+        """Ingest the archives that are staged now, and return. No batch lists the folder anew."""
         sink = self._sink(search_seconds=math.inf)
-        runner.drain(self.staging.stream(self.max_files), sink, self.checkpoint)
+        source = self.staging.backlog if self.max_files is None else self.staging.stream
+        runner.drain(source(self.usual_files), sink, self.checkpoint)
         self.staging.release()
 
     def merging_into(self, corpus: GrowingCorpus) -> "ArchiveStream":

@@ -33,7 +33,9 @@ def tuned_for_files(spark: SparkSession) -> AbstractContextManager[None]:
     """The settings for a stream of files. They must hold for as long as it runs."""
     # Left alone, Spark starts one task per file just to look up the files of each batch.
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return tuned(spark, {listing_tasks: spark.sparkContext.defaultParallelism})
+    # Each task writes a file per language, so small archives are packed by little but their bytes.
+    open_cost = "spark.sql.files.openCostInBytes"
+    return tuned(spark, {listing_tasks: spark.sparkContext.defaultParallelism, open_cost: "16k"})
 
 
 def checkpoint_id(spark: SparkSession) -> str:

@@ -13,6 +13,7 @@ from pagesieve.jobs.manifest import fetch_from
 from pagesieve.plans.ingest import stop_before_commit
 from pagesieve.sources.lines import append_lines, read_lines
 from pagesieve.sources.staging import StagingFolder
+from pagesieve.streaming import runner
 from pagesieve.streaming.crawl import ingest_crawl
 from pagesieve.streaming.ingest import ArchiveStream
 from tests.helpers import archive, bag, files_frame, frame, local_path, record
@@ -39,6 +40,25 @@ def test_own_archives_are_deleted_only_after_their_commit(spark, tmp_path):
         assert [file.read_bytes() for file in local_path(staging.path).iterdir()] == [b"half"]
 
 
+@pytest.mark.parametrize(
+    "max_files, room, sizes", [(None, 4, [4, 1]), (None, 1, [3, 2]), (3, 4, [3, 2])]
+)
+def test_small_archives_fill_a_batch_unless_their_number_is_limited(
+    spark, tmp_path, monkeypatch, max_files, room, sizes
+):
+    content = page_archive("page")
+    monkeypatch.setattr(runner, "DEFAULT_MAX_FILES", 3)
+    monkeypatch.setattr("pagesieve.sources.staging.FULL_BATCH_BYTES", room * len(content))
+    files = {f"{n}.wet.gz": content for n in range(5)}
+    staging, ingest = StagingFolder.holding(files_frame(spark, files)), Ingest(spark, str(tmp_path))
+
+    ArchiveStream(staging, ingest, str(tmp_path / "checkpoint"), max_files).drain()
+
+    assert bag(ingest.pages().groupBy("batch_id").count()) == bag(enumerate(sizes))
+    assert bag(ingest.pages().select("file_path")) == bag(zip(files))
+    assert not list(local_path(staging.path).iterdir())
+
+
 def test_a_running_stream_takes_late_files_and_leaves_the_folder_alone(spark, tmp_path):
     folder, ingest = tmp_path / "staging", Ingest(spark, str(tmp_path / "output"))
     stream = ArchiveStream(StagingFolder.at(spark, str(folder)), ingest, str(tmp_path / "state"))
