@@ -4,12 +4,12 @@ A *posting* puts one set into one bucket. Two sets that match have a posting in
 the functions here leave as few other postings as that allows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesieve import scratch
 from pagesieve.functions.signatures import SKETCH_WORDS, TOLERANCE
-from pagesieve.operators.skew import lookup_join
+from pagesieve.operators.skew import frequent_keys
 
 # Buckets with more sets than this are *crowded*, and are never simply joined with themselves.
 MAX_BUCKET_SETS = 512
@@ -32,35 +32,39 @@ def rarest_buckets(signatures: DataFrame) -> DataFrame:
     Of ``signatures(set_id, side, bucket, spare)``, those that no other side has are useless, and
     every set may drop its ``spare`` commonest. All sets use the same order, so a close pair keeps
     one in common (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Most keep none.
+
+    Sets are named as by :func:`with_set_key`. The signatures in frequent buckets stay where they
+    are, and the others are shuffled once to be counted.
     """
-    # Exact copies must not make a bucket look crowded. Its sets mark one of 64 bits each, and
-    # only once most bits are marked does the number of rows stand in for the number of sets.
-    marked = "bit_count(bit_or(shiftleft(1L, int(xxhash64(set_id) & 63))))"
-    shared = scratch.measure(
-        signatures.groupBy("bucket")
-        .agg(
-            F.expr(f"if({marked} < 56, {marked}, count(*)) AS load"),
-            F.expr("min(side) != max(side) AS has_sides"),
-            F.expr("min(xxhash64(set_id)) != max(xxhash64(set_id)) AS has_sets"),
-        )
-        .where("has_sides AND has_sets")
-        .select("bucket", "load")
-    )
+    signatures = with_set_key(signatures).select("bucket", "set_key", "side", "spare")
+    frequent = frequent_keys(signatures, "bucket")
+    rare = signatures.join(frequent.lookup, "bucket", "anti") if frequent.rows else signatures
+    shared = rare.withColumn("load", _load("OVER (PARTITION BY bucket)")).where("load > 0")
+    if frequent.rows:
+        loads = signatures.join(frequent.lookup, "bucket", "semi").groupBy("bucket").agg(_load())
+        loads = scratch.measure(loads.where("load > 0"))
+        shared = shared.unionByName(signatures.join(loads.lookup, "bucket"))
     return (
-        lookup_join(signatures, shared, "bucket")
-        .groupBy("set_id", "spare")
+        shared.select("set_key", "spare", "load", "bucket")
+        .repartition("set_key")
+        .groupBy("set_key", "spare")
         .agg(F.expr("sort_array(collect_set(struct(load, bucket))) AS ranked"))
         .where("size(ranked) > spare")
         .selectExpr(
-            "set_id",
+            "set_key",
             "slice(ranked.bucket, 1, size(ranked) - spare) AS buckets",
             "element_at(ranked, -1 - spare).load AS fullest",
         )
     )
 
 
+def with_set_key(sets: DataFrame) -> DataFrame:
+    """Add ``set_key``, a short form of ``set_id``. Sets that share one get each other's buckets."""
+    return sets.withColumn("set_key", F.xxhash64("set_id"))
+
+
 def signature_postings(sets: DataFrame) -> DataFrame:
-    """The postings of ``sets(set_id, side, tokens, sketch, buckets)``."""
+    """The postings of ``sets(set_id, side, size, sketch, buckets)``."""
     return _postings(sets, slack="0D")
 
 
@@ -78,7 +82,7 @@ def token_postings(sets: DataFrame, threshold: float) -> DataFrame:
     rarest = rarest_buckets(tokens.withColumn("bucket", F.explode("tokens")))
     rarer_tokens = f"size(tokens) - {spare} - size(buckets) + place"
     return _postings(
-        sets.drop("buckets").join(rarest, "set_id"),
+        with_set_key(sets.drop("buckets")).join(rarest, "set_key"),
         slack=f"{allowance(threshold)}D * size(tokens) - ({rarer_tokens})",
     )
 
@@ -103,12 +107,21 @@ def split_off_crowds(postings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return sparse, crowded.select("bucket", *POSTING)
 
 
+def _load(over: str = "") -> Column:
+    """About how many sets a bucket holds, or 0 if it holds no two that are to be compared."""
+    # Exact copies must not make a bucket look crowded. Its sets mark one of 64 bits each, and
+    # only once most bits are marked does the number of rows stand in for the number of sets.
+    marked = f"bit_count(bit_or(shiftleft(1L, int(set_key & 63))) {over})"
+    mixed = " AND ".join(f"min({key}) {over} != max({key}) {over}" for key in ("side", "set_key"))
+    return F.expr(f"if({mixed}, if({marked} < 56, {marked}, count(*) {over}), 0)").alias("load")
+
+
 def _postings(sets: DataFrame, slack: str) -> DataFrame:
     return sets.select("*", F.posexplode("buckets").alias("place", "bucket")).selectExpr(
         "bucket",
         "set_id",
         "side",
-        "size(tokens) AS size",
+        "size",
         f"{slack} AS slack",
         *(f"sketch[{word}] AS {name}" for word, name in enumerate(SKETCH)),
     )

@@ -35,7 +35,7 @@ def split_matches(index: SimilarityIndex) -> tuple[DataFrame, "Crowd | None"]:
     sizes = scratch.measure(index.crowded.groupBy("bucket").count())
     fullest_first = F.expr("sort_array(collect_set(struct(-count, bucket))).bucket AS buckets")
     posted = index.crowded.join(sizes.lookup, "bucket").groupBy("set_id").agg(fullest_first)
-    tokens = index.sets.frame.select("set_id", "side", "tokens")
+    tokens = index.sets.frame.select("set_id", "side").join(index.tokens_of(posted), "set_id")
     sets = scratch.measure(tokens.join(posted, "set_id"))
     matches = scratch.checkpoint(matches)
     for end in "ab":

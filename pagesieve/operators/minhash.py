@@ -32,7 +32,7 @@ def table_recall(
     """
     index = SimilarityIndex.build(stored_fingerprints(documents, matching), matching.threshold)
     signature = summarise_stored("tokens", min_hashes(tables)).alias("signature")
-    signed = scratch.measure(index.sets.frame.select("set_id", signature))
+    signed = scratch.measure(index.tokens_of(index.sets.frame).select("set_id", signature))
     matches, crowd = split_matches(index)
     pairs = (
         matches.join(signed.lookup.toDF("set_a", "a"), "set_a")

@@ -11,7 +11,8 @@ so any number of exact copies costs no more than one. The steps are:
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pagesieve import scratch
 from pagesieve.functions.token_sets import jaccard_distance
 from pagesieve.operators import buckets
-from pagesieve.operators.buckets import POSTING, SKETCH
+from pagesieve.operators.buckets import POSTING, SKETCH, with_set_key
 from pagesieve.operators.components import add_edges, connected_components, with_component
 from pagesieve.operators.skew import lookup_join, tiled_join
 
@@ -32,9 +33,14 @@ MAX_DIRECT_ENCOUNTERS = 100_000_000
 
 @dataclass(frozen=True)
 class SimilarityIndex:
-    """The token ``sets`` that may have a near-duplicate, with their postings."""
+    """The token ``sets`` that may have a near-duplicate, with their postings.
+
+    The larger a corpus, the more of its sets share signatures by chance. Their tokens therefore
+    stay in the stored ``rows``, and only those of the sets that get compared are fetched.
+    """
 
     threshold: float
+    rows: DataFrame
     sets: scratch.Measured
     sparse: DataFrame
     crowded: DataFrame | None = None
@@ -53,19 +59,29 @@ class SimilarityIndex:
         ``known`` are the fingerprints of a corpus to compare with. Its signatures are scanned once,
         and only those that also occur in ``fingerprints`` go any further.
         """
-        sets = _sets_with_buckets(fingerprints, known, F.xxhash64(side).alias("side"))
-        postings = buckets.signature_postings(sets.frame)
+        side = F.xxhash64(side).alias("side")
+        rows = fingerprints.select("set_id", side, "tokens", "sketch")
+        if known is not None:
+            rows = rows.union(known.select("set_id", side, "tokens", "sketch"))
+        sets = _sets_with_buckets(rows, _signatures(fingerprints, known, side))
+        index = cls(threshold, rows, sets, buckets.signature_postings(sets.frame))
         if sets.metrics["fullest"] <= buckets.MAX_BUCKET_SETS:
-            return cls(threshold, sets, postings)
+            return index
 
-        sparse, crowded = buckets.split_off_crowds(postings)
+        sparse, crowded = buckets.split_off_crowds(index.sparse)
         if crowded is None:
-            return cls(threshold, sets, sparse)
+            return replace(index, sparse=sparse)
 
-        crowd = scratch.save(sets.frame.join(crowded, "set_id", "semi"), "crowd")
+        crowd = scratch.save(sets.frame.join(index.tokens_of(crowded), "set_id"), "crowd")
         by_token = scratch.save(buckets.token_postings(crowd, threshold), "postings")
         thinned, crowded = buckets.split_off_crowds(by_token)
-        return cls(threshold, sets, sparse.unionByName(thinned), crowded)
+        return replace(index, sparse=sparse.unionByName(thinned), crowded=crowded)
+
+    def tokens_of(self, sets: DataFrame) -> DataFrame:
+        """``set_id, tokens``, once for each set that ``sets(set_id)`` names."""
+        wanted = scratch.measure(with_set_key(sets).select("set_key").distinct())
+        rows = lookup_join(with_set_key(self.rows), wanted, "set_key", "semi")
+        return rows.select("set_id", "tokens").dropDuplicates(["set_id"])
 
     def matches(self) -> DataFrame:
         """Every pair of different sets below the threshold, once: ``set_a, set_b, distance``."""
@@ -164,46 +180,58 @@ class SimilarityIndex:
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         pairs = candidates.distinct()
-        if not self.sets.is_small:
+        tokens = self._few_tokens
+        if tokens is None:
             pairs = scratch.checkpoint(pairs)
+            ends = pairs.selectExpr("explode(array(set_a, set_b)) AS set_id")
+            tokens = scratch.measure(self.tokens_of(ends))
         for end in "ab":
-            tokens = self.sets.select(f"set_id AS set_{end}", f"tokens AS tokens_{end}")
-            pairs = lookup_join(pairs, tokens, f"set_{end}")
+            of_end = tokens.select(f"set_id AS set_{end}", f"tokens AS tokens_{end}")
+            pairs = lookup_join(pairs, of_end, f"set_{end}")
         # Behind a generator the distance is computed once, and not again for the filter.
         distance = F.explode(F.array(jaccard_distance("tokens_a", "tokens_b")))
         measured = pairs.select("set_a", "set_b", distance.alias("distance"))
         return measured.where(F.col("distance") < self.threshold)
 
+    @cached_property
+    def _few_tokens(self) -> scratch.Measured | None:
+        """The tokens of all the sets, if they are few enough to be broadcast."""
+        if self.sets.metrics["token_bytes"] > scratch.MAX_BROADCAST_BYTES:
+            return None
+        rows = self.rows.join(self.sets.select("set_id").lookup, "set_id", "semi")
+        return scratch.measure(rows.select("set_id", "tokens").dropDuplicates(["set_id"]))
+
     def _edges(self, candidates: DataFrame) -> DataFrame:
         return self._verify(candidates).selectExpr("set_a AS src", "set_b AS dst")
 
 
-def _sets_with_buckets(
-    fingerprints: DataFrame, known: DataFrame | None, side: Column
-) -> scratch.Measured:
-    """One row for each distinct set that has to be looked for in at least one bucket."""
+def _signatures(fingerprints: DataFrame, known: DataFrame | None, side: Column) -> DataFrame:
+    """One row per signature of the fingerprints, and per known one in any of their buckets."""
     signatures = fingerprints.select("set_id", side, F.inline("signatures"))
-    rows = fingerprints.select("set_id", side, "tokens", "sketch")
-    if known is not None:
-        wanted = scratch.measure(signatures.select("bucket").distinct())
-        others = known.select("set_id", side, F.inline("signatures"))
-        hits = scratch.checkpoint(lookup_join(others, wanted, "bucket", "semi"))
-        signatures = signatures.unionByName(hits)
-        rows = rows.union(known.select("set_id", side, "tokens", "sketch"))
-
-    rarest = scratch.measure(buckets.rarest_buckets(signatures))
+    if known is None:
+        return signatures
+    wanted = scratch.measure(signatures.select("bucket").distinct())
+    others = known.select("set_id", side, F.inline("signatures"))
+    return signatures.unionByName(scratch.checkpoint(lookup_join(others, wanted, "bucket", "semi")))
+
+
+def _sets_with_buckets(rows: DataFrame, signatures: DataFrame) -> scratch.Measured:
+    """One row for each distinct set that has to be looked for in at least one bucket."""
+    distinct = with_set_key(rows).groupBy("set_key", "set_id", F.size("tokens").alias("size"))
+    sets = distinct.agg(
+        F.expr("if(min(side) = max(side), min(side), xxhash64(set_id)) AS side"),
+        F.array(*(F.min(F.col("sketch")[word]) for word in range(len(SKETCH)))).alias("sketch"),
+    )
+    rarest = (
+        buckets.rarest_buckets(signatures)
+        .groupBy("set_key")
+        .agg(F.expr("flatten(collect_list(buckets)) AS buckets"), F.max("fullest").alias("fullest"))
+    )
     return scratch.measure(
-        lookup_join(rows, rarest, "set_id")
-        .groupBy("set_id")
-        .agg(
-            F.expr("if(min(side) = max(side), min(side), xxhash64(set_id)) AS side"),
-            F.expr("first(tokens) AS tokens"),
-            F.expr("first(sketch) AS sketch"),
-            F.expr("flatten(collect_set(buckets)) AS buckets"),
-            F.expr("max(fullest) AS fullest"),
-        ),
+        sets.join(rarest.hint("merge"), "set_key").drop("set_key"),
         fullest=F.expr("coalesce(max(fullest), 0)"),
         encounters=F.expr("coalesce(sum(size(buckets) * fullest / 2), 0)"),
+        token_bytes=F.expr("coalesce(sum(48L + 8L * size), 0)"),
     )
 
 

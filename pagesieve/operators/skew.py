@@ -17,6 +17,8 @@ _MAX_TASKS = 100_000
 HOT_KEY_ROWS = 10_000
 _HOT_KEY_SIGHTINGS = 20
 _HOT_PARTITION_SHARE = 0.1
+# So many numeric keys can be broadcast with a number each.
+_MAX_FREQUENT_KEYS = 1_000_000
 
 
 def lookup_join(
@@ -56,6 +58,18 @@ def skewed_join(
     return rows.join(hot_keys.lookup, on, "anti").join(table, on, how).union(hot)
 
 
+def frequent_keys(rows: DataFrame, key: str) -> scratch.Measured:
+    """The values of a numeric key that recur most in a sample, every hot one among them."""
+    fraction = min(5 * _HOT_KEY_SIGHTINGS / HOT_KEY_ROWS, 0.5)
+    sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    recurring = scratch.measure(sightings.where("count > 1"))
+    if recurring.rows > _MAX_FREQUENT_KEYS:
+        share = 1 - _MAX_FREQUENT_KEYS / recurring.rows
+        [least] = recurring.frame.approxQuantile("count", [share], (1 - share) / 10)
+        recurring = scratch.measure(recurring.frame.where(F.col("count") > least))
+    return recurring.select(key)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str]) -> DataFrame:
     """Inner join on ``key`` where both sides may have many rows per key.
 
