@@ -14,7 +14,7 @@ from pagesieve.operators import records
 from pagesieve.operators.counts import PRESET_LANGUAGES, is_kept, totals
 from pagesieve.operators.language import Detector
 from pagesieve.sources.archives import scan_archives
-from pagesieve.sources.lines import read_lines, write_batch_counts
+from pagesieve.sources.lines import read_batch_counts, read_lines, write_batch_counts
 from pagesieve.sources.store import read_store, read_store_batch, write_store
 from pagesieve.sources.tables import (
     DOCUMENT_SCHEMA,
@@ -101,11 +101,14 @@ class Ingest:
         latest = ledger.agg(F.expr("greatest(max(batch_id), 0)")).first()[0]
         return ledger.where(f"valid AND batch_id < {latest}").select("file_path")
 
-    def write_batch(self, files: DataFrame, batch_id: int) -> None:
+    def write_batch(self, files: DataFrame, batch_id: int, follows: bool = False) -> None:
         """Ingest ``files(path, content)``, in place of any earlier attempt at the same batch.
 
         Archives are unpacked and labelled once, and only the texts to be stored are cached. The
         ledger is written last, so an archive that it lists has been stored in full.
+
+        A batch ``follows`` if this is its first attempt and the same run wrote the one before it.
+        Its counts are then added to the totals, which are otherwise summed up anew.
         """
         scan = records.with_texts(scan_archives(files))
         if self.detector is not None:
@@ -113,7 +116,7 @@ class Ingest:
             scan = self.detector.label(scan).withColumn("raw_text", kept_text)
         scan.persist()
         try:
-            self._write_pages(scan.where("is_page"), batch_id)
+            self._write_pages(scan.where("is_page"), batch_id, follows)
             self._write_ledger(records.ledger(scan), batch_id)
         finally:
             scan.unpersist()
@@ -136,7 +139,7 @@ class Ingest:
         )
         lots = scratch.save(lots, "backlog", "lot")
         for lot in range(batches):
-            self.write_batch(lots.where(F.col("lot") == lot), self._next_backfill())
+            self.write_batch(lots.where(F.col("lot") == lot), self._next_backfill(), lot > 0)
 
     def interrupted_backfill(self) -> DataFrame:
         """The documents of a backfill that stopped before its ledger.
@@ -148,7 +151,7 @@ class Ingest:
     def _next_backfill(self) -> int:
         return self.ledger().agg(F.expr("least(min(batch_id), 0) - 1")).first()[0]
 
-    def _write_pages(self, pages: DataFrame, batch_id: int) -> None:
+    def _write_pages(self, pages: DataFrame, batch_id: int, follows: bool) -> None:
         columns = ["url", "raw_text", "file_path"]
         if self.detector is None:
             write_batch(pages.select(columns), f"{self.folder}/pages", batch_id)
@@ -157,9 +160,19 @@ class Ingest:
         write_batch_counts(documents, self.counts_folder, batch_id)
         if self.statistics:
             documents = documents.withColumn("token_count", token_count("raw_text"))
-            write_table(totals(self.count_lines()).drop("n_lines"), f"{self.folder}/totals")
+            self._write_totals(batch_id, follows)
         write_store(documents.where(self._is_stored()), self.store_folder, batch_id)
 
+    def _write_totals(self, batch_id: int, follows: bool) -> None:
+        with scratch.scope():
+            if follows:
+                added = totals(read_batch_counts(self.spark, self.counts_folder, batch_id))
+                both = self.totals().union(added.drop("n_lines")).groupBy("language")
+                current = scratch.checkpoint(both.agg(F.sum("total").alias("total")))
+            else:
+                current = totals(self.count_lines()).drop("n_lines")
+            write_table(current, f"{self.folder}/totals")
+
     def _is_stored(self) -> Column:
         return F.lit(True) if self.languages is None else is_kept(self.languages)
 

@@ -49,6 +49,11 @@ def write_batch_counts(documents: DataFrame, folder: str, batch_id: int) -> int:
     return written.get["rows"] or 0
 
 
+def read_batch_counts(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The lines that :func:`write_batch_counts` wrote for one batch."""
+    return read_lines(spark, f"{folder}/batch{batch_id}")
+
+
 def write_json(frame: DataFrame, folder: str) -> DataFrame:
     """Write a frame as JSON lines, in place of earlier ones, and read them back by its schema."""
     require_replaceable(frame.sparkSession, folder)

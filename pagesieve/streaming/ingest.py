@@ -64,17 +64,19 @@ class ArchiveStream:
         return replace(self, before_commit=merge)
 
     def _sink(self, search_seconds: float) -> runner.Sink:
-        next_search = -math.inf
+        next_search, follows = -math.inf, False
 
         def write_batch(files: DataFrame, batch_id: int) -> None:
-            nonlocal next_search
+            nonlocal next_search, follows
             runner.claim(files, self.ingest.folder)
             # Spark gives no row for a file without bytes, yet it has to be reported as invalid.
             if time.monotonic() >= next_search:
                 next_search = time.monotonic() + search_seconds
                 if empty := self.staging.find_empty():
                     files = files.union(self._unreported(empty, batch_id))
-            self.ingest.write_batch(files, batch_id)
+            self.ingest.write_batch(files, batch_id, follows)
+            # Only the first batch after a start can be one that is run again.
+            follows = True
             if self.before_commit:
                 self.before_commit(batch_id)
 

@@ -17,6 +17,7 @@ from pagesieve.streaming import runner
 from pagesieve.streaming.crawl import ingest_crawl
 from pagesieve.streaming.ingest import ArchiveStream
 from tests.helpers import archive, bag, files_frame, frame, local_path, record
+from tests.odd_tables import GERMAN
 
 
 def page_archive(url):
@@ -139,3 +140,17 @@ def test_a_crawl_does_not_log_a_padded_name_beside_its_trimmed_form(spark, tmp_p
     assert ingest_crawl(frame(spark, zip(names), "line string"), log, fetch, stream).isEmpty()
     assert bag(ingest.pages().select("file_path")) == bag(zip(names))
     assert bag(read_lines(spark, log)) == bag([("a.wet.gz",), ("b.wet.gz",)])
+
+
+def test_totals_are_summed_anew_only_once_per_start(spark, tmp_path, detector, monkeypatch):
+    content = archive(record("de", GERMAN.encode()), record("blank", b""))
+    staging = StagingFolder.holding(files_frame(spark, {f"{n}.wet.gz": content for n in range(3)}))
+    ingest = Ingest(spark, str(tmp_path), detector, languages=None, statistics=True)
+    stream = ArchiveStream(staging, ingest, str(tmp_path / "checkpoint"), max_files=1)
+    monkeypatch.setattr(Ingest, "count_lines", count_lines := Mock(wraps=ingest.count_lines))
+
+    assert stop_before_commit(stream, batch_id=1)
+    assert bag(ingest.totals()) == bag([("de", 2), (None, 2)])
+    stream.drain()
+    assert bag(ingest.totals()) == bag([("de", 3), (None, 3)])
+    assert count_lines.call_count == 2
