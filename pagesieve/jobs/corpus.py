@@ -114,11 +114,19 @@ class SavedCorpus:
             raise FileNotFoundError(f"nothing has been merged into {self._folder}")
         require_apart(self._spark, self._folder, target)
         with scratch.scope(), tuned(self._spark):
-            require_no_other_languages(self.clusters(), target)
+            clusters = scratch.checkpoint(self.clusters())
+            require_no_other_languages(clusters, target)
+            texts = self._texts.read(self.version)
+            lone, others = _split_off_plain(texts, _POSITION, clusters.where("n_rows = 1"))
             all_urls = member_list("url", name=F.min("url")).alias("all_urls")
-            lists = self.members().groupBy("cluster").agg(all_urls)
-            listed = self.survivors().join(lists, "cluster")
-            write_store(listed.select(*_DOCUMENT, "all_urls"), target, compression="zstd")
+            lists = clusters.join(self.members().groupBy("cluster").agg(all_urls), "cluster")
+            listed = (
+                first_rows(others, _POSITION, ["raw_text"])
+                .join(lists.hint("merge"), _POSITION)
+                .select(*_DOCUMENT, "all_urls")
+                .union(lone.select(*_DOCUMENT, F.array("url")))
+            )
+            write_store(listed, target, compression="zstd")
         return read_store(self._spark, target, EXPORT_SCHEMA)
 
     def _redirected(self, rows: DataFrame, version: int) -> DataFrame:
@@ -160,15 +168,13 @@ class GrowingCorpus(SavedCorpus):
             anchors, labels = self._link(new, before)
             names, old = self._name_components(anchors, labels, before)
 
-            unseen = lookup_join(new, anchors.select("vertex AS set_id"), "set_id", "anti")
-            self._sets.write(version, unseen.drop(*_PAGE).dropDuplicates(["set_id"]))
+            self._sets.write(version, _new_sets(new, anchors))
             self._members.write(version, _new_members(new, labels, names))
             members = self._members.changes_of(version)
             self._redirects.write(version, self._new_redirects(old, before))
             self._clusters.write(version, _new_clusters(documents, members, old, anchors))
             winners = self._clusters.changes_of(version)
-            texts = first_rows(documents, _POSITION, ["raw_text"]).join(winners, _POSITION, "semi")
-            self._texts.write(version, texts.select(_DOCUMENT))
+            self._texts.write(version, _new_texts(documents, winners))
         self._commits.commit(batch)
         log.info("Merged batch %s as version %d", batch, version)
 
@@ -222,6 +228,46 @@ class GrowingCorpus(SavedCorpus):
         return joined.frame.union(renewed.select("earlier", "current"))
 
 
+def _split_off_plain(
+    rows: DataFrame, key: list[str], wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is ``wanted`` and belongs to no other row, and all the others.
+
+    The former are most rows, and they need no shuffle. Keys are compared by short hashes, and rows
+    whose hashes collide count as others. So do all rows, if the others are too many to broadcast.
+    """
+    short = F.xxhash64(*key)
+    others = scratch.measure(
+        rows.select(short.alias("_key"), F.lit(False).alias("wanted"))
+        .union(wanted.dropna(subset=key).select(short, F.lit(True)))
+        .groupBy("_key")
+        .agg(F.expr("count_if(NOT wanted) = 1 AND any(wanted) AS plain"))
+        .where("NOT plain")
+        .select("_key")
+    )
+    if not others.is_small:
+        return rows.limit(0), rows
+    is_other = short == F.col("_key")
+    return rows.join(others.lookup, is_other, "anti"), rows.join(others.lookup, is_other, "semi")
+
+
+def _new_sets(new: DataFrame, anchors: scratch.Measured) -> DataFrame:
+    """One fingerprint for each token set that the corpus does not know yet."""
+    sets, known = new.drop(*_PAGE), anchors.select("vertex AS set_id")
+    unseen = lookup_join(new.select("set_id"), known, "set_id", "anti")
+    plain, others = _split_off_plain(sets, ["set_id"], unseen)
+    distinct = others.dropDuplicates(["set_id"])
+    return plain.unionByName(distinct.join(known.lookup, "set_id", "anti"))
+
+
+def _new_texts(documents: DataFrame, winners: DataFrame) -> DataFrame:
+    """The documents of a batch that survive in the clusters that it touches."""
+    documents = documents.select(_DOCUMENT)
+    plain, others = _split_off_plain(documents, _POSITION, winners)
+    firsts = first_rows(others, _POSITION, ["raw_text"])
+    return plain.unionByName(firsts.join(winners, _POSITION, "semi"))
+
+
 def _new_members(new: DataFrame, labels: scratch.Measured, names: scratch.Measured) -> DataFrame:
     labelled = with_component(new, "set_id", labels, "label")
     return (

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -59,6 +60,28 @@ def test_a_merge_counts_in_full_and_once(spark, tmp_path, monkeypatch):
     assert bag(reopened.growth(since=1)) == bag([("de", "a", 3, 1, 2)])
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_pages_without_copies_are_merged_and_exported_without_a_shuffle(spark, tmp_path):
+    # Made-up words of random digits, which a shuffle cannot compress away.
+    rng = random.Random(1)
+    lone = [document(f"lone/{n}", rng.randbytes(20_000).hex(" ", 20)) for n in range(40)]
+    tied = [document("tied", text) for text in ("b", "a", "a")] + [document("late", "a", hours=1)]
+    corpus, before = GrowingCorpus(spark, str(tmp_path / "corpus")), shuffled_bytes(spark)
+
+    corpus.merge(frame(spark, lone + tied), "first")
+    exported = corpus.export(str(tmp_path / "export"))
+
+    assert 0 < shuffled_bytes(spark) - before < sum(len(row.raw_text) for row in lone) / 4
+    assert bag(exported) == bag(
+        [*((*row, [row.url]) for row in lone), (*tied[1], ["late", "tied", "tied", "tied"])]
+    )
+
+
 def test_a_corpus_keeps_its_threshold(spark, tmp_path):
     GrowingCorpus(spark, str(tmp_path), Matching(0.2))
     with pytest.raises(ValueError, match="another matching"):
